@@ -1,0 +1 @@
+"""Models learned from the change log, for capacity planning and for tuning the session gap."""
