@@ -23,10 +23,14 @@ def interval_text(duration: timedelta) -> str:
     return f"{micros(duration)} microseconds"
 
 
-def instant(moment: datetime) -> Column:
+def epoch_micros(moment: datetime) -> int:
     if moment.tzinfo is None:
         raise ValueError(f"{moment} names no time zone, so it is not an instant")
-    return F.timestamp_micros(F.lit(micros(moment - _EPOCH)))
+    return micros(moment - _EPOCH)
+
+
+def instant(moment: datetime) -> Column:
+    return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 
 def shifted(ts: Column | str, duration: timedelta) -> Column:

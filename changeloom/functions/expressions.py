@@ -4,13 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def evaluated_once(expression: Column) -> Column:
-    """``expression`` as a column that later filters read instead of recomputing.
+def evaluated_once(**columns: Column) -> Column:
+    """For ``select``: new columns that later filters read instead of recomputing.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, once
-    per mention. It does not push below a generator, so a costly expression is wrapped in one.
+    per mention. It does not push below a generator, so costly expressions are wrapped in one.
     """
-    return F.explode(F.array(expression))
+    return F.inline(F.array(named_struct(**columns)))
+
+
+def named_struct(**fields: Column) -> Column:
+    return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
 def bisect(ascending: Column, length: int, value: Column) -> Column:

@@ -2,12 +2,14 @@
 
 Payloads have no fixed schema: member names differ in case only, and a key may be a number in one
 message and a string in the next. They are therefore parsed to VARIANT and read through here.
+
+The expressions are kept short on purpose. A stage that decodes a whole record has to stay below
+the method size at which the JVM stops compiling, or it runs three times slower.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -17,8 +19,8 @@ from pyspark.sql import functions as F
 _JSON_TYPES = """map(
     'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
     'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array', 'VOI', 'null')"""
-_PLAIN_INTEGER = r"\A[+-]?[0-9]+\z"
-_PADDED_DECIMAL = r"\A[\x00-\x20]*([+-]?[0-9]+)(\.[0-9]*)?[\x00-\x20]*\z"
+_UNPADDED_NUMBER = r"\A[+-]?[0-9][0-9.E+-]*\z"
+_PADDED_DECIMAL = r"\A[\x00-\x20]*([+-]?[0-9]+)\.[0-9]*[\x00-\x20]*\z"
 _UNQUOTABLE = re.compile(r"""['"\\?]""")
 
 
@@ -34,23 +36,32 @@ class JsonValue:
             raise ValueError(f"a JSON path cannot name the member {member!r}")
         return JsonValue(self.column, f'{self.path}["{member}"]')
 
-    def json_type(self) -> Column:
-        """One of string, number, boolean, object, array, null and absent."""
-        return F.expr(self._type())
+    def value(self) -> Column:
+        """The VARIANT at this place; null if it is absent."""
+        return F.expr(self._as("variant"))
 
-    def is_object(self) -> Column:
-        return F.expr(self._is_object())
+    def is_present(self) -> Column:
+        """Whether the member exists, even as JSON null."""
+        return F.expr(self._is("variant"))
 
     def is_set(self) -> Column:
-        """Whether the value is present and not JSON null."""
-        # Objects are tested first because inferring the type of a whole object is slow.
-        return F.expr(f"{self._is_object()} OR {self._type()} NOT IN ('absent', 'null')")
+        """Whether the member exists and is not JSON null."""
+        # Objects are tested first because printing a whole object is slow.
+        return F.expr(f"{self._is('struct<>')} OR {self._is('string')}")
+
+    def is_object(self) -> Column:
+        return F.expr(self._is("struct<>"))
+
+    def is_string(self) -> Column:
+        return F.expr(f"{self._sql_type()} <=> 'STRING'")
+
+    def text_if_set(self) -> Column:
+        """A string's content or a number's or boolean's literal; '' for an object or array."""
+        return F.expr(self._text_if_set())
 
     def text(self) -> Column:
-        """A string's content or a number's or boolean's literal; '' for anything else."""
-        return F.expr(
-            f"IF({self._type()} IN ('string', 'number', 'boolean'), {self._as('string')}, '')"
-        )
+        """As :meth:`text_if_set`, with '' for a member that is absent or null."""
+        return F.expr(f"coalesce({self._text_if_set()}, '')")
 
     def exact_integer(self) -> Column:
         """The value if it is written as a JSON integer within 64 bits, else null."""
@@ -58,22 +69,18 @@ class JsonValue:
 
     def integer(self) -> Column:
         """A number cut toward zero or a string of sign and digits, within 64 bits; else null."""
-        readable = f"{self._type()} = 'number' OR {self._as('string')} RLIKE r'{_PLAIN_INTEGER}'"
-        return F.expr(f"IF({readable}, {self._as('bigint')}, NULL)")
+        # The cast refuses fractions in strings; the pattern also refuses padding and booleans.
+        unpadded = f"{self._as('string')} RLIKE r'{_UNPADDED_NUMBER}'"
+        return F.expr(f"IF({unpadded}, {self._as('bigint')}, NULL)")
 
     def lenient_integer(self) -> Column:
         """As :meth:`integer`, also from booleans and padded or decimal strings.
 
         Null only if the member is absent; a value that cannot be read gives 0.
         """
-        digits = f"regexp_extract({self._as('string')}, r'{_PADDED_DECIMAL}', 1)"
-        return F.expr(
-            f"""CASE {self._type()}
-                WHEN 'absent' THEN NULL
-                WHEN 'string' THEN coalesce(try_cast({digits} AS BIGINT), 0)
-                ELSE coalesce({self._as("bigint")}, 0)
-            END"""
-        )
+        whole_part = f"regexp_extract({self._as('string')}, r'{_PADDED_DECIMAL}', 1)"
+        value = f"coalesce({self._as('bigint')}, try_cast({whole_part} AS BIGINT), 0)"
+        return F.expr(f"IF({self._is('variant')}, {value}, NULL)")
 
     def members(self) -> Column:
         """An object's members as a map of VARIANT values; null for anything else."""
@@ -82,23 +89,33 @@ class JsonValue:
     def _as(self, sql_type: str) -> str:
         return f"try_variant_get(`{self.column}`, '{self.path}', '{sql_type}')"
 
-    def _is_object(self) -> str:
-        return f"{self._as('struct<>')} IS NOT NULL"
+    def _is(self, sql_type: str) -> str:
+        return f"{self._as(sql_type)} IS NOT NULL"
 
     def _sql_type(self) -> str:
         return f"schema_of_variant({self._as('variant')})"
 
-    def _type(self) -> str:
-        return f"coalesce({_JSON_TYPES}[left({self._sql_type()}, 3)], 'absent')"
+    def _text_if_set(self) -> str:
+        is_nested = f"{self._is('struct<>')} OR {self._is('array<variant>')}"
+        return f"IF({is_nested}, '', {self._as('string')})"
+
+
+def json_type(value: Column) -> Column:
+    """Of a VARIANT: string, number, boolean, object, array, null or, for SQL null, absent."""
+    prefix = F.substring(F.schema_of_variant(value), 1, 3)
+    return F.coalesce(F.expr(_JSON_TYPES)[prefix], F.lit("absent"))
 
 
-def first_set(image: JsonValue, members: Iterable[str], read: Callable[[str], Column]) -> Column:
-    """``read(member)`` of the first member that is set in ``image``; null if none is.
+def scalars_differ(left: Column, right: Column) -> Column:
+    """Whether two VARIANT values differ in JSON type or, unless both are nested, in value.
 
-    Later members are not tried once one is set, even if reading it gives null.
+    Numbers compare by value: digit for digit, or as doubles if one is written with an exponent.
     """
-    first, *others = members
-    chosen = F.when(image[first].is_set(), read(first))
-    for member in others:
-        chosen = chosen.when(image[member].is_set(), read(member))
-    return chosen
+    left_type = json_type(left)
+    has_exponent = F.lit("DOUBLE").isin(F.schema_of_variant(left), F.schema_of_variant(right))
+    return (
+        F.when(left_type != json_type(right), True)
+        .when(~left_type.isin("string", "number", "boolean"), False)
+        .when(has_exponent, left.cast("double") != right.cast("double"))
+        .otherwise(left.cast("string") != right.cast("string"))
+    )

@@ -41,6 +41,7 @@ NAME_COLUMNS = ("first_name", "last_name")
 CHILD_COLUMNS = ("child_id", "info")
 VALUE_COLUMNS = NAME_COLUMNS + CHILD_COLUMNS
 TARGET_COLUMNS = ("sample_id", *VALUE_COLUMNS, "updated_at")
+EVENT_COLUMNS = ("arrival_ts", "tx_id", "kind", "sample_id", *VALUE_COLUMNS)
 
 # A write as it is published, and as a sink needs it: per key, writes take effect by write_order.
 ACTION_COLUMNS = (*SESSION, "step", "write_type", "sample_id", *VALUE_COLUMNS)

@@ -9,33 +9,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.expressions import evaluated_once, is_kind
-from changeloom.functions.json_values import JsonValue, first_set
+from changeloom.functions.json_values import JsonValue
 from changeloom.model import (
     BAD_IMAGE,
     CHILD_DELETE,
+    CHILD_KINDS,
     CHILD_UPSERT,
     DELETE_KINDS,
     MALFORMED,
     NO_TX,
     NOT_OBJECT,
     PARENT_DELETE,
+    PARENT_KINDS,
     PARENT_UPSERT,
     POSITION,
     REJECT_KINDS,
     TX_END,
     TX_OTHER,
     UNCLASSIFIED,
+    UPSERT_KINDS,
 )
+from changeloom.reporting import Report, watched
 from changeloom.rules import DEFAULT_RULES, SourceMapping, SyncRules
 
 PAYLOAD = JsonValue("payload")
 BEFORE = PAYLOAD["before"]
 AFTER = PAYLOAD["after"]
-
-
-def image_of(kind: str) -> JsonValue:
-    """The row image that an event of this kind is read from."""
-    return BEFORE if kind in DELETE_KINDS else AFTER
+IMAGE = JsonValue("image")
 
 
 def distinct_records(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -57,119 +57,123 @@ def parse(records: DataFrame) -> DataFrame:
     # Lets the last of repeated members win. Spark has no per-call option for this, and it reads
     # the setting when the query runs, so it has to stay on.
     records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return records.withColumn("payload", evaluated_once(F.try_parse_json("msg_value")))
+    return records.select("*", evaluated_once(payload=F.try_parse_json("msg_value")))
 
 
 def classify(records: DataFrame, rules: SyncRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``payload``, ``op``, ``tx_id`` and ``kind``: what a record is, or why it is unusable."""
+    """Add ``kind``, which says what a record is or why it is unusable, and what it rests on.
+
+    That is ``payload``, ``op``, ``tx_id`` and ``image``: the row after an upsert or before a
+    delete.
+    """
+    is_object = PAYLOAD.is_object()
     tx_id = PAYLOAD["transaction"]["id"].text()
-    kind = _change_kind(rules)
+    lacks_tx = F.col("tx_id") == ""
+    change = F.col("change")
+    kind = F.when(F.isnull("payload"), MALFORMED).when(F.isnull("tx_id"), NOT_OBJECT)
     if rules.markers:
         is_marker = on_marker_topic(rules.source)
+        is_end = F.upper(PAYLOAD["status"].text()) == "END"
         tx_id = F.when(is_marker, PAYLOAD["id"].text()).otherwise(tx_id)
-        kind = F.when(is_marker, _marker_kind()).otherwise(kind)
-
-    is_object = PAYLOAD.is_object()
-    header = F.struct(
-        F.when(is_object, PAYLOAD["op"].text()).alias("op"),
-        F.when(is_object, tx_id).alias("tx_id"),
+        kind = kind.when(is_marker, F.when(lacks_tx, NO_TX).when(is_end, TX_END).otherwise(TX_OTHER))
+    kind = kind.when(change.isNull(), UNCLASSIFIED).when(~IMAGE.is_object(), BAD_IMAGE)
+    if not rules.lone_records:
+        kind = kind.when(lacks_tx, NO_TX)
+
+    header = {"op": F.when(is_object, PAYLOAD["op"].text()), "tx_id": F.when(is_object, tx_id)}
+    image = F.when(change.isin(*UPSERT_KINDS), AFTER.value()).when(
+        change.isin(*DELETE_KINDS), BEFORE.value()
     )
-    kind = F.when(F.isnull("payload"), MALFORMED).when(~is_object, NOT_OBJECT).otherwise(kind)
     return (
         parse(records)
-        .withColumn("header", evaluated_once(header))
-        .select(*records.columns, "payload", "header.*")
-        .withColumn("kind", evaluated_once(kind))
+        .select("*", evaluated_once(**header))
+        .withColumn("change", _requested_change(rules))
+        .select("*", evaluated_once(image=image))
+        .select("*", evaluated_once(kind=kind.otherwise(change)))
+        .drop("change")
     )
 
 
-def _change_kind(rules: SyncRules) -> Column:
-    def if_usable(kind: str) -> Column:
-        verdict = F.when(~image_of(kind).is_object(), BAD_IMAGE)
-        if not rules.lone_records:
-            verdict = verdict.when(F.col("tx_id") == "", NO_TX)
-        return verdict.otherwise(kind)
-
+def _requested_change(rules: SyncRules) -> Column:
+    """The kind of event that a record's topic, op and images ask for; null if none."""
     topic, op = F.col("topic"), F.col("op")
     of_parent = topic.endswith(rules.source.parent_topic_ending)
     of_child = topic.endswith(rules.source.child_topic_ending)
     child_ops = ["c", "u", "r"] if rules.snapshot_children else ["c", "u"]
-    upserts = AFTER.is_set()
-    deletes = (op == "d") & BEFORE.is_set()
-    return (
-        F.when(of_parent & upserts, if_usable(PARENT_UPSERT))
-        .when(of_parent & deletes, if_usable(PARENT_DELETE))
-        .when(of_child & op.isin(child_ops) & upserts, if_usable(CHILD_UPSERT))
-        .when(of_child & deletes, if_usable(CHILD_DELETE))
-        .otherwise(UNCLASSIFIED)
+    upserts = (of_parent | (of_child & op.isin(child_ops))) & AFTER.is_set()
+    deletes = (of_parent | of_child) & (op == "d") & BEFORE.is_set()
+    return F.when(upserts, F.when(of_parent, PARENT_UPSERT).otherwise(CHILD_UPSERT)).when(
+        deletes, F.when(of_parent, PARENT_DELETE).otherwise(CHILD_DELETE)
     )
 
 
-def _marker_kind() -> Column:
-    is_end = F.upper(PAYLOAD["status"].text()) == "END"
-    return F.when(F.col("tx_id") == "", NO_TX).when(is_end, TX_END).otherwise(TX_OTHER)
-
-
 def patient_names(image: JsonValue, rules: SyncRules = DEFAULT_RULES) -> dict[str, Column]:
     """``first_name`` and ``last_name`` of a parent image."""
     unset = F.lit(None if rules.strict_values else "")
 
     def name(members: tuple[str, ...]) -> Column:
-        return F.coalesce(first_set(image, members, lambda member: image[member].text()), unset)
+        return F.coalesce(*(image[member].text_if_set() for member in members), unset)
 
     return {"first_name": name(rules.source.first_name), "last_name": name(rules.source.last_name)}
 
 
-def _parent_key(image: JsonValue, members: tuple[str, ...]) -> Column:
-    return first_set(image, members, lambda member: F.zeroifnull(image[member].integer()))
+def _parent_key(source: SourceMapping) -> Column:
+    """The first candidate that is set decides, even if it is no integer and so gives 0."""
+
+    def key(member: str) -> Column:
+        return F.coalesce(IMAGE[member].integer(), F.when(IMAGE[member].is_set(), 0))
+
+    spares = (F.when(is_kind(PARENT_UPSERT), key(member)) for member in source.spare_upsert_key)
+    return F.coalesce(*map(key, source.parent_key), *spares)
 
 
 def _note(rules: SyncRules) -> Column:
-    note = AFTER[rules.source.info]
-    text = F.when(note.is_set(), note.text())
-    return text if rules.strict_values else text.when(note.json_type() == "null", "null")
+    note = IMAGE[rules.source.info]
+    if rules.strict_values:
+        return note.text_if_set()
+    return F.coalesce(note.text_if_set(), F.when(note.is_present(), "null"))
 
 
-def extract_fields(classified: DataFrame, rules: SyncRules = DEFAULT_RULES) -> DataFrame:
-    """Drop the rejects and add the typed fields that each kind of event carries.
+def with_fields(classified: DataFrame, rules: SyncRules = DEFAULT_RULES) -> DataFrame:
+    """Add the typed fields that each kind of event carries.
 
     The fields are ``sample_id``, the four value columns and ``change_lsn``, the change's place in
     the source log ('' if it has none). Catalyst computes only those that a query goes on to use.
     """
     source = rules.source
-    parent_upsert, parent_delete = is_kind(PARENT_UPSERT), is_kind(PARENT_DELETE)
-    child_upsert, child_delete = is_kind(CHILD_UPSERT), is_kind(CHILD_DELETE)
-    sample_id = (
-        F.when(parent_upsert, _parent_key(AFTER, source.parent_upsert_key))
-        .when(parent_delete, _parent_key(BEFORE, source.parent_delete_key))
-        .when(child_upsert, AFTER[source.child_parent_key].integer())
-        .when(child_delete, BEFORE[source.child_parent_key].integer())
-    )
-    child_id = F.when(child_upsert, AFTER[source.child_id].lenient_integer()).when(
-        child_delete, BEFORE[source.child_id].lenient_integer()
-    )
-    names = patient_names(AFTER, rules)
-    return classified.where(~is_kind(*REJECT_KINDS)).withColumns(
+    of_parent, of_child = is_kind(*PARENT_KINDS), is_kind(*CHILD_KINDS)
+    named_sample = IMAGE[source.child_parent_key].integer()
+    names = patient_names(IMAGE, rules)
+    return classified.withColumns(
         {
-            "sample_id": sample_id,
-            **{column: F.when(parent_upsert, name) for column, name in names.items()},
-            "child_id": child_id,
-            "info": F.when(child_upsert, _note(rules)),
+            "sample_id": F.when(of_parent, _parent_key(source)).when(of_child, named_sample),
+            **{column: F.when(is_kind(PARENT_UPSERT), name) for column, name in names.items()},
+            "child_id": F.when(of_child, IMAGE[source.child_id].lenient_integer()),
+            "info": F.when(is_kind(CHILD_UPSERT), _note(rules)),
             "change_lsn": PAYLOAD["source"]["change_lsn"].text(),
         }
     )
 
 
-def to_events(records: DataFrame, rules: SyncRules = DEFAULT_RULES) -> DataFrame:
+def count_rejects(classified: DataFrame, report: Report | None) -> DataFrame:
+    """The rows unchanged, reporting how many there are and how many are unusable, by reason."""
+    skipped = {f"skipped_{kind}": is_kind(kind) for kind in REJECT_KINDS}
+    return watched(classified, report, rows_read=F.lit(True), **skipped)
+
+
+def is_usable() -> Column:
+    return ~is_kind(*REJECT_KINDS)
+
+
+def to_events(
+    records: DataFrame, rules: SyncRules = DEFAULT_RULES, report: Report | None = None
+) -> DataFrame:
     """The usable records, classified and with their typed fields."""
-    return extract_fields(classify(records, rules), rules)
+    return with_fields(count_rejects(classify(records, rules), report).where(is_usable()), rules)
 
 
 def to_markers(records: DataFrame, source: SourceMapping = DEFAULT_RULES.source) -> DataFrame:
     """The usable records of the marker topic, with ``tx_id``, ``kind`` and ``event_count``."""
-    classified = classify(
-        records.where(on_marker_topic(source)), SyncRules(source=source, markers=True)
-    )
-    return classified.where(~is_kind(*REJECT_KINDS)).withColumn(
-        "event_count", PAYLOAD["event_count"].exact_integer()
-    )
+    rules = SyncRules(source=source, markers=True)
+    markers = classify(records.where(on_marker_topic(source)), rules).where(is_usable())
+    return markers.withColumn("event_count", PAYLOAD["event_count"].exact_integer())

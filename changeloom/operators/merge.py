@@ -1,11 +1,24 @@
-"""Apply ordered writes to a target table, as if one at a time but in a single pass."""
+"""Apply ordered writes to a target table, as if one at a time but in a single pass.
 
-from pyspark.sql import Column, DataFrame
+The writes of a key are first folded into its *net change*: ``sample_id``, ``updated_at``, the value
+columns with their :func:`sets` flags, and a ``write_type``. DELETE removes the row, UPSERT inserts
+or updates it, CLEAR only updates it. An insert takes all values; an update only the flagged ones.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.functions.expressions import is_write
-from changeloom.model import CHILD_COLUMNS, CLEAR, DELETE, UPSERT, VALUE_COLUMNS, WRITE_COLUMNS
-from changeloom.operators.skew import last_before, with_running
+from changeloom.model import (
+    CHILD_COLUMNS,
+    CLEAR,
+    DELETE,
+    TARGET_COLUMNS,
+    UPSERT,
+    VALUE_COLUMNS,
+    WRITE_COLUMNS,
+)
+from changeloom.operators.running import last_before, with_running
 from changeloom.rules import NULL_PRESERVING, UpsertRule
 
 
@@ -14,93 +27,106 @@ def sets(column: str) -> str:
     return f"sets_{column}"
 
 
-def _last(condition: Column, value: Column) -> Column:
-    """The order and a value of the last write that meets the condition."""
-    return F.max(F.when(condition, F.struct("write_order", value.alias("value"))))
+def last_write(condition: Column, *columns: Column | str) -> Column:
+    """An aggregate: the order and some columns of the last write that meets the condition."""
+    return F.max(F.when(condition, F.struct("write_order", *columns)))
 
 
 def net_changes(writes: DataFrame, rule: UpsertRule = NULL_PRESERVING) -> DataFrame:
     """Fold each key's writes into the one change that has the same effect on any target.
 
-    The result has ``sample_id``, ``updated_at``, the value columns with their :func:`sets` flags,
-    and ``write_type``: DELETE removes the row, UPSERT inserts or updates it, CLEAR only updates
-    it. An insert takes all values; an update only the flagged ones.
-
     Every aggregate is a maximum, so a hot key shrinks to one row per task before the shuffle and
     repeated writes change nothing.
     """
-    writes = writes.select(*WRITE_COLUMNS)
-    upserts, clears, deletes = is_write(UPSERT), is_write(CLEAR), is_write(DELETE)
-    latest = {
-        "delete": _last(deletes, F.lit(True)),
-        "upsert": _last(upserts, F.lit(True)),
-        "updated_at": _last(~deletes, F.col("write_ts")),
-    }
-    for column in VALUE_COLUMNS:
-        overwrites = upserts & F.expr(rule.condition(column))
-        if column in CHILD_COLUMNS:
-            overwrites |= clears
-        latest[column] = _last(overwrites, F.col(column))
+    writes = writes.select(*WRITE_COLUMNS).withColumnRenamed("write_ts", "updated_at")
     if rule.is_custom:
-        writes = _with_inserts_marked(writes)
-        latest["insert"] = _last(F.col("may_insert"), F.struct(*VALUE_COLUMNS))
-    folded = writes.groupBy("sample_id").agg(*(last.alias(name) for name, last in latest.items()))
-
-    def is_after(name: str, other: str) -> Column:
-        later = F.col(f"{name}.write_order") > F.col(f"{other}.write_order")
-        return F.coalesce(later, F.isnotnull(name))
-
-    def final_value(column: str) -> Column:
-        # The last insert follows the last delete, so it hides all that the delete does.
-        reset = "insert" if rule.is_custom else "delete"
-        value = F.when(is_after(column, reset), F.col(f"{column}.value"))
-        return value.otherwise(F.col(f"insert.value.{column}")) if rule.is_custom else value
-
-    was_deleted = F.isnotnull("delete")
-    write_type = F.when(is_after("upsert", "delete"), UPSERT).when(was_deleted, DELETE)
-    return folded.select(
-        "sample_id",
-        write_type.otherwise(CLEAR).alias("write_type"),
-        *(final_value(column).alias(column) for column in VALUE_COLUMNS),
-        *((was_deleted | F.isnotnull(column)).alias(sets(column)) for column in VALUE_COLUMNS),
-        F.col("updated_at.value").alias("updated_at"),
-    )
+        previous = last_before(_decides_presence())
+        writes = with_running(writes.distinct(), ["sample_id"], ["write_order"], previous=previous)
+    upserts, clears = is_write(UPSERT), is_write(CLEAR)
+    flags = {sets(column): upserts & F.expr(rule.condition(column)) for column in VALUE_COLUMNS}
+    for column in CHILD_COLUMNS:
+        flags[sets(column)] |= clears
+    return _fold(writes.withColumns(flags), finds_inserts=rule.is_custom)
 
 
-def _with_inserts_marked(writes: DataFrame) -> DataFrame:
-    """Mark the upserts that can find no row: a key's first, and each one after a delete.
+def combine_changes(changes: DataFrame) -> DataFrame:
+    """Fold the net changes of several batches, which ``write_order`` numbers, into one per key."""
+    # A key has one change per batch at most, so a plain window cannot be skewed.
+    by_key = Window.partitionBy("sample_id").orderBy("write_order")
+    earlier = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last(_decides_presence(), ignorenulls=True).over(earlier)
+    return _fold(changes.withColumn("previous", previous), finds_inserts=True)
 
-    The null-preserving rule needs no such mark, because for it an insert is an update of nulls.
+
+def _decides_presence() -> Column:
+    return F.when(is_write(UPSERT, DELETE), F.col("write_type"))
+
+
+def _fold(changes: DataFrame, finds_inserts: bool) -> DataFrame:
+    """One change per key from flagged ones.
+
+    An upsert may insert the row if it is the key's first or follows a delete, and then it sets
+    even the columns that it does not flag. ``finds_inserts`` tells such upserts by the column
+    ``previous``; that is not needed where every unflagged value is null.
     """
-    decides_presence = F.when(is_write(UPSERT, DELETE), F.col("write_type"))
-    marked = with_running(
-        writes.distinct(), ["sample_id"], ["write_order"], previous=last_before(decides_presence)
+    upserts, deletes = is_write(UPSERT), is_write(DELETE)
+    latest = {
+        "delete": last_write(deletes),
+        "touch": last_write(~deletes, "updated_at"),
+        **{column: last_write(F.col(sets(column)), column) for column in VALUE_COLUMNS},
+    }
+    if finds_inserts:
+        may_insert = upserts & ~F.col("previous").eqNullSafe(UPSERT)
+        latest["upsert"] = last_write(may_insert, *VALUE_COLUMNS)
+    else:
+        latest["upsert"] = last_write(upserts)
+    folded = changes.groupBy("sample_id").agg(*(last.alias(name) for name, last in latest.items()))
+
+    def follows(name: str, other: str) -> str:
+        return f"coalesce({name}.write_order > {other}.write_order, {name} IS NOT NULL)"
+
+    def final_value(column: str) -> str:
+        # The last insert comes after the last delete, so it hides all that the delete does.
+        reset, initial = ("upsert", f"upsert.{column}") if finds_inserts else ("delete", "NULL")
+        return f"IF({follows(column, reset)}, {column}.{column}, {initial}) AS {column}"
+
+    return folded.selectExpr(
+        "sample_id",
+        f"""CASE WHEN {follows("upsert", "delete")} THEN '{UPSERT}'
+            WHEN delete IS NOT NULL THEN '{DELETE}' ELSE '{CLEAR}' END AS write_type""",
+        *map(final_value, VALUE_COLUMNS),
+        *(f"delete IS NOT NULL OR {name} IS NOT NULL AS {sets(name)}" for name in VALUE_COLUMNS),
+        "touch.updated_at",
     )
-    return marked.withColumn("may_insert", is_write(UPSERT) & ~F.col("previous").eqNullSafe(UPSERT))
 
 
 def merge_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
-    """The target after its :func:`net_changes`, with ``outcome``: inserted, updated or untouched.
+    """The target after its net changes, with ``outcome``: inserted, updated or untouched.
 
     Both sides hold one row per key, so the join cannot be skewed.
     """
-    stored = target.select("sample_id", F.struct(*VALUE_COLUMNS, "updated_at").alias("stored"))
-    is_new, write_type = F.isnull("stored"), F.col("write_type")
-    remains = F.when(is_new, write_type == UPSERT).otherwise(~write_type.eqNullSafe(DELETE))
-    outcome = F.when(is_new, "inserted").when(write_type.isNull(), "untouched").otherwise("updated")
-
-    def merged(column: str, overwrites: Column) -> Column:
-        return F.when(overwrites, F.col(column)).otherwise(F.col(f"stored.{column}")).alias(column)
-
-    return (
-        stored.join(changes, "sample_id", "full")
-        .where(remains)
-        .select(
-            "sample_id",
-            *(merged(column, is_new | F.col(sets(column))) for column in VALUE_COLUMNS),
-            merged("updated_at", write_type.isNotNull()),
-            outcome.alias("outcome"),
-        )
+    outcome = (
+        F.when(F.isnull("old"), "inserted")
+        .when(F.isnull("write_type"), "untouched")
+        .otherwise("updated")
+    )
+    merged = _old_and_new(target, changes, "full").where(F.isnotnull("new"))
+    return merged.select("sample_id", "new.*", outcome.alias("outcome"))
+
+
+def _old_and_new(target: DataFrame, changes: DataFrame, how: str) -> DataFrame:
+    """Each key's row before and after its change, as structs that are null where it has none."""
+    values = ", ".join(
+        f"IF(old IS NULL OR {sets(name)}, {name}, old.{name}) AS {name}" for name in VALUE_COLUMNS
+    )
+    updated_at = "IF(write_type IS NULL, old.updated_at, updated_at) AS updated_at"
+    remains = f"IF(old IS NULL, write_type = '{UPSERT}', write_type IS DISTINCT FROM '{DELETE}')"
+    stored = target.select("sample_id", F.struct(*VALUE_COLUMNS, "updated_at").alias("old"))
+    return stored.join(changes, "sample_id", how).selectExpr(
+        "sample_id",
+        "write_type",
+        "old",
+        f"IF({remains}, struct({values}, {updated_at}), NULL) AS new",
     )
 
 
@@ -108,14 +134,31 @@ def apply_writes(
     target: DataFrame, writes: DataFrame, rule: UpsertRule = NULL_PRESERVING
 ) -> DataFrame:
     """The target after all writes have taken effect in ``write_order``."""
-    return merge_changes(target, net_changes(writes, rule)).drop("outcome")
+    return merge_changes(target, net_changes(writes, rule)).select(*TARGET_COLUMNS)
+
+
+def change_feed(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """The keys whose values the net changes alter, with ``change_type`` and old and new values."""
+    old, new = ([F.col(f"{side}.{name}") for name in VALUE_COLUMNS] for side in ("old", "new"))
+    change_type = (
+        F.when(F.isnull("old"), F.when(F.isnotnull("new"), "insert"))
+        .when(F.isnull("new"), "delete")
+        .when(F.struct(*old) != F.struct(*new), "update")
+    )
+    feed = _old_and_new(target, changes, "right").select(
+        "sample_id",
+        change_type.alias("change_type"),
+        *(value.alias(f"old_{name}") for name, value in zip(VALUE_COLUMNS, old)),
+        *(value.alias(f"new_{name}") for name, value in zip(VALUE_COLUMNS, new)),
+    )
+    return feed.where(F.isnotnull("change_type"))
 
 
 def fold_upserts(writes: DataFrame) -> DataFrame:
     """Per key, the last non-null value of each column among the upserts, and how many there are."""
     upserts = writes.where(is_write(UPSERT)).select(*WRITE_COLUMNS).distinct()
     return upserts.groupBy("sample_id").agg(
-        *(_last(F.isnotnull(name), F.col(name))["value"].alias(name) for name in VALUE_COLUMNS),
+        *(last_write(F.isnotnull(name), name)[name].alias(name) for name in VALUE_COLUMNS),
         F.max_by("write_ts", "write_order").alias("updated_at"),
         F.count("*").alias("n_writes"),
     )

@@ -18,7 +18,7 @@ from changeloom.model import (
     PARENT_DELETE,
     PARENT_UPSERT,
 )
-from changeloom.operators.skew import hot_keys, lookup
+from changeloom.operators.skew import lookup
 from changeloom.rules import DEFAULT_GAP
 from changeloom.storage import stage
 
@@ -42,10 +42,15 @@ def count_of(*kinds: str) -> Measure:
     return Measure(F.sum, is_kind(*kinds).cast("bigint"))
 
 
+def last_of(kind: str, *columns: str, order: Sequence[str] = ARRIVAL_ORDER) -> Measure:
+    """A struct of the order and some columns of the last event of a kind; null without one."""
+    return Measure(F.max, F.when(is_kind(kind), F.struct(*order, *columns)))
+
+
 def last_of_each_kind(order: Sequence[str] = ARRIVAL_ORDER) -> dict[str, Measure]:
-    """For each event kind, a struct of its last event's order, key and values; else null."""
+    """Under the name of each event kind, its last event's key and values."""
     return {
-        kind: Measure(F.max, F.when(is_kind(kind), F.struct(*order, "sample_id", *values)))
+        kind: last_of(kind, "sample_id", *values, order=order)
         for kind, values in _KEPT_VALUES.items()
     }
 
@@ -117,5 +122,4 @@ def with_close_ts(
     cells = sessionize(staged.rows, {}, gap, keys).select(
         *keys, F.explode(covered).alias("cell"), "close_ts"
     )
-    cell = [*keys, "cell"]
-    return lookup(staged.rows, cells, cell, hot_keys(staged, cell)).drop("cell")
+    return lookup(staged, cells, [*keys, "cell"]).drop("cell")

@@ -1,181 +1,96 @@
-"""Ordered windows and lookups that stay balanced when one key holds a large share of the rows.
+"""Find out how rows are spread over their keys, and join them so that hot keys do no harm.
 
 A sample of bounded size only decides where the work is cut. Every row takes part in the result,
 and the result is the same wherever the cuts fall.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.expressions import bisect, evaluated_once
+from changeloom.functions.expressions import bisect
 from changeloom.session import shuffle_width
-from changeloom.storage import Staged, stage
+from changeloom.storage import Staged
 
-# Bounds everything that is collected or broadcast here: at most two rows for each chunk.
+# Bounds what is collected or broadcast about a table's chunks: at most two rows for each.
 MAX_CHUNKS = 16_384
+MAX_BROADCAST_ROWS = 200_000
+
 _CHUNKS_PER_TASK = 4
 _SAMPLES_PER_CHUNK = 16
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-@dataclass(frozen=True)
-class Running:
-    """An aggregate over the rows of the same key that come before, or after, the current one.
-
-    Attributes:
-        value: What is aggregated; nulls are skipped.
-        over: The aggregate as a window function, fed from the farthest row to the nearest.
-        total: The aggregate of a whole chunk, from the value and the row's place in the order.
-        combine: Joins the result within a chunk with that of the chunks beyond it.
-        looks_ahead: Whether it covers the rows after the current one.
-    """
-
-    value: Column
-    over: Callable[[Column], Column]
-    total: Callable[[Column, Column], Column]
-    combine: Callable[[Column, Column], Column]
-    looks_ahead: bool = False
-
-    def frame(self, group: Sequence[str], order: Sequence[str]) -> WindowSpec:
-        direction = F.desc if self.looks_ahead else F.asc
-        window = Window.partitionBy(*group).orderBy(*map(direction, order))
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _nearest(value: Column, looks_ahead: bool) -> Running:
-    pick = F.min_by if looks_ahead else F.max_by
-    return Running(
-        value,
-        over=lambda values: F.last(values, ignorenulls=True),
-        total=lambda values, place: pick(values, F.when(values.isNotNull(), place)),
-        combine=F.coalesce,
-        looks_ahead=looks_ahead,
-    )
-
-
-def _plus(near: Column, far: Column) -> Column:
-    return F.zeroifnull(near) + F.zeroifnull(far)
-
-
-def last_before(value: Column) -> Running:
-    """The nearest non-null value among the earlier rows."""
-    return _nearest(value, looks_ahead=False)
-
-
-def first_after(value: Column) -> Running:
-    """The nearest non-null value among the later rows."""
-    return _nearest(value, looks_ahead=True)
-
-
-def max_before(value: Column) -> Running:
-    return Running(value, F.max, lambda values, _: F.max(values), F.greatest)
-
-
-def min_after(value: Column) -> Running:
-    return Running(value, F.min, lambda values, _: F.min(values), F.least, looks_ahead=True)
-
-
-def sum_before(value: Column) -> Running:
-    return Running(value, F.sum, lambda values, _: F.sum(values), _plus)
-
-
-def sum_after(value: Column) -> Running:
-    return Running(value, F.sum, lambda values, _: F.sum(values), _plus, looks_ahead=True)
-
-
-def with_running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
-) -> DataFrame:
-    """Add running aggregates per key, without sending all rows of a key to one task.
-
-    The rows are cut into ranges of (key, order) of about equal size, and a window runs inside
-    each such chunk. Only a key that a cut runs through needs more: its chunks are summarised, the
-    same window runs over the summaries, and the outcome is broadcast back. That is one shuffle.
-
-    ``order`` has to be unique within a key wherever the order of ties would matter. With no
-    ``keys`` the aggregates run over the whole table.
-    """
-    staged = stage(rows)
-    key = F.struct(*keys) if keys else F.lit(0)
-    place = F.struct(key.alias("key"), *order)
-    cuts, n_cuts = _cut_points(staged, place)
-    chunked = staged.rows.select(
-        "*", key.alias("_key"), evaluated_once(bisect(cuts, n_cuts, place)).alias("_chunk")
-    )
-
-    chunk, cut_keys = F.col("_chunk"), cuts["key"]
-    summaries = (
-        chunked.where(F.col("_key").isin(F.get(cut_keys, chunk - 1), F.get(cut_keys, chunk)))
-        .groupBy("_key", "_chunk")
-        .agg(*(how.total(how.value, place).alias(f"_far_{name}") for name, how in columns.items()))
-    )
-    far = summaries.withColumns(
-        {
-            f"_far_{name}": how.over(F.col(f"_far_{name}")).over(how.frame(["_key"], ["_chunk"]))
-            for name, how in columns.items()
-        }
-    )
-    near = chunked.withColumns(
-        {
-            f"_near_{name}": how.over(how.value).over(how.frame([*keys, "_chunk"], order))
-            for name, how in columns.items()
-        }
-    )
-    return near.join(F.broadcast(far), ["_key", "_chunk"], "left").select(
-        *rows.columns,
-        *(
-            how.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)
-            for name, how in columns.items()
-        ),
-    )
-
-
-def _sample(staged: Staged, *columns: Column | str) -> DataFrame:
-    """About ``_SAMPLES_PER_CHUNK`` rows for each chunk that the table should be cut into."""
+def _sample(staged: Staged, value: Column) -> DataFrame:
+    """About ``_SAMPLES_PER_CHUNK`` values for each chunk that the table should be cut into."""
     chunks = min(_CHUNKS_PER_TASK * shuffle_width(staged.rows.sparkSession), MAX_CHUNKS)
     share = min(1.0, chunks * _SAMPLES_PER_CHUNK / max(staged.size, 1))
-    drawn = staged.rows.select(*columns).sample(share, seed=0)
+    drawn = staged.rows.select(value.alias("value")).sample(share, seed=0)
     return drawn.limit(MAX_CHUNKS * _SAMPLES_PER_CHUNK)
 
 
-def _cut_points(staged: Staged, place: Column) -> tuple[Column, int]:
+def cut_points(staged: Staged, place: Column) -> tuple[Column, int]:
     """A sorted constant array of evenly spaced values of ``place``, and its length."""
     spaced = F.filter(
-        F.sort_array(F.collect_list("place")),
+        F.sort_array(F.collect_list("value")),
         lambda _, index: (index + 1) % _SAMPLES_PER_CHUNK == 0,
     )
-    cuts = _sample(staged, place.alias("place")).agg(spaced.alias("cuts"))
+    cuts = _sample(staged, place).agg(spaced.alias("cuts"))
     text, length = cuts.select(F.to_json("cuts", _EXACT_JSON), F.size("cuts")).first()
     constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_JSON)
     return F.sort_array(constant), length
 
 
+def even_ranges(rows: DataFrame, value: Column, n_ranges: int) -> Column:
+    """The number, from 0, of a row's range of an integer ``value``; ranges hold about equal shares.
+
+    Equal values share a range, so some ranges can be empty.
+    """
+    if n_ranges == 1:
+        return F.lit(0)
+    shares = [cut / n_ranges for cut in range(1, n_ranges)]
+    cuts = rows.agg(F.percentile_approx(value, shares)).first()[0] or []
+    return bisect(F.lit(cuts).cast("array<bigint>"), len(cuts), value)
+
+
 def hot_keys(staged: Staged, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that fill more than one chunk, with the number they fill; None if there is none."""
+    """The hashes of the keys that fill several chunks, and how many; None if no key does."""
     ways = (F.count("*") / _SAMPLES_PER_CHUNK).cast("int").alias("_ways")
-    hot = _sample(staged, *keys).groupBy(*keys).agg(ways).where(F.col("_ways") > 1).toArrow()
+    counted = _sample(staged, F.xxhash64(*keys)).groupBy(F.col("value").alias("_hash")).agg(ways)
+    hot = counted.where(F.col("_ways") > 1).toArrow()
     return staged.rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
-def lookup(
+def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: DataFrame | None
 ) -> DataFrame:
     """Left-join distinct ``rows`` to a ``table`` with one row per key, salting the hot keys.
 
-    ``hot`` is what :func:`hot_keys` found in ``rows``; its key columns are taken by position.
-    Only the table rows of those keys are repeated, so the join is no larger than a plain one.
+    ``hot`` is what :func:`hot_keys` found in ``rows``. Only the table rows of those keys are
+    repeated, so the join is hardly larger than a plain one.
     """
     if hot is None:
         return rows.join(table, list(keys), "left")
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot.toDF(*keys, "_ways")), list(keys), "left")
+        hashed = side.withColumn("_hash", F.xxhash64(*keys))
+        marked = hashed.join(F.broadcast(hot), "_hash", "left")
         return marked.select(*side.columns, salt.alias("_salt"))
 
     ways = F.coalesce("_ways", F.lit(1))
     spread = with_salt(rows, F.pmod(F.hash(*rows.columns), ways))
     repeated = with_salt(table, F.explode(F.sequence(F.lit(0), ways - 1)))
     return spread.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+
+
+def lookup(staged: Staged, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`salted_join` for the usual case that the rows are staged."""
+    return salted_join(staged.rows, table, keys, hot_keys(staged, keys))
+
+
+def lookup_small(rows: DataFrame, table: Staged, keys: Sequence[str]) -> DataFrame:
+    """Left-join stored ``rows`` to a narrow table, which is broadcast if its size allows."""
+    if table.size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table.rows), list(keys), "left")
+    return lookup(Staged(rows, rows.count()), table.rows, keys)

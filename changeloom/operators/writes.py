@@ -7,39 +7,35 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.expressions import is_kind, is_write
 from changeloom.model import (
+    ARRIVAL_ORDER,
     CHILD_DELETE,
     CHILD_UPSERT,
     CLEAR,
     DELETE,
+    EVENT_COLUMNS,
     PARENT_DELETE,
     PARENT_UPSERT,
     POSITION,
-    REJECT_KINDS,
     SOURCE_ORDER,
     UPSERT,
     VALUE_COLUMNS,
 )
-from changeloom.operators.decoding import classify, distinct_records, extract_fields
+from changeloom.operators.decoding import distinct_records, to_events
 from changeloom.operators.sessions import aggregates, last_of_each_kind, sessionize, with_close_ts
 from changeloom.reporting import Report, watched
 from changeloom.rules import DEFAULT_RULES, SyncRules
 
 
-def usable_events(
-    records: DataFrame, rules: SyncRules = DEFAULT_RULES, report: Report | None = None
-) -> DataFrame:
-    """The events among the records; the rows that are skipped are counted by reason."""
-    skipped = {f"skipped_{kind}": is_kind(kind) for kind in REJECT_KINDS}
-    classified = watched(classify(records, rules), report, rows_read=F.lit(True), **skipped)
-    return extract_fields(classified, rules)
-
-
 def session_writes(
-    events: DataFrame, rules: SyncRules = DEFAULT_RULES, report: Report | None = None
+    events: DataFrame,
+    rules: SyncRules = DEFAULT_RULES,
+    report: Report | None = None,
+    order: Sequence[str] = ARRIVAL_ORDER,
 ) -> DataFrame:
     """The writes of every session of a batch or a stream of events.
 
-    They take effect by ``close_ts``, then ``tx_id``, then ``step``, and are dated ``close_ts``.
+    A session keeps its last event of each kind by ``order``. The writes take effect by
+    ``close_ts``, then ``tx_id``, then ``step``, and are dated ``close_ts``.
     """
     keys = ["tx_id"]
     if rules.lone_records:
@@ -48,18 +44,25 @@ def session_writes(
     if rules.per_sample:
         groups = _sample_groups(events, rules, keys, report)
     else:
-        groups = sessionize(events, last_of_each_kind(), rules.gap, keys)
+        groups = sessionize(events, last_of_each_kind(order), rules.gap, keys)
     groups = watched(groups, report, sessions=F.lit(True), empty_sessions=upsert_key().isNull())
     return resolve(groups, ["close_ts", *keys], "close_ts", rules)
 
 
+def log_writes(
+    records: DataFrame, rules: SyncRules = DEFAULT_RULES, report: Report | None = None
+) -> DataFrame:
+    """The whole way from text records to :func:`session_writes`."""
+    return session_writes(to_events(records, rules, report), rules, report)
+
+
 def _sample_groups(
     events: DataFrame, rules: SyncRules, keys: Sequence[str], report: Report | None
 ) -> DataFrame:
     """Sessions split by sample. Events without a key shape the sessions but join no group."""
     if events.isStreaming:
         raise ValueError("per_sample is available for batch runs only")
-    narrow = distinct_records(events, *keys, "arrival_ts", "kind", "sample_id", *VALUE_COLUMNS)
+    narrow = distinct_records(events, *dict.fromkeys([*keys, *EVENT_COLUMNS]))
     narrow = watched(narrow, report, skipped_no_key=F.isnull("sample_id"))
     return (
         with_close_ts(narrow, rules.gap, keys)

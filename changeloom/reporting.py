@@ -1,5 +1,6 @@
 """Counts that describe a run. They never hold row contents, since payloads name patients."""
 
+import logging
 import uuid
 from collections import Counter
 
@@ -54,3 +55,9 @@ class Report:
 def watched(rows: DataFrame, report: Report | None, **conditions: Column) -> DataFrame:
     """:meth:`Report.watch` for callers whose report is optional."""
     return rows if report is None else report.watch(rows, **conditions)
+
+
+def log_to_console() -> None:
+    """Show the library's progress messages; for entry points."""
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("changeloom").setLevel(logging.INFO)

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from changeloom.model import VALUE_COLUMNS
+from changeloom.model import CHILD_COLUMNS, VALUE_COLUMNS
 
 DEFAULT_GAP = timedelta(seconds=5)
 
@@ -14,13 +14,14 @@ class SourceMapping:
     """The topic endings and row-image members of the source tables; case matters.
 
     Where several members are listed, the first that is present and not null supplies the value.
+    A parent upsert tries ``spare_upsert_key`` after ``parent_key``; a parent delete does not.
     """
 
     parent_topic_ending: str = ".Samples"
     child_topic_ending: str = ".SamplesAdditionalInfo"
     marker_topic_ending: str = ".transaction"
-    parent_upsert_key: tuple[str, ...] = ("id", "Id", "SampleId")
-    parent_delete_key: tuple[str, ...] = ("id", "Id")
+    parent_key: tuple[str, ...] = ("id", "Id")
+    spare_upsert_key: tuple[str, ...] = ("SampleId",)
     first_name: tuple[str, ...] = ("PatientFirstName", "patientFirstName")
     last_name: tuple[str, ...] = ("PatientLastName", "patientLastName")
     child_id: str = "Id"
@@ -58,11 +59,12 @@ NULL_PRESERVING = UpsertRule()
 
 @dataclass(frozen=True)
 class SyncRules:
-    """How records become writes. Every switch is off by default, and they combine freely.
+    """How records become writes, and writes rows. Every switch is off by default.
 
     Attributes:
         gap: A transaction's session closes after this much silence.
         source: Where the values are found in a message.
+        upsert: When an upsert overwrites a stored value.
         markers: Transaction markers join sessions and keep them open.
         per_sample: Every sample of a session gets its own writes, not just the last one.
         matching_child: A child is merged with the parent only if it names the same sample.
@@ -74,6 +76,7 @@ class SyncRules:
 
     gap: timedelta = DEFAULT_GAP
     source: SourceMapping = SourceMapping()
+    upsert: UpsertRule = NULL_PRESERVING
     markers: bool = False
     per_sample: bool = False
     matching_child: bool = False
@@ -85,6 +88,8 @@ class SyncRules:
     def __post_init__(self) -> None:
         if self.gap <= timedelta(0):
             raise ValueError(f"the session gap must be positive, not {self.gap}")
+        if self.clear_child and set(self.upsert.overwrite_when) & set(CHILD_COLUMNS):
+            raise ValueError("clear_child and the upsert rule cannot both govern the child columns")
 
 
 DEFAULT_RULES = SyncRules()

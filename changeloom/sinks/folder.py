@@ -7,16 +7,17 @@ Like a streaming checkpoint, this needs a file system that renames folders atomi
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from changeloom.storage import Files, unique_path
+from changeloom.storage import Files, scratch_folder, scratch_scope, write_counted
 
 _COMMIT_FILE = "_commit.json"
+_DRAFT = "_draft"
 
 
 class Receipt(NamedTuple):
@@ -32,8 +33,8 @@ class Commit:
 
     version: int
     base: int
-    base_bytes: int
-    appended_bytes: int
+    base_rows: int
+    appended_rows: int
     schema: dict
     done: dict[str, int]
 
@@ -41,44 +42,49 @@ class Commit:
     def appends(self) -> range:
         return range(self.base + 1, self.version + 1)
 
+    def covers(self, receipt: Receipt | None) -> bool:
+        """Whether the delivery has been stored already."""
+        return receipt is not None and receipt.batch_no <= self.done.get(receipt.sender, -1)
+
 
 class FolderTable:
+    """The table in one folder. A delivery whose receipt has been seen before is not stored."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
 
-    def head(self) -> Commit | None:
-        """The latest commit; None if nothing was ever published."""
-        name = self._files.last_name(f"{self.path}/v[0-9]*")
-        return self._commit_at(int(name.removeprefix("v"))) if name else None
-
     def exists(self) -> bool:
-        return self.head() is not None
+        return self._last_version() is not None
 
-    def is_done(self, receipt: Receipt) -> bool:
-        return _is_done(self.head(), receipt)
+    def head(self) -> Commit:
+        """The latest commit. Versions before its ``base`` are no longer read and can be expired."""
+        version = self._last_version()
+        if version is None:
+            raise FileNotFoundError(f"no table has been published in {self.path}")
+        return self._commit_at(version)
 
     def read(self) -> DataFrame:
-        head = self._existing_head()
-        return self._read_versions(range(head.base, head.version + 1)).drop("_version")
+        head = self.head()
+        return self.read_versions([head.base, *head.appends])
 
-    def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> Commit:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
-        return self._commit(rows, receipt, replaces=True)
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        """The rows that these versions wrote."""
+        schema = StructType.fromJson(self._commit_at(versions[-1]).schema)
+        return self.spark.read.schema(schema).parquet(*map(self._folder, versions))
 
-    def append(self, rows: DataFrame, receipt: Receipt | None = None) -> Commit:
-        return self._commit(rows, receipt, replaces=False)
+    def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself."""
+        self._commit(rows, receipt, replaces=True)
 
-    def superseded_before(self) -> str:
-        """The oldest version folder still in use; those that sort before it can be expired."""
-        return self._folder(self._existing_head().base)
+    def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """Add ``rows``. If there are none, an existing table gets no new version."""
+        self._commit(rows, receipt, replaces=False)
 
-    def _existing_head(self) -> Commit:
-        head = self.head()
-        if head is None:
-            raise FileNotFoundError(f"no table has been published in {self.path}")
-        return head
+    def _last_version(self) -> int | None:
+        name = self._files.last_name(f"{self.path}/v[0-9]*")
+        return int(name.removeprefix("v")) if name else None
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
@@ -87,38 +93,27 @@ class FolderTable:
         text = self._files.read_text(f"{self._folder(version)}/{_COMMIT_FILE}")
         return Commit(**json.loads(text))
 
-    def _read_versions(self, versions: range) -> DataFrame:
-        """The rows written by these versions, with ``_version`` sorting in their order."""
-        schema = StructType.fromJson(self._commit_at(versions[-1]).schema)
-        rows = self.spark.read.schema(schema).parquet(*map(self._folder, versions))
-        return rows.withColumn("_version", F.element_at(F.split("_metadata.file_path", "/"), -2))
-
-    def _commit(self, rows: DataFrame, receipt: Receipt | None, replaces: bool) -> Commit:
-        head = self.head()
-        if _is_done(head, receipt):
+    def _commit(self, rows: DataFrame, receipt: Receipt | None, replaces: bool) -> None:
+        head = self.head() if self.exists() else None
+        if head and head.covers(receipt):
             # A stream saves its state while the batch is computed, so a repeat is computed too.
             rows.write.format("noop").mode("append").save()
-            return head
+            return
 
-        draft = unique_path(f"{self.path}/_drafts", "draft")
-        rows.write.parquet(draft)
-        size = self._files.size(draft)
-        version = head.version + 1 if head else 0
         is_base = replaces or head is None
-        commit = Commit(
-            version=version,
-            base=version if is_base else head.base,
-            base_bytes=size if is_base else head.base_bytes,
-            appended_bytes=0 if is_base else head.appended_bytes + size,
-            schema=rows.schema.jsonValue(),
-            done={**(head.done if head else {}), **dict([receipt] if receipt else [])},
-        )
-        self._files.create_text(f"{draft}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
-        self._files.publish(draft, self._folder(version))
-        return commit
-
-
-def _is_done(head: Commit | None, receipt: Receipt | None) -> bool:
-    if head is None or receipt is None or receipt.sender not in head.done:
-        return False
-    return receipt.batch_no <= head.done[receipt.sender]
+        version = head.version + 1 if head else 0
+        with scratch_scope():
+            drafts = scratch_folder(self.spark, "_drafts", self.path)
+            size = write_counted(rows, f"{drafts.path}/{_DRAFT}")
+            if not (size or is_base):
+                return
+            commit = Commit(
+                version=version,
+                base=version if is_base else head.base,
+                base_rows=size if is_base else head.base_rows,
+                appended_rows=0 if is_base else head.appended_rows + size,
+                schema=rows.schema.jsonValue(),
+                done=(head.done if head else {}) | dict([receipt] if receipt else []),
+            )
+            drafts.create_text(f"{drafts.path}/{_DRAFT}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
+            drafts.publish(_DRAFT, self._folder(version))

@@ -5,6 +5,9 @@ Everything goes through Hadoop's file system API, so any path that Spark can use
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,26 +15,22 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Files:
     """File operations on the file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._hadoop = spark._jvm.org.apache.hadoop.fs
-        self._path = self._hadoop.Path
-        self._configuration = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._path(root).getFileSystem(self._configuration)
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, purpose: str) -> str:
-        """A new, uniquely named folder that is removed when the application ends."""
-        path = unique_path(parent, purpose)
-        self.make_folder(path)
-        self._system.deleteOnExit(self._path(path))
-        return path
-
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
@@ -56,21 +55,33 @@ class Files:
         finally:
             stream.close()
 
-    def publish(self, draft: str, path: str) -> None:
-        """Rename a finished folder into place in one step; fails if ``path`` exists."""
-        context = self._hadoop.FileContext.getFileContext(
-            self._system.getUri(), self._configuration
-        )
-        options = self._hadoop.Options.Rename.values()
-        context.rename(self._path(draft), self._path(path), options[:1])
 
+class OwnFolder(Files):
+    """A new, uniquely named folder. Only such folders are ever moved or removed by the library."""
 
-def unique_path(parent: str, purpose: str) -> str:
-    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, parent)
+        self.path = unique_path(parent, purpose)
+        self.make_folder(self.path)
 
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._path(self.path))
+        self._system.delete(self._path(self.path), True)
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._path(self.path))
+
+    def publish(self, name: str, destination: str) -> None:
+        """Rename the subfolder ``name`` to ``destination`` in one step; fails if that exists."""
+        source = self._path(f"{self.path}/{name}")
+        moved = not self.exists(destination) and self._system.rename(source, self._path(destination))
+        # Hadoop moves a folder into a destination that has appeared since the check.
+        if not moved or self.exists(f"{destination}/{name}"):
+            raise FileExistsError(f"cannot publish {destination}; is there another writer?")
+
+
+def unique_path(parent: str, purpose: str) -> str:
+    return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -79,16 +90,30 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not runs_on_one_machine(spark):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="changeloom-"))
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder under the shared one that lasts as long as the application."""
-    parent = shared_folder(spark)
-    return Files(spark, parent).make_temporary_folder(parent, purpose)
+def scratch_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> OwnFolder:
+    """A new folder, by default under the shared one.
+
+    It lasts as long as the enclosing :func:`scratch_scope`, or else the application.
+    """
+    folder = OwnFolder(spark, parent or shared_folder(spark), purpose)
+    folder.remove_at_exit()
+    if (scope := _open_scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within the block when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 class Staged(NamedTuple):
@@ -98,14 +123,21 @@ class Staged(NamedTuple):
     size: int
 
 
-def stage(rows: DataFrame) -> Staged:
-    """Write an intermediate result to the shared folder and read it back.
+def write_counted(rows: DataFrame, path: str) -> int:
+    """Write rows to a new Parquet folder and return their number."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("size")).write.parquet(path)
+    return written.get["size"]
+
 
-    This cuts the lineage in a way that survives lost executors, and later readers fetch only the
-    columns they need instead of parsing the payloads again.
+def stage(rows: DataFrame, reader: SparkSession | None = None) -> Staged:
+    """Write an intermediate result to a scratch folder and read it back.
+
+    This cuts the lineage in a way that survives lost executors, and later steps fetch only the
+    columns they need instead of parsing the payloads again. A micro-batch belongs to a session
+    without adaptive execution; pass the job's own session as ``reader`` to go on with it.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    written = Observation()
-    rows.observe(written, F.count("*").alias("size")).write.mode("append").parquet(folder)
-    return Staged(spark.read.schema(rows.schema).parquet(folder), written.get["size"])
+    spark = reader or rows.sparkSession
+    path = f"{scratch_folder(spark, 'stage').path}/rows"
+    size = write_counted(rows, path)
+    return Staged(spark.read.schema(rows.schema).parquet(path), size)

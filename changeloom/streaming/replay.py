@@ -1,0 +1,114 @@
+"""Play stored records to a streaming query in the order of time.
+
+A stored log is in no particular order, so a watermark would take most of it for late. The records
+are therefore laid out in slices of consecutive time, in one pass and without a shuffle, and the
+slices are moved into the query's input folder one by one. No record is late, and the query's state
+is bounded by a slice and not by the log.
+"""
+
+import math
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from changeloom.operators.skew import even_ranges
+from changeloom.reporting import Report
+from changeloom.storage import Files, OwnFolder, scratch_folder, scratch_scope
+from changeloom.streaming.runtime import NO_DELAY, on_record_time, start
+
+SLICE_ROWS_PER_CORE = 500_000
+
+# In epoch microseconds: later than any four-digit year.
+_END_OF_TIME = 2**59
+
+
+class Replay:
+    """A stream of stored ``records``. The query's input and checkpoint are kept in ``folder``.
+
+    Args:
+        records: The records to play.
+        folder: A later replay in the same folder resumes the query with further records.
+        order: The timestamp column by which the records are delivered.
+        min_slices: Cut even a small log into this many micro-batches.
+    """
+
+    def __init__(
+        self, records: DataFrame, folder: str, order: str = "arrival_ts", min_slices: int = 2
+    ):
+        self._spark = records.sparkSession
+        self._records = records
+        self._folder = folder
+        self._inbox = f"{folder}/inbox"
+        self._order = order
+        self._min_slices = min_slices
+        Files(self._spark, folder).make_folder(self._inbox)
+
+    def rows_and_ticks(self) -> DataFrame:
+        """The stream as delivered, for queries that need no watermark."""
+        reader = self._spark.readStream.schema(self._records.schema)
+        return reader.parquet(self._inbox, recursiveFileLookup=True)
+
+    def stream(self, delay: timedelta = NO_DELAY) -> DataFrame:
+        """The records, with ``arrival_ts`` as their clock."""
+        return on_record_time(self.rows_and_ticks(), delay)
+
+    def play(
+        self,
+        writer: DataStreamWriter,
+        report: Report | None = None,
+        ends: bool = True,
+        flushes: bool = True,
+    ) -> None:
+        """Run a query on this stream until it has processed every record, then stop it.
+
+        Args:
+            writer: The query.
+            report: Receives the counts that the query observes.
+            ends: Whether time runs out after the last record, which closes everything that is
+                open. That is final: whatever a later replay brings is late.
+            flushes: Whether to add the batch in which the last watermark takes effect.
+        """
+        # Every watermark takes effect with the next slice, so none needs a batch of its own.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        with scratch_scope():
+            slices = scratch_folder(self._spark, "slices", self._folder)
+            names = self._lay_out(slices, ends, flushes)
+            query = start(self._spark, writer, f"{self._folder}/checkpoint", settings)
+            try:
+                for name in names:
+                    # A slice stays if its batch fails, since the restarted query reads it again.
+                    delivery = OwnFolder(self._spark, self._inbox, "slice")
+                    slices.publish(name, f"{delivery.path}/records")
+                    query.processAllAvailable()
+                    delivery.remove()
+                    if report is not None:
+                        report.catch_up(query)
+            finally:
+                query.stop()
+
+    def _lay_out(self, slices: OwnFolder, ends: bool, flushes: bool) -> list[str]:
+        """Write the records and ticks, and return the names of the slices in their order."""
+        n_records, earliest = self._records.selectExpr(
+            "count(*)", "unix_micros(min(arrival_ts))"
+        ).first()
+        if n_records and earliest <= 0:
+            raise ValueError("a stream's clock starts in 1970, so earlier records cannot be played")
+        slice_rows = SLICE_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
+        n_slices = max(self._min_slices, math.ceil(n_records / slice_rows))
+        slice_no = even_ranges(self._records, F.unix_micros(self._order), n_slices)
+
+        rows = self._records.withColumn("slice", slice_no)
+        if ends:
+            rows = rows.unionByName(self._tick(n_slices - 1, _END_OF_TIME), allowMissingColumns=True)
+        if flushes:
+            rows = rows.unionByName(self._tick(n_slices, 0), allowMissingColumns=True)
+        rows.write.mode("append").partitionBy("slice").parquet(slices.path)
+        names = (f"slice={number}" for number in range(n_slices + 1))
+        return [name for name in names if slices.exists(f"{slices.path}/{name}")]
+
+    def _tick(self, slice_no: int, epoch_micros: int) -> DataFrame:
+        return self._spark.range(0, 1, numPartitions=1).selectExpr(
+            f"{slice_no} AS slice", f"timestamp_micros({epoch_micros}) AS arrival_ts"
+        )
