@@ -46,7 +46,8 @@ def net_changes(writes: DataFrame, rule: UpsertRule = NULL_PRESERVING) -> DataFr
     flags = {sets(column): upserts & F.expr(rule.condition(column)) for column in VALUE_COLUMNS}
     for column in CHILD_COLUMNS:
         flags[sets(column)] |= clears
-    return _fold(writes.withColumns(flags), finds_inserts=rule.is_custom)
+    values = {column: F.when(upserts, F.col(column)) for column in VALUE_COLUMNS}
+    return _fold(writes.withColumns(flags | values), finds_inserts=rule.is_custom)
 
 
 def combine_changes(changes: DataFrame) -> DataFrame:

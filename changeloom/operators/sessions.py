@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.clock import interval_text, micros, micros_between, period_no
+from changeloom.functions.clock import interval_text, micros, micros_between, period_no, shifted
 from changeloom.functions.expressions import is_kind
 from changeloom.model import (
     ARRIVAL_ORDER,
@@ -59,6 +59,11 @@ def aggregates(measures: Mapping[str, Measure]) -> list[Column]:
     return [measure.aggregate(measure.value).alias(name) for name, measure in measures.items()]
 
 
+def _bounds() -> dict[str, Measure]:
+    arrival_ts = F.col("arrival_ts")
+    return {"first_ts": Measure(F.min, arrival_ts), "last_ts": Measure(F.max, arrival_ts)}
+
+
 def time_cells(
     events: DataFrame,
     width: timedelta,
@@ -71,11 +76,8 @@ def time_cells(
     events. This is what tames a bulk transaction: its events combine before the shuffle, and
     however many there are, it has at most one cell per ``width`` of the time it lasts.
     """
-    return events.groupBy(*keys, period_no("arrival_ts", width).alias("cell")).agg(
-        F.min("arrival_ts").alias("first_ts"),
-        F.max("arrival_ts").alias("last_ts"),
-        *aggregates(measures),
-    )
+    cells = events.groupBy(*keys, period_no("arrival_ts", width).alias("cell"))
+    return cells.agg(*aggregates({**_bounds(), **measures}))
 
 
 def sessionize(
@@ -91,22 +93,15 @@ def sessionize(
     """
     if events.isStreaming:
         window = F.session_window("arrival_ts", interval_text(gap))
-        merged = events.groupBy(*keys, window).agg(
-            F.min("arrival_ts").alias("start_ts"), *aggregates(measures)
-        )
+        merged = events.groupBy(*keys, window).agg(*aggregates({**_bounds(), **measures}))
     else:
         reach = (micros_between("first_ts", "last_ts") + micros(gap)).cast("decimal(18, 0)")
         window = F.session_window("first_ts", F.make_interval(secs=reach / 1_000_000))
-        merged = (
-            time_cells(events, gap, measures, keys)
-            .groupBy(*keys, window)
-            .agg(
-                F.min("first_ts").alias("start_ts"),
-                *(measure.aggregate(name).alias(name) for name, measure in measures.items()),
-            )
-        )
-    close_ts = F.col("session_window.end").alias("close_ts")
-    return merged.select(*keys, close_ts, "start_ts", *measures)
+        again = (how.aggregate(name).alias(name) for name, how in {**_bounds(), **measures}.items())
+        merged = time_cells(events, gap, measures, keys).groupBy(*keys, window).agg(*again)
+    # Not the window's own end: Catalyst would apply a later filter on that to the unmerged events.
+    close_ts = shifted("last_ts", gap).alias("close_ts")
+    return merged.select(*keys, close_ts, F.col("first_ts").alias("start_ts"), *measures)
 
 
 def with_close_ts(

@@ -20,8 +20,8 @@ def declared_sizes(markers: DataFrame) -> DataFrame:
     return markers.groupBy("tx_id").agg(F.max(count).alias("n_declared"))
 
 
-def completeness(events: DataFrame, markers: DataFrame) -> DataFrame:
-    """Per transaction, the changes declared and received, and a ``status`` that compares them.
+def completeness(events: DataFrame, declared: DataFrame) -> DataFrame:
+    """Per transaction, the changes received, and a ``status`` by its :func:`declared_sizes`.
 
     Changes are told apart by their place in the source log, so one that was re-sent counts once.
     """
@@ -33,25 +33,34 @@ def completeness(events: DataFrame, markers: DataFrame) -> DataFrame:
         .when(n_received == n_declared, "complete")
         .otherwise("surplus")
     )
-    both = declared_sizes(markers).join(received, "tx_id", "full")
+    both = declared.join(received, "tx_id", "full")
     return both.fillna(0, ["n_received"]).withColumn("status", status)
 
 
 class Release(NamedTuple):
-    """The :func:`transaction_groups` that may be applied, and the events that have to wait."""
+    """Transactions parted into those that may be applied and those that have to wait.
+
+    Attributes:
+        groups: The :func:`transaction_groups` of those released.
+        held: The :func:`completeness` of the others.
+        pending: The events of the others.
+    """
 
     groups: DataFrame
+    held: DataFrame
     pending: DataFrame
 
 
-def release_complete(events: DataFrame, markers: DataFrame) -> Release:
+def release_complete(events: DataFrame, declared: DataFrame) -> Release:
     """Release the transactions of which at least the declared number of changes has arrived."""
     staged = stage(distinct_records(events, *EVENT_COLUMNS, "change_lsn"))
-    statuses = completeness(staged.rows, markers)
-    held = stage(statuses.where(F.col("status").isin("no_end", "short")).select("tx_id", "status"))
+    held = stage(completeness(staged.rows, declared).where("status IN ('no_end', 'short')")).rows
     return Release(
-        groups=transaction_groups(staged.rows).join(held.rows, "tx_id", "left_anti"),
-        pending=lookup(staged, held.rows, ["tx_id"]).where(F.isnotnull("status")),
+        groups=transaction_groups(staged.rows).join(held, "tx_id", "left_anti"),
+        held=held,
+        pending=lookup(staged, held, ["tx_id"])
+        .where(F.isnotnull("status"))
+        .select(*staged.rows.columns),
     )
 
 

@@ -65,7 +65,8 @@ def update_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction's received changes against the count that its END marker declares."""
-    return transactions.completeness(read_events(spark, data_dir), read_markers(spark, data_dir))
+    declared = transactions.declared_sizes(read_markers(spark, data_dir))
+    return transactions.completeness(read_events(spark, data_dir), declared)
 
 
 def replay_groups(spark: SparkSession, data_dir: str) -> DataFrame:

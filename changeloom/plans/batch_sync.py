@@ -1,17 +1,16 @@
 """Jobs that merge a stored change log into the target in one run.
 
-Each starts from ``sample_details``, leaves its inputs unchanged, stores the merged table, reports
-the records that it skipped, and returns the table as stored.
+Each starts from ``sample_details`` unless ``output`` already holds a target. It leaves its inputs
+unchanged, stores the merged table, reports what it skipped, and returns the table as stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom import app
-from changeloom.model import ACTION_COLUMNS, EVENT_COLUMNS, POSITION
+from changeloom.model import ACTION_COLUMNS, EVENT_COLUMNS, POSITION, TX_END
 from changeloom.operators.decoding import classify, count_rejects, is_usable, with_fields
-from changeloom.operators.merge import apply_writes
-from changeloom.operators.transactions import release_complete
+from changeloom.operators.transactions import declared_sizes, release_complete
 from changeloom.operators.writes import (
     commit_order_writes,
     has_unusable_key,
@@ -21,7 +20,7 @@ from changeloom.operators.writes import (
 )
 from changeloom.plans.inputs import read_events, read_markers, read_target
 from changeloom.rules import DEFAULT_RULES, SyncRules
-from changeloom.runs import TARGET, Run, job_run, output_folder
+from changeloom.runs import Run, job_run, output_folder
 from changeloom.sources.archive import read_json_lines
 from changeloom.sources.tables import read_for_parsing
 from changeloom.storage import stage
@@ -33,7 +32,7 @@ def sync_batch(
     """From raw JSON to merged rows: one wide row per sample, after every session of the log."""
     with job_run(spark, "sync_batch", output) as run:
         writes = log_writes(read_for_parsing(spark, data_dir), rules, run.report)
-        return run.store(TARGET, apply_writes(read_target(spark, data_dir), writes, rules.upsert))
+        return run.merge(read_target(spark, data_dir), writes, rules.upsert)
 
 
 def sync_per_sample(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -65,18 +64,17 @@ def sync_strict_values(spark: SparkSession, data_dir: str, output: str | None =
     """
     with job_run(spark, "sync_strict_values", output) as run:
         records = read_for_parsing(spark, data_dir)
-        writes = log_writes(records, SyncRules(strict_values=True), run.report)
-        writes = stage(run.report.watch(writes, quarantined_writes=has_unusable_key())).rows
-        run.store("quarantined_writes", writes.where(has_unusable_key()).select(*ACTION_COLUMNS))
-        merged = apply_writes(read_target(spark, data_dir), writes.where(~has_unusable_key()))
-        return run.store(TARGET, merged)
+        writes = stage(log_writes(records, SyncRules(strict_values=True), run.report)).rows
+        is_unusable = has_unusable_key()
+        run.set_aside("quarantined_writes", writes.where(is_unusable).select(*ACTION_COLUMNS))
+        return run.merge(read_target(spark, data_dir), writes.where(~is_unusable))
 
 
 def sync_commit_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sync whole transactions in commit order, so that stalls and re-sent changes have no effect."""
     with job_run(spark, "sync_commit_order", output) as run:
         writes = commit_order_writes(transaction_groups(read_events(spark, data_dir, run.report)))
-        return run.store(TARGET, apply_writes(read_target(spark, data_dir), writes))
+        return run.merge(read_target(spark, data_dir), writes)
 
 
 def sync_complete_transactions(
@@ -84,20 +82,19 @@ def sync_complete_transactions(
 ) -> DataFrame:
     """As :func:`sync_commit_order` for the transactions whose declared changes have all arrived.
 
-    The events of the others are stored as ``pending_events``, and a later run on the same
-    ``output`` considers them again together with its own.
+    The others are stored as ``held_transactions`` and their events as ``pending_events``. A later
+    run on the same ``output`` considers them again together with its own input.
     """
     with job_run(spark, "sync_complete_transactions", output) as run:
-        columns = [*POSITION, *EVENT_COLUMNS, "change_lsn"]
-        events = read_events(spark, data_dir, run.report).select(*columns)
-        pending = run.table("pending_events")
-        if pending.exists():
-            events = events.union(pending.read().select(*columns))
-        release = release_complete(events, read_markers(spark, data_dir))
-        writes = commit_order_writes(release.groups)
-        merged = run.store(TARGET, apply_writes(read_target(spark, data_dir), writes))
-        pending.replace(release.pending)
-        run.report.add(pending_events=pending.head().base_rows)
+        events, markers = read_events(spark, data_dir, run.report), read_markers(spark, data_dir)
+        if (held := run.table("held_transactions")).exists():
+            ends = held.read().selectExpr("tx_id", f"'{TX_END}' kind", "n_declared event_count")
+            markers = markers.unionByName(ends, allowMissingColumns=True)
+            events = events.unionByName(run.table("pending_events").read(), allowMissingColumns=True)
+        release = release_complete(events, declared_sizes(markers))
+        merged = run.merge(read_target(spark, data_dir), commit_order_writes(release.groups))
+        run.set_aside("pending_events", release.pending)
+        run.set_aside("held_transactions", release.held)
         return merged
 
 
@@ -110,14 +107,13 @@ def sync_from_archive(
     """
     with job_run(spark, "sync_from_archive", output) as run:
         is_damaged = F.isnotnull("damage")
-        lines = run.report.watch(read_json_lines(spark, archive), damaged_lines=is_damaged)
-        decoded = with_fields(count_rejects(classify(lines), run.report))
+        decoded = with_fields(count_rejects(classify(read_json_lines(spark, archive)), run.report))
         kept = stage(
             decoded.where(is_usable() | is_damaged).select(*POSITION, *EVENT_COLUMNS, "damage")
         ).rows
-        run.store("damaged_lines", kept.where(is_damaged).select("damage.*"))
+        run.set_aside("damaged_lines", kept.where(is_damaged).select("damage.*"))
         writes = session_writes(kept.where(~is_damaged), report=run.report)
-        return run.store(TARGET, apply_writes(target, writes))
+        return run.merge(target, writes)
 
 
 def sync_configured(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

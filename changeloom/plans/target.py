@@ -11,7 +11,7 @@ from changeloom.operators import exports, history
 from changeloom.operators.merge import apply_writes, change_feed, net_changes
 from changeloom.operators.writes import log_writes, session_writes
 from changeloom.plans.inputs import read_events, read_exports, read_target, read_writes
-from changeloom.runs import TARGET, job_run
+from changeloom.runs import job_run
 from changeloom.sources.tables import read_for_parsing, read_table
 from changeloom.storage import stage
 
@@ -29,11 +29,9 @@ def initial_load(
     """
     with job_run(spark, "initial_load", output) as run:
         samples, infos = read_exports(spark, data_dir)
-        parentless = run.table("parentless_children")
-        parentless.replace(exports.parentless_children(samples, infos))
-        run.report.add(parentless_children=parentless.head().base_rows)
+        run.set_aside("parentless_children", exports.parentless_children(samples, infos))
         upserts = exports.as_upserts(exports.wide_rows(samples, infos), load_time)
-        return run.store(TARGET, apply_writes(read_target(spark, data_dir), upserts))
+        return run.merge(read_target(spark, data_dir), upserts)
 
 
 def reconcile_target(spark: SparkSession, data_dir: str) -> DataFrame:

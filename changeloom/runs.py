@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changeloom.operators.merge import apply_writes
 from changeloom.reporting import Report
 from changeloom.rules import NULL_PRESERVING, UpsertRule
 from changeloom.sinks.folder import FolderTable
@@ -40,9 +41,26 @@ class Run:
         table.replace(rows)
         return table.read()
 
+    def set_aside(self, name: str, rows: DataFrame) -> None:
+        """Store rows that need attention as the table ``name``, and report their number."""
+        table = self.table(name)
+        table.replace(rows)
+        self.report.add(**{name: table.head().base_rows})
+
     def target(self, rule: UpsertRule = NULL_PRESERVING) -> FolderTarget:
         return FolderTarget(self.spark, self.path(TARGET), rule)
 
+    def target_rows(self, first_rows: DataFrame) -> DataFrame:
+        """The target as an earlier run left it in this folder, or else ``first_rows``."""
+        target = self.target()
+        return target.read() if target.exists() else first_rows
+
+    def merge(
+        self, first_rows: DataFrame, writes: DataFrame, rule: UpsertRule = NULL_PRESERVING
+    ) -> DataFrame:
+        """Store the :meth:`target_rows` after the writes, in one pass, and return them."""
+        return self.store(TARGET, apply_writes(self.target_rows(first_rows), writes, rule))
+
 
 def output_folder(spark: SparkSession, job: str, output: str | None) -> str:
     """``output``, or else a new folder under the shared one."""

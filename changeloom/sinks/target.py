@@ -75,7 +75,7 @@ class FolderTarget:
 
     def read(self) -> DataFrame:
         head = self._table.head()
-        rows = self._table.read_versions([head.base])
+        rows = self._table.read_versions([head.base]).select(*TARGET_COLUMNS)
         if not head.appends:
             return rows
         changes = combine_changes(self._table.read_versions(head.appends))
