@@ -1,11 +1,14 @@
-"""The shape of the row images: their members, types and keys. No member value is returned."""
+"""The shape of the row images: their members, types and keys. No member value is returned.
+
+Where a function takes ``images``, they are :func:`changeloom.operators.decoding.to_images`.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.expressions import evaluated_once, is_kind, named_struct
-from changeloom.functions.json_values import JsonValue, json_type, scalars_differ
-from changeloom.model import PARENT_DELETE, PARENT_UPSERT, UPSERT_KINDS
+from changeloom.functions.json_values import json_type, scalars_differ
+from changeloom.model import CHILD_KINDS, PARENT_KINDS, PARENT_UPSERT, UPSERT_KINDS
 from changeloom.operators.decoding import BEFORE, IMAGE, distinct_records
 from changeloom.rules import DEFAULT_RULES, SourceMapping
 from changeloom.storage import stage
@@ -37,11 +40,11 @@ def member_lists(events: DataFrame) -> DataFrame:
     )
 
 
-def member_types(events: DataFrame) -> DataFrame:
+def member_types(images: DataFrame) -> DataFrame:
     """Per kind and image member, how often it has each JSON type, and how often it is absent."""
     shape = F.map_entries(F.transform_values(IMAGE.members(), lambda _, value: json_type(value)))
-    images = distinct_records(events, "kind", shape.alias("shape"))
-    shapes = stage(images.groupBy("kind", "shape").count()).rows
+    shaped = distinct_records(images, "kind", shape.alias("shape"))
+    shapes = stage(shaped.groupBy("kind", "shape").count()).rows
 
     def count_of(types: list[str]) -> Column:
         return F.sum(F.when(F.col("value").isin(types), F.col("count")).otherwise(0))
@@ -60,42 +63,36 @@ def member_types(events: DataFrame) -> DataFrame:
     )
 
 
-def key_sources(events: DataFrame, source: SourceMapping = DEFAULT_RULES.source) -> DataFrame:
+def key_sources(images: DataFrame, source: SourceMapping = DEFAULT_RULES.source) -> DataFrame:
     """Count events and transactions by the member that supplied the key, and the key's state."""
-    candidates = {
-        PARENT_UPSERT: source.parent_key + source.spare_upsert_key,
-        PARENT_DELETE: source.parent_key,
-    }
-
-    def first_set(*members: str) -> Column:
-        found = (
-            F.when(IMAGE[name].is_set(), named_struct(name=F.lit(name), value=IMAGE[name].value()))
-            for name in members
+    is_upsert = is_kind(PARENT_UPSERT)
+    candidates = [
+        *((is_kind(*PARENT_KINDS), member) for member in source.parent_key),
+        *((is_upsert, member) for member in source.spare_upsert_key),
+        (is_kind(*CHILD_KINDS), source.child_parent_key),
+    ]
+
+    def verdict(member: str) -> Column:
+        key = IMAGE[member]
+        state = (
+            F.when(key.integer() > 0, json_type(key.variant()))
+            .when(key.integer().isNull(), "unparsed")
+            .otherwise("not_positive")
         )
-        return F.coalesce(*found)
-
-    chosen = first_set(source.child_parent_key)
-    for kind, members in candidates.items():
-        chosen = F.when(is_kind(kind), first_set(*members)).otherwise(chosen)
-    keyed = events.select("*", evaluated_once(chosen=chosen)).select("*", "chosen.*")
-
-    key = JsonValue("value")
-    state = (
-        F.when(F.isnull("name"), "none")
-        .when(key.integer().isNull(), "unparsed")
-        .when(key.integer() <= 0, "not_positive")
-        .when(key.is_string(), "string")
-        .otherwise("number")
+        return named_struct(key_member=F.lit(member), key_state=state)
+
+    first_set = F.coalesce(
+        *(F.when(applies & IMAGE[name].is_set(), verdict(name)) for applies, name in candidates),
+        named_struct(key_member=F.lit("none"), key_state=F.lit("none")),
     )
-    member = F.coalesce("name", F.lit("none"))
     return (
-        distinct_records(keyed, "tx_id", "kind", member.alias("key_member"), state.alias("key_state"))
+        distinct_records(images.select("*", evaluated_once(key=first_set)), "tx_id", "kind", "key.*")
         .groupBy("kind", "key_member", "key_state")
         .agg(F.count("*").alias("n_events"), F.count_distinct("tx_id").alias("n_transactions"))
     )
 
 
-def changed_members(events: DataFrame) -> DataFrame:
+def changed_members(images: DataFrame) -> DataFrame:
     """Per kind and image member, how many updates carry it, change it and set it to null."""
 
     def is_set(value: Column) -> Column:
@@ -104,7 +101,7 @@ def changed_members(events: DataFrame) -> DataFrame:
     def effect(_: Column, old: Column, new: Column) -> Column:
         return named_struct(changed=scalars_differ(old, new), nulled=is_set(old) & ~is_set(new))
 
-    updates = events.where(is_kind(*UPSERT_KINDS) & (F.col("op") == "u") & BEFORE.is_object())
+    updates = images.where(is_kind(*UPSERT_KINDS) & (F.col("op") == "u") & BEFORE.is_object())
     effects = F.map_entries(F.map_zip_with(BEFORE.members(), IMAGE.members(), effect))
     return (
         distinct_records(updates, "kind", effects.alias("effects"))

@@ -17,18 +17,6 @@ def named_struct(**fields: Column) -> Column:
     return F.struct(*(field.alias(name) for name, field in fields.items()))
 
 
-def bisect(ascending: Column, length: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    steps = [1 << bit for bit in reversed(range(max(length, 1).bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda below, step: F.when(
-            F.get(ascending, below + step - 1) <= value, below + step
-        ).otherwise(below),
-    )
-
-
 def source_table(topic: Column | str) -> Column:
     """The last dot-separated segment of a topic, ignoring trailing dots; null for dots alone."""
     only_dots = F.regexp_like(topic, F.lit(r"\A\.+\z"))

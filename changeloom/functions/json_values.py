@@ -1,103 +1,196 @@
-"""Typed access to parsed JSON that tells an absent member from a null one.
+"""Typed access to JSON that tells absent from null, and a number from its digits in quotes.
 
 Payloads have no fixed schema: member names differ in case only, and a key may be a number in one
-message and a string in the next. They are therefore parsed to VARIANT and read through here.
-
-The expressions are kept short on purpose. A stage that decodes a whole record has to stay below
-the method size at which the JVM stops compiling, or it runs three times slower.
+message and a string in the next. A VARIANT can say all that, but reading members out of one costs
+three times as much as ``from_json``, which yields only their text. So :func:`parse` reads the text
+of the wanted members, and adds a VARIANT just for the few documents whose text leaves a doubt.
+:class:`JsonValue` answers from both.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from enum import Enum, auto
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.expressions import evaluated_once
+
 # JSON types by the first three letters of the SQL type that Spark infers for a parsed value.
 _JSON_TYPES = """map(
     'STR', 'string', 'BIG', 'number', 'DEC', 'number', 'DOU', 'number',
     'BOO', 'boolean', 'OBJ', 'object', 'ARR', 'array', 'VOI', 'null')"""
 _UNPADDED_NUMBER = r"\A[+-]?[0-9][0-9.E+-]*\z"
-_PADDED_DECIMAL = r"\A[\x00-\x20]*([+-]?[0-9]+)\.[0-9]*[\x00-\x20]*\z"
-_UNQUOTABLE = re.compile(r"""['"\\?]""")
+_PADDED_DECIMAL = r"\A[\x00-\x20]*([+-]?[0-9]+)(\.[0-9]*)?[\x00-\x20]*\z"
+_UNQUOTABLE = re.compile(r"""['"`\\?^]""")
+_MISFIT = "^^misfit"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _MISFIT,
+}
+
+
+class Read(Enum):
+    """How a member is going to be read."""
+
+    TEXT = auto()
+    INTEGER = auto()
+    EXACT_INTEGER = auto()
+
+
+type Shape = Mapping[str, Shape | Read]
 
 
 @dataclass(frozen=True)
 class JsonValue:
-    """A place inside a VARIANT column: ``JsonValue("payload")["transaction"]["id"].text()``."""
+    """A member of a parsed document: ``JsonValue("payload")["transaction"]["id"].text()``.
+
+    The document is two columns: the VARIANT ``name`` and the struct ``name_texts``.
+    """
 
-    column: str
-    path: str = "$"
+    name: str
+    path: tuple[str, ...] = ()
 
     def __getitem__(self, member: str) -> JsonValue:
         if _UNQUOTABLE.search(member):
             raise ValueError(f"a JSON path cannot name the member {member!r}")
-        return JsonValue(self.column, f'{self.path}["{member}"]')
-
-    def value(self) -> Column:
-        """The VARIANT at this place; null if it is absent."""
-        return F.expr(self._as("variant"))
+        return JsonValue(self.name, (*self.path, member))
 
     def is_present(self) -> Column:
-        """Whether the member exists, even as JSON null."""
-        return F.expr(self._is("variant"))
+        """Whether the member exists, even as JSON null. Needs the VARIANT where it is not set."""
+        return F.expr(f"{self._text} IS NOT NULL OR {self._is('variant')}")
 
     def is_set(self) -> Column:
-        """Whether the member exists and is not JSON null."""
-        # Objects are tested first because printing a whole object is slow.
-        return F.expr(f"{self._is('struct<>')} OR {self._is('string')}")
+        """Whether a text or integer member exists and is not JSON null."""
+        return F.expr(f"{self._text} IS NOT NULL")
 
     def is_object(self) -> Column:
-        return F.expr(self._is("struct<>"))
+        """Whether a member that has a shape of its own is an object."""
+        return self.is_set()
 
-    def is_string(self) -> Column:
-        return F.expr(f"{self._sql_type()} <=> 'STRING'")
+    def is_anything(self) -> Column:
+        """Whether a member that has a shape of its own is set, if not to an object."""
+        return F.expr(f"{self._text} IS NOT NULL OR {self._is('string')}")
 
     def text_if_set(self) -> Column:
         """A string's content or a number's or boolean's literal; '' for an object or array."""
-        return F.expr(self._text_if_set())
+        return F.expr(self._text_if_set)
 
     def text(self) -> Column:
         """As :meth:`text_if_set`, with '' for a member that is absent or null."""
-        return F.expr(f"coalesce({self._text_if_set()}, '')")
+        return F.expr(f"coalesce({self._text_if_set}, '')")
 
     def exact_integer(self) -> Column:
         """The value if it is written as a JSON integer within 64 bits, else null."""
-        return F.expr(f"IF({self._sql_type()} = 'BIGINT', {self._as('bigint')}, NULL)")
+        is_integer = f"coalesce(schema_of_variant({self._as('variant')}) = 'BIGINT', true)"
+        return F.expr(f"IF({is_integer}, {self._text}, NULL)")
 
     def integer(self) -> Column:
         """A number cut toward zero or a string of sign and digits, within 64 bits; else null."""
-        # The cast refuses fractions in strings; the pattern also refuses padding and booleans.
-        unpadded = f"{self._as('string')} RLIKE r'{_UNPADDED_NUMBER}'"
-        return F.expr(f"IF({unpadded}, {self._as('bigint')}, NULL)")
+        # The casts refuse fractions in strings; the pattern also refuses padding and booleans.
+        value = f"coalesce({self._as('bigint')}, try_cast({self._text} AS BIGINT))"
+        return F.expr(f"IF({self._text} RLIKE r'{_UNPADDED_NUMBER}', {value}, NULL)")
 
     def lenient_integer(self) -> Column:
-        """As :meth:`integer`, also from booleans and padded or decimal strings.
+        """As :meth:`integer`, also from booleans and from padded or decimal strings."""
+        whole_part = f"regexp_extract({self._text}, r'{_PADDED_DECIMAL}', 1)"
+        return F.expr(f"coalesce({self._as('bigint')}, try_cast({whole_part} AS BIGINT))")
+
+    def texts(self) -> Column:
+        """What was read as text here: a string, or a struct for a member with a shape."""
+        return F.expr(self._text)
 
-        Null only if the member is absent; a value that cannot be read gives 0.
-        """
-        whole_part = f"regexp_extract({self._as('string')}, r'{_PADDED_DECIMAL}', 1)"
-        value = f"coalesce({self._as('bigint')}, try_cast({whole_part} AS BIGINT), 0)"
-        return F.expr(f"IF({self._is('variant')}, {value}, NULL)")
+    def variant(self) -> Column:
+        """The VARIANT here; null if the member is absent or the document has none."""
+        return F.expr(self._as("variant"))
 
     def members(self) -> Column:
-        """An object's members as a map of VARIANT values; null for anything else."""
+        """The :meth:`variant` of an object as a map of all its members; else null."""
         return F.expr(self._as("map<string, variant>"))
 
+    @property
+    def _text(self) -> str:
+        return ".".join([f"`{self.name}_texts`", *(f"`{_caseless(name)}`" for name in self.path)])
+
+    @property
+    def _text_if_set(self) -> str:
+        return f"IF({self._is('struct<>')} OR {self._is('array<variant>')}, '', {self._text})"
+
     def _as(self, sql_type: str) -> str:
-        return f"try_variant_get(`{self.column}`, '{self.path}', '{sql_type}')"
+        path = "".join(f'["{member}"]' for member in self.path)
+        return f"try_variant_get(`{self.name}`, '${path}', '{sql_type}')"
 
     def _is(self, sql_type: str) -> str:
         return f"{self._as(sql_type)} IS NOT NULL"
 
-    def _sql_type(self) -> str:
-        return f"schema_of_variant({self._as('variant')})"
 
-    def _text_if_set(self) -> str:
-        is_nested = f"{self._is('struct<>')} OR {self._is('array<variant>')}"
-        return f"IF({is_nested}, '', {self._as('string')})"
+def parse(rows: DataFrame, source: str, root: JsonValue, shape: Shape, whole: Column) -> DataFrame:
+    """Add the first JSON value of the column ``source`` as the document ``root``.
+
+    Of repeated members the last wins. If the text is no JSON, ``root`` is not present.
+
+    Args:
+        rows: Rows with JSON text.
+        source: The column of that text.
+        root: Names the document.
+        shape: The members that are going to be read, and how.
+        whole: Where the VARIANT is wanted in any case. It may ask which members are set.
+    """
+    # Spark has no per-call option for this, and it reads the setting when the query runs.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    texts = f"{root.name}_texts"
+    misfit = f"`{_MISFIT}`"
+    as_written = f"struct<{_fields(shape, str)}, {misfit} string>"
+    as_columns = f"struct<{_fields(shape, _caseless)}, {misfit} string>"
+
+    fits = F.expr(f"{texts} IS NOT NULL AND {texts}.{misfit} IS NULL")
+    read = F.from_json(source, as_written, _STRICT_JSON).cast(as_columns)
+    variant = F.when(~fits | _is_in_doubt(root, shape) | whole, F.try_parse_json(source))
+    read_again = F.try_variant_get(root.name, "$", as_written).cast(as_columns)
+    return (
+        rows.withColumn(texts, read)
+        .select("*", evaluated_once(**{root.name: variant}))
+        .select(
+            *rows.columns,
+            root.name,
+            evaluated_once(**{texts: F.when(fits, F.col(texts)).otherwise(read_again)}),
+        )
+    )
+
+
+def _caseless(member: str) -> str:
+    """A field name that still tells ``Id`` from ``id`` when Spark ignores case."""
+    return "".join(f"^{letter}" if letter.isupper() else letter for letter in member)
+
+
+def _fields(shape: Shape, field_name: Callable[[str], str]) -> str:
+    def sql_type(read: Shape | Read) -> str:
+        if isinstance(read, Read):
+            return "bigint" if read is Read.EXACT_INTEGER else "string"
+        return f"struct<{_fields(read, field_name)}>"
+
+    return ", ".join(f"`{field_name(member)}` {sql_type(read)}" for member, read in shape.items())
+
+
+def _texts_read_as(wanted: Read, value: JsonValue, shape: Shape) -> Iterator[str]:
+    for member, read in shape.items():
+        if read is wanted:
+            yield value[member]._text
+        elif not isinstance(read, Read):
+            yield from _texts_read_as(wanted, value[member], read)
+
+
+def _is_in_doubt(root: JsonValue, shape: Shape) -> Column:
+    """Whether a text could be an object or array, or an integer is more than plain digits."""
+    integers = ", ".join(["''", *_texts_read_as(Read.INTEGER, root, shape)])
+    doubts = [f"concat_ws({integers}) RLIKE '[^0-9]'"]
+    for text in _texts_read_as(Read.TEXT, root, shape):
+        doubts.append(f"startswith({text}, '{{') OR startswith({text}, '[')")
+    return F.expr(" OR ".join(doubts))
 
 
 def json_type(value: Column) -> Column:

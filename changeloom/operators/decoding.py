@@ -9,13 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.functions.expressions import evaluated_once, is_kind
-from changeloom.functions.json_values import JsonValue
+from changeloom.functions.json_values import JsonValue, Read, Shape, parse
 from changeloom.model import (
     BAD_IMAGE,
     CHILD_DELETE,
     CHILD_KINDS,
     CHILD_UPSERT,
-    DELETE_KINDS,
     MALFORMED,
     NO_TX,
     NOT_OBJECT,
@@ -52,25 +51,44 @@ def with_marker_topic(changes: DataFrame, markers: DataFrame) -> DataFrame:
     return changes.where(~on_marker_topic()).unionByName(markers.where(on_marker_topic()))
 
 
-def parse(records: DataFrame) -> DataFrame:
-    """Add ``payload``: the first JSON value of ``msg_value``, or null if it has none."""
-    # Lets the last of repeated members win. Spark has no per-call option for this, and it reads
-    # the setting when the query runs, so it has to stay on.
-    records.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return records.select("*", evaluated_once(payload=F.try_parse_json("msg_value")))
+def _message_shape(rules: SyncRules) -> Shape:
+    source = rules.source
+    keys = (*source.parent_key, *source.spare_upsert_key, source.child_id, source.child_parent_key)
+    texts = (*source.first_name, *source.last_name, source.info)
+    image = dict.fromkeys(texts, Read.TEXT) | dict.fromkeys(keys, Read.INTEGER)
+    change = {
+        "op": Read.TEXT,
+        "before": image,
+        "after": image,
+        "transaction": {"id": Read.TEXT},
+        "source": {"change_lsn": Read.TEXT, "ts_ms": Read.EXACT_INTEGER},
+    }
+    marker = {"id": Read.TEXT, "status": Read.TEXT, "event_count": Read.EXACT_INTEGER}
+    return change | marker if rules.markers else change
+
+
+def _parse_messages(records: DataFrame, rules: SyncRules, whole: bool) -> DataFrame:
+    # Only for a child's id and note does it matter whether a member is null or absent.
+    child_id, info = rules.source.child_id, rules.source.info
+    has_unset_member = (AFTER.is_object() & ~(AFTER[child_id].is_set() & AFTER[info].is_set())) | (
+        BEFORE.is_object() & ~BEFORE[child_id].is_set()
+    )
+    of_child = F.col("topic").endswith(rules.source.child_topic_ending)
+    needs_variant = F.lit(True) if whole else of_child & has_unset_member
+    return parse(records, "msg_value", PAYLOAD, _message_shape(rules), needs_variant)
 
 
-def classify(records: DataFrame, rules: SyncRules = DEFAULT_RULES) -> DataFrame:
+def classify(records: DataFrame, rules: SyncRules = DEFAULT_RULES, whole: bool = False) -> DataFrame:
     """Add ``kind``, which says what a record is or why it is unusable, and what it rests on.
 
-    That is ``payload``, ``op``, ``tx_id`` and ``image``: the row after an upsert or before a
-    delete.
+    That is ``op``, ``tx_id`` and the documents ``PAYLOAD`` and ``IMAGE``: the row after an upsert
+    or before a delete. With ``whole``, every record has them as a VARIANT too.
     """
     is_object = PAYLOAD.is_object()
     tx_id = PAYLOAD["transaction"]["id"].text()
     lacks_tx = F.col("tx_id") == ""
     change = F.col("change")
-    kind = F.when(F.isnull("payload"), MALFORMED).when(F.isnull("tx_id"), NOT_OBJECT)
+    kind = F.when(~PAYLOAD.is_present(), MALFORMED).when(~is_object, NOT_OBJECT)
     if rules.markers:
         is_marker = on_marker_topic(rules.source)
         is_end = F.upper(PAYLOAD["status"].text()) == "END"
@@ -81,14 +99,16 @@ def classify(records: DataFrame, rules: SyncRules = DEFAULT_RULES) -> DataFrame:
         kind = kind.when(lacks_tx, NO_TX)
 
     header = {"op": F.when(is_object, PAYLOAD["op"].text()), "tx_id": F.when(is_object, tx_id)}
-    image = F.when(change.isin(*UPSERT_KINDS), AFTER.value()).when(
-        change.isin(*DELETE_KINDS), BEFORE.value()
-    )
+    upserts = change.isin(*UPSERT_KINDS)
+    image = {
+        "image": F.when(upserts, AFTER.variant()).otherwise(BEFORE.variant()),
+        "image_texts": F.when(upserts, AFTER.texts()).otherwise(BEFORE.texts()),
+    }
     return (
-        parse(records)
+        _parse_messages(records, rules, whole)
         .select("*", evaluated_once(**header))
         .withColumn("change", _requested_change(rules))
-        .select("*", evaluated_once(image=image))
+        .select("*", evaluated_once(**image))
         .select("*", evaluated_once(kind=kind.otherwise(change)))
         .drop("change")
     )
@@ -100,8 +120,8 @@ def _requested_change(rules: SyncRules) -> Column:
     of_parent = topic.endswith(rules.source.parent_topic_ending)
     of_child = topic.endswith(rules.source.child_topic_ending)
     child_ops = ["c", "u", "r"] if rules.snapshot_children else ["c", "u"]
-    upserts = (of_parent | (of_child & op.isin(child_ops))) & AFTER.is_set()
-    deletes = (of_parent | of_child) & (op == "d") & BEFORE.is_set()
+    upserts = (of_parent | (of_child & op.isin(child_ops))) & AFTER.is_anything()
+    deletes = (of_parent | of_child) & (op == "d") & BEFORE.is_anything()
     return F.when(upserts, F.when(of_parent, PARENT_UPSERT).otherwise(CHILD_UPSERT)).when(
         deletes, F.when(of_parent, PARENT_DELETE).otherwise(CHILD_DELETE)
     )
@@ -143,12 +163,12 @@ def with_fields(classified: DataFrame, rules: SyncRules = DEFAULT_RULES) -> Data
     source = rules.source
     of_parent, of_child = is_kind(*PARENT_KINDS), is_kind(*CHILD_KINDS)
     named_sample = IMAGE[source.child_parent_key].integer()
-    names = patient_names(IMAGE, rules)
+    names, child = patient_names(IMAGE, rules), IMAGE[source.child_id]
     return classified.withColumns(
         {
             "sample_id": F.when(of_parent, _parent_key(source)).when(of_child, named_sample),
             **{column: F.when(is_kind(PARENT_UPSERT), name) for column, name in names.items()},
-            "child_id": F.when(of_child, IMAGE[source.child_id].lenient_integer()),
+            "child_id": F.when(of_child & child.is_present(), F.zeroifnull(child.lenient_integer())),
             "info": F.when(is_kind(CHILD_UPSERT), _note(rules)),
             "change_lsn": PAYLOAD["source"]["change_lsn"].text(),
         }
@@ -172,6 +192,11 @@ def to_events(
     return with_fields(count_rejects(classify(records, rules), report).where(is_usable()), rules)
 
 
+def to_images(records: DataFrame, rules: SyncRules = DEFAULT_RULES) -> DataFrame:
+    """The usable records with all members of their images, and not just those that are synced."""
+    return classify(records, rules, whole=True).where(is_usable())
+
+
 def to_markers(records: DataFrame, source: SourceMapping = DEFAULT_RULES.source) -> DataFrame:
     """The usable records of the marker topic, with ``tx_id``, ``kind`` and ``event_count``."""
     rules = SyncRules(source=source, markers=True)

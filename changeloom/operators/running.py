@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from changeloom.functions.expressions import bisect, evaluated_once
-from changeloom.operators.skew import cut_points
+from changeloom.operators.skew import chunk_cuts
 from changeloom.storage import stage
 
 
@@ -91,12 +90,10 @@ def with_running(
     staged = stage(rows)
     key = F.struct(*keys) if keys else F.lit(0)
     place = F.struct(key.alias("key"), *order)
-    cuts, n_cuts = cut_points(staged, place)
-    chunked = staged.rows.select(
-        "*", key.alias("_key"), evaluated_once(_chunk=bisect(cuts, n_cuts, place))
-    )
+    cuts = chunk_cuts(staged, place)
+    chunked = cuts.number(staged.rows, place, "_chunk").withColumn("_key", key)
 
-    chunk, cut_keys = F.col("_chunk"), cuts["key"]
+    chunk, cut_keys = F.col("_chunk"), cuts.values["key"]
     summaries = (
         chunked.where(F.col("_key").isin(F.get(cut_keys, chunk - 1), F.get(cut_keys, chunk)))
         .groupBy("_key", "_chunk")
@@ -114,7 +111,8 @@ def with_running(
             for name, how in columns.items()
         }
     )
-    return near.join(F.broadcast(far), ["_key", "_chunk"], "left").select(
+    joined = near.withColumn("_key", key).join(F.broadcast(far), ["_key", "_chunk"], "left")
+    return joined.select(
         *rows.columns,
         *(
             how.combine(F.col(f"_near_{name}"), F.col(f"_far_{name}")).alias(name)

@@ -5,11 +5,12 @@ and the result is the same wherever the cuts fall.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.expressions import bisect
+from changeloom.functions.expressions import evaluated_once
 from changeloom.session import shuffle_width
 from changeloom.storage import Staged
 
@@ -30,28 +31,42 @@ def _sample(staged: Staged, value: Column) -> DataFrame:
     return drawn.limit(MAX_CHUNKS * _SAMPLES_PER_CHUNK)
 
 
-def cut_points(staged: Staged, place: Column) -> tuple[Column, int]:
-    """A sorted constant array of evenly spaced values of ``place``, and its length."""
+class Cuts(NamedTuple):
+    """A constant array of ascending values that part a table into ranges, and its length."""
+
+    values: Column
+    size: int
+
+    def number(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Add the number of each row's range: how many cuts are at most its ``value``.
+
+        The binary search is unrolled into projections, since no higher-order function is compiled.
+        """
+        below = F.col("_below")
+        search = rows.withColumns({"_value": value, "_below": F.lit(0)})
+        for bit in reversed(range(self.size.bit_length())):
+            further = below + 2**bit
+            is_passed = F.try_element_at(self.values, further) <= F.col("_value")
+            search = search.withColumn("_below", F.when(is_passed, further).otherwise(below))
+        return search.select(*rows.columns, evaluated_once(**{name: below}))
+
+
+def chunk_cuts(staged: Staged, place: Column) -> Cuts:
+    """Cuts by any sortable ``place``, into chunks of a fraction of one task's share."""
     spaced = F.filter(
         F.sort_array(F.collect_list("value")),
         lambda _, index: (index + 1) % _SAMPLES_PER_CHUNK == 0,
     )
     cuts = _sample(staged, place).agg(spaced.alias("cuts"))
-    text, length = cuts.select(F.to_json("cuts", _EXACT_JSON), F.size("cuts")).first()
-    constant = F.from_json(F.lit(text), cuts.schema["cuts"].dataType, _EXACT_JSON)
-    return F.sort_array(constant), length
-
+    text, size = cuts.select(F.to_json("cuts", _EXACT_JSON), F.size("cuts")).first()
+    return Cuts(F.sort_array(F.from_json(F.lit(text), cuts.schema[0].dataType, _EXACT_JSON)), size)
 
-def even_ranges(rows: DataFrame, value: Column, n_ranges: int) -> Column:
-    """The number, from 0, of a row's range of an integer ``value``; ranges hold about equal shares.
 
-    Equal values share a range, so some ranges can be empty.
-    """
-    if n_ranges == 1:
-        return F.lit(0)
+def even_cuts(rows: DataFrame, value: Column, n_ranges: int) -> Cuts:
+    """Cuts by an integer into ranges of like size. Equal values share one, so some can be empty."""
     shares = [cut / n_ranges for cut in range(1, n_ranges)]
-    cuts = rows.agg(F.percentile_approx(value, shares)).first()[0] or []
-    return bisect(F.lit(cuts).cast("array<bigint>"), len(cuts), value)
+    cuts = (shares and rows.agg(F.percentile_approx(value, shares)).first()[0]) or []
+    return Cuts(F.lit(cuts).cast("array<bigint>"), len(cuts))
 
 
 def hot_keys(staged: Staged, keys: Sequence[str]) -> DataFrame | None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.audits import changes, delivery, feed, payloads, sessions
 from changeloom.operators import offsets, transactions
-from changeloom.plans.inputs import read_backlog, read_events, read_markers
+from changeloom.plans.inputs import read_backlog, read_events, read_images, read_markers
 from changeloom.sources.tables import read_table
 
 
@@ -50,17 +50,17 @@ def image_keys_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def image_member_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image member by JSON type, with absent and null apart since the merge parts them."""
-    return payloads.member_types(read_events(spark, data_dir))
+    return payloads.member_types(read_images(spark, data_dir))
 
 
 def key_source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which member supplied the sample key of the changes, and how often it was unusable."""
-    return payloads.key_sources(read_events(spark, data_dir))
+    return payloads.key_sources(read_images(spark, data_dir))
 
 
 def update_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which source columns updates really change, by their before and after images."""
-    return payloads.changed_members(read_events(spark, data_dir))
+    return payloads.changed_members(read_images(spark, data_dir))
 
 
 def transaction_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

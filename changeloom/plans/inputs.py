@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from changeloom.operators.decoding import to_events, to_markers, with_marker_topic
+from changeloom.operators.decoding import to_events, to_images, to_markers, with_marker_topic
 from changeloom.operators.writes import log_writes, queued_writes
 from changeloom.reporting import Report
 from changeloom.sources.tables import read_for_parsing, read_table
@@ -12,6 +12,10 @@ def read_events(spark: SparkSession, data_dir: str, report: Report | None = None
     return to_events(read_for_parsing(spark, data_dir), report=report)
 
 
+def read_images(spark: SparkSession, data_dir: str) -> DataFrame:
+    return to_images(read_for_parsing(spark, data_dir))
+
+
 def read_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     return to_markers(read_for_parsing(spark, data_dir, "tx_markers"))
 

@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections import Counter
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +18,7 @@ class Report:
 
     def __init__(self) -> None:
         self._counts: Counter[str] = Counter()
-        self._observations: list[Observation] = []
+        self._observations: list[tuple[Observation, DataFrame]] = []
         self._last_batch: dict[str, int] = {}
 
     def add(self, **counts: int) -> None:
@@ -28,8 +29,9 @@ class Report:
         counts = [F.count_if(condition).alias(name) for name, condition in conditions.items()]
         if rows.isStreaming:
             return rows.observe(f"{_STREAM_METRIC}{uuid.uuid4().hex}", *counts)
-        self._observations.append(Observation())
-        return rows.observe(self._observations[-1], *counts)
+        observation = Observation()
+        self._observations.append((observation, rows.agg(*counts)))
+        return rows.observe(observation, *counts)
 
     def catch_up(self, query: StreamingQuery) -> None:
         """Take in the micro-batches that a stream has finished since the last call."""
@@ -48,7 +50,12 @@ class Report:
     def totals(self) -> dict[str, int]:
         """The counts so far. Waits until every watched batch DataFrame has been computed."""
         while self._observations:
-            self._counts.update(self._observations.pop(0).get)
+            observation, recount = self._observations.pop(0)
+            try:
+                self._counts.update(observation.get)
+            except Py4JJavaError:
+                # Spark discards an observation along with a part of the plan that came out empty.
+                self._counts.update(recount.first().asDict())
         return dict(self._counts)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from changeloom.operators.skew import even_ranges
+from changeloom.operators.skew import even_cuts
 from changeloom.reporting import Report
 from changeloom.storage import Files, OwnFolder, scratch_folder, scratch_scope
 from changeloom.streaming.runtime import NO_DELAY, on_record_time, start
@@ -97,9 +97,9 @@ class Replay:
             raise ValueError("a stream's clock starts in 1970, so earlier records cannot be played")
         slice_rows = SLICE_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
         n_slices = max(self._min_slices, math.ceil(n_records / slice_rows))
-        slice_no = even_ranges(self._records, F.unix_micros(self._order), n_slices)
+        time = F.unix_micros(self._order)
 
-        rows = self._records.withColumn("slice", slice_no)
+        rows = even_cuts(self._records, time, n_slices).number(self._records, time, "slice")
         if ends:
             rows = rows.unionByName(self._tick(n_slices - 1, _END_OF_TIME), allowMissingColumns=True)
         if flushes:

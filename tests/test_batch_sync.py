@@ -1,5 +1,6 @@
 """What the batch jobs store and report besides the target."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from changeloom.plans import batch_sync
@@ -50,9 +51,10 @@ def test_skipped_records_and_empty_sessions_are_reported(spark, tmp_path):
     assert last_report(tmp_path)["skipped_no_key"] == 1
 
 
-def test_a_log_of_rejects_alone_is_still_reported(spark, tmp_path):
+@pytest.mark.parametrize("job", [batch_sync.sync_batch, batch_sync.sync_per_sample])
+def test_a_log_of_rejects_alone_is_still_reported(spark, tmp_path, job):
     data_dir = write_tables(tmp_path / "in", change_log=[record(PARENTS, 0, "{")])
-    assert batch_sync.sync_batch(spark, data_dir, str(tmp_path)).isEmpty()
+    assert job(spark, data_dir, str(tmp_path)).isEmpty()
     assert last_report(tmp_path)["skipped_malformed"] == 1
 
 
@@ -78,7 +80,8 @@ def test_a_held_transaction_is_released_by_a_later_run(spark, tmp_path):
 
     batch_sync.sync_complete_transactions(spark, first, str(tmp_path))
     assert stored(spark, tmp_path / "sample_details", *shown) == [(2, "Zoë", None)]
-    assert stored(spark, tmp_path / "pending_events", "tx_id", "status") == [("held", "short")]
+    assert stored(spark, tmp_path / "held_transactions", "tx_id", "status") == [("held", "short")]
+    assert stored(spark, tmp_path / "pending_events", "tx_id", "first_name") == [("held", "Ada")]
 
     batch_sync.sync_complete_transactions(spark, second, str(tmp_path))
     assert stored(spark, tmp_path / "sample_details", *shown) == [(1, "Ada", "n"), (2, "Zoë", None)]

@@ -5,7 +5,7 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from changeloom.functions.json_values import JsonValue, json_type, scalars_differ
+from changeloom.functions.json_values import JsonValue, Read, json_type, parse, scalars_differ
 from changeloom.operators.decoding import classify, to_events
 from changeloom.plans.decoding import decode_changes, decode_messages, quarantine_rejects
 from changeloom.rules import SourceMapping, SyncRules
@@ -18,23 +18,23 @@ from tests.support.results import assert_same_rows, rows_of, table_rows
 # JSON literal: type, text, integer, lenient integer, exact integer.
 READINGS = {
     None: ("absent", "", None, None, None),
-    "null": ("null", "", None, 0, None),
+    "null": ("null", "", None, None, None),
     "true": ("boolean", "true", None, 1, None),
     "false": ("boolean", "false", None, 0, None),
     "-12": ("number", "-12", -12, -12, -12),
     "-12.75": ("number", "-12.75", -12, -12, None),
     "9223372036854775807": ("number", "9223372036854775807", 2**63 - 1, 2**63 - 1, 2**63 - 1),
-    "9223372036854775808": ("number", "9223372036854775808", None, 0, None),
+    "9223372036854775808": ("number", "9223372036854775808", None, None, None),
     '"+007"': ("string", "+007", 7, 7, None),
     '" 7 "': ("string", " 7 ", None, 7, None),
     '"7\\n"': ("string", "7\n", None, 7, None),
     '"9007199254740993.9"': ("string", "9007199254740993.9", None, 2**53 + 1, None),
-    '"1E3"': ("string", "1E3", None, 0, None),
-    '"true"': ("string", "true", None, 0, None),
-    '"{}"': ("string", "{}", None, 0, None),
-    '""': ("string", "", None, 0, None),
-    '{"n": 1}': ("object", "", None, 0, None),
-    "[1]": ("array", "", None, 0, None),
+    '"1E3"': ("string", "1E3", None, None, None),
+    '"true"': ("string", "true", None, None, None),
+    '"{}"': ("string", "{}", None, None, None),
+    '""': ("string", "", None, None, None),
+    '{"n": 1}': ("object", "", None, None, None),
+    "[1]": ("array", "", None, None, None),
 }
 
 _TX = '"transaction": {"id": "t"}'
@@ -59,22 +59,24 @@ KINDS = [
 ]
 
 
-def test_members_are_read_by_their_json_type(spark):
+@pytest.mark.parametrize(
+    "column, read, reading",
+    [
+        (0, Read.TEXT, lambda member: json_type(member.variant())),
+        (1, Read.TEXT, JsonValue.text),
+        (2, Read.INTEGER, JsonValue.integer),
+        (3, Read.INTEGER, JsonValue.lenient_integer),
+        (4, Read.EXACT_INTEGER, JsonValue.exact_integer),
+    ],
+)
+def test_members_are_read_by_their_json_type(spark, column, read, reading):
     documents = [(text, "{}" if text is None else f'{{"k": {text}}}') for text in READINGS]
-    member = JsonValue("parsed")["k"]
-    read = (
-        spark.createDataFrame(documents, "literal string, document string")
-        .withColumn("parsed", F.parse_json("document"))
-        .select(
-            "literal",
-            json_type(member.value()),
-            member.text(),
-            member.integer(),
-            member.lenient_integer(),
-            member.exact_integer(),
-        )
-    )
-    assert {literal: tuple(values) for literal, *values in read.collect()} == READINGS
+    rows = spark.createDataFrame(documents, "literal string, document string")
+    expected = {literal: readings[column] for literal, readings in READINGS.items()}
+    root = JsonValue("parsed")
+    for whole in [True, False] if column else [True]:
+        parsed = parse(rows, "document", root, {"k": read, "K": Read.TEXT}, F.lit(whole))
+        assert dict(parsed.select("literal", reading(root["k"])).collect()) == expected
 
 
 def test_a_member_name_cannot_break_out_of_its_path():

@@ -39,7 +39,7 @@ def sync(session, odd_dir):
 
 def test_the_sync_parses_once_in_the_jvm_and_shuffles_no_payload(sync, explain):
     plan = explain(sync)
-    assert plan.count("parseJson") == 1
+    assert plan.count("from_json") == plan.count("parseJson") == 1
     assert "Python" not in plan and "msg_key" not in plan
     shuffled = re.findall(r"\) Exchange\nInput.*", plan)
     assert len(shuffled) == 4

@@ -4,7 +4,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from changeloom.functions.expressions import bisect
 from changeloom.operators import running, skew
 from changeloom.storage import stage
 from tests.support.results import assert_same_rows, rows_of
@@ -51,7 +50,7 @@ def test_running_aggregates_equal_plain_windows(skewed, keys):
 
 def test_no_chunk_is_as_large_as_the_hot_key(skewed):
     place = F.struct("key", "id")
-    chunks = skewed.rows.groupBy(bisect(*skew.cut_points(skewed, place), place)).count()
+    chunks = skew.chunk_cuts(skewed, place).number(skewed.rows, place, "no").groupBy("no").count()
     assert max(row["count"] for row in chunks.collect()) < N_ROWS / 6
 
 
@@ -70,8 +69,8 @@ def test_a_small_lookup_is_right_on_both_sides_of_its_size_limit(skewed, names,
 
 
 def test_even_ranges_are_consecutive_and_of_like_size(skewed):
-    ranges = skewed.rows.groupBy(skew.even_ranges(skewed.rows, F.col("id"), 4).alias("no"))
-    found = sorted(ranges.agg(F.min("id"), F.max("id"), F.count("*")).collect())
+    ranges = skew.even_cuts(skewed.rows, F.col("id"), 4).number(skewed.rows, F.col("id"), "no")
+    found = sorted(ranges.groupBy("no").agg(F.min("id"), F.max("id"), F.count("*")).collect())
     assert [number for number, *_ in found] == [0, 1, 2, 3]
     for number, least, greatest, size in found:
         assert size == greatest - least + 1
