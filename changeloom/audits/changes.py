@@ -17,7 +17,8 @@ from changeloom.model import (
     POSITION,
     SESSION,
 )
-from changeloom.operators.decoding import BEFORE, distinct_records, patient_names
+from changeloom.operators.decoding import BEFORE, patient_names
+from changeloom.operators.records import distinct_records
 from changeloom.operators.running import first_after, last_before, max_before, with_running
 from changeloom.operators.sessions import with_close_ts
 from changeloom.rules import DEFAULT_GAP
@@ -91,9 +92,8 @@ def orphans(events: DataFrame, samples: DataFrame, grace: timedelta = DEFAULT_GA
     is_child = is_kind(CHILD_UPSERT)
     due_ts = F.when(is_child, shifted("arrival_ts", grace)).otherwise(F.col("arrival_ts"))
     relevant = events.where(is_kind(CHILD_UPSERT, *PARENT_KINDS) & F.isnotnull("sample_id"))
-    changes = distinct_records(
-        relevant, "sample_id", "child_id", "kind", due_ts.alias("due_ts"), is_child.alias("is_child")
-    )
+    order = due_ts.alias("due_ts"), is_child.alias("is_child")
+    changes = distinct_records(relevant, "sample_id", "child_id", "kind", *order)
     # Without a time, an exported sample acts as an upsert that precedes all changes.
     exported = samples.select("sample_id", F.lit(PARENT_UPSERT).alias("kind"))
     timeline = with_running(

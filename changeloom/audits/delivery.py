@@ -20,8 +20,8 @@ def order_races(backlog: DataFrame, flush_interval: timedelta) -> DataFrame:
         next_seq=first_after(F.col("write_seq")),
     )
     gap = F.abs(micros_between("previous.queued_ts", "queued_ts"))
-    races = neighbours.where("write_type <> previous.write_type").where(gap <= micros(flush_interval))
-    return races.select(
+    turns = neighbours.where("write_type <> previous.write_type")
+    return turns.where(gap <= micros(flush_interval)).select(
         "write_seq",
         "sample_id",
         "write_type",

@@ -1,4 +1,4 @@
-"""The health of the feed itself: lost offsets, late records, silences, delay and load."""
+"""The health of the feed itself: rejects, lost offsets, late records, silences, delay and load."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -18,8 +18,9 @@ from changeloom.functions.clock import (
 )
 from changeloom.functions.expressions import named_struct
 from changeloom.model import PARTITION, POSITION
-from changeloom.operators.decoding import PAYLOAD, distinct_records
+from changeloom.operators.decoding import PAYLOAD
 from changeloom.operators.offsets import with_delivery_ts
+from changeloom.operators.records import distinct_records, record_blocks
 from changeloom.operators.running import last_before, with_running
 from changeloom.operators.skew import lookup_small
 from changeloom.storage import stage
@@ -30,6 +31,22 @@ _LATEST_COMMIT_MS = 10**15
 _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
+def reject_rates(records: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per day, topic and reason: the distinct ``rejects``, and their share of all records."""
+    day = utc_date("arrival_ts").alias("arrival_day")
+    totals = (
+        record_blocks(records, day)
+        .groupBy("arrival_day", "topic")
+        .agg(F.sum("n_records").alias("n_records"))
+    )
+    return (
+        rejects.groupBy(day, "topic", "reason")
+        .agg(F.count("*").alias("n_rejected"))
+        .join(totals, ["arrival_day", "topic"])
+        .withColumn("reject_share", F.col("n_rejected") / F.col("n_records"))
+    )
+
+
 def missing_offsets(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are absent between two records of a partition."""
     previous = last_before(F.struct("offset_no", "arrival_ts"))

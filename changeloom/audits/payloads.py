@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.expressions import evaluated_once, is_kind, named_struct
 from changeloom.functions.json_values import json_type, scalars_differ
-from changeloom.model import CHILD_KINDS, PARENT_KINDS, PARENT_UPSERT, UPSERT_KINDS
-from changeloom.operators.decoding import BEFORE, IMAGE, distinct_records
+from changeloom.model import CHILD_KINDS, PARENT_KINDS, PARENT_UPSERT, POSITION, UPSERT_KINDS
+from changeloom.operators.decoding import BEFORE, IMAGE
+from changeloom.operators.records import count_where, distinct_records, record_blocks
 from changeloom.rules import DEFAULT_RULES, SourceMapping
 from changeloom.storage import stage
 
@@ -42,24 +43,24 @@ def member_lists(events: DataFrame) -> DataFrame:
 
 def member_types(images: DataFrame) -> DataFrame:
     """Per kind and image member, how often it has each JSON type, and how often it is absent."""
-    shape = F.map_entries(F.transform_values(IMAGE.members(), lambda _, value: json_type(value)))
-    shaped = distinct_records(images, "kind", shape.alias("shape"))
-    shapes = stage(shaped.groupBy("kind", "shape").count()).rows
-
-    def count_of(types: list[str]) -> Column:
-        return F.sum(F.when(F.col("value").isin(types), F.col("count")).otherwise(0))
-
-    members = (
-        shapes.select("kind", "count", F.inline("shape"))
-        .groupBy("kind", F.col("key").alias("member_name"))
-        .agg(
-            *(count_of(types).alias(name) for name, types in _COUNTED_TYPES.items()),
-            F.sum("count").alias("n_present"),
-        )
+    # Each image also gives one row without a member, by which the images are counted.
+    entries = F.array_append(F.map_entries(IMAGE.members()), F.lit(None))
+    members = images.select(*POSITION, "kind", F.explode(entries).alias("member"))
+    name, value_type = F.col("member.key"), json_type(F.col("member.value"))
+    by_type = (
+        count_where(F.col("type").isin(types)).alias(column)
+        for column, types in _COUNTED_TYPES.items()
     )
-    four_kinds = shapes.groupBy("kind").agg(F.sum("count").alias("n_images"))
-    return members.join(F.broadcast(four_kinds), "kind").selectExpr(
-        "kind", "member_name", *_COUNTED_TYPES, "n_images - n_present AS n_absent"
+    counts = stage(
+        record_blocks(members, "kind", name.alias("member_name"), value_type.alias("type"))
+        .groupBy("kind", "member_name")
+        .agg(*by_type, F.sum("n_records").alias("n_present"))
+    ).rows
+    four_kinds = counts.where(F.isnull("member_name")).selectExpr("kind", "n_present AS n_images")
+    return (
+        counts.where(F.isnotnull("member_name"))
+        .join(F.broadcast(four_kinds), "kind")
+        .selectExpr("kind", "member_name", *_COUNTED_TYPES, "n_images - n_present AS n_absent")
     )
 
 
@@ -85,8 +86,9 @@ def key_sources(images: DataFrame, source: SourceMapping = DEFAULT_RULES.source)
         *(F.when(applies & IMAGE[name].is_set(), verdict(name)) for applies, name in candidates),
         named_struct(key_member=F.lit("none"), key_state=F.lit("none")),
     )
+    keyed = images.select("*", evaluated_once(key=first_set))
     return (
-        distinct_records(images.select("*", evaluated_once(key=first_set)), "tx_id", "kind", "key.*")
+        distinct_records(keyed, "tx_id", "kind", "key.*")
         .groupBy("kind", "key_member", "key_state")
         .agg(F.count("*").alias("n_events"), F.count_distinct("tx_id").alias("n_transactions"))
     )
@@ -94,22 +96,21 @@ def key_sources(images: DataFrame, source: SourceMapping = DEFAULT_RULES.source)
 
 def changed_members(images: DataFrame) -> DataFrame:
     """Per kind and image member, how many updates carry it, change it and set it to null."""
-
-    def is_set(value: Column) -> Column:
-        return value.isNotNull() & ~F.is_variant_null(value)
-
-    def effect(_: Column, old: Column, new: Column) -> Column:
-        return named_struct(changed=scalars_differ(old, new), nulled=is_set(old) & ~is_set(new))
-
     updates = images.where(is_kind(*UPSERT_KINDS) & (F.col("op") == "u") & BEFORE.is_object())
-    effects = F.map_entries(F.map_zip_with(BEFORE.members(), IMAGE.members(), effect))
+    sides = F.map_zip_with(
+        BEFORE.members(), IMAGE.members(), lambda _, old, new: named_struct(old=old, new=new)
+    )
+    members = updates.select(*POSITION, "kind", F.explode(sides).alias("member_name", "sides"))
+
+    old, new = F.col("sides.old"), F.col("sides.new")
+    nulled = old.isNotNull() & ~F.is_variant_null(old) & (new.isNull() | F.is_variant_null(new))
+    effects = scalars_differ(old, new).alias("changed"), nulled.alias("nulled")
     return (
-        distinct_records(updates, "kind", effects.alias("effects"))
-        .select("kind", F.inline("effects"))
-        .groupBy("kind", F.col("key").alias("member_name"))
+        record_blocks(members, "kind", "member_name", *effects)
+        .groupBy("kind", "member_name")
         .agg(
-            F.count("*").alias("n_present"),
-            F.count_if("value.changed").alias("n_changed"),
-            F.count_if("value.nulled").alias("n_nulled"),
+            F.sum("n_records").alias("n_present"),
+            count_where(F.col("changed")).alias("n_changed"),
+            count_where(F.col("nulled")).alias("n_nulled"),
         )
     )

@@ -25,7 +25,7 @@ from changeloom.model import (
     SESSION,
     UPSERT_KINDS,
 )
-from changeloom.operators.decoding import distinct_records
+from changeloom.operators.records import distinct_records
 from changeloom.operators.running import sum_before, with_running
 from changeloom.operators.sessions import (
     Measure,

@@ -2,7 +2,7 @@
 
 Everything here works row by row, so it serves batches and streams alike and never shuffles.
 Copies of a record are kept: most later steps give the same result with them, and the others
-call :func:`distinct_records` once they have narrowed the row.
+use :mod:`changeloom.operators.records` once they have narrowed the row.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,7 +21,6 @@ from changeloom.model import (
     PARENT_DELETE,
     PARENT_KINDS,
     PARENT_UPSERT,
-    POSITION,
     REJECT_KINDS,
     TX_END,
     TX_OTHER,
@@ -37,11 +36,6 @@ AFTER = PAYLOAD["after"]
 IMAGE = JsonValue("image")
 
 
-def distinct_records(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """The position and the given columns of each record, once."""
-    return rows.select(*POSITION, *columns).distinct()
-
-
 def on_marker_topic(source: SourceMapping = DEFAULT_RULES.source) -> Column:
     return F.col("topic").endswith(source.marker_topic_ending)
 
@@ -78,7 +72,9 @@ def _parse_messages(records: DataFrame, rules: SyncRules, whole: bool) -> DataFr
     return parse(records, "msg_value", PAYLOAD, _message_shape(rules), needs_variant)
 
 
-def classify(records: DataFrame, rules: SyncRules = DEFAULT_RULES, whole: bool = False) -> DataFrame:
+def classify(
+    records: DataFrame, rules: SyncRules = DEFAULT_RULES, whole: bool = False
+) -> DataFrame:
     """Add ``kind``, which says what a record is or why it is unusable, and what it rests on.
 
     That is ``op``, ``tx_id`` and the documents ``PAYLOAD`` and ``IMAGE``: the row after an upsert
@@ -93,7 +89,8 @@ def classify(records: DataFrame, rules: SyncRules = DEFAULT_RULES, whole: bool =
         is_marker = on_marker_topic(rules.source)
         is_end = F.upper(PAYLOAD["status"].text()) == "END"
         tx_id = F.when(is_marker, PAYLOAD["id"].text()).otherwise(tx_id)
-        kind = kind.when(is_marker, F.when(lacks_tx, NO_TX).when(is_end, TX_END).otherwise(TX_OTHER))
+        marker_kind = F.when(lacks_tx, NO_TX).when(is_end, TX_END).otherwise(TX_OTHER)
+        kind = kind.when(is_marker, marker_kind)
     kind = kind.when(change.isNull(), UNCLASSIFIED).when(~IMAGE.is_object(), BAD_IMAGE)
     if not rules.lone_records:
         kind = kind.when(lacks_tx, NO_TX)
@@ -147,6 +144,12 @@ def _parent_key(source: SourceMapping) -> Column:
     return F.coalesce(*map(key, source.parent_key), *spares)
 
 
+def _child_id(source: SourceMapping) -> Column:
+    """Null only if the member is absent; a value that cannot be read gives 0."""
+    child_id = IMAGE[source.child_id]
+    return F.when(child_id.is_present(), F.zeroifnull(child_id.lenient_integer()))
+
+
 def _note(rules: SyncRules) -> Column:
     note = IMAGE[rules.source.info]
     if rules.strict_values:
@@ -163,12 +166,12 @@ def with_fields(classified: DataFrame, rules: SyncRules = DEFAULT_RULES) -> Data
     source = rules.source
     of_parent, of_child = is_kind(*PARENT_KINDS), is_kind(*CHILD_KINDS)
     named_sample = IMAGE[source.child_parent_key].integer()
-    names, child = patient_names(IMAGE, rules), IMAGE[source.child_id]
+    names = patient_names(IMAGE, rules)
     return classified.withColumns(
         {
             "sample_id": F.when(of_parent, _parent_key(source)).when(of_child, named_sample),
             **{column: F.when(is_kind(PARENT_UPSERT), name) for column, name in names.items()},
-            "child_id": F.when(of_child & child.is_present(), F.zeroifnull(child.lenient_integer())),
+            "child_id": F.when(of_child, _child_id(source)),
             "info": F.when(is_kind(CHILD_UPSERT), _note(rules)),
             "change_lsn": PAYLOAD["source"]["change_lsn"].text(),
         }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeloom.model import PARTITION
-from changeloom.operators.decoding import distinct_records
+from changeloom.operators.records import distinct_records
 from changeloom.operators.running import max_before, min_after, sum_after, with_running
 from changeloom.operators.skew import lookup_small
 from changeloom.storage import stage

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.expressions import is_kind
 from changeloom.model import EVENT_COLUMNS, PARENT_DELETE, PARENT_UPSERT, TX_END
-from changeloom.operators.decoding import distinct_records
 from changeloom.operators.graph import connected_components, follow_chains
+from changeloom.operators.records import distinct_records
 from changeloom.operators.skew import lookup
 from changeloom.operators.writes import transaction_groups
 from changeloom.storage import stage

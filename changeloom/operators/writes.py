@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.functions.expressions import is_kind, is_write
+from changeloom.functions.expressions import is_write
 from changeloom.model import (
     ARRIVAL_ORDER,
     CHILD_DELETE,
@@ -18,9 +18,9 @@ from changeloom.model import (
     POSITION,
     SOURCE_ORDER,
     UPSERT,
-    VALUE_COLUMNS,
 )
-from changeloom.operators.decoding import distinct_records, to_events
+from changeloom.operators.decoding import to_events
+from changeloom.operators.records import distinct_records
 from changeloom.operators.sessions import aggregates, last_of_each_kind, sessionize, with_close_ts
 from changeloom.reporting import Report, watched
 from changeloom.rules import DEFAULT_RULES, SyncRules
@@ -46,7 +46,10 @@ def session_writes(
     else:
         groups = sessionize(events, last_of_each_kind(order), rules.gap, keys)
     groups = watched(groups, report, sessions=F.lit(True), empty_sessions=upsert_key().isNull())
-    return resolve(groups, ["close_ts", *keys], "close_ts", rules)
+    writes = resolve(groups, ["close_ts", *keys], "close_ts", rules)
+    if rules.positive_keys:
+        return watched(writes, report, skipped_writes=has_unusable_key()).where(~has_unusable_key())
+    return writes
 
 
 def log_writes(

@@ -163,7 +163,8 @@ INDEPENDENT_GROUPS = f"""
         SELECT DISTINCT tx_id, sample_id, min(sample_id) OVER (PARTITION BY tx_id) AS anchor
         FROM ({EVENTS}) WHERE sample_id > 0),
     links AS MATERIALIZED (
-        SELECT sample_id AS a, anchor AS b FROM touches UNION SELECT anchor, sample_id FROM touches),
+        SELECT sample_id AS a, anchor AS b FROM touches
+        UNION SELECT anchor, sample_id FROM touches),
     labels (sample_id, group_key) USING KEY (sample_id) AS (
         SELECT DISTINCT sample_id, sample_id FROM touches
         UNION ALL

@@ -71,7 +71,7 @@ def sync_strict_values(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def sync_commit_order(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sync whole transactions in commit order, so that stalls and re-sent changes have no effect."""
+    """Sync whole transactions in commit order, which stalls and re-sent changes cannot alter."""
     with job_run(spark, "sync_commit_order", output) as run:
         writes = commit_order_writes(transaction_groups(read_events(spark, data_dir, run.report)))
         return run.merge(read_target(spark, data_dir), writes)
@@ -90,7 +90,8 @@ def sync_complete_transactions(
         if (held := run.table("held_transactions")).exists():
             ends = held.read().selectExpr("tx_id", f"'{TX_END}' kind", "n_declared event_count")
             markers = markers.unionByName(ends, allowMissingColumns=True)
-            events = events.unionByName(run.table("pending_events").read(), allowMissingColumns=True)
+            pending = run.table("pending_events").read()
+            events = events.unionByName(pending, allowMissingColumns=True)
         release = release_complete(events, declared_sizes(markers))
         merged = run.merge(read_target(spark, data_dir), commit_order_writes(release.groups))
         run.set_aside("pending_events", release.pending)

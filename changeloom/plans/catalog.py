@@ -20,7 +20,17 @@ from changeloom.plans import (
 from changeloom.runs import job_run
 from changeloom.session import build_session
 
-_MODULES = (stream_sync, batch_sync, decoding, sessions, delivery, target, streams, audits, prediction)
+_MODULES = (
+    stream_sync,
+    batch_sync,
+    decoding,
+    sessions,
+    delivery,
+    target,
+    streams,
+    audits,
+    prediction,
+)
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.functions.clock import utc_date
+from changeloom.audits.feed import reject_rates
 from changeloom.model import POSITION, VALUE_COLUMNS
-from changeloom.operators.decoding import classify, distinct_records, is_usable
+from changeloom.operators.decoding import classify, is_usable
+from changeloom.operators.records import distinct_records
 from changeloom.plans.inputs import read_events, read_markers
 from changeloom.runs import job_run
 from changeloom.sources.messages import decode_text
@@ -14,9 +15,9 @@ from changeloom.sources.tables import read_for_parsing, read_table
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw message as text, with its source table and whether its bytes needed repair."""
-    messages = read_table(spark, data_dir, "raw_messages")
+    messages = decode_text(read_table(spark, data_dir, "raw_messages"))
     text = F.col("msg_value").alias("value_text")
-    return distinct_records(decode_text(messages), "arrival_ts", "source_table", text, "was_repaired")
+    return distinct_records(messages, "arrival_ts", "source_table", text, "was_repaired")
 
 
 def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +28,8 @@ def classify_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each usable change record as a typed event, with the key, names and note that it carries."""
-    events = read_events(spark, data_dir)
-    return distinct_records(events, "arrival_ts", "op", "tx_id", "kind", "sample_id", *VALUE_COLUMNS)
+    columns = ("arrival_ts", "op", "tx_id", "kind", "sample_id", *VALUE_COLUMNS)
+    return distinct_records(read_events(spark, data_dir), *columns)
 
 
 def decode_markers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,19 +51,4 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, output: str | None =
         if quarantine.exists():
             rejects = rejects.join(quarantine.read(), list(POSITION), "left_anti")
         quarantine.append(rejects)
-
-    day = utc_date("arrival_ts").alias("arrival_day")
-    counts = (
-        distinct_records(read_table(spark, data_dir, "change_log"), day)
-        .join(quarantine.read(), list(POSITION), "left")
-        .groupBy("arrival_day", "topic", "reason")
-        .count()
-    )
-    return counts.selectExpr(
-        "arrival_day",
-        "topic",
-        "reason",
-        "count AS n_rejected",
-        "sum(count) OVER (PARTITION BY arrival_day, topic) AS n_records",
-        "n_rejected / n_records AS reject_share",
-    ).where(F.isnotnull("reason"))
+        return reject_rates(read_table(spark, data_dir, "change_log"), quarantine.read())

@@ -32,7 +32,8 @@ def utc_date(ts: str) -> str:
 def _last_member_first(value: str, member: str, content: str) -> str:
     """An object with its members reversed, since of repeated ones DuckDB reads the first."""
     members = f"list_reverse(list_zip(json_keys({value}), json_extract({value}, '$.*')))"
-    printed = f"list_transform({members}, lambda {member}: to_json({member}[1]) || ':' || {content})"
+    pair = f"to_json({member}[1]) || ':' || {content}"
+    printed = f"list_transform({members}, lambda {member}: {pair})"
     reversed_text = f"concat('{{', array_to_string({printed}, ','), '}}')"
     return f"IF(json_type({value}) = 'OBJECT', {reversed_text}, {value}::VARCHAR)"
 

@@ -19,7 +19,8 @@ from changeloom.model import (
     UPSERT,
     VALUE_COLUMNS,
 )
-from changeloom.operators.decoding import distinct_records, to_events
+from changeloom.operators.decoding import to_events
+from changeloom.operators.records import distinct_records
 from changeloom.operators.sessions import Measure, count_of, last_of_each_kind, sessionize
 from changeloom.plans.inputs import read_all_topics, read_events, read_writes
 from changeloom.rules import SyncRules

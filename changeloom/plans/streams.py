@@ -49,7 +49,7 @@ def stream_actions(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def stream_topic_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count records, upserts, deletes and rejects per topic and minute, in place of logging each."""
+    """Count records, upserts, deletes and rejects per topic and minute, and log none."""
     with job_run(spark, "stream_topic_rates", output) as run:
         return _replay_into_files(run, data_dir, "rates", topic_rates)
 
@@ -75,7 +75,8 @@ def stream_dedupe_changes(
     with job_run(spark, "stream_dedupe_changes", output) as run:
         replay, changes = _replay(run, data_dir), run.table("changes")
         kept = first_copies(to_events(replay.stream(), report=run.report))
-        replay.play(each_batch(kept, changes.append).outputMode("update"), run.report, flushes=False)
+        writer = each_batch(kept, changes.append).outputMode("update")
+        replay.play(writer, run.report, flushes=False)
         return changes.read()
 
 

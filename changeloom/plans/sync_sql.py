@@ -33,8 +33,17 @@ _UNREAD_RECORDS = f"""(
     WHERE group_id = 'details-sync' AND offset_no >= next_offset)"""
 TARGET_FROM_COMMITTED_OFFSETS = merged(_session_writes(events(_UNREAD_RECORDS)))
 
+_DELIVERED_RECORDS = """(
+    SELECT DISTINCT *, arrival_ts + INTERVAL 1 MINUTE
+        < max(arrival_ts) OVER (PARTITION BY topic, partition_no ORDER BY offset_no) AS is_late
+    FROM change_log)"""
+TARGET_WITHOUT_LATE_RECORDS = f"""
+    SELECT *, (SELECT count(*) FROM {_DELIVERED_RECORDS} WHERE is_late) AS n_dropped_late
+    FROM ({merged(_session_writes(events(f"(FROM {_DELIVERED_RECORDS} WHERE NOT is_late)")))})"""
+
 _SUBSCRIBED_RECORDS = """(
-    FROM change_log WHERE topic IN ('lab.lims.dbo.Samples', 'lab.lims.dbo.SamplesAdditionalInfo'))"""
+    FROM change_log
+    WHERE topic IN ('lab.lims.dbo.Samples', 'lab.lims.dbo.SamplesAdditionalInfo'))"""
 TARGET_WITH_LONG_GAP = merged(_session_writes(events(_SUBSCRIBED_RECORDS), gap_seconds=30))
 
 _KEYED_EVENTS = f"SELECT *, sample_id AS key FROM ({SESSION_EVENTS}) WHERE sample_id IS NOT NULL"

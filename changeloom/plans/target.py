@@ -58,8 +58,9 @@ def mirror_infos(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def sync_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the session merge ends from the true source state: samples by kind of disagreement."""
-    events = stage(read_events(spark, data_dir).select(*POSITION, *EVENT_COLUMNS, "change_lsn")).rows
+    """How far the session merge ends from the true source state, by kind of disagreement."""
+    columns = (*POSITION, *EVENT_COLUMNS, "change_lsn")
+    events = stage(read_events(spark, data_dir).select(*columns)).rows
     samples, infos = read_exports(spark, data_dir)
     truth = exports.wide_rows(
         exports.mirror_parents(samples, events), exports.mirror_children(infos, events)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.functions.clock import HOUR, epoch_micros, instant, micros, period_no, utc_date
-from changeloom.operators.decoding import distinct_records
+from changeloom.operators.records import record_blocks
 
 HOURS_PER_WEEK = 7 * 24
 _SATURDAY = 5
@@ -19,13 +19,13 @@ def hourly_volume(records: DataFrame, start: datetime, n_hours: int) -> DataFram
     arrival_ts = F.col("arrival_ts")
     within = (arrival_ts >= instant(start)) & (arrival_ts < instant(start + n_hours * HOUR))
     counts = (
-        distinct_records(records.where(within), period_no(arrival_ts, HOUR).alias("hour_no"))
+        record_blocks(records.where(within), period_no(arrival_ts, HOUR).alias("hour_no"))
         .groupBy("hour_no")
-        .count()
+        .agg(F.sum("n_records").alias("n_records"))
     )
     return hours.join(counts, "hour_no", "left").select(
         F.timestamp_micros(F.col("hour_no") * micros(HOUR)).alias("hour_start"),
-        F.zeroifnull("count").alias("n_records"),
+        F.zeroifnull("n_records").alias("n_records"),
     )
 
 

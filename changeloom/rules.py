@@ -70,6 +70,7 @@ class SyncRules:
         matching_child: A child is merged with the parent only if it names the same sample.
         clear_child: A child delete empties the child columns instead of only touching the row.
         strict_values: Absent names and null notes stay null instead of becoming '' and 'null'.
+        positive_keys: An upsert whose key is not above 0 is counted and left out.
         snapshot_children: Snapshot reads of the child table count as upserts.
         lone_records: A change without a transaction id forms a session of its own.
     """
@@ -82,6 +83,7 @@ class SyncRules:
     matching_child: bool = False
     clear_child: bool = False
     strict_values: bool = False
+    positive_keys: bool = False
     snapshot_children: bool = False
     lone_records: bool = False
 

@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 TARGET = "sample_details"
 
+_ROUTINE_COUNTS = ("rows_read", "sessions")
+
 
 @dataclass(frozen=True)
 class Run:
@@ -75,6 +77,8 @@ def job_run(spark: SparkSession, job: str, output: str | None) -> Iterator[Run]:
         yield run
         counts = run.report.totals()
     log.info("%s stored its output in %s; counts: %s", job, run.folder, counts)
+    if unusual := {name: n for name, n in counts.items() if n and name not in _ROUTINE_COUNTS}:
+        log.warning("%s could not use all of its input: %s", job, unusual)
     if counts:
         name = unique_path(run.path("reports"), f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
         Files(spark, run.folder).create_text(f"{name}.json", json.dumps({"job": job, **counts}))

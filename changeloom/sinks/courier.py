@@ -25,7 +25,7 @@ class Courier:
         return int(self._files.last_name(f"{self._ledger}/[0-9]*") or 0)
 
     def deliver(self, batches: Sequence[DataFrame]) -> None:
-        """Apply those of the batches, always given from the first, that are not recorded as done."""
+        """Given all batches from the first on, apply those that are not recorded as done."""
         for index in range(self.n_done(), len(batches)):
             self._target.apply(batches[index])
             self._files.create_text(f"{self._ledger}/{index + 1:010d}", "")

@@ -43,7 +43,9 @@ def as_records(messages: DataFrame) -> DataFrame:
     return decode_text(renamed).select(*renamed.columns)
 
 
-def stream_topics(spark: SparkSession, servers: str, topics: Sequence[str], start: str) -> DataFrame:
+def stream_topics(
+    spark: SparkSession, servers: str, topics: Sequence[str], start: str
+) -> DataFrame:
     """The topics as one stream. ``start`` counts only until the query has a checkpoint."""
     reader = spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
     batch_records = BATCH_RECORDS_PER_CORE * spark.sparkContext.defaultParallelism

@@ -73,8 +73,8 @@ class OwnFolder(Files):
 
     def publish(self, name: str, destination: str) -> None:
         """Rename the subfolder ``name`` to ``destination`` in one step; fails if that exists."""
-        source = self._path(f"{self.path}/{name}")
-        moved = not self.exists(destination) and self._system.rename(source, self._path(destination))
+        old, new = self._path(f"{self.path}/{name}"), self._path(destination)
+        moved = not self.exists(destination) and self._system.rename(old, new)
         # Hadoop moves a folder into a destination that has appeared since the check.
         if not moved or self.exists(f"{destination}/{name}"):
             raise FileExistsError(f"cannot publish {destination}; is there another writer?")

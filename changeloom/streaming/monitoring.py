@@ -15,6 +15,7 @@ from changeloom.model import (
     UPSERT_KINDS,
 )
 from changeloom.operators.decoding import classify, to_events
+from changeloom.operators.records import count_where, record_blocks
 from changeloom.operators.sessions import Measure, count_of, sessionize
 from changeloom.rules import DEFAULT_GAP
 from changeloom.streaming.runtime import each_record_once
@@ -32,13 +33,13 @@ def closed_sessions(records: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFra
 
 def topic_rates(records: DataFrame) -> DataFrame:
     """Per topic and minute, once it is over: the records, upserts, deletes and rejects."""
-    counts = {"n_upserts": UPSERT_KINDS, "n_deletes": DELETE_KINDS, "n_rejected": REJECT_KINDS}
+    parts = {"n_upserts": UPSERT_KINDS, "n_deletes": DELETE_KINDS, "n_rejected": REJECT_KINDS}
     return (
-        each_record_once(classify(records), "kind")
-        .groupBy("topic", F.window("arrival_ts", "1 minute"))
+        record_blocks(classify(records), F.window("arrival_ts", "1 minute"), "kind")
+        .groupBy("topic", "window")
         .agg(
-            F.count("*").alias("n_records"),
-            *(F.count_if(is_kind(*kinds)).alias(name) for name, kinds in counts.items()),
+            F.sum("n_records").alias("n_records"),
+            *(count_where(is_kind(*kinds)).alias(name) for name, kinds in parts.items()),
         )
-        .select("topic", F.col("window.start").alias("minute_start"), "n_records", *counts)
+        .select("topic", F.col("window.start").alias("minute_start"), "n_records", *parts)
     )

@@ -7,6 +7,7 @@ is bounded by a slice and not by the log.
 """
 
 import math
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -72,17 +73,18 @@ class Replay:
         """
         # Every watermark takes effect with the next slice, so none needs a batch of its own.
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with scratch_scope():
+        with scratch_scope(), ExitStack() as processed:
             slices = scratch_folder(self._spark, "slices", self._folder)
             names = self._lay_out(slices, ends, flushes)
             query = start(self._spark, writer, f"{self._folder}/checkpoint", settings)
             try:
                 for name in names:
-                    # A slice stays if its batch fails, since the restarted query reads it again.
                     delivery = OwnFolder(self._spark, self._inbox, "slice")
                     slices.publish(name, f"{delivery.path}/records")
                     query.processAllAvailable()
-                    delivery.remove()
+                    # Not before the query has stopped listing its input, and not at all if the
+                    # batch failed, since a restart reads the slice again.
+                    processed.callback(delivery.remove)
                     if report is not None:
                         report.catch_up(query)
             finally:
@@ -101,14 +103,16 @@ class Replay:
 
         rows = even_cuts(self._records, time, n_slices).number(self._records, time, "slice")
         if ends:
-            rows = rows.unionByName(self._tick(n_slices - 1, _END_OF_TIME), allowMissingColumns=True)
+            rows = _with_tick(rows, n_slices - 1, _END_OF_TIME)
         if flushes:
-            rows = rows.unionByName(self._tick(n_slices, 0), allowMissingColumns=True)
+            rows = _with_tick(rows, n_slices, 0)
         rows.write.mode("append").partitionBy("slice").parquet(slices.path)
         names = (f"slice={number}" for number in range(n_slices + 1))
         return [name for name in names if slices.exists(f"{slices.path}/{name}")]
 
-    def _tick(self, slice_no: int, epoch_micros: int) -> DataFrame:
-        return self._spark.range(0, 1, numPartitions=1).selectExpr(
-            f"{slice_no} AS slice", f"timestamp_micros({epoch_micros}) AS arrival_ts"
-        )
+
+def _with_tick(rows: DataFrame, slice_no: int, epoch_micros: int) -> DataFrame:
+    tick = rows.sparkSession.range(0, 1, numPartitions=1).selectExpr(
+        f"{slice_no} AS slice", f"timestamp_micros({epoch_micros}) AS arrival_ts"
+    )
+    return rows.unionByName(tick, allowMissingColumns=True)

@@ -7,7 +7,7 @@ A watermark moves only when rows arrive. To let time pass without changes, a str
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -59,7 +59,9 @@ def each_record_once(stream: DataFrame, *columns: str) -> DataFrame:
     return stream.groupBy(*identity).count().drop("count")
 
 
-def each_batch(stream: DataFrame, deliver: Callable[[DataFrame, Receipt], None]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, deliver: Callable[[DataFrame, Receipt], None]
+) -> DataStreamWriter:
     """A writer that hands over each micro-batch with a receipt that is the same after a restart."""
     context = stream.sparkSession.sparkContext
 

@@ -60,11 +60,12 @@ def write_tables(folder: Path, **tables: Iterable[tuple]) -> str:
 
 
 _KEYS = [0, -3, 2**53 + 1, 2**63 - 1, *range(1, 120)]
-_TEXTS = ["Ada", "ada", " Ada ", "", "null", "Zoë", "Zoë", "名", "😀", "{}", "[x", 'a"\n\\b']
+_TEXTS = ["Ada", "ada", " Ada ", "", "null", "Zoë", "Zoe\u0308", "名", "😀", "{}", "[x", 'a"\n\\b']
 _ODD_KEYS = """null true false 7.9 -0.5 1e1 99999999999999999999 9223372036854775808 {"n":1} [4]
     "" "x" "+007" "-3" "8" "5.0" "\\u00209\\u0020" "9\\n" "\\u00206.5" "99999999999999999999" "٣"
     """.split()
 _ODD_TEXTS = ["null", "true", "17", "-4", "12345678901234567890123", '{"a":1}', "[]"]
+_LIKE_NUMBERS = [None, "100", "100.0", "1e2", '"100"', str(2**60), str(2**60 + 1)]
 _ODD_TOPICS = ["x.Samples", "x.SamplesAdditionalInfo", "Samples", PARENTS + ".", "x.samples"]
 _ODD_TOPICS += ["", "..", "ü/=%.Samples", MARKERS]
 _PAUSES = [0, 0, 0.000001, 0.3, 1, 2, 4.999999, 5, 5, 5.000001, 7, 30, 30.000001, 60, 61, 1000]
@@ -118,15 +119,18 @@ class _Inventor:
                 patientFirstName=self.json_text(0.3),
                 PatientLastName=self.json_text(),
                 patientLastName=self.json_text(0.3),
-                Priority=self.pick([None, "100", "100.0", "1e2", '"100"', f"{2**60}", f"{2**60+1}"]),
+                Priority=self.pick(_LIKE_NUMBERS),
             )
         return self.mostly(image, "null", '"text"', "[1]", "{}", "0", share=0.05)
 
     def change(self, topic: str, op: str, key: int, tx_id: str) -> str:
-        tx = self.json_object(id=self.mostly(json.dumps(tx_id), '""', "null", "77", None, share=0.04))
+        tx_id = self.mostly(json.dumps(tx_id), '""', "null", "77", None, share=0.04)
+        tx = self.json_object(id=tx_id)
         source = self.json_object(
             change_lsn=self.mostly(f'"{self.random.randrange(900):03d}"', None, "5", share=0.05),
-            ts_ms=self.mostly(str(1742349600000 + self.random.randrange(10**6)), "-1", "5.0", '"5"'),
+            ts_ms=self.mostly(
+                str(1742349600000 + self.random.randrange(10**6)), "-1", "5.0", '"5"'
+            ),
         )
         return self.json_object(
             op=self.mostly(f'"{op}"', '"r"', '"r"', '"U"', "null", "1", "{}", None, share=0.1),
@@ -137,7 +141,7 @@ class _Inventor:
         )
 
     def record(self, topic: str, seconds: float, payload: str) -> tuple:
-        damaged = [None, "", " ", "null", "7", '"x"', "{'a':1}", "﻿" + payload, f"[{payload}]"]
+        damaged = [None, "", " ", "null", "7", '"x"', "{'a':1}", "\ufeff" + payload, f"[{payload}]"]
         damaged += [payload[:-1], f"{payload} #again", f"\n {payload}{{}}"]
         self.next_offset += self.mostly(1, 2, 9)
         return (
@@ -156,8 +160,9 @@ class _Inventor:
     def topics(self) -> tuple[list[tuple], list[tuple]]:
         changes, markers = [], []
         for number in range(400):
-            tx_id = self.mostly(f"t{number:03d}", "hot", "T001", "😀", "￿", "77", share=0.1)
-            seconds = self.random.randrange(-40, 80) + self.mostly(0, -7200, 3600, 600_000, share=0.4)
+            tx_id = self.mostly(f"t{number:03d}", "hot", "T001", "😀", "\uffff", "77", share=0.1)
+            seconds = self.random.randrange(-40, 80)
+            seconds += self.mostly(0, -7200, 3600, 600_000, share=0.4)
             key = self.key()
             steps = [
                 (self.pick([PARENTS, CHILDREN]), self.pick("cuud"), self.mostly(key, self.key()))
@@ -180,7 +185,8 @@ class _Inventor:
     def raw(self, row: tuple) -> tuple:
         *origin, _, value = row
         bad_bytes = self.pick([b"Ada", b"\xff", b"\xe2\x82", b"\xed\xa0\x80"])
-        return *origin, b"\xfe", None if value is None else value.encode().replace(b"Ada", bad_bytes)
+        damaged = None if value is None else value.encode().replace(b"Ada", bad_bytes)
+        return *origin, b"\xfe", damaged
 
     def values(self) -> tuple:
         return self.text(), self.text(), self.mostly(self.pick(_KEYS), None, share=0.4), self.text()
@@ -196,7 +202,8 @@ class _Inventor:
             )
             for number in range(500)
         ]
-        return self.with_copies([*writes, (9000, "UPSERT", 500, None, None, 1, "é" * 60_000, at(0))])
+        long_note = (9000, "UPSERT", 500, None, None, 1, "é" * 60_000, at(0))
+        return self.with_copies([*writes, long_note])
 
     def commits(self, changes: list[tuple]) -> list[tuple]:
         groups = ["details-sync", "Details-Sync", "audit"]
@@ -222,8 +229,12 @@ def odd_tables(seed: int) -> dict[str, list[tuple]]:
         "tx_markers": markers,
         "raw_messages": invent.with_copies([invent.raw(row) for row in dict.fromkeys(changes)]),
         "group_offsets": invent.commits(changes),
-        "sample_details": [(key, *invent.values(), invent.mostly(at(0), None)) for key in some_keys()],
+        "sample_details": [
+            (key, *invent.values(), invent.mostly(at(0), None)) for key in some_keys()
+        ],
         "write_backlog": invent.backlog(),
         "source_samples": [(key, invent.text(), invent.text(), None) for key in some_keys()],
-        "source_infos": [(key, invent.mostly(invent.key(), None), invent.text()) for key in some_keys()],
+        "source_infos": [
+            (key, invent.mostly(invent.key(), None), invent.text()) for key in some_keys()
+        ],
     }

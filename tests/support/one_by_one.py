@@ -103,8 +103,8 @@ def writes(arrived: Iterable[dict]) -> list[dict]:
 def _upsert(session: dict) -> dict:
     write = {"sample_id": 0 if "parent_upsert" in session else None}
     for kind in "child_upsert", "parent_upsert":
-        event = session.get(kind, {})
-        write |= {name: event[name] for name in ("sample_id", *VALUES) if event.get(name) is not None}
+        given = {name: session.get(kind, {}).get(name) for name in ("sample_id", *VALUES)}
+        write |= {name: value for name, value in given.items() if value is not None}
     return write
 
 
@@ -129,7 +129,8 @@ def apply(
         elif write["write_type"] == "CLEAR":
             table.get(key, {}).update(touched, child_id=None, info=None)
         elif key in table:
-            table[key] |= touched | {name: write[name] for name in VALUES if overwrites(write, name)}
+            table[key] |= {name: write[name] for name in VALUES if overwrites(write, name)}
+            table[key] |= touched
         else:
             table[key] = touched | {name: write[name] for name in ("sample_id", *VALUES)}
     return list(table.values())

@@ -47,5 +47,6 @@ def assert_same_rows(actual: Iterable[dict], expected: Iterable[dict]) -> None:
     actual, expected = _bag(actual), _bag(expected)
     extra, missing = sorted(actual - expected, key=str), sorted(expected - actual, key=str)
     assert not extra and not missing, (
-        f"{len(extra)} extra rows, such as {extra[:2]}; {len(missing)} missing, such as {missing[:2]}"
+        f"{len(extra)} extra rows, such as {extra[:2]}; "
+        f"{len(missing)} missing, such as {missing[:2]}"
     )

@@ -12,6 +12,7 @@ import pytest
 
 import changeloom
 from changeloom import app
+from changeloom.plans import catalog
 from changeloom.runs import Run
 from changeloom.settings import Settings
 from changeloom.sinks.database import Database, DatabaseTarget, embedded_database
@@ -47,8 +48,8 @@ def shown(target) -> list[tuple]:
 
 
 def test_a_property_wins_over_the_environment_and_that_over_the_default():
-    environment = {"SESSION_TIMEOUT_MS": "1000"}
-    assert Settings({"session.timeout.ms": "30000"}, environment).rules().gap == timedelta(seconds=30)
+    properties, environment = {"session.timeout.ms": "30000"}, {"SESSION_TIMEOUT_MS": "1000"}
+    assert Settings(properties, environment).rules().gap == timedelta(seconds=30)
     assert Settings({}, environment).rules().gap == timedelta(seconds=1)
     assert Settings({}, {}).rules() == changeloom.SyncRules()
 
@@ -118,6 +119,12 @@ def test_a_live_run_subscribes_at_the_committed_offsets(spark, folders, tmp_path
     assert shown(Run(spark, str(tmp_path / "out")).target()) == [(1, "Ada", "n")]
 
 
+def test_a_ready_made_job_runs_by_name(spark, folders, tmp_path):
+    catalog.main(["session_actions", str(tmp_path / "in"), str(tmp_path / "out")], spark)
+    result = Run(spark, str(tmp_path / "out")).table("result")
+    assert sorted(shown(result)) == [(1, "Ada", None), (2, "", None)]
+
+
 def test_no_start_is_guessed_for_a_topic_without_a_commit(spark):
     commits = spark.createDataFrame(COMMITS, COMMIT_SCHEMA)
     with pytest.raises(LookupError, match=CHILDREN):
@@ -125,7 +132,9 @@ def test_no_start_is_guessed_for_a_topic_without_a_commit(spark):
 
 
 def test_broker_rows_become_text_records(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    schema = (
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
+    )
     messages = spark.createDataFrame([(None, b"a\xff", PARENTS, 3, 4, at(0))], schema)
     (row,) = rows_of(kafka.as_records(messages))
     assert list(row.values()) == [PARENTS, 3, 4, at(0), None, "a\N{REPLACEMENT CHARACTER}"]

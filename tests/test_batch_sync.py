@@ -27,7 +27,8 @@ def synced_one_by_one(data_dir: str) -> list[dict]:
 
 def test_the_sync_equals_one_write_at_a_time(spark, odd_dir, data_root):
     for data_dir in odd_dir, str(data_root / "sf0.01"):
-        assert_same_rows(rows_of(batch_sync.sync_batch(spark, data_dir)), synced_one_by_one(data_dir))
+        synced = rows_of(batch_sync.sync_batch(spark, data_dir))
+        assert_same_rows(synced, synced_one_by_one(data_dir))
 
 
 def test_skipped_records_and_empty_sessions_are_reported(spark, tmp_path):
@@ -60,7 +61,8 @@ def test_a_log_of_rejects_alone_is_still_reported(spark, tmp_path, job):
 
 def test_upserts_without_a_real_key_are_quarantined(spark, tmp_path):
     log = [change(PARENTS, 0, "a", Id="x"), change(PARENTS, 0, "b", Id=2)]
-    batch_sync.sync_strict_values(spark, write_tables(tmp_path / "in", change_log=log), str(tmp_path))
+    data_dir = write_tables(tmp_path / "in", change_log=log)
+    batch_sync.sync_strict_values(spark, data_dir, str(tmp_path))
     assert stored(spark, tmp_path / "quarantined_writes", "tx_id", "sample_id") == [("a", 0)]
     assert stored(spark, tmp_path / "sample_details", "sample_id", "first_name") == [(2, None)]
 
@@ -97,7 +99,8 @@ def test_upserts_and_deletes_are_stored_apart(spark, tmp_path):
 
 def test_a_backfill_lists_the_notes_without_a_sample(spark, tmp_path):
     infos = [(10, 1, "kept"), (11, 2, "lost"), (12, None, "lost")]
-    data_dir = write_tables(tmp_path / "in", source_samples=[(1, "Ada", "", "")], source_infos=infos)
+    samples = [(1, "Ada", "", "")]
+    data_dir = write_tables(tmp_path / "in", source_samples=samples, source_infos=infos)
     initial_load(spark, data_dir, str(tmp_path))
     assert stored(spark, tmp_path / "parentless_children", "child_id") == [(11,), (12,)]
 

@@ -48,7 +48,7 @@ KINDS = [
     (PARENTS, "12 and more", "not_object"),
     (PARENTS, f'{{"after": {{}}, {_TX}}} and more', "parent_upsert"),
     (PARENTS, f'{{"op": "d", "before": {{}}, "after": {{}}, {_TX}}}', "parent_upsert"),
-    (PARENTS, f'{{"op": "d", "before": {{}}, "after": {{}}, "after": null, {_TX}}}', "parent_delete"),
+    (PARENTS, f'{{"op":"d", "before":{{}}, "after":{{}}, "after":null, {_TX}}}', "parent_delete"),
     (PARENTS, f'{{"op": "D", "before": {{}}, {_TX}}}', "unclassified"),
     (PARENTS, '{"after": []}', "bad_image"),
     (PARENTS, '{"after": {}, "transaction": "t"}', "no_tx"),
@@ -100,7 +100,8 @@ def test_numbers_are_compared_by_value(spark):
 
 
 def test_records_get_the_first_kind_that_fits(spark):
-    records = spark.createDataFrame([record(topic, 0, text) for topic, text, _ in KINDS], RECORD_SCHEMA)
+    rows = [record(topic, 0, text) for topic, text, _ in KINDS]
+    records = spark.createDataFrame(rows, RECORD_SCHEMA)
     found = classify(records).orderBy("offset_no").select("topic", "msg_value", "kind")
     assert [tuple(row) for row in found.collect()] == KINDS
 

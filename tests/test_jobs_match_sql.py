@@ -30,6 +30,7 @@ SQL_OF = {
     stream_sync.sync_with_markers: sync_sql.TARGET_WITH_MARKERS,
     stream_sync.sync_from_committed_offsets: sync_sql.TARGET_FROM_COMMITTED_OFFSETS,
     stream_sync.sync_restart: sync_sql.SYNCED_TARGET,
+    stream_sync.stream_bounded_lateness: sync_sql.TARGET_WITHOUT_LATE_RECORDS,
     batch_sync.sync_batch: sync_sql.SYNCED_TARGET,
     batch_sync.sync_per_sample: sync_sql.TARGET_PER_SAMPLE,
     batch_sync.sync_matching_child: sync_sql.TARGET_WITH_MATCHING_CHILDREN,

@@ -10,6 +10,7 @@ from changeloom.operators.decoding import to_events
 from changeloom.operators.sessions import sessionize
 from changeloom.operators.writes import log_writes
 from changeloom.rules import SyncRules, UpsertRule
+from changeloom.settings import DEFAULTS, Settings
 from changeloom.sources.tables import RECORD_SCHEMA
 from tests.support.made_up import CHILDREN, PARENTS, at, change, marker
 from tests.support.results import rows_of
@@ -67,6 +68,28 @@ def test_each_kind_of_session_makes_its_writes(spark):
     ]
 
 
+def test_the_corrections_combine(spark):
+    records = [
+        change(PARENTS, 0, "t", Id=1, PatientFirstName="Ada"),
+        change(PARENTS, 1, "t", Id=2),
+        change(PARENTS, 2, "t", Id="unusable"),
+        change(CHILDREN, 3, "t", "d", SampleId=1),
+        change(CHILDREN, 0, "", "r", SampleId=3, AdditionalInformation=None),
+        change(CHILDREN, 1, "", "r", SampleId=3, AdditionalInformation="n"),
+    ]
+    switches = {name: "true" for name in DEFAULTS if name.startswith("sync.")}
+    rules = Settings(switches, {}).rules()
+    writes = log_writes(spark.createDataFrame(records, RECORD_SCHEMA), rules)
+    shown = writes.orderBy("sample_id", "write_order").select("write_type", "first_name", "info")
+    assert shown.collect() == [
+        ("UPSERT", "Ada", None),
+        ("CLEAR", None, None),
+        ("UPSERT", None, None),
+        ("UPSERT", None, None),
+        ("UPSERT", None, "n"),
+    ]
+
+
 def test_rules_that_make_no_sense_are_refused():
     with pytest.raises(ValueError, match="gap"):
         SyncRules(gap=timedelta(0))

@@ -99,7 +99,8 @@ def test_raw_messages_are_synced_like_their_repaired_text(spark, odd_dir, tmp_pa
     ]
     expected = one_by_one.sync(records, table_rows(odd_dir, "sample_details"))
     assert any("\N{REPLACEMENT CHARACTER}" == row["first_name"] for row in expected)
-    assert_same_rows(rows_of(stream_sync.sync_raw_messages(spark, odd_dir, str(tmp_path))), expected)
+    synced = stream_sync.sync_raw_messages(spark, odd_dir, str(tmp_path))
+    assert_same_rows(rows_of(synced), expected)
 
     report = last_report(tmp_path)
     assert report["rows_read"] == len(records) and report["dropped_by_watermark"] == 0
@@ -111,8 +112,8 @@ def test_a_second_start_goes_on_from_the_positions_reached(spark, tmp_path):
     commits = [("details-sync", PARENTS, 0, log[1][2], at(0))]
 
     def sync(records) -> list[int]:
-        unread = change(CHILDREN, 0, "t", SampleId=9)
-        data_dir = write_tables(tmp_path / "in", change_log=[*records, unread], group_offsets=commits)
+        records = [*records, change(CHILDREN, 0, "uncommitted", SampleId=9)]
+        data_dir = write_tables(tmp_path / "in", change_log=records, group_offsets=commits)
         target = stream_sync.sync_from_committed_offsets(spark, data_dir, str(tmp_path))
         return sorted(row.sample_id for row in target.collect())
 
@@ -140,8 +141,8 @@ def test_on_the_wall_clock_an_idle_stream_closes_its_sessions(spark, tmp_path):
     assert datetime.fromtimestamp(started + 5, UTC) <= row["updated_at"] <= datetime.now(UTC)
 
 
-@pytest.mark.parametrize("minutes, late_keys", [(1, []), (100, [98]), (1000, [98, 99])])
-def test_events_beyond_the_delay_are_dropped_and_counted(spark, tmp_path, minutes, late_keys):
+@pytest.mark.parametrize("minutes, late_keys", [(59, []), (60, [98]), (210, [98, 99])])
+def test_records_beyond_the_delay_are_dropped_and_counted(spark, tmp_path, minutes, late_keys):
     log = [change(PARENTS, 300 * key, f"t{key}", Id=key) for key in range(1, 13)]
     log += [change(PARENTS, 0, "late", Id=98), *[change(PARENTS, -9000, "later", Id=99)] * 2]
     data_dir, delay = write_tables(tmp_path, change_log=log), timedelta(minutes=minutes)
@@ -154,7 +155,8 @@ def test_a_transaction_waits_then_stalls_then_ends_late(spark, tmp_path):
     watch_list = FolderTable(spark, str(tmp_path / "watch_list"))
 
     def statuses_after(*rows) -> dict[str, str]:
-        replay = Replay(spark.createDataFrame(list(rows), RECORD_SCHEMA), str(tmp_path), min_slices=1)
+        records = spark.createDataFrame(list(rows), RECORD_SCHEMA)
+        replay = Replay(records, str(tmp_path), min_slices=1)
         writer = watching_writer(replay.rows_and_ticks(), watch_list, timedelta(minutes=1))
         replay.play(writer, ends=False, flushes=False)
         return {row.tx_id: row.status for row in watch_list.read().collect()}

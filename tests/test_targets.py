@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 from changeloom.model import TARGET_COLUMNS
 from changeloom.operators.merge import apply_writes, net_changes
 from changeloom.rules import NULL_PRESERVING, UpsertRule
+from changeloom.settings import Settings
 from changeloom.sinks.courier import Courier
 from changeloom.sinks.database import Database, DatabaseTarget, embedded_database, merge_statement
 from changeloom.sinks.folder import FolderTable
@@ -147,6 +148,15 @@ def test_a_failed_batch_is_retried_three_times(spark, rows, writes, database, n_
     assert target.n_attempts == 4
 
 
+def test_the_merge_statement_can_be_replaced(spark, rows, writes, database):
+    sql = 'DELETE FROM SampleDetails WHERE sampleId IN (SELECT "sample_id" FROM {staging})'
+    target = DatabaseTarget(spark, Settings({"database.merge.sql": sql}, {}).database(database.url))
+    ensure_loaded(target, rows).apply(writes.where("write_order < 40"))
+    touched = {write["sample_id"] for write in WRITES[:40]}
+    remaining = [row for row in ROWS if row["sample_id"] not in touched]
+    assert_same_rows(rows_of(target.read()), remaining)
+
+
 def test_the_merge_statement_also_runs_in_a_postgresql_like_dialect(rows, writes):
     database = Database("unused", table="details")
     with duckdb.connect() as connection:
