@@ -27,6 +27,8 @@ from changeloom.storage import stage
 
 # 2**14 registers give a standard error of 0.8%.
 _SKETCH_BITS = 14
+# A percentile is off by at most one part in this many of its group.
+_RANK_ACCURACY = 2_000
 _LATEST_COMMIT_MS = 10**15
 _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
@@ -115,7 +117,7 @@ def capture_lag(events: DataFrame) -> DataFrame:
     commit_ms = PAYLOAD["source"]["ts_ms"].exact_integer().alias("commit_ms")
     dated = distinct_records(events, "arrival_ts", commit_ms)
     lag = period_no("arrival_ts", MILLISECOND) - F.col("commit_ms")
-    percentiles = F.percentile_approx(lag, list(_PERCENTILES.values()))
+    percentiles = F.percentile_approx(lag, list(_PERCENTILES.values()), _RANK_ACCURACY)
     return (
         dated.where(F.col("commit_ms").between(0, _LATEST_COMMIT_MS))
         .groupBy(utc_date("arrival_ts").alias("arrival_day"), "topic")

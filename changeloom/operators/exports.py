@@ -19,7 +19,7 @@ from changeloom.model import (
     VALUE_COLUMNS,
 )
 from changeloom.operators.skew import lookup
-from changeloom.storage import Staged
+from changeloom.storage import counted
 
 # What the sync stores where the source holds null.
 _PLACEHOLDERS = {"first_name": "", "last_name": "", "child_id": None, "info": "null"}
@@ -62,7 +62,7 @@ def wide_rows(samples: DataFrame, infos: DataFrame) -> DataFrame:
 
 def parentless_children(samples: DataFrame, infos: DataFrame) -> DataFrame:
     """The ``child_id`` and ``sample_id`` of the exported notes that name no exported sample."""
-    children = Staged(infos.select("child_id", "sample_id"), infos.count())
+    children = counted(infos.select("child_id", "sample_id"))
     parents = samples.select("sample_id", F.lit(True).alias("has_parent"))
     unmatched = lookup(children, parents, ["sample_id"]).where(F.isnull("has_parent"))
     return unmatched.select("child_id", "sample_id")

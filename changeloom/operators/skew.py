@@ -12,23 +12,28 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.expressions import evaluated_once
 from changeloom.session import shuffle_width
-from changeloom.storage import Staged
+from changeloom.storage import Staged, counted
 
 # Bounds what is collected or broadcast about a table's chunks: at most two rows for each.
-MAX_CHUNKS = 16_384
+MAX_CHUNKS = 32_768
 MAX_BROADCAST_ROWS = 200_000
 
 _CHUNKS_PER_TASK = 4
 _SAMPLES_PER_CHUNK = 16
+_SAMPLES_PER_EVEN_RANGE = 2_000
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def _sample(staged: Staged, value: Column) -> DataFrame:
-    """About ``_SAMPLES_PER_CHUNK`` values for each chunk that the table should be cut into."""
-    chunks = min(_CHUNKS_PER_TASK * shuffle_width(staged.rows.sparkSession), MAX_CHUNKS)
-    share = min(1.0, chunks * _SAMPLES_PER_CHUNK / max(staged.size, 1))
-    drawn = staged.rows.select(value.alias("value")).sample(share, seed=0)
-    return drawn.limit(MAX_CHUNKS * _SAMPLES_PER_CHUNK)
+def _sample(staged: Staged, value: Column, size: int) -> DataFrame:
+    """About ``size`` values from all over the table, and never more than twice as many."""
+    share = min(1.0, size / max(staged.size, 1))
+    return staged.rows.select(value.alias("value")).sample(share, seed=0).limit(2 * size)
+
+
+def _chunk_sample(staged: Staged, value: Column) -> DataFrame:
+    """``_SAMPLES_PER_CHUNK`` values for each chunk that the table should be cut into."""
+    chunks = min(_CHUNKS_PER_TASK * shuffle_width(staged.rows.sparkSession), MAX_CHUNKS // 2)
+    return _sample(staged, value, chunks * _SAMPLES_PER_CHUNK)
 
 
 class Cuts(NamedTuple):
@@ -57,23 +62,24 @@ def chunk_cuts(staged: Staged, place: Column) -> Cuts:
         F.sort_array(F.collect_list("value")),
         lambda _, index: (index + 1) % _SAMPLES_PER_CHUNK == 0,
     )
-    cuts = _sample(staged, place).agg(spaced.alias("cuts"))
+    cuts = _chunk_sample(staged, place).agg(spaced.alias("cuts"))
     text, size = cuts.select(F.to_json("cuts", _EXACT_JSON), F.size("cuts")).first()
     return Cuts(F.sort_array(F.from_json(F.lit(text), cuts.schema[0].dataType, _EXACT_JSON)), size)
 
 
-def even_cuts(rows: DataFrame, value: Column, n_ranges: int) -> Cuts:
+def even_cuts(staged: Staged, value: Column, n_ranges: int) -> Cuts:
     """Cuts by an integer into ranges of like size. Equal values share one, so some can be empty."""
     shares = [cut / n_ranges for cut in range(1, n_ranges)]
-    cuts = (shares and rows.agg(F.percentile_approx(value, shares)).first()[0]) or []
+    drawn = _sample(staged, value, n_ranges * _SAMPLES_PER_EVEN_RANGE)
+    cuts = (shares and drawn.agg(F.percentile_approx("value", shares)).first()[0]) or []
     return Cuts(F.lit(cuts).cast("array<bigint>"), len(cuts))
 
 
 def hot_keys(staged: Staged, keys: Sequence[str]) -> DataFrame | None:
     """The hashes of the keys that fill several chunks, and how many; None if no key does."""
     ways = (F.count("*") / _SAMPLES_PER_CHUNK).cast("int").alias("_ways")
-    counted = _sample(staged, F.xxhash64(*keys)).groupBy(F.col("value").alias("_hash")).agg(ways)
-    hot = counted.where(F.col("_ways") > 1).toArrow()
+    hashes = _chunk_sample(staged, F.xxhash64(*keys)).toDF("_hash")
+    hot = hashes.groupBy("_hash").agg(ways).where(F.col("_ways") > 1).toArrow()
     return staged.rows.sparkSession.createDataFrame(hot) if hot.num_rows else None
 
 
@@ -108,4 +114,4 @@ def lookup_small(rows: DataFrame, table: Staged, keys: Sequence[str]) -> DataFra
     """Left-join stored ``rows`` to a narrow table, which is broadcast if its size allows."""
     if table.size <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(table.rows), list(keys), "left")
-    return lookup(Staged(rows, rows.count()), table.rows, keys)
+    return lookup(counted(rows), table.rows, keys)

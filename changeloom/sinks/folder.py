@@ -54,6 +54,7 @@ class FolderTable:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
+        self._seen: int | None = None
 
     def exists(self) -> bool:
         return self._last_version() is not None
@@ -83,8 +84,13 @@ class FolderTable:
         self._commit(rows, receipt, replaces=False)
 
     def _last_version(self) -> int | None:
-        name = self._files.last_name(f"{self.path}/v[0-9]*")
-        return int(name.removeprefix("v")) if name else None
+        """A long-running stream leaves many versions, so they are listed only if need be."""
+        if self._seen is None or not self._files.exists(self._folder(self._seen)):
+            name = self._files.last_name(f"{self.path}/v[0-9]*")
+            self._seen = int(name.removeprefix("v")) if name else None
+        while self._seen is not None and self._files.exists(self._folder(self._seen + 1)):
+            self._seen += 1
+        return self._seen
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"

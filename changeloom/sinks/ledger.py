@@ -8,24 +8,23 @@ from changeloom.sinks.target import Target
 from changeloom.storage import Files
 
 
-class Courier:
-    """Applies batches to a target and records each as done in the folder ``ledger``.
+class BatchLedger:
+    """A folder that records which batches have been applied to a target.
 
     A crash can lose the record of batches that were applied. They are then applied again, in
     order, which ends in the same target: whatever they set, they set again, and a key's last
     delete is repeated after its earlier upserts.
     """
 
-    def __init__(self, spark: SparkSession, target: Target, ledger: str):
-        self._target = target
-        self._ledger = ledger
-        self._files = Files(spark, ledger)
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = path
+        self._files = Files(spark, path)
 
     def n_done(self) -> int:
-        return int(self._files.last_name(f"{self._ledger}/[0-9]*") or 0)
+        return int(self._files.last_name(f"{self._path}/[0-9]*") or 0)
 
-    def deliver(self, batches: Sequence[DataFrame]) -> None:
+    def deliver(self, batches: Sequence[DataFrame], target: Target) -> None:
         """Given all batches from the first on, apply those that are not recorded as done."""
         for index in range(self.n_done(), len(batches)):
-            self._target.apply(batches[index])
-            self._files.create_text(f"{self._ledger}/{index + 1:010d}", "")
+            target.apply(batches[index])
+            self._files.create_text(f"{self._path}/{index + 1:010d}", "")

@@ -123,6 +123,11 @@ class Staged(NamedTuple):
     size: int
 
 
+def counted(stored: DataFrame) -> Staged:
+    """Rows that are read straight from storage and so need no staging, with their number."""
+    return Staged(stored, stored.count())
+
+
 def write_counted(rows: DataFrame, path: str) -> int:
     """Write rows to a new Parquet folder and return their number."""
     written = Observation()

@@ -1,9 +1,9 @@
 """Play stored records to a streaming query in the order of time.
 
 A stored log is in no particular order, so a watermark would take most of it for late. The records
-are therefore laid out in slices of consecutive time, in one pass and without a shuffle, and the
-slices are moved into the query's input folder one by one. No record is late, and the query's state
-is bounded by a slice and not by the log.
+are therefore laid out in slices of consecutive time, and the slices are moved into the query's
+input folder one by one. No record is late, and the query's state is bounded by a slice and not by
+the log.
 """
 
 import math
@@ -16,11 +16,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from changeloom.operators.skew import even_cuts
 from changeloom.reporting import Report
-from changeloom.storage import Files, OwnFolder, scratch_folder, scratch_scope
+from changeloom.storage import Files, OwnFolder, Staged, scratch_folder, scratch_scope
 from changeloom.streaming.runtime import NO_DELAY, on_record_time, start
 
 SLICE_ROWS_PER_CORE = 500_000
 
+# Any task may hold records of every slice. Beyond this, a shuffle costs less than the small files.
+_MAX_FILES_PER_TASK = 4
+
 # In epoch microseconds: later than any four-digit year.
 _END_OF_TIME = 2**59
 
@@ -100,12 +103,15 @@ class Replay:
         slice_rows = SLICE_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
         n_slices = max(self._min_slices, math.ceil(n_records / slice_rows))
         time = F.unix_micros(self._order)
+        cuts = even_cuts(Staged(self._records, n_records), time, n_slices)
 
-        rows = even_cuts(self._records, time, n_slices).number(self._records, time, "slice")
+        rows = cuts.number(self._records, time, "slice")
         if ends:
             rows = _with_tick(rows, n_slices - 1, _END_OF_TIME)
         if flushes:
             rows = _with_tick(rows, n_slices, 0)
+        if n_slices > _MAX_FILES_PER_TASK:
+            rows = rows.hint("rebalance", "slice")
         rows.write.mode("append").partitionBy("slice").parquet(slices.path)
         names = (f"slice={number}" for number in range(n_slices + 1))
         return [name for name in names if slices.exists(f"{slices.path}/{name}")]

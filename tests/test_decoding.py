@@ -1,5 +1,7 @@
 """From bytes to typed events. The damaged payloads are made up for these tests."""
 
+import random
+import re
 from itertools import product
 
 import pytest
@@ -111,6 +113,21 @@ def test_events_equal_those_decoded_one_by_one(spark, odd_dir):
     assert_same_rows(rows_of(decode_changes(spark, odd_dir)), expected)
 
 
+def test_mangled_payloads_are_decoded_like_one_by_one(spark, odd_dir, tmp_path):
+    draw = random.Random(4)
+    sound = [row for row in table_rows(odd_dir, "change_log") if row["msg_value"]]
+    log = []
+    for row in draw.choices(sound, k=30_000):
+        # Without fractions and surrogates, whose text is not specified once they are mangled.
+        text = re.sub(r"\\ud...|(?<=[0-9])[.e]", "", row["msg_value"])
+        cut = draw.randrange(len(text))
+        text = text[:cut] + draw.choice(["", *'{}[]",: 1\\\t']) + text[cut + draw.randrange(3) :]
+        log.append(record(row["topic"], 0, text))
+    data_dir = write_tables(tmp_path, change_log=log)
+    expected = one_by_one.events(table_rows(data_dir, "change_log"))
+    assert_same_rows(rows_of(decode_changes(spark, data_dir)), expected)
+
+
 def test_other_source_tables_can_be_mapped(spark):
     source = SourceMapping(parent_topic_ending=".orders", parent_key=("no",), first_name=("by",))
     records = spark.createDataFrame([change("shop.orders", 0, "t", no=4, by="Ada")], RECORD_SCHEMA)

@@ -69,7 +69,7 @@ def test_a_small_lookup_is_right_on_both_sides_of_its_size_limit(skewed, names,
 
 
 def test_even_ranges_are_consecutive_and_of_like_size(skewed):
-    ranges = skew.even_cuts(skewed.rows, F.col("id"), 4).number(skewed.rows, F.col("id"), "no")
+    ranges = skew.even_cuts(skewed, F.col("id"), 4).number(skewed.rows, F.col("id"), "no")
     found = sorted(ranges.groupBy("no").agg(F.min("id"), F.max("id"), F.count("*")).collect())
     assert [number for number, *_ in found] == [0, 1, 2, 3]
     for number, least, greatest, size in found:

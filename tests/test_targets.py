@@ -11,9 +11,9 @@ from changeloom.model import TARGET_COLUMNS
 from changeloom.operators.merge import apply_writes, net_changes
 from changeloom.rules import NULL_PRESERVING, UpsertRule
 from changeloom.settings import Settings
-from changeloom.sinks.courier import Courier
 from changeloom.sinks.database import Database, DatabaseTarget, embedded_database, merge_statement
 from changeloom.sinks.folder import FolderTable
+from changeloom.sinks.ledger import BatchLedger
 from changeloom.sinks.target import FolderTarget, ensure_loaded
 from changeloom.sources.tables import TARGET_SCHEMA
 from tests.support import one_by_one
@@ -107,7 +107,7 @@ def test_a_folder_target_is_rewritten_only_when_changes_pile_up(spark, rows, bat
     assert_same_rows(rows_of(target.read()), EXPECTED)
 
 
-def test_a_courier_resumes_after_the_last_recorded_batch(spark, tmp_path):
+def test_delivery_resumes_after_the_last_recorded_batch(spark, tmp_path):
     class Failing:
         def __init__(self):
             self.seen = []
@@ -119,8 +119,8 @@ def test_a_courier_resumes_after_the_last_recorded_batch(spark, tmp_path):
 
     target = Failing()
     with pytest.raises(OSError):
-        Courier(spark, target, str(tmp_path)).deliver("abc")
-    Courier(spark, target, str(tmp_path)).deliver("abc")
+        BatchLedger(spark, str(tmp_path)).deliver("abc", target)
+    BatchLedger(spark, str(tmp_path)).deliver("abc", target)
     assert target.seen == ["a", "b", "b", "c"]
 
 
