@@ -24,8 +24,13 @@ def source_table(topic: Column | str) -> Column:
 
 
 def is_kind(*kinds: str) -> Column:
-    return F.col("kind").isin(*kinds)
+    return _is_one_of("kind", kinds)
 
 
 def is_write(*write_types: str) -> Column:
-    return F.col("write_type").isin(*write_types)
+    return _is_one_of("write_type", write_types)
+
+
+def _is_one_of(column: str, words: tuple[str, ...]) -> Column:
+    # As SQL text this is one call into the JVM; ``isin`` makes several for each word.
+    return F.expr(f"{column} IN ({', '.join(map(repr, words))})")

@@ -42,12 +42,14 @@ def net_changes(writes: DataFrame, rule: UpsertRule = NULL_PRESERVING) -> DataFr
     if rule.is_custom:
         previous = last_before(_decides_presence())
         writes = with_running(writes.distinct(), ["sample_id"], ["write_order"], previous=previous)
-    upserts, clears = is_write(UPSERT), is_write(CLEAR)
-    flags = {sets(column): upserts & F.expr(rule.condition(column)) for column in VALUE_COLUMNS}
-    for column in CHILD_COLUMNS:
-        flags[sets(column)] |= clears
-    values = {column: F.when(upserts, F.col(column)) for column in VALUE_COLUMNS}
-    return _fold(writes.withColumns(flags | values), finds_inserts=rule.is_custom)
+    columns = []
+    for name in VALUE_COLUMNS:
+        flag = f"IF(write_type = '{UPSERT}', {rule.condition(name)}, false)"
+        if name in CHILD_COLUMNS:
+            flag += f" OR write_type = '{CLEAR}'"
+        columns += [f"{flag} AS {sets(name)}", f"IF(write_type = '{UPSERT}', {name}, NULL) {name}"]
+    flagged = writes.selectExpr(f"* EXCEPT ({', '.join(VALUE_COLUMNS)})", *columns)
+    return _fold(flagged, finds_inserts=rule.is_custom)
 
 
 def combine_changes(changes: DataFrame) -> DataFrame:
@@ -106,13 +108,10 @@ def merge_changes(target: DataFrame, changes: DataFrame) -> DataFrame:
 
     Both sides hold one row per key, so the join cannot be skewed.
     """
-    outcome = (
-        F.when(F.isnull("old"), "inserted")
-        .when(F.isnull("write_type"), "untouched")
-        .otherwise("updated")
-    )
-    merged = _old_and_new(target, changes, "full").where(F.isnotnull("new"))
-    return merged.select("sample_id", "new.*", outcome.alias("outcome"))
+    outcome = """CASE WHEN old IS NULL THEN 'inserted' WHEN write_type IS NULL THEN 'untouched'
+        ELSE 'updated' END AS outcome"""
+    merged = _old_and_new(target, changes, "full").where("new IS NOT NULL")
+    return merged.selectExpr("sample_id", "new.*", outcome)
 
 
 def _old_and_new(target: DataFrame, changes: DataFrame, how: str) -> DataFrame:

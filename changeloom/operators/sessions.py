@@ -44,7 +44,8 @@ def count_of(*kinds: str) -> Measure:
 
 def last_of(kind: str, *columns: str, order: Sequence[str] = ARRIVAL_ORDER) -> Measure:
     """A struct of the order and some columns of the last event of a kind; null without one."""
-    return Measure(F.max, F.when(is_kind(kind), F.struct(*order, *columns)))
+    fields = ", ".join([*order, *columns])
+    return Measure(F.max, F.expr(f"IF(kind = '{kind}', struct({fields}), NULL)"))
 
 
 def last_of_each_kind(order: Sequence[str] = ARRIVAL_ORDER) -> dict[str, Measure]:

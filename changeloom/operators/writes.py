@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from changeloom.functions.expressions import is_write
 from changeloom.model import (
     ARRIVAL_ORDER,
-    CHILD_DELETE,
-    CHILD_UPSERT,
+    CHILD_COLUMNS,
     CLEAR,
     DELETE,
     EVENT_COLUMNS,
-    PARENT_DELETE,
-    PARENT_UPSERT,
+    NAME_COLUMNS,
     POSITION,
     SOURCE_ORDER,
     UPSERT,
@@ -92,8 +90,8 @@ def upsert_key() -> Column:
 
     A parent without a key borrows the child's, and falls back to 0.
     """
-    parent, child = F.col(PARENT_UPSERT), F.col(CHILD_UPSERT)
-    return F.coalesce(parent["sample_id"], child["sample_id"], F.when(parent.isNotNull(), 0))
+    return F.expr("""coalesce(
+        parent_upsert.sample_id, child_upsert.sample_id, IF(parent_upsert IS NULL, NULL, 0))""")
 
 
 def removal_key() -> Column:
@@ -101,10 +99,9 @@ def removal_key() -> Column:
 
     Any parent delete takes the place of a child delete, even one whose own key is unusable.
     """
-    parent = F.col(PARENT_DELETE)
-    return F.when(parent.isNull(), F.col(CHILD_DELETE)["sample_id"]).when(
-        parent["sample_id"] > 0, parent["sample_id"]
-    )
+    return F.expr("""CASE
+        WHEN parent_delete IS NULL THEN child_delete.sample_id
+        WHEN parent_delete.sample_id > 0 THEN parent_delete.sample_id END""")
 
 
 def resolve(groups: DataFrame, order: Sequence[str], dated: str, rules: SyncRules) -> DataFrame:
@@ -116,28 +113,25 @@ def resolve(groups: DataFrame, order: Sequence[str], dated: str, rules: SyncRule
         dated: The column that becomes ``write_ts``.
         rules: Decide what a child delete and a child of another sample do.
     """
-    parent, child = F.col(PARENT_UPSERT), F.col(CHILD_UPSERT)
-    if rules.matching_child:
-        child = F.when(child["sample_id"] == upsert_key(), child)
-    is_upsert = F.col("index") == 0
-    write_type = (
-        F.when(is_upsert, UPSERT)
-        .when(F.isnotnull(PARENT_DELETE), DELETE)
-        .otherwise(CLEAR if rules.clear_child else UPSERT)
-    )
-    step = (F.col("index") + 1).alias("step")
-    sources = {"first_name": parent, "last_name": parent, "child_id": child, "info": child}
+    takes_child = "child_upsert.sample_id = key" if rules.matching_child else "true"
+    child_removal = CLEAR if rules.clear_child else UPSERT
+    steps = F.stack(F.lit(2), F.lit(1), upsert_key(), F.lit(2), removal_key())
     return (
-        groups.select("*", F.posexplode(F.array(upsert_key(), removal_key())).alias("index", "key"))
-        .where(F.isnotnull("key"))
-        .select(
+        groups.select("*", steps.alias("step", "key"))
+        .where("key IS NOT NULL")
+        .selectExpr(
             *order,
-            step,
-            F.struct(*order, step).alias("write_order"),
-            F.col(dated).alias("write_ts"),
-            write_type.alias("write_type"),
-            F.col("key").alias("sample_id"),
-            *(F.when(is_upsert, event[column]).alias(column) for column, event in sources.items()),
+            "step",
+            f"struct({', '.join(order)}, step) AS write_order",
+            f"{dated} AS write_ts",
+            f"""CASE WHEN step = 1 THEN '{UPSERT}' WHEN parent_delete IS NOT NULL THEN '{DELETE}'
+                ELSE '{child_removal}' END AS write_type""",
+            "key AS sample_id",
+            *(f"IF(step = 1, parent_upsert.{name}, NULL) AS {name}" for name in NAME_COLUMNS),
+            *(
+                f"IF(step = 1 AND {takes_child}, child_upsert.{name}, NULL) AS {name}"
+                for name in CHILD_COLUMNS
+            ),
         )
     )
 

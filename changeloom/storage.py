@@ -25,6 +25,9 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def is_local(self) -> bool:
+        return self._system.getUri().getScheme() == "file"
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 

@@ -15,7 +15,7 @@ from changeloom.functions.clock import interval_text
 from changeloom.model import POSITION
 from changeloom.session import default_settings
 from changeloom.sinks.folder import Receipt
-from changeloom.storage import scratch_scope
+from changeloom.storage import Files, scratch_scope
 
 NO_DELAY = timedelta(0)
 
@@ -28,6 +28,13 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# On a mounted disk, Spark's default way of renaming a checkpoint file starts several processes.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 def on_record_time(stream: DataFrame, delay: timedelta = NO_DELAY) -> DataFrame:
@@ -81,5 +88,6 @@ def start(
     """Start or resume a query. Settings that the session has made take precedence."""
     # A stream cannot coalesce its state partitions, and each costs a commit in every batch.
     width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, {**_STREAM_SETTINGS, **width, **(settings or {})}):
+    on_disk = _LOCAL_DISK_SETTINGS if Files(spark, checkpoint).is_local() else {}
+    with default_settings(spark, {**_STREAM_SETTINGS, **width, **on_disk, **(settings or {})}):
         return writer.option("checkpointLocation", checkpoint).start()
