@@ -20,7 +20,7 @@ from changeloom.sinks.database import Database, DatabaseTarget
 from changeloom.sinks.target import Target, ensure_loaded
 from changeloom.sources import kafka
 from changeloom.sources.tables import TARGET_SCHEMA, read_for_parsing, read_table
-from changeloom.streaming.replay import Replay
+from changeloom.streaming.replay import Replay, open_stream_folder
 from changeloom.streaming.runtime import start
 from changeloom.streaming.sync import supervise, sync_writer, wall_clock_writer
 
@@ -101,7 +101,7 @@ class SyncJob:
 
     def _replay_log(self, run: Run, target: Target) -> None:
         ensure_loaded(target, self._first_rows(run.spark))
-        replay = Replay(self._stored_records(run.spark), run.path("stream"))
+        replay = Replay(self._stored_records(run.spark), open_stream_folder(run.spark, run.folder))
         replay.play(sync_writer(replay.stream(), target, self.rules, run.report), run.report)
         target.compact()
 

@@ -7,10 +7,10 @@ the log.
 """
 
 import math
-from contextlib import ExitStack
 from datetime import timedelta
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -27,6 +27,16 @@ _MAX_FILES_PER_TASK = 4
 # In epoch microseconds: later than any four-digit year.
 _END_OF_TIME = 2**59
 
+# Marks a stream that has ended, and holds the time of its last record.
+_END_FILE = "ended"
+
+
+def open_stream_folder(spark: SparkSession, parent: str) -> str:
+    """The folder of the unfinished stream under ``parent``, or else one for a new stream."""
+    files = Files(spark, parent)
+    folders = (f"{parent}/stream-{number}" for number in count())
+    return next(folder for folder in folders if not files.exists(f"{folder}/{_END_FILE}"))
+
 
 class Replay:
     """A stream of stored ``records``. The query's input and checkpoint are kept in ``folder``.
@@ -47,7 +57,8 @@ class Replay:
         self._inbox = f"{folder}/inbox"
         self._order = order
         self._min_slices = min_slices
-        Files(self._spark, folder).make_folder(self._inbox)
+        self._files = Files(self._spark, folder)
+        self._files.make_folder(self._inbox)
 
     def rows_and_ticks(self) -> DataFrame:
         """The stream as delivered, for queries that need no watermark."""
@@ -71,35 +82,50 @@ class Replay:
             writer: The query.
             report: Receives the counts that the query observes.
             ends: Whether time runs out after the last record, which closes everything that is
-                open. That is final: whatever a later replay brings is late.
+                open. That is final: playing the records again does nothing, and newer ones
+                are refused.
             flushes: Whether to add the batch in which the last watermark takes effect.
         """
-        # Every watermark takes effect with the next slice, so none needs a batch of its own.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with scratch_scope(), ExitStack() as processed:
-            slices = scratch_folder(self._spark, "slices", self._folder)
-            names = self._lay_out(slices, ends, flushes)
-            query = start(self._spark, writer, f"{self._folder}/checkpoint", settings)
-            try:
-                for name in names:
-                    delivery = OwnFolder(self._spark, self._inbox, "slice")
-                    slices.publish(name, f"{delivery.path}/records")
-                    query.processAllAvailable()
-                    # Not before the query has stopped listing its input, and not at all if the
-                    # batch failed, since a restart reads the slice again.
-                    processed.callback(delivery.remove)
-                    if report is not None:
-                        report.catch_up(query)
-            finally:
-                query.stop()
-
-    def _lay_out(self, slices: OwnFolder, ends: bool, flushes: bool) -> list[str]:
-        """Write the records and ticks, and return the names of the slices in their order."""
-        n_records, earliest = self._records.selectExpr(
-            "count(*)", "unix_micros(min(arrival_ts))"
+        n_records, earliest, latest = self._records.selectExpr(
+            "count(*)", "unix_micros(min(arrival_ts))", "zeroifnull(unix_micros(max(arrival_ts)))"
         ).first()
         if n_records and earliest <= 0:
             raise ValueError("a stream's clock starts in 1970, so earlier records cannot be played")
+        end_file = f"{self._folder}/{_END_FILE}"
+        if self._files.exists(end_file):
+            if latest > int(self._files.read_text(end_file)):
+                raise ValueError(f"the stream in {self._folder} has ended; use a new output")
+            return
+
+        with scratch_scope():
+            slices = scratch_folder(self._spark, "slices", self._folder)
+            self._feed(slices, self._lay_out(slices, n_records, ends, flushes), writer, report)
+        if ends:
+            self._files.create_text(end_file, str(latest))
+
+    def _feed(
+        self, slices: OwnFolder, names: list[str], writer: DataStreamWriter, report: Report | None
+    ) -> None:
+        # Every watermark takes effect with the next slice, so none needs a batch of its own.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        query = start(self._spark, writer, f"{self._folder}/checkpoint", settings)
+        processed = []
+        try:
+            for name in names:
+                delivery = OwnFolder(self._spark, self._inbox, "slice")
+                slices.publish(name, f"{delivery.path}/records")
+                query.processAllAvailable()
+                processed.append(delivery)
+                if report is not None:
+                    report.catch_up(query)
+        finally:
+            # A running query lists its input, and a restart reads the slice of a failed batch.
+            query.stop()
+            for delivery in processed:
+                delivery.remove()
+
+    def _lay_out(self, slices: OwnFolder, n_records: int, ends: bool, flushes: bool) -> list[str]:
+        """Write the records and ticks, and return the names of the slices in their order."""
         slice_rows = SLICE_ROWS_PER_CORE * self._spark.sparkContext.defaultParallelism
         n_slices = max(self._min_slices, math.ceil(n_records / slice_rows))
         time = F.unix_micros(self._order)

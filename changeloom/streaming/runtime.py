@@ -28,12 +28,15 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-# On a mounted disk, Spark's default way of renaming a checkpoint file starts several processes.
+
+# On a mounted disk Hadoop starts processes for each file that is created, and several more for
+# Spark's default way of renaming one. It also keeps checksums there, so Spark need not.
 _LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing"
         ".FileSystemBasedCheckpointFileManager"
-    )
+    ),
 }
 
 

@@ -65,6 +65,8 @@ def test_a_stop_closes_nothing_and_a_start_without_records_changes_nothing(spark
     still_open = change(PARENTS, 9, "open", Id=2, PatientFirstName="Zoë")
     play(records(closed, still_open), tmp_path, target, ends=False)
     assert stored() == [("Ada", None, at(5))]
+    play(records(), tmp_path, target, ends=False)
+    assert stored() == [("Ada", None, at(5))]
 
     play(records(change(CHILDREN, 12, "open", AdditionalInformation="n")), tmp_path, target)
     assert stored() == [("Ada", None, at(5)), ("Zoë", "n", at(17))]
@@ -86,7 +88,7 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, odd_dir, tmp_pa
     crashing = Crashing(spark, str(tmp_path / "sample_details"))
     ensure_loaded(crashing, read_target(spark, odd_dir))
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        play(read_table(spark, odd_dir, "change_log"), tmp_path / "stream", crashing)
+        play(read_table(spark, odd_dir, "change_log"), tmp_path / "stream-0", crashing)
 
     resumed = stream_sync.sync_stream(spark, odd_dir, str(tmp_path))
     assert_same_rows(rows_of(resumed), sql_rows(odd_dir, sync_sql.SYNCED_TARGET))
@@ -123,6 +125,15 @@ def test_a_second_start_goes_on_from_the_positions_reached(spark, tmp_path):
     assert report["rows_read"] == 1 and report["uncommitted_partitions"] == 1
 
 
+def test_an_ended_stream_repeats_nothing_and_refuses_newer_records(spark, tmp_path):
+    log = [change(PARENTS, 0, "t", Id=1), change(PARENTS, 60, "newer", Id=2)]
+    data_dir = write_tables(tmp_path / "in", change_log=log[:1])
+    for _ in range(2):
+        assert streams.stream_actions(spark, data_dir, str(tmp_path)).count() == 1
+    with pytest.raises(ValueError, match="has ended"):
+        streams.stream_actions(spark, write_tables(tmp_path / "in", change_log=log), str(tmp_path))
+
+
 def test_records_before_the_epoch_are_refused_and_not_dropped(spark, tmp_path):
     log = [change(PARENTS, -2e9, "t", Id=1)]
     with pytest.raises(ValueError, match="1970"):
