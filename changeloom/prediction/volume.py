@@ -34,8 +34,8 @@ def forecast_week(records: DataFrame, start: datetime, training_weeks: int) -> D
 
     Only the ``training_weeks`` before it are learned from. Two estimates are averaged: the median
     of the same hour of the week, which is unbiased but noisy, and the daily profile that workdays
-    or weekend days share, scaled to the weekday's level. Medians keep outages and bulk loads from
-    being forecast again.
+    or weekend days share, scaled to the weekday's level. Medians keep a single outage or bulk load
+    from being forecast again, and no hour is predicted outside the range that it has shown.
     """
     n_training_hours = training_weeks * HOURS_PER_WEEK
     hours = hourly_volume(
@@ -45,16 +45,19 @@ def forecast_week(records: DataFrame, start: datetime, training_weeks: int) -> D
     weekday = F.weekday(utc_date("hour_start"))
     hour_of_day = F.pmod(period_no("hour_start", HOUR), F.lit(24))
 
-    typical = F.median(F.when(is_training, F.col("n_records")))
+    seen = F.when(is_training, F.col("n_records"))
+    same_hour = Window.partitionBy(weekday, hour_of_day)
     estimates = hours.withColumns(
         {
-            "own": typical.over(Window.partitionBy(weekday, hour_of_day)),
-            "shared": typical.over(Window.partitionBy(weekday >= _SATURDAY, hour_of_day)),
+            "least": F.min(seen).over(same_hour),
+            "most": F.max(seen).over(same_hour),
+            "own": F.median(seen).over(same_hour),
+            "shared": F.median(seen).over(Window.partitionBy(weekday >= _SATURDAY, hour_of_day)),
         }
     )
-    day = Window.partitionBy(weekday)
-    level = (F.sum("own").over(day) + 1) / (F.sum("shared").over(day) + 1)
-    predicted = (F.col("own") + level * F.col("shared")) / 2
+    own, shared = F.col("own"), F.col("shared")
+    level = F.median((own + 1) / (shared + 1)).over(Window.partitionBy(weekday))
+    predicted = F.least("most", F.greatest("least", (own + level * shared) / 2))
     return estimates.where(~is_training).select(
         "hour_start", "n_records", predicted.alias("predicted_records")
     )
