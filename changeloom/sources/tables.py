@@ -29,6 +29,8 @@ SCHEMAS = {
 
 # Spark does not cut files into splits smaller than this by default.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+# Some four thousand records; fewer are not worth a task.
+_SMALLEST_PIECE_BYTES = 256 * 1024
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -47,9 +49,9 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str = "change_log
     """
     records = read_table(spark, data_dir, name)
     path = table_path(data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    if Files(spark, path).size(path) < cores * _SMALLEST_SPLIT_BYTES:
-        return records.repartition(cores)
+    size, cores = Files(spark, path).size(path), spark.sparkContext.defaultParallelism
+    if size < cores * _SMALLEST_SPLIT_BYTES:
+        return records.repartition(min(cores, max(2, size // _SMALLEST_PIECE_BYTES)))
     return records
 
 

@@ -12,7 +12,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changeloom.operators.skew import even_cuts
 from changeloom.reporting import Report
@@ -24,6 +24,9 @@ SLICE_ROWS_PER_CORE = 500_000
 # Any task may hold records of every slice. Beyond this, a shuffle costs less than the small files.
 _MAX_FILES_PER_TASK = 4
 
+# Every watermark takes effect with the next slice, so none needs a batch of its own.
+_REPLAY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 # In epoch microseconds: later than any four-digit year.
 _END_OF_TIME = 2**59
 
@@ -99,16 +102,17 @@ class Replay:
 
         with scratch_scope():
             slices = scratch_folder(self._spark, "slices", self._folder)
-            self._feed(slices, self._lay_out(slices, n_records, ends, flushes), writer, report)
+            names = self._lay_out(slices, n_records, ends, flushes)
+            checkpoint, total = f"{self._folder}/checkpoint", n_records if ends else None
+            query = start(self._spark, writer, checkpoint, _REPLAY_SETTINGS, total)
+            self._feed(query, slices, names, report)
         if ends:
             self._files.create_text(end_file, str(latest))
 
     def _feed(
-        self, slices: OwnFolder, names: list[str], writer: DataStreamWriter, report: Report | None
+        self, query: StreamingQuery, slices: OwnFolder, names: list[str], report: Report | None
     ) -> None:
-        # Every watermark takes effect with the next slice, so none needs a batch of its own.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        query = start(self._spark, writer, f"{self._folder}/checkpoint", settings)
+        """Hand the query one slice at a time, then stop it."""
         processed = []
         try:
             for name in names:

@@ -4,6 +4,7 @@ A watermark moves only when rows arrive. To let time pass without changes, a str
 *ticks*: rows with an ``arrival_ts`` and no topic, which are dropped once they have moved it.
 """
 
+import math
 from collections.abc import Callable, Mapping
 from datetime import timedelta
 
@@ -13,12 +14,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changeloom.functions.clock import interval_text
 from changeloom.model import POSITION
-from changeloom.session import default_settings
+from changeloom.session import temporary_settings
 from changeloom.sinks.folder import Receipt
 from changeloom.storage import Files, scratch_scope
 
 NO_DELAY = timedelta(0)
 
+_WIDTH = "spark.sql.shuffle.partitions"
+_LEAST_RECORDS_PER_PARTITION = 10_000
+
 _STREAM_SETTINGS = {
     # Combines the events of a bulk transaction before they are shuffled to its one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
@@ -86,11 +90,25 @@ def start(
     spark: SparkSession,
     writer: DataStreamWriter,
     checkpoint: str,
-    settings: Mapping[str, str] | None = None,
+    defaults: Mapping[str, str] | None = None,
+    n_records: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume a query. Settings that the session has made take precedence."""
-    # A stream cannot coalesce its state partitions, and each costs a commit in every batch.
-    width = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    """Start or resume a query.
+
+    Args:
+        spark: Its settings take precedence over the library's.
+        writer: The query.
+        checkpoint: Where its position and state are kept.
+        defaults: Further settings for this query.
+        n_records: All that it will ever read, if that is known. A stream cannot coalesce its
+            partitions and each writes files in every batch, so a short one gets few of them.
+    """
     on_disk = _LOCAL_DISK_SETTINGS if Files(spark, checkpoint).is_local() else {}
-    with default_settings(spark, {**_STREAM_SETTINGS, **width, **on_disk, **(settings or {})}):
+    one_per_core = {_WIDTH: str(spark.sparkContext.defaultParallelism)}
+    wanted = {**_STREAM_SETTINGS, **on_disk, **one_per_core, **(defaults or {})}
+    settings = {name: spark.conf.get(name, None) or value for name, value in wanted.items()}
+    if n_records is not None:
+        useful = max(2, math.ceil(n_records / _LEAST_RECORDS_PER_PARTITION))
+        settings[_WIDTH] = str(min(int(settings[_WIDTH]), useful))
+    with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()

@@ -134,6 +134,15 @@ def test_an_ended_stream_repeats_nothing_and_refuses_newer_records(spark, tmp_pa
         streams.stream_actions(spark, write_tables(tmp_path / "in", change_log=log), str(tmp_path))
 
 
+def test_a_stream_leaves_no_setting_and_no_query_behind(spark, tmp_path):
+    def settings() -> dict[str, str]:
+        return {name: value for name, value in spark.conf.getAll.items() if "variant" not in name}
+
+    before = settings()
+    streams.stream_actions(spark, write_tables(tmp_path))
+    assert settings() == before and not spark.streams.active
+
+
 def test_records_before_the_epoch_are_refused_and_not_dropped(spark, tmp_path):
     log = [change(PARENTS, -2e9, "t", Id=1)]
     with pytest.raises(ValueError, match="1970"):
