@@ -3,50 +3,52 @@
 Every pass is written to the shared folder, so lineage stays short and lost executors cost one pass.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.operators.skew import hot_keys, lookup, salted_join
+from changeloom.operators.skew import lookup, lookup_small
 from changeloom.reporting import Report
 from changeloom.storage import Staged, stage
 
-# A graph that has been contracted to this many edges (4 MB) is finished within one task.
-LOCAL_EDGES = 250_000
+_ROWS_PER_FILE = 500_000
 
 
-def connected_components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
-    """Label the nodes of the undirected bigint edges ``a``, ``b`` with one of their component.
+def connected_components(edges: DataFrame) -> Staged:
+    """Label the nodes of the undirected bigint edges ``a``, ``b`` with their component's smallest.
 
     Returns ``node`` and ``component`` for the nodes that have a neighbour. In each pass, every
-    node merges into the neighbour, or itself, that a fresh hash ranks first. That shrinks chains
-    and stars alike by a constant factor (Bögeholz, Brand and Todor: "In-database connected
-    component analysis", 2020).
+    node merges into the neighbour, or itself, that ranks first, until no edge is left. Ranking by
+    a fresh hash shrinks any graph by a constant factor (Bögeholz, Brand and Todor: "In-database
+    connected component analysis", 2020). The first two passes rank by id instead, which finishes
+    stars around their smallest node at once.
     """
-    graph = _stage_edges(edges)
-    merges = []
-    while graph.size > local_edges:
-        merges.append(stage(_leaders(graph.rows, seed=len(merges))))
-        graph = _stage_edges(_contract(graph, merges[-1].rows))
-
-    labels = _label_small_graph(graph.rows)
+    graph = stage(_simple(edges))
+    merges: list[Staged] = []
+    while graph.size:
+        n_files = 2 + graph.size // _ROWS_PER_FILE
+        merges.append(stage(_leaders(graph.rows, len(merges)).coalesce(n_files)))
+        graph = stage(_simple(_contract(graph.rows, merges[-1])).coalesce(n_files))
+
+    labels = Staged(graph.rows.toDF("node", "component"), 0)
     for leaders in reversed(merges):
-        labelled = lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
+        above = Staged(labels.rows.toDF("leader", "component"), labels.size)
+        labelled = lookup_small(leaders.rows, above, ["leader"])
         component = F.coalesce("component", "leader").alias("component")
-        labels = stage(labelled.select("node", component)).rows
-    return labels
+        labels = Staged(labelled.select("node", component), leaders.size)
+    return _named_by_smallest(stage(labels.rows))
 
 
-def _stage_edges(edges: DataFrame) -> Staged:
+def _simple(edges: DataFrame) -> DataFrame:
     ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return stage(edges.where("a <> b").select(*ends).distinct())
+    return edges.where("a <> b").select(*ends).distinct()
+
+
+def _rank(node: str, pass_no: int) -> Column:
+    return F.col(node) if pass_no < 2 else F.xxhash64(F.lit(pass_no), node)
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    rank_a, rank_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
+def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
+    rank_a, rank_b = _rank("a", pass_no), _rank("b", pass_no)
     offers = edges.select(
         F.explode(F.array("a", "b")).alias("node"),
         F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b")).alias("leader"),
@@ -55,31 +57,17 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
-def _contract(graph: Staged, leaders: DataFrame) -> DataFrame:
-    edges = graph.rows
+def _contract(edges: DataFrame, leaders: Staged) -> DataFrame:
     for end in "ab":
-        joined = salted_join(edges, leaders.toDF(end, "leader"), [end], hot_keys(graph, [end]))
+        joined = lookup_small(edges, Staged(leaders.rows.toDF(end, "leader"), leaders.size), [end])
         edges = joined.drop(end).withColumnRenamed("leader", end)
     return edges
 
 
-def _label_small_graph(edges: DataFrame) -> DataFrame:
-    # Defined in place so that it travels with the task and executors need not import the library.
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs).ravel(), return_inverse=True)
-        ends, root = ends.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
+def _named_by_smallest(labels: Staged) -> Staged:
+    smallest = labels.rows.groupBy("component").agg(F.min("node").alias("smallest"))
+    named = lookup_small(labels.rows, Staged(smallest, labels.size // 2), ["component"])
+    return stage(named.select("node", F.col("smallest").alias("component")))
 
 
 def follow_chains(links: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ def independent_groups(events: DataFrame) -> DataFrame:
     samples = stage(
         anchored.rows.groupBy("sample_id")
         .agg(F.count_if(is_anchor).alias("n_anchored"))
-        .join(labels.withColumnRenamed("node", "sample_id"), "sample_id", "left")
+        .join(labels.rows.withColumnRenamed("node", "sample_id"), "sample_id", "left")
         .withColumn("component", F.coalesce("component", "sample_id"))
     )
     groups = samples.rows.groupBy("component").agg(

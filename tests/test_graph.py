@@ -3,8 +3,6 @@
 import random
 from collections import defaultdict
 
-import pytest
-
 from changeloom.operators.graph import connected_components, follow_chains
 
 
@@ -17,18 +15,22 @@ def plain_components(edges) -> set[frozenset]:
     return set(groups.values())
 
 
-@pytest.mark.parametrize("local_edges", [0, 100, 10_000])
-def test_components_are_exact_however_far_the_graph_is_contracted(spark, local_edges):
+def test_components_are_exact_and_named_by_their_smallest_node(spark):
     draw = random.Random(2)
     path = draw.sample(range(2**62, 2**62 + 300), 300)
     edges = [*zip(path, path[1:]), *((-1, leaf) for leaf in range(1000, 1300)), (5000, 5000)]
     edges += [(draw.randrange(300), draw.randrange(300)) for _ in range(160)] * 2
 
-    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint"), local_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).rows
     members = defaultdict(list)
     for node, component in labels.collect():
         members[component].append(node)
     assert sorted(map(sorted, members.values())) == sorted(map(sorted, plain_components(edges)))
+    assert all(component == min(nodes) for component, nodes in members.items())
+
+
+def test_a_graph_without_edges_has_no_labels(spark):
+    assert connected_components(spark.createDataFrame([(1, 1)], "a bigint, b bigint")).size == 0
 
 
 def test_chains_are_followed_to_their_end_unless_they_cycle(spark):
