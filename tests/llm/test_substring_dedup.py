@@ -88,8 +88,8 @@ def test_equal_windows_choose_equal_anchors(pieces, order, window):
 def test_anchors_are_few_and_rare_in_text_without_repeats():
     text = " ".join(prose(random.Random(1), 50_000, vocabulary=50))
     symbols, chosen = anchors(split_words([text.encode()]).names(), 35)
-    used = symbols[chosen[run_starts(chosen)]]
-    assert len(used) < len(chosen) / 8 and len(np.unique(used)) > 0.99 * len(used)
+    assert len(run_starts(chosen)) < len(chosen) / 8
+    assert len(np.unique(symbols[chosen])) == len(np.unique(chosen))
 
 
 def test_the_job_matches_on_the_sample_corpus(spark, data_dir):
