@@ -3,7 +3,7 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.llm import warc
@@ -14,6 +14,7 @@ from changeloom.llm.mixing import plan_mix
 from changeloom.llm.packing import pack_documents
 from changeloom.llm.sharding import assign_shards
 from changeloom.llm.substring_dedup import remove_repeats
+from changeloom.llm.toxicity import train_toxicity, with_toxicity
 from changeloom.llm.vector_dedup import near_duplicate_vectors
 from changeloom.llm.words import SPACE_PATTERN
 from changeloom.sources.tables import table_path
@@ -53,6 +54,22 @@ def dedupe_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read(spark, data_dir, "embeddings"))
 
 
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def standard_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents with their ``score``, by a model that has not seen a fifth of the labels."""
+    return with_toxicity(docs, train_toxicity(docs, labels.where(~_is_held_out())))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and mark those whose labels were held out."""
+    scored = standard_toxicity(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
 def search_binary_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth id, the ten embeddings whose signs differ in the fewest places."""
     embeddings = read(spark, data_dir, "embeddings")
