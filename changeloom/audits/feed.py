@@ -33,14 +33,15 @@ _LATEST_COMMIT_MS = 10**15
 _PERCENTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 
-def reject_rates(records: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Per day, topic and reason: the distinct ``rejects``, and their share of all records."""
+def daily_blocks(records: DataFrame) -> DataFrame:
+    """Which records came on which day, in a form that takes a few bits for each."""
+    return record_blocks(records, utc_date("arrival_ts").alias("arrival_day"))
+
+
+def reject_rates(seen: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Per day, topic and reason: the distinct ``rejects``, and their share of the daily blocks."""
     day = utc_date("arrival_ts").alias("arrival_day")
-    totals = (
-        record_blocks(records, day)
-        .groupBy("arrival_day", "topic")
-        .agg(F.sum("n_records").alias("n_records"))
-    )
+    totals = seen.groupBy("arrival_day", "topic").agg(F.sum("n_records").alias("n_records"))
     return (
         rejects.groupBy(day, "topic", "reason")
         .agg(F.count("*").alias("n_rejected"))
@@ -132,18 +133,16 @@ def capture_lag(events: DataFrame) -> DataFrame:
 def touched_keys(events: DataFrame) -> DataFrame:
     """Per day and for 'all', the events, and estimates of their distinct samples and transactions.
 
-    The overall figures come from merging the daily sketches.
+    Sketches ignore copies, so no key is shuffled. The overall ones are the daily ones merged.
     """
     keys = {"approx_samples": "sample_id", "approx_transactions": "tx_id"}
-    days = (
-        distinct_records(events, "arrival_ts", *keys.values())
-        .groupBy(utc_date("arrival_ts").alias("day"))
-        .agg(
-            F.count("*").alias("n_events"),
-            *(F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in keys.items()),
-        )
+    period = utc_date("arrival_ts").cast("string").alias("period")
+    dated = stage(events.select(period, *POSITION, *keys.values())).rows
+    counts = record_blocks(dated, "period").groupBy("period").agg(F.sum("n_records").alias("n_events"))
+    sketches = dated.groupBy("period").agg(
+        *(F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in keys.items())
     )
-    days = stage(days.select(F.col("day").cast("string").alias("period"), "n_events", *keys)).rows
+    days = counts.join(sketches, "period")
     overall = days.agg(
         F.lit("all").alias("period"),
         F.zeroifnull(F.sum("n_events")).alias("n_events"),

@@ -142,26 +142,50 @@ def parse(rows: DataFrame, source: str, root: JsonValue, shape: Shape, whole: Co
     """
     # Spark has no per-call option for this, and it reads the setting when the query runs.
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    texts = f"{root.name}_texts"
-    misfit = f"`{_MISFIT}`"
-    as_written = f"struct<{_fields(shape, str)}, {misfit} string>"
-    as_columns = f"struct<{_fields(shape, _caseless)}, {misfit} string>"
+    texts, again = f"{root.name}_texts", f"{root.name}_again"
+    with_misfit = {**shape, _MISFIT: Read.TEXT}
+    as_written = f"struct<{_fields(with_misfit, str)}>"
+    as_columns = f"struct<{_fields(with_misfit, _caseless)}>"
 
-    fits = F.expr(f"{texts} IS NOT NULL AND {texts}.{misfit} IS NULL")
+    fits = F.expr(f"{texts} IS NOT NULL AND {texts}.`{_MISFIT}` IS NULL")
     read = F.from_json(source, as_written, _STRICT_JSON).cast(as_columns)
     variant = F.when(~fits | _is_in_doubt(root, shape) | whole, F.try_parse_json(source))
     read_again = F.try_variant_get(root.name, "$", as_written).cast(as_columns)
+    repaired = F.expr(_by_member(texts, again, with_misfit))
     return (
         rows.withColumn(texts, read)
         .select("*", evaluated_once(**{root.name: variant}))
+        .withColumn(again, F.when(~fits, read_again))
         .select(
             *rows.columns,
             root.name,
-            evaluated_once(**{texts: F.when(fits, F.col(texts)).otherwise(read_again)}),
+            evaluated_once(**{texts: F.when(fits, F.col(texts)).otherwise(repaired)}),
         )
     )
 
 
+def _by_member(first: str, again: str, read: Shape | Read) -> str:
+    """For a document with a misfit: each member as first read if it was, else from the VARIANT.
+
+    The first reading is exact, whereas a VARIANT rounds integers of over 38 digits.
+    """
+    if read is Read.EXACT_INTEGER:
+        return again
+    if not _has_exact_integer(read):
+        return f"IF({again} IS NULL OR {first} IS NULL, {again}, {first})"
+    fields = (
+        f"{_by_member(f'{first}.{name}', f'{again}.{name}', inner)} AS {name}"
+        for name, inner in ((f"`{_caseless(member)}`", inner) for member, inner in read.items())
+    )
+    return f"IF({again} IS NULL, NULL, struct({', '.join(fields)}))"
+
+
+def _has_exact_integer(read: Shape | Read) -> bool:
+    if isinstance(read, Read):
+        return read is Read.EXACT_INTEGER
+    return any(map(_has_exact_integer, read.values()))
+
+
 def _caseless(member: str) -> str:
     """A field name that still tells ``Id`` from ``id`` when Spark ignores case."""
     return "".join(f"^{letter}" if letter.isupper() else letter for letter in member)

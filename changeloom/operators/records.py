@@ -14,12 +14,22 @@ def distinct_records(rows: DataFrame, *columns: Column | str) -> DataFrame:
 def record_blocks(rows: DataFrame, *groups: Column | str) -> DataFrame:
     """Partial counts ``n_records`` whose sum, per group, is its number of distinct records.
 
-    Each run of 64 offsets is one row with a bit per record. On a busy partition, that shuffles
-    and keeps far less than a row per record would.
+    Each run of 64 offsets is one row with ``bits``, one per record. On a busy partition, that
+    shuffles and keeps far less than a row per record would.
     """
     block = F.shiftright("offset_no", 6).alias("block")
-    n_records = F.expr("bit_count(bit_or(shiftleft(1L, int(offset_no & 63))))")
-    return rows.groupBy(*groups, *PARTITION, block).agg(n_records.alias("n_records"))
+    bits = F.expr("bit_or(shiftleft(1L, int(offset_no & 63))) AS bits")
+    return _counted(rows.groupBy(*groups, *PARTITION, block).agg(bits))
+
+
+def united_blocks(blocks: DataFrame) -> DataFrame:
+    """The :func:`record_blocks` of several sets of records as those of their union."""
+    identity = blocks.drop("bits", "n_records").columns
+    return _counted(blocks.groupBy(*identity).agg(F.bit_or("bits").alias("bits")))
+
+
+def _counted(blocks: DataFrame) -> DataFrame:
+    return blocks.withColumn("n_records", F.bit_count("bits"))
 
 
 def count_where(condition: Column) -> Column:

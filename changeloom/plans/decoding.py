@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeloom.audits.feed import reject_rates
+from changeloom.audits.feed import daily_blocks, reject_rates
 from changeloom.model import POSITION, VALUE_COLUMNS
 from changeloom.operators.decoding import classify, is_usable
-from changeloom.operators.records import distinct_records
+from changeloom.operators.records import distinct_records, united_blocks
 from changeloom.plans.inputs import read_events, read_markers
 from changeloom.runs import job_run
 from changeloom.sources.messages import decode_text
@@ -42,13 +42,19 @@ def quarantine_rejects(spark: SparkSession, data_dir: str, output: str | None =
     """Keep every unusable record aside, and return the reject rates by day, topic and reason.
 
     The quarantine holds positions and reasons but no payloads, since those name patients.
-    Running again on the same ``output`` adds only the records that it lacks.
+    Running again on the same ``output`` adds only the records that it lacks, and the rates cover
+    the records of all runs.
     """
     with job_run(spark, "quarantine_rejects", output) as run:
         unusable = classify(read_for_parsing(spark, data_dir)).where(~is_usable())
         rejects = distinct_records(unusable, "arrival_ts", F.col("kind").alias("reason"))
+        seen = daily_blocks(read_table(spark, data_dir, "change_log"))
+        if run.table("seen").exists():
+            seen = united_blocks(seen.unionByName(run.table("seen").read()))
+        seen = run.store("seen", seen)
+
         quarantine = run.table("quarantine")
         if quarantine.exists():
             rejects = rejects.join(quarantine.read(), list(POSITION), "left_anti")
         quarantine.append(rejects)
-        return reject_rates(read_table(spark, data_dir, "change_log"), quarantine.read())
+        return reject_rates(seen, quarantine.read())

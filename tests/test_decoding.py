@@ -164,3 +164,20 @@ def test_the_quarantine_holds_each_reject_once_and_no_payload(spark, odd_dir, tm
     stored = FolderTable(spark, str(tmp_path / "quarantine")).read()
     assert stored.columns == ["topic", "partition_no", "offset_no", "arrival_ts", "reason"]
     assert stored.count() == sum(row["n_rejected"] for row in first)
+
+
+def test_reject_rates_cover_the_records_of_all_runs(spark, tmp_path):
+    log = [*(record(PARENTS, 0, "made-up noise") for _ in range(3)), change(PARENTS, 0, "t", Id=1)]
+    for part in log[:3], log[2:]:
+        data_dir = write_tables(tmp_path / "in", change_log=part)
+        (row,) = rows_of(quarantine_rejects(spark, data_dir, str(tmp_path)))
+    assert (row["n_rejected"], row["n_records"], row["reject_share"]) == (3, 4, 0.75)
+
+
+def test_a_long_integer_keeps_its_digits_beside_a_member_of_the_wrong_type(spark, tmp_path):
+    digits = "1234567890" * 4
+    members = f'"transaction":{{"id":"t"}},"after":{{"Id":1,"PatientFirstName":{digits}}}'
+    misfits = '"source":{"ts_ms":"soon"}', '"before":"gone"'
+    payloads = [f"{{{a},{b}}}" for odd in misfits for a, b in [(odd, members), (members, odd)]]
+    data_dir = write_tables(tmp_path, change_log=[record(PARENTS, 0, text) for text in payloads])
+    assert [row["first_name"] for row in rows_of(decode_changes(spark, data_dir))] == [digits] * 4

@@ -7,6 +7,7 @@ import pytest
 from changeloom.operators.decoding import to_events
 from changeloom.operators.merge import apply_writes
 from changeloom.operators.writes import log_writes
+from changeloom.plans.audits import approx_touched_samples
 from changeloom.plans.prediction import forecast_change_volume
 from changeloom.sources.tables import read_table
 
@@ -56,3 +57,9 @@ def test_decoding_stays_small_enough_to_be_compiled(session, odd_dir, sync, expl
 def test_the_forecast_reads_only_its_weeks_and_no_payload(session, odd_dir, explain):
     plan = explain(forecast_change_volume(session, odd_dir))
     assert "LessThan(arrival_ts" in plan and "msg_value" not in plan
+
+
+def test_estimating_touched_samples_shuffles_no_key(session, odd_dir, explain):
+    shuffled = re.findall(r"\) Exchange\nInput.*", explain(approx_touched_samples(session, odd_dir)))
+    assert any("partition_no" in columns for columns in shuffled)
+    assert not any(re.search("sample_id|tx_id", columns) for columns in shuffled)
