@@ -3,10 +3,14 @@
 import argparse
 import logging
 import os
-from collections.abc import Mapping, Sequence
+import traceback
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import timedelta
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,21 +23,22 @@ from changeloom.settings import Settings, SettingsError
 from changeloom.sinks.database import Database, DatabaseTarget
 from changeloom.sinks.target import Target, ensure_loaded
 from changeloom.sources import kafka
-from changeloom.sources.tables import TARGET_SCHEMA, read_for_parsing, read_table
-from changeloom.streaming.replay import Replay, open_stream_folder
-from changeloom.streaming.runtime import start
-from changeloom.streaming.sync import supervise, sync_writer, wall_clock_writer
+from changeloom.sources.tables import TARGET_SCHEMA, read_for_parsing, read_table, stream_table
+from changeloom.streaming.live import LiveSync
+from changeloom.streaming.sync import sync_new_records
 
 log = logging.getLogger(__name__)
 
 SUCCESS, FAILURE, BAD_SETTINGS = 0, 1, 2
 
+_COMPACTION_SECONDS = 60
+
 
 @dataclass(frozen=True)
 class SyncJob:
     """The sync with all of its settings checked.
 
-    In mode 'batch' it merges a stored log in one pass, in 'replay' it plays that log as a stream,
+    In mode 'batch' it merges a stored log in one pass, in 'replay' it streams what is new in it,
     and in 'live' it follows the broker until it is stopped.
     """
 
@@ -48,6 +53,7 @@ class SyncJob:
     servers: str | None
     group_id: str
     starting_offsets: str | None
+    stops_when_idle: bool
 
     @classmethod
     def from_settings(cls, settings: Settings) -> "SyncJob":
@@ -69,16 +75,18 @@ class SyncJob:
             servers=settings.require("kafka.bootstrap.servers") if mode == "live" else None,
             group_id=settings.require("kafka.group.id"),
             starting_offsets=starting_offsets,
+            stops_when_idle=settings.flag("stop.when.idle"),
         )
 
     def run(self, spark: SparkSession) -> None:
         modes = {"batch": self._merge_log, "replay": self._replay_log, "live": self._follow_broker}
         with job_run(spark, "sync", self.output) as run:
             if self.database:
-                target = DatabaseTarget(spark, self.database, self.rules.upsert)
+                opened = DatabaseTarget(spark, self.database, self.rules.upsert)
             else:
-                target = run.target(self.rules.upsert)
-            modes[self.mode](run, target)
+                opened = nullcontext(run.target(self.rules.upsert))
+            with opened as target:
+                modes[self.mode](run, target)
 
     def _first_rows(self, spark: SparkSession) -> DataFrame:
         """What a target that does not exist yet starts from."""
@@ -86,14 +94,15 @@ class SyncJob:
             return read_table(spark, self.data_dir, "sample_details")
         return spark.createDataFrame([], TARGET_SCHEMA)
 
-    def _stored_records(self, spark: SparkSession) -> DataFrame:
-        records = read_for_parsing(spark, self.data_dir)
+    def _stored_records(self, spark: SparkSession, read: Callable[..., DataFrame]) -> DataFrame:
+        records = read(spark, self.data_dir, "change_log")
         if self.rules.markers:
-            records = records.unionByName(read_for_parsing(spark, self.data_dir, "tx_markers"))
+            records = records.unionByName(read(spark, self.data_dir, "tx_markers"))
         return records.where(F.col("topic").isin(self.topics))
 
     def _merge_log(self, run: Run, target: Target) -> None:
-        writes = log_writes(self._stored_records(run.spark), self.rules, run.report)
+        records = self._stored_records(run.spark, read_for_parsing)
+        writes = log_writes(records, self.rules, run.report)
         if target.exists():
             target.apply(writes)
         else:
@@ -101,8 +110,7 @@ class SyncJob:
 
     def _replay_log(self, run: Run, target: Target) -> None:
         ensure_loaded(target, self._first_rows(run.spark))
-        replay = Replay(self._stored_records(run.spark), open_stream_folder(run.spark, run.folder))
-        replay.play(sync_writer(replay.stream(), target, self.rules, run.report), run.report)
+        sync_new_records(run, self._stored_records(run.spark, stream_table), target, self.rules)
         target.compact()
 
     def _follow_broker(self, run: Run, target: Target) -> None:
@@ -111,9 +119,28 @@ class SyncJob:
         )
         records = kafka.stream_topics(run.spark, self.servers, self.topics, offsets)
         ensure_loaded(target, self._first_rows(run.spark))
-        writer = wall_clock_writer(records, target, self.flush_interval, self.rules, run.report)
-        query = start(run.spark, writer, run.path("live/checkpoint"))
-        supervise(query, run.report, self.report_interval)
+        live = LiveSync(run, target, self.rules, in_order=True)
+        query = live.start(records, self.flush_interval)
+
+        def compact_now_and_then() -> None:
+            while not query.awaitTermination(_COMPACTION_SECONDS):
+                target.compact()
+
+        with ThreadPoolExecutor(max_workers=1) as beside_the_batches:
+            upkeep = beside_the_batches.submit(compact_now_and_then)
+            run.report.follow(
+                query,
+                self.report_interval,
+                until=lambda: upkeep.done() or (self.stops_when_idle and live.is_idle),
+            )
+            upkeep.result()
+
+
+def _without_message(error: Exception) -> str:
+    """The kind of an error and where it arose. Its message could quote a patient's row."""
+    condition = error.getCondition() if isinstance(error, PySparkException) else None
+    kind = f"{type(error).__name__} ({condition})" if condition else type(error).__name__
+    return f"{kind} at\n{''.join(traceback.format_tb(error.__traceback__))}"
 
 
 def _property(text: str) -> tuple[str, str]:
@@ -143,7 +170,7 @@ def main(
     log.info("settings in force: %s", settings.describe())
     try:
         job.run(spark or build_session("changeloom"))
-    except Exception:
-        log.exception("the sync failed")
+    except Exception as error:
+        log.error("the sync failed with %s", _without_message(error))
         return FAILURE
     return SUCCESS

@@ -5,6 +5,8 @@ Copies of a record are kept: most later steps give the same result with them, an
 use :mod:`changeloom.operators.records` once they have narrowed the row.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,12 +17,14 @@ from changeloom.model import (
     CHILD_DELETE,
     CHILD_KINDS,
     CHILD_UPSERT,
+    EVENT_COLUMNS,
     MALFORMED,
     NO_TX,
     NOT_OBJECT,
     PARENT_DELETE,
     PARENT_KINDS,
     PARENT_UPSERT,
+    POSITION,
     REJECT_KINDS,
     TX_END,
     TX_OTHER,
@@ -195,6 +199,20 @@ def to_events(
     return with_fields(count_rejects(classify(records, rules), report).where(is_usable()), rules)
 
 
+def narrowing(
+    columns: Sequence[str] = EVENT_COLUMNS,
+    rules: SyncRules = DEFAULT_RULES,
+    report: Report | None = None,
+) -> Callable[[DataFrame], DataFrame]:
+    """A step that keeps of each record, usable or not, its position, time, kind and some fields."""
+    kept = dict.fromkeys([*POSITION, "arrival_ts", "kind", *columns])
+
+    def narrow(records: DataFrame) -> DataFrame:
+        return with_fields(count_rejects(classify(records, rules), report), rules).select(*kept)
+
+    return narrow
+
+
 def to_images(records: DataFrame, rules: SyncRules = DEFAULT_RULES) -> DataFrame:
     """The usable records with all members of their images, and not just those that are synced."""
     return classify(records, rules, whole=True).where(is_usable())

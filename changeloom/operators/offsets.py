@@ -1,15 +1,13 @@
-"""Where consumer groups stand in the log, and what they have yet to read."""
+"""Where runs and consumer groups stand in the log, and what they have yet to read."""
 
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeloom.model import PARTITION
 from changeloom.operators.records import distinct_records
 from changeloom.operators.running import max_before, min_after, sum_after, with_running
-from changeloom.operators.skew import lookup_small
-from changeloom.storage import stage
+from changeloom.operators.skew import MAX_BROADCAST_ROWS
+from changeloom.storage import Staged, stage
 
 _GROUP_TILES = 16
 
@@ -35,33 +33,46 @@ def with_delivery_ts(records: DataFrame) -> DataFrame:
     return ordered.withColumn("delivery_ts", F.greatest("delivery_ts", "arrival_ts"))
 
 
-class Resumption(NamedTuple):
-    """What a group reads when it goes on from its commits.
+def positions_reached(records: DataFrame, before: DataFrame | None) -> DataFrame:
+    """How far runs have read: per partition, all records up to a ``last_offset`` and ``last_ts``.
 
-    Attributes:
-        records: The records at or after their partition's commit.
-        uncommitted: The partitions of the log without a commit; they are not read.
-        reached: The commits to make once ``records`` have been processed.
+    A higher offset is always new, whatever its time. The time is there for runs that were given
+    only the records before some moment, which are no prefix of their partition. Positions that a
+    later one covers are dropped, so there is mostly one per partition.
     """
+    reached = records.groupBy(*PARTITION).agg(
+        F.max("offset_no").alias("last_offset"), F.max("arrival_ts").alias("last_ts")
+    )
+    if before is None:
+        return reached
+    by_reach = Window.partitionBy(*PARTITION).orderBy(F.desc("last_offset"), F.desc("last_ts"))
+    covered_until = F.max("last_ts").over(by_reach.rowsBetween(Window.unboundedPreceding, -1))
+    marked = reached.unionByName(before).withColumn("covered_until", covered_until)
+    return marked.where("coalesce(last_ts > covered_until, true)").drop("covered_until")
 
-    records: DataFrame
-    uncommitted: DataFrame
-    reached: DataFrame
 
+def beyond(records: DataFrame, positions: Staged) -> DataFrame:
+    """The records of a batch or a stream that none of the :func:`positions_reached` covers."""
+    reached = _by_partition(positions).select(F.struct("*").alias("reached"))
+    is_covered = F.expr("""topic = reached.topic AND partition_no = reached.partition_no
+        AND offset_no <= reached.last_offset AND arrival_ts <= reached.last_ts""")
+    return records.join(reached, is_covered, "left_anti")
 
-def resume(records: DataFrame, commits: DataFrame, group_id: str) -> Resumption:
-    """Seek to the commits of a group, never guessing a start where it has none."""
-    starts = stage(latest_commits(commits.where(F.col("group_id") == group_id)))
-    unread = lookup_small(records, starts, PARTITION).where("offset_no >= next_offset")
-    ends = end_offsets(records)
-    reached = starts.rows.join(ends, list(PARTITION), "left").select(
-        "group_id",
-        *PARTITION,
-        F.greatest("next_offset", "end_offset").alias("next_offset"),
-        F.current_timestamp().alias("committed_ts"),
-    )
-    uncommitted = ends.join(starts.rows, list(PARTITION), "left_anti")
-    return Resumption(unread.select(*records.columns), uncommitted, reached)
+
+def group_starts(commits: DataFrame, group_id: str) -> Staged:
+    """Per partition in which a group has committed, the ``next_offset`` that it goes on from."""
+    return stage(latest_commits(commits.where(F.col("group_id") == group_id)).drop("group_id"))
+
+
+def split_at(records: DataFrame, starts: Staged) -> tuple[DataFrame, DataFrame]:
+    """The records before, and those from, their partition's start; without one they are neither."""
+    placed = records.join(_by_partition(starts), list(PARTITION))
+    is_read = F.col("offset_no") < F.col("next_offset")
+    return placed.where(is_read).drop("next_offset"), placed.where(~is_read).drop("next_offset")
+
+
+def _by_partition(table: Staged) -> DataFrame:
+    return F.broadcast(table.rows) if table.size <= MAX_BROADCAST_ROWS else table.rows
 
 
 def group_lag(records: DataFrame, commits: DataFrame) -> DataFrame:

@@ -90,10 +90,10 @@ def sessionize(
     """One row per session: the keys, ``close_ts``, ``start_ts`` and the measures.
 
     A pause of exactly ``gap`` does not split a session, which closes ``gap`` after its last event.
-    A stream needs a watermark on ``arrival_ts``; it keeps one row of state per open session.
+    A stream needs a watermark on ``clock``; it keeps one row of state per open session.
     """
     if events.isStreaming:
-        window = F.session_window("arrival_ts", interval_text(gap))
+        window = F.session_window("clock", interval_text(gap))
         merged = events.groupBy(*keys, window).agg(*aggregates({**_bounds(), **measures}))
     else:
         reach = (micros_between("first_ts", "last_ts") + micros(gap)).cast("decimal(18, 0)")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from changeloom.functions.expressions import is_write
 from changeloom.model import (
-    ARRIVAL_ORDER,
     CHILD_COLUMNS,
     CLEAR,
     DELETE,
@@ -25,24 +24,33 @@ from changeloom.rules import DEFAULT_RULES, SyncRules
 
 
 def session_writes(
-    events: DataFrame,
-    rules: SyncRules = DEFAULT_RULES,
-    report: Report | None = None,
-    order: Sequence[str] = ARRIVAL_ORDER,
+    events: DataFrame, rules: SyncRules = DEFAULT_RULES, report: Report | None = None
 ) -> DataFrame:
     """The writes of every session of a batch or a stream of events.
 
-    A session keeps its last event of each kind by ``order``. The writes take effect by
+    A session keeps its last event of each kind in the order of arrival. The writes take effect by
     ``close_ts``, then ``tx_id``, then ``step``, and are dated ``close_ts``.
     """
-    keys = ["tx_id"]
-    if rules.lone_records:
-        events = events.withColumn("lone_record", F.when(F.col("tx_id") == "", F.struct(*POSITION)))
-        keys.append("lone_record")
+    events, keys = with_session_keys(events, rules)
     if rules.per_sample:
         groups = _sample_groups(events, rules, keys, report)
     else:
-        groups = sessionize(events, last_of_each_kind(order), rules.gap, keys)
+        groups = sessionize(events, last_of_each_kind(), rules.gap, keys)
+    return closed_writes(groups, keys, rules, report)
+
+
+def with_session_keys(events: DataFrame, rules: SyncRules) -> tuple[DataFrame, list[str]]:
+    """The events, and the names of their columns by which they form sessions."""
+    if not rules.lone_records:
+        return events, ["tx_id"]
+    lone_record = F.when(F.col("tx_id") == "", F.struct(*POSITION))
+    return events.withColumn("lone_record", lone_record), ["tx_id", "lone_record"]
+
+
+def closed_writes(
+    groups: DataFrame, keys: Sequence[str], rules: SyncRules, report: Report | None
+) -> DataFrame:
+    """The writes of sessions that have their ``close_ts`` and their last event of each kind."""
     groups = watched(groups, report, sessions=F.lit(True), empty_sessions=upsert_key().isNull())
     writes = resolve(groups, ["close_ts", *keys], "close_ts", rules)
     if rules.positive_keys:

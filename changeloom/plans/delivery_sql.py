@@ -7,7 +7,7 @@ def _last(column: str, condition: str) -> str:
     return f"last({column} ORDER BY write_seq NULLS FIRST) FILTER ({condition}) AS {column}"
 
 
-def merged(writes: str, sets_child: str | None = None) -> str:
+def merged(writes: str, sets_child: str | None = None, target: str = "sample_details") -> str:
     """The target after the writes. ``sets_child`` says when an upsert sets both child columns."""
     names = [_last(column, f"{column} IS NOT NULL") for column in VALUES[:2]]
     children = [
@@ -16,7 +16,7 @@ def merged(writes: str, sets_child: str | None = None) -> str:
     ]
     return f"""
         WITH steps AS (
-            SELECT * RENAME (updated_at AS write_ts), 'UPSERT' AS write_type FROM sample_details
+            SELECT * RENAME (updated_at AS write_ts), 'UPSERT' AS write_type FROM {target}
             UNION ALL BY NAME ({writes})),
         since_last_delete AS (
             FROM steps QUALIFY NOT bool_or(write_type = 'DELETE')

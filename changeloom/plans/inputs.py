@@ -1,10 +1,17 @@
 """The stored tables in the forms that most jobs start from."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.operators.decoding import to_events, to_images, to_markers, with_marker_topic
 from changeloom.operators.writes import log_writes, queued_writes
 from changeloom.reporting import Report
+from changeloom.runs import Run
+from changeloom.settings import Settings
+from changeloom.sinks.database import DatabaseTarget, embedded_database
 from changeloom.sources.tables import read_for_parsing, read_table
 
 
@@ -42,3 +49,13 @@ def read_exports(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     """The exports of the parent and the child table."""
     samples = read_table(spark, data_dir, "source_samples")
     return samples, read_table(spark, data_dir, "source_infos")
+
+
+@contextmanager
+def open_database(run: Run, settings: Settings, own_clock: bool) -> Iterator[DatabaseTarget]:
+    """The target in the configured database, or else in an embedded one in the run's folder."""
+    url = settings.get("database.url")
+    with nullcontext(url) if url else embedded_database(run.spark, run.path("database")) as url:
+        database = replace(settings.database(url), own_clock=own_clock)
+        with DatabaseTarget(run.spark, database, settings.upsert_rule()) as target:
+            yield target

@@ -1,57 +1,68 @@
-"""Streaming jobs that store something other than the target, and return all that they stored."""
+"""Streaming jobs that store something other than the target, and return all that they stored.
 
-from collections.abc import Callable
+A later run on the same ``output`` adds what the new records give, however old their time.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from changeloom.model import ACTION_COLUMNS
-from changeloom.operators.decoding import to_events
-from changeloom.operators.writes import log_writes
+from changeloom.model import ACTION_COLUMNS, EVENT_COLUMNS
+from changeloom.operators.decoding import is_usable, narrowing
+from changeloom.operators.writes import session_writes
+from changeloom.plans.inputs import read_exports
+from changeloom.rules import SyncRules
 from changeloom.runs import Run, job_run
 from changeloom.sinks.archive import RecordArchive
-from changeloom.sources.tables import read_for_parsing, stream_table
+from changeloom.sources.tables import stream_table
 from changeloom.streaming.dedupe import first_copies
 from changeloom.streaming.enrichment import enriching_writer
-from changeloom.streaming.monitoring import closed_sessions, topic_rates
-from changeloom.streaming.replay import Replay
-from changeloom.streaming.runtime import each_batch, start
-from changeloom.streaming.stalls import alerts, watching_writer
+from changeloom.streaming.joined_view import VERSION_COLUMNS, JoinedView
+from changeloom.streaming.journal import Consumer, Step
+from changeloom.streaming.monitoring import closed_sessions, topic_rates, total_rates
+from changeloom.streaming.runtime import each_batch, on_record_time, start
+from changeloom.streaming.stalls import statuses, watching_writer
 
 
-def _replay(run: Run, data_dir: str, table: str = "change_log") -> Replay:
-    return Replay(read_for_parsing(run.spark, data_dir, table), run.path("stream"))
+def _play_changes(
+    run: Run, data_dir: str, columns: Sequence[str], consume: Consumer, ends: bool = True
+) -> None:
+    records = stream_table(run.spark, data_dir, "change_log")
+    run.journal().play(records, narrowing(columns, report=run.report), consume, ends)
 
 
-def _replay_into_files(
-    run: Run, data_dir: str, name: str, query: Callable[[DataFrame], DataFrame]
+def _append_results(
+    run: Run, data_dir: str, columns: Sequence[str], query: Step, name: str
 ) -> DataFrame:
-    replay = _replay(run, data_dir)
-    rows = query(replay.stream())
-    replay.play(rows.writeStream.format("parquet").option("path", run.path(name)), run.report)
-    return run.spark.read.schema(rows.schema).parquet(run.path(name))
+    table = run.table(name)
+    _play_changes(
+        run, data_dir, columns, lambda rows: each_batch(query(on_record_time(rows)), table.append)
+    )
+    return table.read()
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Emit each transaction session once it has been silent for 5 seconds."""
     with job_run(spark, "stream_sessions", output) as run:
-        return _replay_into_files(run, data_dir, "sessions", closed_sessions)
+        return _append_results(run, data_dir, ["tx_id"], closed_sessions, "sessions")
 
 
 def stream_actions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the writes of each closed session exactly once, for other sinks to consume."""
     with job_run(spark, "stream_actions", output) as run:
 
-        def actions(records: DataFrame) -> DataFrame:
-            return log_writes(records, report=run.report).select(*ACTION_COLUMNS)
+        def actions(rows: DataFrame) -> DataFrame:
+            return session_writes(rows.where(is_usable()), report=run.report).select(*ACTION_COLUMNS)
 
-        return _replay_into_files(run, data_dir, "actions", actions)
+        return _append_results(run, data_dir, EVENT_COLUMNS, actions, "actions")
 
 
 def stream_topic_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count records, upserts, deletes and rejects per topic and minute, and log none."""
     with job_run(spark, "stream_topic_rates", output) as run:
-        return _replay_into_files(run, data_dir, "rates", topic_rates)
+        return total_rates(_append_results(run, data_dir, [], topic_rates, "rates"))
 
 
 def stream_parent_child_join(
@@ -59,13 +70,29 @@ def stream_parent_child_join(
 ) -> DataFrame:
     """Each child upsert with the patient of its transaction's last parent upsert of that sample.
 
-    The parent may come up to 5 seconds before or after the child; without one the patient is null.
+    The parent may come up to 5 seconds before or after the child, within the same run; without
+    one the patient is null.
     """
     with job_run(spark, "stream_parent_child_join", output) as run:
-        replay, enriched = _replay(run, data_dir), run.table("enriched_children")
-        events = to_events(replay.stream(), report=run.report)
-        replay.play(enriching_writer(events, enriched), run.report)
-        return enriched.read()
+        table = run.table("enriched_children")
+        _play_changes(
+            run, data_dir, EVENT_COLUMNS, lambda rows: enriching_writer(on_record_time(rows), table)
+        )
+        return table.read()
+
+
+def stream_joined_view(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep each sample beside its newest note, also as notes are deleted, moved or come early.
+
+    Unlike the sync, this follows the source exactly: per row, the last change in the source log
+    decides, and transactions play no part. The first run starts from both exports.
+    """
+    with job_run(spark, "stream_joined_view", output) as run:
+        view = JoinedView(run)
+        view.ensure_loaded(*read_exports(spark, data_dir))
+        _play_changes(run, data_dir, VERSION_COLUMNS, view.writer, ends=False)
+        view.compact()
+        return view.read()
 
 
 def stream_dedupe_changes(
@@ -73,10 +100,13 @@ def stream_dedupe_changes(
 ) -> DataFrame:
     """Pass each source change on once, dropping repeated reads and copies under new offsets."""
     with job_run(spark, "stream_dedupe_changes", output) as run:
-        replay, changes = _replay(run, data_dir), run.table("changes")
-        kept = first_copies(to_events(replay.stream(), report=run.report))
-        writer = each_batch(kept, changes.append).outputMode("update")
-        replay.play(writer, run.report, flushes=False)
+        changes = run.table("changes")
+
+        def consume(rows: DataFrame) -> DataStreamWriter:
+            kept = first_copies(rows.where(is_usable()))
+            return each_batch(kept, changes.append).outputMode("update")
+
+        _play_changes(run, data_dir, ["change_lsn", "tx_id", "sample_id"], consume, ends=False)
         return changes.read()
 
 
@@ -88,9 +118,14 @@ def stream_stalled_transactions(
 ) -> DataFrame:
     """Alert on transactions that began but whose END marker did not come within ``timeout``."""
     with job_run(spark, "stream_stalled_transactions", output) as run:
-        replay, watch_list = _replay(run, data_dir, "tx_markers"), run.table("watch_list")
-        replay.play(watching_writer(replay.rows_and_ticks(), watch_list, timeout), flushes=False)
-        return alerts(watch_list)
+        watch_list = run.table("watch_list")
+        run.journal().play(
+            stream_table(spark, data_dir, "tx_markers"),
+            narrowing(["tx_id"], SyncRules(markers=True), run.report),
+            lambda rows: watching_writer(rows, watch_list, timeout),
+            ends=False,
+        )
+        return statuses(watch_list, timeout, has_ended=True)
 
 
 def archive_change_log(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

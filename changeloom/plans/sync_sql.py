@@ -33,6 +33,20 @@ _UNREAD_RECORDS = f"""(
     WHERE group_id = 'details-sync' AND offset_no >= next_offset)"""
 TARGET_FROM_COMMITTED_OFFSETS = merged(_session_writes(events(_UNREAD_RECORDS)))
 
+_RECORDS_BY_RUN = f"""(
+    SELECT change_log.*, coalesce(offset_no < next_offset, false) AS is_early
+    FROM change_log LEFT JOIN (FROM ({LATEST_COMMITS}) WHERE group_id = 'details-sync')
+        USING (topic, partition_no))"""
+_AFTER_FIRST_RUN = merged(_session_writes(events(f"(FROM {_RECORDS_BY_RUN} WHERE is_early)")))
+TARGET_AFTER_SCHEDULED_RUNS = merged(
+    _session_writes(events(f"(FROM {_RECORDS_BY_RUN} WHERE NOT is_early)")),
+    target=f"({_AFTER_FIRST_RUN})",
+)
+
+TARGET_WITH_WRITTEN_FLAGS = f"""
+    SELECT * EXCLUDE (updated_at), sample_id IN (SELECT sample_id FROM ({WRITES})) AS was_written
+    FROM ({SYNCED_TARGET})"""
+
 _DELIVERED_RECORDS = """(
     SELECT DISTINCT *, arrival_ts + INTERVAL 1 MINUTE
         < max(arrival_ts) OVER (PARTITION BY topic, partition_no ORDER BY offset_no) AS is_late

@@ -54,13 +54,13 @@ MIRRORED_SAMPLES = _mirror("source_samples", "parent", "sample_id", "first_name,
 
 MIRRORED_INFOS = _mirror("source_infos", "child", "child_id", "sample_id, info")
 
-_TRUE_ROWS = _wide(f"({MIRRORED_SAMPLES})", f"({MIRRORED_INFOS})")
+SAMPLES_WITH_NEWEST_NOTES = _wide(f"({MIRRORED_SAMPLES})", f"({MIRRORED_INFOS})")
 DRIFT_VERDICTS = f"""
     SELECT CASE WHEN absence IS NOT NULL THEN absence WHEN unequal = '' THEN 'equal'
             WHEN contains(unequal, 'name') THEN 'wrong_names' ELSE 'wrong_child' END AS verdict,
         coalesce(sample_id IN (SELECT sample_id FROM ({EVENTS})), false) AS in_log,
         count(*) AS n_samples
-    FROM ({_compared(_TRUE_ROWS, f"({SYNCED_TARGET})")}) GROUP BY 1, 2"""
+    FROM ({_compared(SAMPLES_WITH_NEWEST_NOTES, f"({SYNCED_TARGET})")}) GROUP BY 1, 2"""
 
 ROW_VERSIONS = f"""
     WITH steps AS (

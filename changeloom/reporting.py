@@ -1,16 +1,23 @@
 """Counts that describe a run. They never hold row contents, since payloads name patients."""
 
 import logging
+import time
 import uuid
 from collections import Counter
+from collections.abc import Callable
+from datetime import timedelta
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+log = logging.getLogger(__name__)
+
 DROPPED_BY_WATERMARK = "dropped_by_watermark"
 _STREAM_METRIC = "counts_"
+# A query remembers only its last hundred batches, so they are fetched this often.
+_POLL_SECONDS = 0.25
 
 
 class Report:
@@ -33,9 +40,30 @@ class Report:
         self._observations.append((observation, rows.agg(*counts)))
         return rows.observe(observation, *counts)
 
-    def catch_up(self, query: StreamingQuery) -> None:
+    def follow(
+        self,
+        query: StreamingQuery,
+        log_every: timedelta = timedelta(minutes=1),
+        until: Callable[[], bool] = lambda: False,
+    ) -> None:
+        """Gather a query's counts and log them now and then, until it ends, fails or is done."""
+        logged_at, logged, is_over = time.monotonic(), {}, False
+        try:
+            while not is_over:
+                is_over = query.awaitTermination(_POLL_SECONDS) or until()
+                self._catch_up(query)
+                is_due = time.monotonic() - logged_at >= log_every.total_seconds()
+                if is_due and self._counts != logged:
+                    logged_at, logged = time.monotonic(), dict(self._counts)
+                    log.info("counts so far: %s", logged)
+        finally:
+            query.stop()
+
+    def _catch_up(self, query: StreamingQuery) -> None:
         """Take in the micro-batches that a stream has finished since the last call."""
-        run_id = query.runId
+        run_id, last = query.runId, query.lastProgress
+        if last is None or last.batchId <= self._last_batch.get(run_id, -1):
+            return
         for progress in query.recentProgress:
             is_new = progress.batchId > self._last_batch.get(run_id, -1)
             if not is_new or "addBatch" not in progress.durationMs:

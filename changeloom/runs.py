@@ -15,6 +15,7 @@ from changeloom.rules import NULL_PRESERVING, UpsertRule
 from changeloom.sinks.folder import FolderTable
 from changeloom.sinks.target import FolderTarget
 from changeloom.storage import Files, scratch_scope, shared_folder, unique_path
+from changeloom.streaming.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,10 @@ class Run:
         """Store rows that need attention as the table ``name``, and report their number."""
         table = self.table(name)
         table.replace(rows)
-        self.report.add(**{name: table.head().base_rows})
+        self.report.add(**{name: table.head().base.n_rows})
+
+    def journal(self) -> Journal:
+        return Journal(self.spark, self.path("journal"), self.report)
 
     def target(self, rule: UpsertRule = NULL_PRESERVING) -> FolderTarget:
         return FolderTarget(self.spark, self.path(TARGET), rule)

@@ -1,20 +1,24 @@
 """Keep change records beyond the broker's retention, as Parquet or as JSON lines."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeloom.functions.clock import utc_date
-from changeloom.model import POSITION
+from changeloom.model import PARTITION, POSITION
+from changeloom.operators.skew import lookup_small
 from changeloom.sources.archive import JSON_LINE_FORMAT
 from changeloom.sources.tables import RECORD_SCHEMA
-from changeloom.storage import Files
+from changeloom.storage import Files, stage
 
 _LAYOUT = ("arrival_day", "topic_folder")
+_OFFSET_BITS_PER_FILE = 19
+# A batch that touches more folders than this has the whole archive listed instead.
+_MAX_NAMED_FOLDERS = 10_000
 
 
 def _topic_folder() -> Column:
     """A topic as a safe folder name. The exact topic is stored with each record."""
-    return F.substring(F.regexp_replace("topic", r"[^A-Za-z0-9._-]", "_"), 1, 200)
+    return F.substring(F.regexp_replace("topic", r"[^A-Za-z0-9._-]|\A\z", "_"), 1, 200)
 
 
 class RecordArchive:
@@ -28,21 +32,48 @@ class RecordArchive:
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = path
-        Files(spark, path).make_folder(path)
+        self._files = Files(spark, path)
+        self._files.make_folder(path)
 
     def read(self) -> DataFrame:
-        schema = f"{RECORD_SCHEMA}, arrival_day date, topic_folder string"
-        return self._spark.read.schema(schema).parquet(self._path)
+        return self._read_folders([self._path])
 
     def add(self, records: DataFrame) -> None:
-        """Store the records that are new. Only the positions stored for their days are read."""
-        dated = records.withColumn("arrival_day", utc_date("arrival_ts"))
-        days = [day for (day,) in dated.select("arrival_day").distinct().collect()]
-        stored = self.read().where(F.col("arrival_day").isin(days)).select(*POSITION)
-        new = dated.dropDuplicates(list(POSITION)).join(stored, list(POSITION), "left_anti")
-        # Rebalancing makes few files of a quiet day and spreads a busy one over many tasks.
-        laid_out = new.withColumn("topic_folder", _topic_folder()).hint("rebalance", *_LAYOUT)
-        laid_out.write.mode("append").partitionBy(*_LAYOUT).parquet(self._path)
+        """Store the records that are new, with one shuffle that both finds and lays them out."""
+        laid_out = records.withColumns(dict(zip(_LAYOUT, (utc_date("arrival_ts"), _topic_folder()))))
+        stored = self._stored_near(laid_out).withColumn("is_stored", F.lit(True))
+        # A run of offsets makes one file, so a quiet day has few and a busy one many writers.
+        run = F.shiftright("offset_no", _OFFSET_BITS_PER_FILE)
+        file = (*_LAYOUT, *PARTITION, "run")
+        copies = Window.partitionBy(*file, "offset_no").orderBy(F.desc("is_stored"))
+        new = (
+            laid_out.unionByName(stored, allowMissingColumns=True)
+            .withColumn("run", run)
+            .repartition(*file)
+            .withColumn("copy_no", F.row_number().over(copies))
+            .where("copy_no = 1 AND is_stored IS NULL")
+        )
+        new.select(*laid_out.columns).write.mode("append").partitionBy(*_LAYOUT).parquet(self._path)
+
+    def _stored_near(self, laid_out: DataFrame) -> DataFrame:
+        """The stored positions within the records' ranges of offsets, from their folders alone."""
+        bounds = F.min("offset_no").alias("least"), F.max("offset_no").alias("most")
+        ranges = stage(laid_out.groupBy(*_LAYOUT, *PARTITION).agg(*bounds), self._spark)
+        least, most = ranges.rows.agg(F.min("least"), F.max("most")).first()
+        name = F.concat_ws("/", *(F.concat_ws("=", F.lit(level), level) for level in _LAYOUT))
+        names = ranges.rows.select(name).distinct().take(_MAX_NAMED_FOLDERS + 1)
+        if len(names) > _MAX_NAMED_FOLDERS:
+            nearby = self.read()
+        else:
+            folders = (f"{self._path}/{name}" for (name,) in names)
+            nearby = self._read_folders(list(filter(self._files.exists, folders)))
+        positions = nearby.where(F.col("offset_no").between(least, most)).select(*_LAYOUT, *POSITION)
+        ranged = lookup_small(positions, ranges, [*_LAYOUT, *PARTITION])
+        return ranged.where("offset_no BETWEEN least AND most").drop("least", "most")
+
+    def _read_folders(self, folders: list[str]) -> DataFrame:
+        schema = f"{RECORD_SCHEMA}, arrival_day date, topic_folder string"
+        return self._spark.read.schema(schema).option("basePath", self._path).parquet(*folders)
 
     def manifest(self) -> DataFrame:
         """Per day and partition: the stored records, their offsets and their payload bytes."""

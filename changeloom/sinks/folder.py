@@ -7,14 +7,22 @@ Like a streaming checkpoint, this needs a file system that renames folders atomi
 """
 
 import json
-from collections.abc import Sequence
+import threading
+import time
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changeloom.storage import Files, scratch_folder, scratch_scope, write_counted
+from changeloom.storage import Files, Published, scratch_folder, scratch_scope, write_counted
+
+# For so long a reader can go on with versions that have been superseded.
+READER_GRACE = timedelta(hours=1)
+# Fewer appended rows than this never justify rewriting a table.
+MIN_ROWS_TO_REWRITE = 1_000_000
 
 _COMMIT_FILE = "_commit.json"
 _DRAFT = "_draft"
@@ -27,99 +35,134 @@ class Receipt(NamedTuple):
     batch_no: int
 
 
+class Part(NamedTuple):
+    """The rows that one version wrote."""
+
+    version: int
+    n_rows: int
+
+
 @dataclass(frozen=True)
 class Commit:
-    """The table as of one version: a ``base`` that replaced all rows, and the appends since."""
+    """The table as of one version: a part that replaced all rows, and those appended since."""
 
     version: int
-    base: int
-    base_rows: int
-    appended_rows: int
+    parts: list[Part]
     schema: dict
     done: dict[str, int]
 
     @property
-    def appends(self) -> range:
-        return range(self.base + 1, self.version + 1)
+    def base(self) -> Part:
+        return self.parts[0]
+
+    @property
+    def appends(self) -> list[Part]:
+        return self.parts[1:]
 
     def covers(self, receipt: Receipt | None) -> bool:
         """Whether the delivery has been stored already."""
         return receipt is not None and receipt.batch_no <= self.done.get(receipt.sender, -1)
 
+    def is_overgrown(self) -> bool:
+        """Whether so much has been appended that rewriting the base costs little in comparison."""
+        n_appended = sum(part.n_rows for part in self.appends)
+        return n_appended >= max(self.base.n_rows // 2, MIN_ROWS_TO_REWRITE)
+
 
 class FolderTable:
-    """The table in one folder. A delivery whose receipt has been seen before is not stored."""
+    """The table in one folder. A delivery whose receipt has been seen before is not stored.
+
+    A writer removes the versions that it has published itself, ``READER_GRACE`` after they were
+    superseded. Those of earlier runs stay; all but the head's version and parts can be expired.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
-        self._seen: int | None = None
+        self._publishing = threading.Lock()
+        self._own: dict[int, Published] = {}
+        self._superseded_at: dict[int, float] = {}
 
     def exists(self) -> bool:
         return self._last_version() is not None
 
     def head(self) -> Commit:
-        """The latest commit. Versions before its ``base`` are no longer read and can be expired."""
-        version = self._last_version()
-        if version is None:
+        if (head := self._head_if_any()) is None:
             raise FileNotFoundError(f"no table has been published in {self.path}")
-        return self._commit_at(version)
+        return head
 
     def read(self) -> DataFrame:
-        head = self.head()
-        return self.read_versions([head.base, *head.appends])
+        return self.read_parts(self.head().parts)
 
-    def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        """The rows that these versions wrote."""
-        schema = StructType.fromJson(self._commit_at(versions[-1]).schema)
-        return self.spark.read.schema(schema).parquet(*map(self._folder, versions))
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        schema = StructType.fromJson(self._commit_at(parts[-1].version).schema)
+        return self.spark.read.schema(schema).parquet(*(self._folder(part.version) for part in parts))
 
     def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        self._commit(rows, receipt, replaces=True)
+        self._commit(rows, receipt, lambda _, new: [new])
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add ``rows``. If there are none, an existing table gets no new version."""
-        self._commit(rows, receipt, replaces=False)
+        self._commit(rows, receipt, lambda old, new: [*old, new] if new.n_rows or not old else old)
+
+    def substitute(self, rows: DataFrame, parts: list[Part]) -> None:
+        """Put ``rows`` in the place of consecutive parts, unless those have gone meanwhile."""
+
+        def substituted(old: list[Part], new: Part) -> list[Part]:
+            if not set(parts) <= set(old):
+                return old
+            return [*old[: old.index(parts[0])], new, *old[old.index(parts[-1]) + 1 :]]
+
+        self._commit(rows, None, substituted)
 
     def _last_version(self) -> int | None:
-        """A long-running stream leaves many versions, so they are listed only if need be."""
-        if self._seen is None or not self._files.exists(self._folder(self._seen)):
-            name = self._files.last_name(f"{self.path}/v[0-9]*")
-            self._seen = int(name.removeprefix("v")) if name else None
-        while self._seen is not None and self._files.exists(self._folder(self._seen + 1)):
-            self._seen += 1
-        return self._seen
+        name = self._files.last_name(f"{self.path}/v[0-9]*")
+        return int(name.removeprefix("v")) if name else None
+
+    def _head_if_any(self) -> Commit | None:
+        version = self._last_version()
+        return None if version is None else self._commit_at(version)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:010d}"
 
     def _commit_at(self, version: int) -> Commit:
-        text = self._files.read_text(f"{self._folder(version)}/{_COMMIT_FILE}")
-        return Commit(**json.loads(text))
-
-    def _commit(self, rows: DataFrame, receipt: Receipt | None, replaces: bool) -> None:
-        head = self.head() if self.exists() else None
-        if head and head.covers(receipt):
+        fields = json.loads(self._files.read_text(f"{self._folder(version)}/{_COMMIT_FILE}"))
+        return Commit(**fields | {"parts": [Part(*part) for part in fields["parts"]]})
+
+    def _commit(
+        self,
+        rows: DataFrame,
+        receipt: Receipt | None,
+        arrange: Callable[[list[Part], Part], list[Part]],
+    ) -> None:
+        if receipt and (head := self._head_if_any()) and head.covers(receipt):
             # A stream saves its state while the batch is computed, so a repeat is computed too.
             rows.write.format("noop").mode("append").save()
             return
 
-        is_base = replaces or head is None
-        version = head.version + 1 if head else 0
         with scratch_scope():
             drafts = scratch_folder(self.spark, "_drafts", self.path)
             size = write_counted(rows, f"{drafts.path}/{_DRAFT}")
-            if not (size or is_base):
-                return
-            commit = Commit(
-                version=version,
-                base=version if is_base else head.base,
-                base_rows=size if is_base else head.base_rows,
-                appended_rows=0 if is_base else head.appended_rows + size,
-                schema=rows.schema.jsonValue(),
-                done=(head.done if head else {}) | dict([receipt] if receipt else []),
-            )
-            drafts.create_text(f"{drafts.path}/{_DRAFT}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
-            drafts.publish(_DRAFT, self._folder(version))
+            with self._publishing:
+                head = self._head_if_any() or Commit(-1, [], {}, {})
+                commit = Commit(
+                    version=head.version + 1,
+                    parts=arrange(head.parts, Part(head.version + 1, size)),
+                    schema=rows.schema.jsonValue(),
+                    done=head.done | dict([receipt] if receipt else []),
+                )
+                if commit.parts != head.parts:
+                    note = json.dumps(asdict(commit))
+                    drafts.create_text(f"{drafts.path}/{_DRAFT}/{_COMMIT_FILE}", note)
+                    self._own[commit.version] = drafts.publish(_DRAFT, self._folder(commit.version))
+                    self._expire(commit)
+
+    def _expire(self, head: Commit) -> None:
+        now = time.monotonic()
+        for version in self._own.keys() - {part.version for part in head.parts}:
+            if now - self._superseded_at.setdefault(version, now) >= READER_GRACE.total_seconds():
+                self._own.pop(version).remove()
+                del self._superseded_at[version]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from changeloom.model import TARGET_COLUMNS
 from changeloom.operators.merge import combine_changes, merge_changes, net_changes
 from changeloom.rules import NULL_PRESERVING, UpsertRule
-from changeloom.sinks.folder import FolderTable, Receipt
+from changeloom.sinks.folder import Commit, FolderTable, Part, Receipt
 from changeloom.storage import scratch_scope
 
 
@@ -22,10 +22,10 @@ class Target(Protocol):
         """Create the table with these rows."""
 
     def apply(self, writes: DataFrame, receipt: Receipt | None = None) -> None:
-        """Let the writes take effect together. Delivering the last batch again changes nothing."""
+        """Let the writes take effect. Delivering the last batch again changes nothing."""
 
     def compact(self) -> None:
-        """Make the table as cheap to read as it can be."""
+        """Make the table cheaper to read, if that is worth its cost."""
 
     def read(self) -> DataFrame:
         """The rows as stored."""
@@ -42,12 +42,11 @@ class FolderTarget:
     """A :class:`Target` in a :class:`FolderTable`.
 
     A batch is stored as its net changes, which readers merge with the rows. It therefore costs in
-    proportion to its own size and not the target's. The rows are rewritten once the changes have
-    grown to half of them, or have come in too many pieces to read quickly.
+    proportion to its own size and not the target's. When changes have come in many pieces, the
+    small recent ones are folded into one. Only :meth:`compact` ever rewrites the rows.
     """
 
-    MAX_PENDING_BATCHES = 500
-    MIN_ROWS_TO_COMPACT = 1_000_000
+    MAX_PIECES = 32
 
     def __init__(self, spark: SparkSession, path: str, rule: UpsertRule = NULL_PRESERVING):
         self._table = FolderTable(spark, path)
@@ -64,19 +63,34 @@ class FolderTarget:
         with scratch_scope():
             changes = net_changes(writes, self._rule)
             self._table.append(changes.withColumn("write_order", order), receipt)
-        head = self._table.head()
-        has_grown = head.appended_rows >= max(head.base_rows // 2, self.MIN_ROWS_TO_COMPACT)
-        if has_grown or len(head.appends) >= self.MAX_PENDING_BATCHES:
-            self.compact()
+        pieces = self._table.head().appends
+        if len(pieces) >= self.MAX_PIECES:
+            recent = _of_like_size(pieces)
+            folded = combine_changes(self._table.read_parts(recent))
+            self._table.substitute(folded.withColumn("write_order", order), recent)
 
     def compact(self) -> None:
-        if self._table.head().appends:
-            self.load(self.read())
+        """Merge the changes into the rows once they are half as many. Batches may go on meanwhile."""
+        head = self._table.head()
+        if head.is_overgrown():
+            self._table.substitute(self._read(head), head.parts)
 
     def read(self) -> DataFrame:
-        head = self._table.head()
-        rows = self._table.read_versions([head.base]).select(*TARGET_COLUMNS)
+        return self._read(self._table.head())
+
+    def _read(self, head: Commit) -> DataFrame:
+        rows = self._table.read_parts([head.base]).select(*TARGET_COLUMNS)
         if not head.appends:
             return rows
-        changes = combine_changes(self._table.read_versions(head.appends))
+        changes = combine_changes(self._table.read_parts(head.appends))
         return merge_changes(rows, changes).select(*TARGET_COLUMNS)
+
+
+def _of_like_size(pieces: list[Part]) -> list[Part]:
+    """The last pieces, back to one that is larger than all after it, so that few rows move often."""
+    recent = pieces[-2:]
+    for piece in reversed(pieces[:-2]):
+        if piece.n_rows > sum(later.n_rows for later in recent):
+            break
+        recent.insert(0, piece)
+    return recent

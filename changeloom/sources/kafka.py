@@ -11,8 +11,9 @@ from changeloom.model import PARTITION
 from changeloom.operators.offsets import latest_commits
 from changeloom.sources.messages import decode_text
 
-# Small enough that a micro-batch stays well below the session gap while a backlog is read.
-BATCH_RECORDS_PER_CORE = 20_000
+BATCH_RECORDS_PER_CORE = 200_000
+# More than a broker can serve; it bounds what is collected about partitions.
+MAX_PARTITIONS = 200_000
 
 
 def starting_offsets(commits: DataFrame, group_id: str, topics: Sequence[str]) -> str:
@@ -23,7 +24,10 @@ def starting_offsets(commits: DataFrame, group_id: str, topics: Sequence[str]) -
     """
     own = commits.where((F.col("group_id") == group_id) & F.col("topic").isin(list(topics)))
     offsets = defaultdict(dict)
-    for topic, partition, offset in latest_commits(own).select(*PARTITION, "next_offset").collect():
+    starts = latest_commits(own).select(*PARTITION, "next_offset").take(MAX_PARTITIONS + 1)
+    if len(starts) > MAX_PARTITIONS:
+        raise ValueError(f"group {group_id} has commits on over {MAX_PARTITIONS} partitions")
+    for topic, partition, offset in starts:
         offsets[topic][str(partition)] = offset
     if missing := sorted(set(topics) - set(offsets)):
         raise LookupError(f"group {group_id} has no commit on {', '.join(missing)}")

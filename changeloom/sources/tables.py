@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from changeloom.storage import Files
 
-_ORIGIN = "topic string, partition_no int, offset_no bigint, arrival_ts timestamp"
+ORIGIN_SCHEMA = "topic string, partition_no int, offset_no bigint, arrival_ts timestamp"
 _VALUES = "first_name string, last_name string, child_id bigint, info string"
 
-RECORD_SCHEMA = f"{_ORIGIN}, msg_key string, msg_value string"
-MESSAGE_SCHEMA = f"{_ORIGIN}, msg_key binary, msg_value binary"
+RECORD_SCHEMA = f"{ORIGIN_SCHEMA}, msg_key string, msg_value string"
+MESSAGE_SCHEMA = f"{ORIGIN_SCHEMA}, msg_key binary, msg_value binary"
 TARGET_SCHEMA = f"sample_id bigint, {_VALUES}, updated_at timestamp"
 COMMIT_SCHEMA = (
     "group_id string, topic string, partition_no int, next_offset bigint, committed_ts timestamp"

@@ -4,6 +4,7 @@ Everything goes through Hadoop's file system API, so any path that Spark can use
 """
 
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -22,6 +23,7 @@ class Files:
     """File operations on the file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -74,13 +76,32 @@ class OwnFolder(Files):
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path(self.path))
 
-    def publish(self, name: str, destination: str) -> None:
+    def date_by_name(self, pattern: str) -> None:
+        """Give the files in here that match ``pattern`` ascending times, in the order of names."""
+        files = self._system.globStatus(self._path(f"{self.path}/{pattern}"))
+        for seconds, file in enumerate(files, int(time.time()) - len(files)):
+            self._system.setTimes(file.getPath(), seconds * 1000, -1)
+
+    def publish(self, name: str, destination: str) -> "Published":
         """Rename the subfolder ``name`` to ``destination`` in one step; fails if that exists."""
         old, new = self._path(f"{self.path}/{name}"), self._path(destination)
         moved = not self.exists(destination) and self._system.rename(old, new)
         # Hadoop moves a folder into a destination that has appeared since the check.
         if not moved or self.exists(f"{destination}/{name}"):
             raise FileExistsError(f"cannot publish {destination}; is there another writer?")
+        return Published(self._spark, destination)
+
+
+class Published(Files):
+    """A folder that this run has made and then moved to its final name."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._root = path
+
+    def remove(self, part: str = "") -> None:
+        """Remove the folder, or only its subfolder ``part``."""
+        self._system.delete(self._path(f"{self._root}/{part}"), True)
 
 
 def unique_path(parent: str, purpose: str) -> str:

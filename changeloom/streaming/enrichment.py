@@ -43,18 +43,22 @@ def enriching_writer(
 def _released_by_minute(events: DataFrame, reach: timedelta) -> DataFrame:
     """Each minute's children and the parents in their reach, once each and all in one batch."""
     is_child = is_kind(CHILD_UPSERT)
-    window = F.window("arrival_ts", interval_text(MINUTE + 2 * reach), interval_text(MINUTE))
-    into_minute = F.col("arrival") - F.unix_micros("window.start") - micros(reach)
+    window = F.window("clock", interval_text(MINUTE + 2 * reach), interval_text(MINUTE))
+    into_minute = F.col("instant") - F.unix_micros("window.start") - micros(reach)
+    event = F.struct(F.unix_micros("arrival_ts").alias("arrival"), *_MATCH, *VALUE_COLUMNS)
     windowed = events.where(is_child | (is_kind(PARENT_UPSERT) & (F.col("sample_id") > 0))).select(
         window,
-        F.unix_micros("arrival_ts").alias("arrival"),
+        F.unix_micros("clock").alias("instant"),
         is_child.alias("is_child"),
         *POSITION,
-        *_MATCH,
-        *VALUE_COLUMNS,
+        event.alias("event"),
+    )
+    return (
+        windowed.where(~F.col("is_child") | into_minute.between(0, micros(MINUTE) - 1))
+        .groupBy("window", "is_child", *POSITION)
+        .agg(F.any_value("event").alias("event"))
+        .select("is_child", *POSITION, "event.*")
     )
-    waiting = windowed.where(~F.col("is_child") | into_minute.between(0, micros(MINUTE) - 1))
-    return waiting.groupBy(*waiting.columns).count().drop("count", "window")
 
 
 def _with_patients(released: DataFrame, reach: timedelta) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Running figures about a watermarked stream of change records. Both are for append mode."""
+"""Running figures about a watermarked stream of classified records. They are for append mode."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeloom.functions.clock import MINUTE, period_start
 from changeloom.functions.expressions import is_kind
 from changeloom.model import (
     ARRIVAL_ORDER,
@@ -14,7 +15,7 @@ from changeloom.model import (
     SESSION,
     UPSERT_KINDS,
 )
-from changeloom.operators.decoding import classify, to_events
+from changeloom.operators.decoding import is_usable
 from changeloom.operators.records import count_where, record_blocks
 from changeloom.operators.sessions import Measure, count_of, sessionize
 from changeloom.rules import DEFAULT_GAP
@@ -27,19 +28,27 @@ def closed_sessions(records: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFra
         "n_events": count_of(*EVENT_KINDS),
         "last": Measure(F.max, F.struct(*ARRIVAL_ORDER, "kind")),
     }
-    sessions = sessionize(each_record_once(to_events(records), "tx_id", "kind"), measures, gap)
+    events = each_record_once(records.where(is_usable()), "tx_id", "kind")
+    sessions = sessionize(events, measures, gap)
     return sessions.select(*SESSION, "start_ts", "n_events", F.col("last.kind").alias("last_kind"))
 
 
 def topic_rates(records: DataFrame) -> DataFrame:
     """Per topic and minute, once it is over: the records, upserts, deletes and rejects."""
     parts = {"n_upserts": UPSERT_KINDS, "n_deletes": DELETE_KINDS, "n_rejected": REJECT_KINDS}
+    minute_start = period_start("arrival_ts", MINUTE).alias("minute_start")
     return (
-        record_blocks(classify(records), F.window("arrival_ts", "1 minute"), "kind")
-        .groupBy("topic", "window")
+        record_blocks(records, F.window("clock", "1 minute"), minute_start, "kind")
+        .groupBy("topic", "window", "minute_start")
         .agg(
             F.sum("n_records").alias("n_records"),
             *(count_where(is_kind(*kinds)).alias(name) for name, kinds in parts.items()),
         )
-        .select("topic", F.col("window.start").alias("minute_start"), "n_records", *parts)
+        .drop("window")
     )
+
+
+def total_rates(rates: DataFrame) -> DataFrame:
+    """Add up the :func:`topic_rates` of several runs, since late records reopen their minute."""
+    minute = ("topic", "minute_start")
+    return rates.groupBy(*minute).agg(*(F.sum(n).alias(n) for n in rates.drop(*minute).columns))

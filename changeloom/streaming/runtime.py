@@ -1,18 +1,18 @@
 """What all streaming jobs share: their clock, their settings, and their delivery of batches.
 
 A watermark moves only when rows arrive. To let time pass without changes, a stream may carry
-*ticks*: rows with an ``arrival_ts`` and no topic, which are dropped once they have moved it.
+*ticks*: rows with a ``clock`` and no topic, which are dropped once they have moved it.
 """
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from changeloom.functions.clock import interval_text
+from changeloom.functions.clock import MILLISECOND, interval_text
 from changeloom.model import POSITION
 from changeloom.session import temporary_settings
 from changeloom.sinks.folder import Receipt
@@ -21,7 +21,7 @@ from changeloom.storage import Files, scratch_scope
 NO_DELAY = timedelta(0)
 
 _WIDTH = "spark.sql.shuffle.partitions"
-_LEAST_RECORDS_PER_PARTITION = 10_000
+_LEAST_RECORDS_PER_PARTITION = 20_000
 
 _STREAM_SETTINGS = {
     # Combines the events of a bulk transaction before they are shuffled to its one task.
@@ -44,32 +44,21 @@ _LOCAL_DISK_SETTINGS = {
 }
 
 
-def on_record_time(stream: DataFrame, delay: timedelta = NO_DELAY) -> DataFrame:
-    """Make ``arrival_ts`` the clock of a stream, waiting ``delay`` for records out of order."""
+def on_record_time(rows: DataFrame, delay: timedelta = NO_DELAY) -> DataFrame:
+    """Put the watermark on the ``clock`` of journal rows, waiting ``delay`` for stragglers."""
     is_tick = F.isnull("topic")
-    watermarked = stream.withWatermark("arrival_ts", interval_text(delay))
+    # The millisecond keeps rows of equal time from being late when they fill several batches.
+    watermarked = rows.withWatermark("clock", interval_text(delay + MILLISECOND))
     # No filter is moved across an observation, so ticks and rejects do reach the watermark.
     return watermarked.observe("clock", F.count_if(is_tick).alias("ticks")).where(~is_tick)
 
 
-def on_wall_clock(records: DataFrame) -> DataFrame:
-    """Make the time at which records are read their ``arrival_ts``, and tick once a second.
-
-    The time that they came with is kept as ``broker_ts``.
-    """
-    ticks = records.sparkSession.readStream.format("rate").option("numPartitions", 1).load()
-    stream = records.withColumnRenamed("arrival_ts", "broker_ts").unionByName(
-        ticks.select(), allowMissingColumns=True
-    )
-    return on_record_time(stream.withColumn("arrival_ts", F.current_timestamp()))
-
-
 def each_record_once(stream: DataFrame, *columns: str) -> DataFrame:
     """The position, time and given columns of each record, once the watermark has passed it.
 
     Unlike ``dropDuplicates``, an aggregation combines the copies of a record before the shuffle.
     """
-    identity = dict.fromkeys([*POSITION, "arrival_ts", *columns])
+    identity = dict.fromkeys([*POSITION, "arrival_ts", "clock", *columns])
     return stream.groupBy(*identity).count().drop("count")
 
 
@@ -86,12 +75,13 @@ def each_batch(
     return stream.writeStream.foreachBatch(deliver_batch)
 
 
+def useful_width(n_records: int, most: int) -> int:
+    """Over how many tasks it pays to spread so many records."""
+    return min(most, max(2, math.ceil(n_records / _LEAST_RECORDS_PER_PARTITION)))
+
+
 def start(
-    spark: SparkSession,
-    writer: DataStreamWriter,
-    checkpoint: str,
-    defaults: Mapping[str, str] | None = None,
-    n_records: int | None = None,
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, n_records: int | None = None
 ) -> StreamingQuery:
     """Start or resume a query.
 
@@ -99,16 +89,14 @@ def start(
         spark: Its settings take precedence over the library's.
         writer: The query.
         checkpoint: Where its position and state are kept.
-        defaults: Further settings for this query.
         n_records: All that it will ever read, if that is known. A stream cannot coalesce its
             partitions and each writes files in every batch, so a short one gets few of them.
     """
     on_disk = _LOCAL_DISK_SETTINGS if Files(spark, checkpoint).is_local() else {}
     one_per_core = {_WIDTH: str(spark.sparkContext.defaultParallelism)}
-    wanted = {**_STREAM_SETTINGS, **on_disk, **one_per_core, **(defaults or {})}
+    wanted = {**_STREAM_SETTINGS, **on_disk, **one_per_core}
     settings = {name: spark.conf.get(name, None) or value for name, value in wanted.items()}
     if n_records is not None:
-        useful = max(2, math.ceil(n_records / _LEAST_RECORDS_PER_PARTITION))
-        settings[_WIDTH] = str(min(int(settings[_WIDTH]), useful))
+        settings[_WIDTH] = str(useful_width(n_records, int(settings[_WIDTH])))
     with temporary_settings(spark, settings):
         return writer.option("checkpointLocation", checkpoint).start()

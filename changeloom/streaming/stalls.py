@@ -1,69 +1,62 @@
 """Alert on transactions whose END marker does not follow their beginning in time.
 
 The stream's state holds each transaction's earliest begin and end. It is never forgotten, since a
-BEGIN that is re-sent days later must not raise an alert. A small stored watch list holds just the
-transactions that have not ended in time, and turns them from waiting to stalled as the clock moves.
+BEGIN that is re-sent days later must not raise an alert. A batch only appends to the stored watch
+list: the transactions that are not known to have ended in time, news of earlier ones, and the time.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from changeloom.functions.clock import micros
 from changeloom.functions.expressions import is_kind
 from changeloom.model import MARKER_KINDS, TX_END, TX_OTHER
-from changeloom.operators.decoding import classify
-from changeloom.rules import SyncRules
-from changeloom.sinks.folder import FolderTable, Receipt
-from changeloom.storage import stage
+from changeloom.sinks.folder import FolderTable
 from changeloom.streaming.runtime import each_batch
 
 
-def watching_writer(
-    rows_and_ticks: DataFrame, watch_list: FolderTable, timeout: timedelta
-) -> DataStreamWriter:
-    """Keep the watch list current from marker records, which may come in any order."""
+def watching_writer(rows: DataFrame, watch_list: FolderTable, timeout: timedelta) -> DataStreamWriter:
+    """Extend the watch list from classified marker records, which may come in any order.
 
-    def deliver(updates: DataFrame, receipt: Receipt) -> None:
-        known = stage(updates, watch_list.spark).rows
-        if watch_list.exists():
-            known = known.unionByName(watch_list.read().select(*known.columns))
-        watch_list.replace(_not_ended_in_time(known, timeout), receipt)
-
-    return each_batch(_marker_times(rows_and_ticks), deliver).outputMode("update")
-
-
-def alerts(watch_list: FolderTable) -> DataFrame:
-    """The stalled transactions, with ``status`` 'never_ended' or 'ended_late'."""
-    return watch_list.read().where("status <> 'waiting'").drop("clock")
-
-
-def _marker_times(rows_and_ticks: DataFrame) -> DataFrame:
-    """Per transaction, its first begin and end. Other rows move the clock under a null id."""
-    arrival_ts = F.col("arrival_ts")
-    return (
-        classify(rows_and_ticks, SyncRules(markers=True))
+    Records that are no markers only tell the time, under a null id.
+    """
+    arrival_ts, batch_ts = F.col("arrival_ts"), F.current_timestamp()
+    times = (
+        rows.withColumn("batch_ts", batch_ts)
         .groupBy(F.when(is_kind(*MARKER_KINDS), F.col("tx_id")).alias("tx_id"))
         .agg(
             F.min(F.when(is_kind(TX_OTHER), arrival_ts)).alias("begin_ts"),
             F.min(F.when(is_kind(TX_END), arrival_ts)).alias("end_ts"),
-            F.max(F.unix_micros(arrival_ts)).alias("clock"),
+            F.max(F.unix_micros(arrival_ts)).alias("latest"),
+            F.min("batch_ts").alias("known_since"),
         )
     )
+    is_in_time = F.coalesce(F.unix_micros("end_ts") <= _deadline(timeout), F.lit(False))
+    news = times.where(~is_in_time | (F.col("known_since") != batch_ts)).drop("known_since")
+    return each_batch(news, watch_list.append).outputMode("update")
+
 
+def statuses(watch_list: FolderTable, timeout: timedelta, has_ended: bool = False) -> DataFrame:
+    """The transactions that are 'waiting', have 'never_ended' or have 'ended_late'.
 
-def _not_ended_in_time(known: DataFrame, timeout: timedelta) -> DataFrame:
-    deadline = F.unix_micros("begin_ts") + micros(timeout)
-    unended = F.when(F.col("clock") > deadline, "never_ended").otherwise("waiting")
-    status = F.when(F.isnull("end_ts"), unended).when(
-        F.unix_micros("end_ts") > deadline, "ended_late"
+    Once the log ``has_ended``, none is waiting any more.
+    """
+    entries = watch_list.read()
+    now = F.lit(entries.agg(F.max("latest")).first()[0]).cast("bigint")
+    unended = F.when(F.lit(has_ended) | (now > _deadline(timeout)), "never_ended")
+    status = F.when(F.isnull("end_ts"), unended.otherwise("waiting")).when(
+        F.unix_micros("end_ts") > _deadline(timeout), "ended_late"
     )
     return (
-        known.groupBy("tx_id")
+        entries.groupBy("tx_id")
         .agg(F.min("begin_ts").alias("begin_ts"), F.min("end_ts").alias("end_ts"))
-        .withColumn("clock", F.lit(known.agg(F.max("clock")).first()[0]).cast("bigint"))
         .withColumn("status", status)
         .where("begin_ts IS NOT NULL AND status IS NOT NULL")
     )
+
+
+def _deadline(timeout: timedelta) -> Column:
+    return F.unix_micros("begin_ts") + micros(timeout)

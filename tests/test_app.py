@@ -5,8 +5,8 @@ import logging
 import subprocess
 import sys
 from datetime import timedelta
-from functools import partial
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -18,7 +18,6 @@ from changeloom.settings import Settings
 from changeloom.sinks.database import Database, DatabaseTarget, embedded_database
 from changeloom.sources import kafka
 from changeloom.sources.tables import COMMIT_SCHEMA, stream_table
-from changeloom.streaming.sync import is_idle, supervise
 from tests.support.made_up import CHILDREN, MARKERS, PARENTS, at, change, marker, write_tables
 from tests.support.results import rows_of
 
@@ -64,6 +63,7 @@ def test_a_property_wins_over_the_environment_and_that_over_the_default():
         "sink.max.retries=-1",
         "sync.clear_child=yes",
         "run.mode=live",
+        "database.upsert.form=replace",
     ],
 )
 def test_bad_settings_are_refused_before_anything_is_written(folders, tmp_path, setting):
@@ -85,6 +85,12 @@ def test_a_failure_is_signalled_and_no_secret_is_logged(spark, tmp_path, caplog)
     assert "'session.timeout.ms': '5000'" in caplog.text and "made-up-secret" not in caplog.text
 
 
+def test_the_message_of_an_error_is_not_logged(spark, folders, monkeypatch, caplog):
+    monkeypatch.setattr(app.SyncJob, "run", Mock(side_effect=OSError("refused row: Made Up")))
+    assert app.main(folders, {}, spark) == app.FAILURE
+    assert "OSError" in caplog.text and "Made Up" not in caplog.text
+
+
 def test_a_batch_run_reads_only_its_topics_and_can_be_repeated(spark, folders, tmp_path):
     for _ in range(2):
         assert app.main(folders, {}, spark) == app.SUCCESS
@@ -106,9 +112,9 @@ def test_a_live_run_subscribes_at_the_committed_offsets(spark, folders, tmp_path
         return stream_table(session, str(tmp_path / "in"), "change_log").where("topic LIKE 'lab%'")
 
     monkeypatch.setattr(kafka, "stream_topics", files_for_the_broker)
-    monkeypatch.setattr(app, "supervise", partial(supervise, until=is_idle))
     environment = {
         "RUN_MODE": "live",
+        "STOP_WHEN_IDLE": "true",
         "KAFKA_BOOTSTRAP_SERVERS": "broker.invalid:9092",
         "SESSION_TIMEOUT_MS": "500",
         "REPORT_INTERVAL_MS": "100",
@@ -131,10 +137,19 @@ def test_no_start_is_guessed_for_a_topic_without_a_commit(spark):
         kafka.starting_offsets(commits, "another", [PARENTS, CHILDREN])
 
 
-def test_broker_rows_become_text_records(spark):
+def test_the_broker_is_asked_for_the_topics_and_its_rows_become_text_records(spark):
     schema = (
         "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
     )
     messages = spark.createDataFrame([(None, b"a\xff", PARENTS, 3, 4, at(0))], schema)
-    (row,) = rows_of(kafka.as_records(messages))
+    session = Mock(**{"sparkContext.defaultParallelism": 3})
+    source = session.readStream.format
+    source.return_value.option.return_value.load.return_value = messages
+
+    (row,) = rows_of(kafka.stream_topics(session, "broker.invalid:9092", ["a", "b"], "earliest"))
+    source.assert_called_once_with("kafka")
+    source().option.assert_called_once_with("kafka.bootstrap.servers", "broker.invalid:9092")
+    source().option().load.assert_called_once_with(
+        subscribe="a,b", startingOffsets="earliest", maxOffsetsPerTrigger=600_000
+    )
     assert list(row.values()) == [PARENTS, 3, 4, at(0), None, "a\N{REPLACEMENT CHARACTER}"]

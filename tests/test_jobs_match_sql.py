@@ -30,6 +30,8 @@ SQL_OF = {
     stream_sync.sync_with_markers: sync_sql.TARGET_WITH_MARKERS,
     stream_sync.sync_from_committed_offsets: sync_sql.TARGET_FROM_COMMITTED_OFFSETS,
     stream_sync.sync_restart: sync_sql.SYNCED_TARGET,
+    stream_sync.sync_incremental: sync_sql.TARGET_AFTER_SCHEDULED_RUNS,
+    stream_sync.sync_to_database: sync_sql.TARGET_WITH_WRITTEN_FLAGS,
     stream_sync.stream_bounded_lateness: sync_sql.TARGET_WITHOUT_LATE_RECORDS,
     batch_sync.sync_batch: sync_sql.SYNCED_TARGET,
     batch_sync.sync_per_sample: sync_sql.TARGET_PER_SAMPLE,
@@ -70,6 +72,7 @@ SQL_OF = {
     streams.stream_actions: sessions_sql.ACTIONS,
     streams.stream_topic_rates: streams_sql.TOPIC_RATES,
     streams.stream_parent_child_join: streams_sql.ENRICHED_CHILDREN,
+    streams.stream_joined_view: target_sql.SAMPLES_WITH_NEWEST_NOTES,
     streams.stream_dedupe_changes: streams_sql.FIRST_COPIES,
     streams.stream_stalled_transactions: streams_sql.STALLED_TRANSACTIONS,
     streams.archive_change_log: streams_sql.ARCHIVE_MANIFEST,
@@ -99,10 +102,12 @@ SQL_OF = {
 
 
 @pytest.fixture(scope="module", params=["odd", "empty", "generated"])
-def data_dir(request, data_root, odd_dir, tmp_path_factory) -> str:
+def data_dir(request, odd_dir, tmp_path_factory) -> str:
     if request.param == "empty":
         return made_up.write_tables(tmp_path_factory.mktemp("empty"))
-    return odd_dir if request.param == "odd" else str(data_root / "sf0.01")
+    if request.param == "odd":
+        return odd_dir
+    return str(request.getfixturevalue("data_root") / "sf0.01")
 
 
 @pytest.fixture(scope="module")

@@ -1,10 +1,12 @@
 """Tables change whole or not at all, and scratch data stays in the shared folder."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 
+from changeloom.sinks import folder
 from changeloom.sinks.folder import FolderTable, Receipt
 from changeloom.storage import OwnFolder, scratch_scope, shared_folder, stage
 
@@ -62,3 +64,19 @@ def test_staged_rows_live_in_the_shared_folder_until_their_scope_ends(spark):
         file = Path(staged.rows.inputFiles()[0].removeprefix("file:"))
         assert staged.size == 5 and file.is_relative_to(shared_folder(spark)) and file.exists()
     assert not file.exists()
+
+
+def test_a_rewrite_keeps_what_was_appended_meanwhile(spark, table):
+    parts = table.head().parts
+    table.append(spark.range(9, 10))
+    table.substitute(table.read_parts(parts).where("id > 0"), parts)
+    table.substitute(spark.range(50), parts)
+    assert ids(table) == [1, 2, 9]
+
+
+def test_versions_of_another_run_are_never_removed(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(folder, "READER_GRACE", timedelta(0))
+    later = FolderTable(spark, str(tmp_path))
+    for _ in range(2):
+        later.replace(spark.range(1))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["v0000000000", "v0000000002"]

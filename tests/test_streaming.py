@@ -3,19 +3,22 @@
 import time
 from datetime import UTC, datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from changeloom.plans import stream_sync, streams, streams_sql, sync_sql
+from changeloom.operators.decoding import narrowing
+from changeloom.plans import stream_sync, streams, streams_sql, sync_sql, target_sql
 from changeloom.plans.inputs import read_target
+from changeloom.rules import SyncRules
+from changeloom.runs import Run
 from changeloom.sinks.archive import RecordArchive
-from changeloom.sinks.folder import FolderTable
 from changeloom.sinks.target import FolderTarget, ensure_loaded
-from changeloom.sources.tables import RECORD_SCHEMA, TARGET_SCHEMA, read_table
-from changeloom.streaming import replay as replays
-from changeloom.streaming.replay import Replay
-from changeloom.streaming.stalls import watching_writer
-from changeloom.streaming.sync import sync_writer
+from changeloom.sources.tables import RECORD_SCHEMA, TARGET_SCHEMA, read_table, stream_table
+from changeloom.streaming import journal
+from changeloom.streaming.live import LiveSync
+from changeloom.streaming.stalls import statuses, watching_writer
+from changeloom.streaming.sync import sync_new_records
 from tests.support import one_by_one
 from tests.support.made_up import CHILDREN, PARENTS, at, change, marker, record, write_tables
 from tests.support.results import assert_same_rows, last_report, rows_of, sql_rows, table_rows
@@ -25,24 +28,32 @@ CUT_FINELY = {
     streams.stream_sessions: streams_sql.CLOSED_SESSIONS,
     streams.stream_topic_rates: streams_sql.TOPIC_RATES,
     streams.stream_parent_child_join: streams_sql.ENRICHED_CHILDREN,
+    streams.stream_joined_view: target_sql.SAMPLES_WITH_NEWEST_NOTES,
     streams.stream_dedupe_changes: streams_sql.FIRST_COPIES,
     streams.stream_stalled_transactions: streams_sql.STALLED_TRANSACTIONS,
 }
 
 
-def play(records, folder, target, **options) -> None:
-    replay = Replay(records, str(folder))
-    replay.play(sync_writer(replay.stream(), target), **options)
+def as_stream(spark, folder, rows):
+    return stream_table(spark, write_tables(folder / "in", change_log=rows), "change_log")
+
+
+def empty_target(spark, folder, kind=FolderTarget):
+    return ensure_loaded(kind(spark, str(folder / "target")), spark.createDataFrame([], TARGET_SCHEMA))
+
+
+def files_below(folder) -> set:
+    return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*.parquet")}
 
 
 @pytest.mark.parametrize("job", CUT_FINELY, ids=lambda job: job.__name__)
 def test_the_cut_into_batches_does_not_matter(spark, odd_dir, job, monkeypatch):
-    monkeypatch.setattr(replays, "SLICE_ROWS_PER_CORE", 130)
+    monkeypatch.setattr(journal, "ROWS_PER_FILE", 130)
     assert_same_rows(rows_of(job(spark, odd_dir)), sql_rows(odd_dir, CUT_FINELY[job]))
 
 
 def test_a_pause_of_exactly_the_gap_between_batches_splits_nothing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(replays, "SLICE_ROWS_PER_CORE", 0.5)
+    monkeypatch.setattr(journal, "ROWS_PER_FILE", 0.5)
     log = [change(PARENTS, seconds, "t", Id=1) for seconds in (0, 5, 10)]
     log += [change(PARENTS, 4.999999, "other", Id=1), change(PARENTS, 20, "later", Id=1)]
     sessions = rows_of(streams.stream_sessions(spark, write_tables(tmp_path, change_log=log)))
@@ -52,27 +63,26 @@ def test_a_pause_of_exactly_the_gap_between_batches_splits_nothing(spark, tmp_pa
 
 
 def test_a_stop_closes_nothing_and_a_start_without_records_changes_nothing(spark, tmp_path):
-    def records(*rows):
-        return spark.createDataFrame(list(rows), RECORD_SCHEMA)
+    def play(*rows, ends=True):
+        sync_new_records(Run(spark, str(tmp_path)), as_stream(spark, tmp_path, rows), target, ends=ends)
 
     def stored():
         rows = rows_of(target.read())
         return sorted((row["first_name"], row["info"], row["updated_at"]) for row in rows)
 
-    target = FolderTarget(spark, str(tmp_path / "target"))
-    target.load(spark.createDataFrame([], TARGET_SCHEMA))
+    target = empty_target(spark, tmp_path)
     closed = change(PARENTS, 0, "closed", Id=1, PatientFirstName="Ada")
     still_open = change(PARENTS, 9, "open", Id=2, PatientFirstName="Zoë")
-    play(records(closed, still_open), tmp_path, target, ends=False)
+    play(closed, still_open, ends=False)
     assert stored() == [("Ada", None, at(5))]
-    play(records(), tmp_path, target, ends=False)
+    play(ends=False)
     assert stored() == [("Ada", None, at(5))]
 
-    play(records(change(CHILDREN, 12, "open", AdditionalInformation="n")), tmp_path, target)
+    play(change(CHILDREN, 12, "open", AdditionalInformation="n"))
     assert stored() == [("Ada", None, at(5)), ("Zoë", "n", at(17))]
 
     versions = sorted((tmp_path / "target").iterdir())
-    play(records(), tmp_path, target)
+    play()
     assert sorted((tmp_path / "target").iterdir()) == versions
 
 
@@ -88,7 +98,8 @@ def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, odd_dir, tmp_pa
     crashing = Crashing(spark, str(tmp_path / "sample_details"))
     ensure_loaded(crashing, read_target(spark, odd_dir))
     with pytest.raises(StreamingQueryException, match="made-up crash"):
-        play(read_table(spark, odd_dir, "change_log"), tmp_path / "stream-0", crashing)
+        records = stream_table(spark, odd_dir, "change_log")
+        sync_new_records(Run(spark, str(tmp_path)), records, crashing)
 
     resumed = stream_sync.sync_stream(spark, odd_dir, str(tmp_path))
     assert_same_rows(rows_of(resumed), sql_rows(odd_dir, sync_sql.SYNCED_TARGET))
@@ -125,13 +136,62 @@ def test_a_second_start_goes_on_from_the_positions_reached(spark, tmp_path):
     assert report["rows_read"] == 1 and report["uncommitted_partitions"] == 1
 
 
-def test_an_ended_stream_repeats_nothing_and_refuses_newer_records(spark, tmp_path):
-    log = [change(PARENTS, 0, "t", Id=1), change(PARENTS, 60, "newer", Id=2)]
-    data_dir = write_tables(tmp_path / "in", change_log=log[:1])
-    for _ in range(2):
-        assert streams.stream_actions(spark, data_dir, str(tmp_path)).count() == 1
-    with pytest.raises(ValueError, match="has ended"):
-        streams.stream_actions(spark, write_tables(tmp_path / "in", change_log=log), str(tmp_path))
+@pytest.mark.parametrize(
+    "job",
+    [
+        stream_sync.sync_stream,
+        streams.stream_actions,
+        streams.stream_sessions,
+        streams.stream_topic_rates,
+        streams.stream_parent_child_join,
+        streams.stream_dedupe_changes,
+        streams.stream_stalled_transactions,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_later_run_adds_old_and_new_records_once(spark, tmp_path, job):
+    times = 0, 600, 300, 1, 900
+    log = [change(CHILDREN, t, f"t{t}", lsn=f"{t}", SampleId=t + 1) for t in times]
+    markers = [marker(t, f"t{t}", "BEGIN") for t in times]
+    for size in 2, 5:
+        data_dir = write_tables(tmp_path / "in", change_log=log[:size], tx_markers=markers[:size])
+        rows = rows_of(job(spark, data_dir, str(tmp_path)))
+        assert sum(row.get("n_records", 1) for row in rows) == size
+
+
+def test_a_record_behind_the_clock_of_a_resumed_stream_is_applied(spark, tmp_path):
+    run, target = Run(spark, str(tmp_path)), empty_target(spark, tmp_path)
+    log = [change(PARENTS, t, f"t{key}", Id=key) for key, t in enumerate([0, 600, 300, 700], 1)]
+    sync_new_records(run, as_stream(spark, tmp_path, log[:2]), target, ends=False)
+    sync_new_records(run, as_stream(spark, tmp_path, log), target)
+    written = {row["sample_id"]: row["updated_at"] for row in rows_of(target.read())}
+    assert written == {1: at(5), 2: at(605), 3: at(305), 4: at(705)}
+
+
+def test_a_third_start_reads_no_record_and_writes_no_version(spark, odd_dir, tmp_path):
+    stream_sync.sync_restart(spark, odd_dir, str(tmp_path))
+    before = files_below(tmp_path)
+    again = stream_sync.sync_restart(spark, odd_dir, str(tmp_path))
+    assert files_below(tmp_path) == before and last_report(tmp_path)["rows_read"] == 0
+    assert_same_rows(rows_of(again), sql_rows(odd_dir, sync_sql.SYNCED_TARGET))
+
+
+@pytest.mark.parametrize("job", [stream_sync.sync_stream, stream_sync.stream_bounded_lateness])
+def test_no_payload_is_stored_or_shuffled(spark, odd_dir, tmp_path, monkeypatch, job):
+    session, columns, plans = spark.newSession(), set(), []
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    follow = journal.Report.follow
+
+    def follow_and_look(report, query):
+        follow(report, query)
+        plans.append(query._jsq.explainInternal(False))
+        columns.update(*(pq.read_schema(path).names for path, _ in files_below(tmp_path)))
+
+    monkeypatch.setattr(journal.Report, "follow", follow_and_look)
+    job(session, odd_dir)
+    assert "tx_id" in columns and not columns & {"msg_value", "msg_key"}
+    assert [("msg_value" in plan, "Exchange" in plan) for plan in plans] == [(1, 0), (0, 1)]
 
 
 def test_a_stream_leaves_no_setting_and_no_query_behind(spark, tmp_path):
@@ -143,10 +203,41 @@ def test_a_stream_leaves_no_setting_and_no_query_behind(spark, tmp_path):
     assert settings() == before and not spark.streams.active
 
 
-def test_records_before_the_epoch_are_refused_and_not_dropped(spark, tmp_path):
-    log = [change(PARENTS, -2e9, "t", Id=1)]
-    with pytest.raises(ValueError, match="1970"):
-        streams.stream_sessions(spark, write_tables(tmp_path, change_log=log))
+def test_records_of_any_date_are_synced(spark, tmp_path):
+    epoch = -at(0).timestamp()
+    log = [change(PARENTS, t, "t", Id=key) for key, t in enumerate([epoch, -3e9, 0, 2e11])]
+    data_dir = write_tables(tmp_path, change_log=[*log, record(PARENTS, epoch, "made-up noise")])
+    rows = rows_of(stream_sync.sync_stream(spark, data_dir))
+    assert_same_rows(rows, sql_rows(data_dir, sync_sql.SYNCED_TARGET))
+    assert len(rows) == 4
+
+
+@pytest.mark.parametrize("in_order", [False, True], ids=["files", "broker"])
+def test_a_slow_sink_and_tiny_batches_split_no_waiting_transaction(spark, tmp_path, in_order):
+    class Slow(FolderTarget):
+        def apply(self, writes, receipt=None):
+            time.sleep(1)
+            batches.append(receipt.batch_no)
+            super().apply(writes, receipt)
+
+    log = [
+        change(PARENTS, -60, "earlier", Id=2),
+        change(PARENTS, 0, "t", Id=1, PatientFirstName="Ada"),
+        record(PARENTS, 0, "made-up noise"),
+        change(CHILDREN, 0.01, "t", Id=9, AdditionalInformation="n"),
+    ]
+    for row in log:
+        one = spark.createDataFrame([row], RECORD_SCHEMA).coalesce(1)
+        one.write.mode("append").parquet(str(tmp_path / "source"))
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFilesPerTrigger", 1)
+
+    run, target, batches = Run(spark, str(tmp_path)), empty_target(spark, tmp_path, Slow), []
+    live = LiveSync(run, target, SyncRules(gap=timedelta(milliseconds=50)), in_order)
+    query = live.start(reader.parquet(str(tmp_path / "source")), timedelta(milliseconds=200))
+    run.report.follow(query, until=lambda: live.is_idle)
+    rows = sorted((row["first_name"], row["child_id"], row["info"]) for row in rows_of(target.read()))
+    assert rows == [("", None, None), ("Ada", 9, "n")]
+    assert batches == ([1, 4] if in_order else [4])
 
 
 def test_on_the_wall_clock_an_idle_stream_closes_its_sessions(spark, tmp_path):
@@ -172,14 +263,20 @@ def test_records_beyond_the_delay_are_dropped_and_counted(spark, tmp_path, minut
 
 
 def test_a_transaction_waits_then_stalls_then_ends_late(spark, tmp_path):
-    watch_list = FolderTable(spark, str(tmp_path / "watch_list"))
-
-    def statuses_after(*rows) -> dict[str, str]:
-        records = spark.createDataFrame(list(rows), RECORD_SCHEMA)
-        replay = Replay(records, str(tmp_path), min_slices=1)
-        writer = watching_writer(replay.rows_and_ticks(), watch_list, timedelta(minutes=1))
-        replay.play(writer, ends=False, flushes=False)
-        return {row.tx_id: row.status for row in watch_list.read().collect()}
+    run, timeout = Run(spark, str(tmp_path)), timedelta(minutes=1)
+    watch_list = run.table("watch_list")
+
+    def statuses_after(*records) -> dict[str, str]:
+        settled = files_below(tmp_path / "watch_list")
+        run.journal().play(
+            as_stream(spark, tmp_path, records),
+            narrowing(["tx_id"], SyncRules(markers=True)),
+            lambda rows: watching_writer(rows, watch_list, timeout),
+            ends=False,
+        )
+        stored = {path.removeprefix("file://") for path in watch_list.read().inputFiles()}
+        assert {str(path) for path, _ in settled} < stored
+        return {row.tx_id: row.status for row in statuses(watch_list, timeout).collect()}
 
     begun = marker(0, "slow", "BEGIN"), marker(0, "quick", "BEGIN"), marker(1, "quick", "END")
     assert statuses_after(*begun, record("heartbeat", 60, None)) == {"slow": "waiting"}
@@ -195,3 +292,13 @@ def test_the_archive_stores_each_record_once_and_unchanged(spark, odd_dir, tmp_p
         streams.archive_change_log(spark, odd_dir, str(tmp_path))
     assert_same_rows(rows_of(archive.read().select(*log.columns)), rows_of(log.distinct()))
     assert (tmp_path / "archive" / "arrival_day=2025-03-19" / f"topic_folder={PARENTS}").is_dir()
+
+
+def test_the_archive_reads_only_the_folders_that_a_batch_touches(spark, tmp_path):
+    archive = RecordArchive(spark, str(tmp_path))
+    other_day = tmp_path / "arrival_day=2020-01-01" / "made_up=layout"
+    other_day.mkdir(parents=True)
+    (other_day / "unreadable.parquet").write_text("made-up damage")
+    for _ in range(2):
+        archive.add(spark.createDataFrame([(PARENTS, 0, 7, at(0), None, "x")], RECORD_SCHEMA))
+    assert pq.read_table(tmp_path / "arrival_day=2025-03-19").num_rows == 1

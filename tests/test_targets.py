@@ -1,6 +1,7 @@
 """Both kinds of target end as if each write had been applied on its own."""
 
 import random
+from dataclasses import replace
 from datetime import timedelta
 
 import duckdb
@@ -11,7 +12,9 @@ from changeloom.model import TARGET_COLUMNS
 from changeloom.operators.merge import apply_writes, net_changes
 from changeloom.rules import NULL_PRESERVING, UpsertRule
 from changeloom.settings import Settings
-from changeloom.sinks.database import Database, DatabaseTarget, embedded_database, merge_statement
+from changeloom.sinks import database as databases
+from changeloom.sinks import folder
+from changeloom.sinks.database import Database, DatabaseTarget, apply_statements, embedded_database
 from changeloom.sinks.folder import FolderTable
 from changeloom.sinks.ledger import BatchLedger
 from changeloom.sinks.target import FolderTarget, ensure_loaded
@@ -95,16 +98,23 @@ def test_batches_equal_the_writes_in_turn(spark, rows, batches, database, tmp_pa
     assert_same_rows(rows_of(target.read()), expected)
 
 
-def test_a_folder_target_is_rewritten_only_when_changes_pile_up(spark, rows, batches, tmp_path):
-    target, table = FolderTarget(spark, str(tmp_path)), FolderTable(spark, str(tmp_path))
-    target.MAX_PENDING_BATCHES = 2
+@pytest.mark.parametrize("rule", [NULL_PRESERVING, NAMES_AS_A_PAIR], ids=["default", "custom"])
+def test_tiny_batches_never_rewrite_the_rows(spark, rows, writes, tmp_path, monkeypatch, rule):
+    monkeypatch.setattr(folder, "READER_GRACE", timedelta(0))
+    monkeypatch.setattr(folder, "MIN_ROWS_TO_REWRITE", 0)
+    target, table = FolderTarget(spark, str(tmp_path), rule), FolderTable(spark, str(tmp_path))
+    target.MAX_PIECES = 3
     target.load(rows)
-    pending = []
-    for batch in batches:
-        target.apply(batch)
-        pending.append(len(table.head().appends))
-    assert pending == [1, 0, 0, 1]
-    assert_same_rows(rows_of(target.read()), EXPECTED)
+    for number in range(8):
+        target.apply(writes.where(f"write_order DIV 60 = {number}"))
+        head = table.head()
+        assert head.base.version == 0 and len(list(tmp_path.iterdir())) == len(head.parts) <= 3
+
+    expected = one_by_one.apply(ROWS, WRITES, names_as_a_pair) if rule.is_custom else EXPECTED
+    assert_same_rows(rows_of(target.read()), expected)
+    target.compact()
+    assert_same_rows(rows_of(table.read()), expected)
+    assert len(list(tmp_path.iterdir())) == 1
 
 
 def test_delivery_resumes_after_the_last_recorded_batch(spark, tmp_path):
@@ -125,27 +135,58 @@ def test_delivery_resumes_after_the_last_recorded_batch(spark, tmp_path):
 
 
 @pytest.mark.parametrize("n_failures", [3, 4])
-def test_a_failed_batch_is_retried_three_times(spark, rows, writes, database, n_failures):
-    class StagingTwice(DatabaseTarget):
-        """Stages the rows twice, as a repeated task would, so that the database refuses them."""
+def test_only_a_failed_batch_is_retried_three_times(
+    spark, rows, writes, database, monkeypatch, n_failures
+):
+    execute, attempts = databases._Connection.execute, []
+
+    def spoil_the_second_batch(connection, statements):
+        if "MERGE" in "".join(statements):
+            attempts.append(statements[0])
+            if 1 < len(attempts) <= 1 + n_failures:
+                statements = [*statements, "made-up nonsense"]
+        execute(connection, statements)
+
+    monkeypatch.setattr(databases._Connection, "execute", spoil_the_second_batch)
+    with DatabaseTarget(spark, database) as target:
+        target.load(rows)
+        if n_failures > database.max_retries:
+            with pytest.raises(Py4JJavaError):
+                target.apply(writes)
+            n_changed = sum(row not in ROWS for row in rows_of(target.read()))
+            assert len(attempts) == 5 and 0 < n_changed <= database.batch_size
+        else:
+            target.apply(writes)
+            assert_same_rows(rows_of(target.read()), EXPECTED)
+            assert len(set(attempts)) * database.batch_size >= len(EXPECTED)
+    assert attempts.count(attempts[1]) == 4 and len(set(attempts)) == len(attempts) - 3
 
-        n_attempts = 0
 
-        def _attempt(self, changes, *arguments):
-            self.n_attempts += 1
-            is_spoiled = self.n_attempts <= n_failures
-            super()._attempt(changes.union(changes) if is_spoiled else changes, *arguments)
+def test_rows_that_a_repeated_task_staged_twice_are_staged_anew(spark, rows, writes, database):
+    class StagingTwice(DatabaseTarget):
+        n_fills = 0
 
-    DatabaseTarget(spark, database).load(rows)
-    target = StagingTwice(spark, database)
-    if n_failures > database.max_retries:
-        with pytest.raises(Py4JJavaError):
-            target.apply(writes)
-        assert_same_rows(rows_of(target.read()), ROWS)
-    else:
-        target.apply(writes)
+        def _fill(self, table, staged, **options):
+            self.n_fills += 1
+            doubled = staged._replace(rows=staged.rows.union(staged.rows))
+            super()._fill(table, doubled if self.n_fills % 2 else staged, **options)
+
+    with StagingTwice(spark, database) as target:
+        ensure_loaded(target, rows).apply(writes)
         assert_same_rows(rows_of(target.read()), EXPECTED)
-    assert target.n_attempts == 4
+
+
+def test_the_table_is_read_back_in_even_key_ranges(spark, database):
+    keys = [-(2**63), *range(28), 2**63 - 1]
+    with DatabaseTarget(spark, database) as target:
+        target.load(spark.createDataFrame([(key, *[None] * 5) for key in keys], TARGET_SCHEMA))
+        ranges = target.read().selectExpr("spark_partition_id()", "sample_id").collect()
+    assert sorted(ranges) == [(place // 11, key) for place, key in enumerate(keys)]
+
+
+def test_the_configured_driver_class_is_loaded(spark, database):
+    with pytest.raises(Py4JJavaError, match="ClassNotFoundException: made.up.Driver"):
+        DatabaseTarget(spark, replace(database, driver="made.up.Driver")).exists()
 
 
 def test_the_merge_statement_can_be_replaced(spark, rows, writes, database):
@@ -157,12 +198,15 @@ def test_the_merge_statement_can_be_replaced(spark, rows, writes, database):
     assert_same_rows(rows_of(target.read()), remaining)
 
 
-def test_the_merge_statement_also_runs_in_a_postgresql_like_dialect(rows, writes):
-    database = Database("unused", table="details")
+@pytest.mark.parametrize("form", ["merge", "on_conflict"])
+def test_both_upsert_forms_run_in_a_postgresql_like_dialect(rows, writes, form):
+    database = Database("unused", table="details", upsert_form=form)
     with duckdb.connect() as connection:
         stored = rows.select(*TARGET_COLUMNS).toDF(*map(database.columns.get, TARGET_COLUMNS))
         connection.from_arrow(stored.toArrow()).create("details")
         connection.from_arrow(net_changes(writes).toArrow()).create("staging")
-        connection.execute(merge_statement(database, "staging"))
+        connection.execute("ALTER TABLE details ADD PRIMARY KEY (sampleId)")
+        for statement in apply_statements(database, "staging") * 2:
+            connection.execute(statement)
         merged = connection.table("details").to_arrow_table().rename_columns(list(TARGET_COLUMNS))
     assert_same_rows(merged.to_pylist(), EXPECTED)
