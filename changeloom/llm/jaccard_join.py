@@ -8,7 +8,8 @@ guarantees", 2018).
 
 Pairs are never shuffled. Lists with the same smallest member merge into one *cell*, so near copies
 meet in a few cells instead of in a list per shingle. Cells are cut into bounded tiles, and a pair
-counts only in the first cell that holds both.
+counts only in the first cell that holds both. Tiles are first screened on small bitmaps, which
+rule out no true pair, so only texts that almost surely have a partner travel to be verified.
 """
 
 from collections.abc import Iterator
@@ -38,7 +39,9 @@ from changeloom.llm.shingles import (
     COMMON_RANK,
     N_SLOTS,
     RANK_SHIFT,
+    least_differences,
     overlaps,
+    parity_bitmap,
     ranked_sets,
     shingle_sets,
 )
@@ -52,6 +55,8 @@ _COMMON_COUNT, _STRETCH, _MAX_COMMON = 4, 2**21, 2**19
 # Comparing so many pairs in a tile costs about as much as shuffling one list entry.
 _PAIRS_PER_ENTRY = 32
 _BLOCK_SHINGLES = 2**19
+# What places a set in a tile.
+_SEAT = ["node", "copies", "cell", "earlier_cells", "block", *TILE]
 
 
 @dataclass(frozen=True)
@@ -89,10 +94,15 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     which takes quadratic arithmetic, spread over as many tasks as the group has tiles.
     """
     texts = one_row_per_id(docs, "doc_id").select(F.col("doc_id").cast("long").alias("id"), "text")
+    return _classes(texts, similarity).rows
+
+
+@phase
+def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     profiles = _profiles(texts, similarity)
     nodes = _distinct_sets(profiles.rows).rows
     cells = _cells(nodes, size_boundary(nodes, similarity)).rows
-    reports = _verified(texts, nodes, cells, similarity).rows
+    reports = _verified(texts, _screened(nodes, cells, similarity).rows, similarity).rows
     items = Staged(profiles.rows.select("id", "n_shingles", "digest"), profiles.size)
     return linked_classes(items, nodes, reports).selectExpr(
         "id AS doc_id", "n_shingles", "n_links", "component_id"
@@ -140,7 +150,8 @@ def _count_common(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 @phase
 def _profiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     ranks = texts.sparkSession.sparkContext.broadcast(_common_ranks(texts, similarity.n_words))
-    schema = "id long, n_shingles long, least_overlap long, digest binary, prefix array<long>"
+    sizes = "id long, n_shingles long, least_overlap long"
+    schema = f"{sizes}, digest binary, bitmap binary, prefix array<long>"
     return texts.mapInArrow(partial(_profile, similarity, ranks), schema)
 
 
@@ -160,6 +171,7 @@ def _profile(
                 "n_shingles": sizes,
                 "least_overlap": least_overlap,
                 "digest": [xxhash.xxh128_digest(own) for own in sets],
+                "bitmap": [parity_bitmap(own) for own in sets],
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             }
         )
@@ -173,6 +185,7 @@ def _distinct_sets(profiles: DataFrame) -> DataFrame:
         .agg(
             F.min("id").alias("node"),
             F.count("*").alias("copies"),
+            F.any_value("bitmap").alias("bitmap"),
             F.any_value("prefix").alias("prefix"),
         )
     )
@@ -240,39 +253,54 @@ def _cells(nodes: DataFrame, boundary: int) -> DataFrame:
 
 
 @phase
-def _verified(
-    texts: DataFrame, nodes: DataFrame, cells: DataFrame, similarity: Similarity
-) -> DataFrame:
-    members = cells.join(nodes.select("node", "copies", "n_shingles"), "node")
+def _screened(nodes: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
+    """The seats of sets in those tiles where their bitmaps leave them a possible partner."""
+    members = cells.join(nodes.select("node", "n_shingles"), "node")
     seats = stage(members.withColumn("cell", F.explode("cells"))).rows
     load = F.greatest(F.count("*") / similarity.block_size, F.sum("n_shingles") / _BLOCK_SHINGLES)
     crowded = seats.groupBy("cell").agg(F.ceil(load).alias("n_blocks")).where("n_blocks > 1")
     n_blocks = F.coalesce("n_blocks", F.lit(1))
-    seated = lookup_small(seats, stage(crowded), ["cell"]).select(
-        "node",
-        "copies",
-        "cell",
-        F.filter("cells", lambda other: other < F.col("cell")).alias("earlier_cells"),
-        F.pmod(F.xxhash64("node"), n_blocks).alias("block"),
-        (n_blocks - 1).alias("last_block"),
+    seated = (
+        lookup_small(seats, stage(crowded), ["cell"])
+        .join(nodes.select("node", "copies", "bitmap"), "node")
+        .withColumn("earlier_cells", F.filter("cells", lambda other: other < F.col("cell")))
+        .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
+    )
+    tiled = in_tiles(seated, F.lit(0), n_blocks - 1).select(*_SEAT, "n_shingles", "bitmap")
+    return tiled.groupBy("cell", *TILE).applyInArrow(
+        lambda tile: _screen_tile(tile, similarity), tiled.select(*_SEAT).schema
     )
-    # A text is half the size of its shingles, so it travels in their place.
-    loaded = texts.withColumnRenamed("id", "node").join(seated.hint("merge"), "node")
-    tiles = in_tiles(loaded, F.lit(0), F.col("last_block")).groupBy("cell", *TILE)
-    n_words, ratio = similarity.n_words, similarity.ratio
-    return tiles.applyInArrow(lambda tile: _join_tile(tile, n_words, *ratio), TILE_REPORT)
 
 
-def _join_tile(tile: pa.Table, n_words: int, above: int, below: int) -> pa.Table:
+def _due_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two sides, and which pairs of them are counted here and nowhere else."""
     low, high = tile_sides(tile)
     earlier = [cells.values.to_numpy() for cells in tile["earlier_cells"]]
     is_due = overlaps(earlier, low, high) == 0
-    if np.array_equal(low, high):
-        is_due = np.triu(is_due, 1)
+    return low, high, np.triu(is_due, 1) if np.array_equal(low, high) else is_due
+
+
+def _screen_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    (low, high, is_due), (above, below) = _due_pairs(tile), similarity.ratio
     if is_due.any():
-        sets = shingle_sets(split_words(utf8(tile["text"]), lower=True), n_words)
-        sizes = np.array([len(own) for own in sets])
-        shared = overlaps(sets, low, high)
-        is_due &= below * shared >= above * (sizes[low, None] + sizes[high] - shared)
-    left, right = np.nonzero(is_due)
+        sizes = tile["n_shingles"].to_numpy()
+        apart = least_differences(tile["bitmap"].to_pylist(), low, high)
+        is_due &= (below + above) * apart <= (below - above) * (sizes[low, None] + sizes[high])
+    return tile.select(_SEAT).take(np.union1d(low[is_due.any(axis=1)], high[is_due.any(axis=0)]))
+
+
+@phase
+def _verified(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    # A text is half the size of its shingles, so it travels in their place.
+    loaded = texts.withColumnRenamed("id", "node").join(seats.hint("merge"), "node")
+    tiles = loaded.groupBy("cell", *TILE)
+    return tiles.applyInArrow(lambda tile: _join_tile(tile, similarity), TILE_REPORT)
+
+
+def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+    (low, high, is_due), (above, below) = _due_pairs(tile), similarity.ratio
+    sets = shingle_sets(split_words(utf8(tile["text"]), lower=True), similarity.n_words)
+    sizes, shared = np.array([len(own) for own in sets]), overlaps(sets, low, high)
+    is_similar = below * shared >= above * (sizes[low, None] + sizes[high] - shared)
+    left, right = np.nonzero(is_due & is_similar)
     return tile_report(tile, low[left], high[right])

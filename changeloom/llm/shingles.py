@@ -51,6 +51,26 @@ def ranked_sets(words: Words, n: int, common_ranks: np.ndarray) -> list[np.ndarr
     return list(_sorted_sets(ranks << RANK_SHIFT | names >> (64 - RANK_SHIFT), counts))
 
 
+def parity_bitmap(names: np.ndarray) -> bytes:
+    """Two to four bits per element, each the parity of the elements that fall on it."""
+    n_bits = max(64, 2 << len(names).bit_length())
+    counts = np.bincount((names % n_bits).view(np.int64), minlength=n_bits)
+    return np.packbits(counts & 1).tobytes()
+
+
+def least_differences(bitmaps: list[bytes], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each ``left`` and ``right`` set, how many elements at least are in only one of them.
+
+    Each bit in which two parity bitmaps differ takes such an element. That still holds once the
+    longer bitmaps are folded to the length of the shortest.
+    """
+    n_words = min(map(len, bitmaps)) // 8
+    layered = (np.frombuffer(bitmap, np.uint64).reshape(-1, n_words) for bitmap in bitmaps)
+    folded = np.array([np.bitwise_xor.reduce(layers) for layers in layered])
+    others = folded[right]
+    return np.array([np.bitwise_count(own ^ others).sum(1, np.int64) for own in folded[left]])
+
+
 def overlaps(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The size of the intersection of each ``left`` set with each ``right`` one.
 
