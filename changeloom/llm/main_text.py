@@ -8,6 +8,7 @@ at the foot of a surge of that sum and ends where it dives to nothing.
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,11 +22,13 @@ from changeloom.llm.words import utf8
 # HTML elements by what they do to the text: hold no prose, hold none of an article, have no
 # content, end a line, or lay the page out.
 _RAW = "script style title textarea noscript template iframe".split()
-_FURNITURE = {*"nav aside footer menu dialog button select label svg canvas audio video".split()}
+_FURNITURE = {*"nav aside footer form menu dialog button select label".split()}
+_FURNITURE |= {"svg", "canvas", "audio", "video"}
 _VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
 _LINES = {*"p br hr h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote address".split()}
 _LINES |= {*"table caption tr th td figure figcaption details summary".split()}
 _LAYOUT = {*"body main article section div center header footer nav aside form menu dialog".split()}
+_BLOCKS = _LINES | _LAYOUT
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = {
     *"nav navbar navigation menu breadcrumb breadcrumbs pagination masthead banner".split(),
@@ -87,6 +90,8 @@ class _Scope(NamedTuple):
     """An open element, and what it or those around it say about the text inside."""
 
     tag: str = ""
+    block: str = ""
+    n_lines_before: int = 0
     is_furniture: bool = False
     is_link: bool = False
     is_declared: bool = False
@@ -98,7 +103,7 @@ def main_text(source: str, blocks: LineBlocks = LineBlocks()) -> str:
     Link text has no length, so menus leave no trace in the sums. If a page declares its content
     with ``article`` or ``main``, each line there is a surge, however short, and no other is.
     """
-    lines = _Stripper(blocks.window).strip(source)
+    lines = list(_Stripper(blocks.window).strip(source))
     if any(line.is_declared for line in lines):
         lengths = [line.is_declared * (line.length + blocks.surge) for line in lines]
     else:
@@ -120,17 +125,22 @@ def main_text(source: str, blocks: LineBlocks = LineBlocks()) -> str:
 
 
 class _Stripper:
-    """Turns markup into a line per block of text, with blank lines where the layout was."""
+    """Turns markup into a line per block of text, with blank lines where the layout was.
+
+    A layout element around a single line is no more than a paragraph. One around several is a
+    part of the page of its own, set off by a whole window of blank lines.
+    """
 
     def __init__(self, window: int):
         self._window = window
         self._lines: list[_Line] = []
+        self._blanks_before: Counter[int] = Counter()
         self._scopes = [_Scope()]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_length = 0
 
-    def strip(self, source: str) -> list[_Line]:
+    def strip(self, source: str) -> Iterator[_Line]:
         position = 0
         for markup in _MARKUP.finditer(source):
             self._add_text(source[position : markup.start()])
@@ -142,7 +152,10 @@ class _Stripper:
                 self._open(tag.lower(), attributes)
         self._add_text(source[position:])
         self._end_line()
-        return self._lines
+        while len(self._scopes) > 1:
+            self._leave()
+        for number, line in enumerate(self._lines):
+            yield from [*[_Line()] * min(self._blanks_before[number], self._window), line]
 
     def _add_text(self, text: str) -> None:
         scope = self._scopes[-1]
@@ -151,35 +164,42 @@ class _Stripper:
             self._link_length += scope.is_link * len(self._pieces[-1].strip())
 
     def _open(self, tag: str, attributes: str) -> None:
-        if tag in ("p", "li", "a") and self._scopes[-1].tag == tag:
-            self._close(tag)
-        self._pass_edge(tag)
+        outer = self._scopes[-1]
+        if (outer.block == "p" and tag in _BLOCKS and tag != "br") or outer.block == tag == "li":
+            self._close(outer.block)
+            outer = self._scopes[-1]
+        if tag in _BLOCKS and not outer.is_furniture:
+            self._end_line()
         if tag in _VOID or (attributes.endswith("/") and tag != "a"):
             return
-        outer = self._scopes[-1]
         is_furniture = outer.is_furniture or _is_furniture(tag, attributes, outer.is_declared)
-        is_link = tag == "a" or (outer.is_link and tag != "p")
-        is_declared = outer.is_declared or tag in ("article", "main")
-        self._scopes.append(_Scope(tag, is_furniture, is_link, is_declared))
+        self._scopes.append(
+            _Scope(
+                tag,
+                block=tag if tag in _BLOCKS else outer.block,
+                n_lines_before=len(self._lines),
+                is_furniture=is_furniture and tag not in ("html", "body", "main"),
+                is_link=tag == "a" or (outer.is_link and tag != "p"),
+                is_declared=outer.is_declared or tag in ("article", "main"),
+            )
+        )
         self._n_open[tag] += 1
 
     def _close(self, tag: str) -> None:
-        self._pass_edge(tag)
-        while self._n_open[tag]:
-            closed = self._scopes.pop().tag
-            self._n_open[closed] -= 1
-            if closed == tag:
-                break
-
-    def _pass_edge(self, tag: str) -> None:
+        while self._n_open[tag] and self._leave() != tag:
+            pass
+
+    def _leave(self) -> str:
         scope = self._scopes[-1]
-        if scope.is_furniture or not (tag in _LINES or tag in _LAYOUT):
-            return
-        self._end_line()
-        if tag == "article":
-            self._lines += [_Line()] * self._window
-        elif tag in _LAYOUT and not scope.is_declared:
-            self._lines.append(_Line())
+        if scope.tag in _BLOCKS and not scope.is_furniture:
+            self._end_line()
+        self._scopes.pop()
+        self._n_open[scope.tag] -= 1
+        if scope.tag == "article" or (scope.tag in _LAYOUT and not self._scopes[-1].is_declared):
+            is_part = scope.tag == "article" or len(self._lines) - scope.n_lines_before > 1
+            for edge in scope.n_lines_before, len(self._lines):
+                self._blanks_before[edge] += self._window if is_part else 1
+        return scope.tag
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -190,10 +210,10 @@ class _Stripper:
 
 
 def _is_furniture(tag: str, attributes: str, is_in_content: bool) -> bool:
-    """A header within the content holds its title; the page's outermost elements always count."""
-    if tag in _FURNITURE or tag == "form" or (tag == "header" and not is_in_content):
+    """A header within the content holds its title, and so is none."""
+    if tag in _FURNITURE or (tag == "header" and not is_in_content):
         return True
-    if not attributes or tag in ("html", "body", "main"):
+    if not attributes:
         return False
     given = dict(_ATTRIBUTE.findall(attributes.lower()))
     if "hidden" in given or "display:none" in given.get("style", "").replace(" ", ""):

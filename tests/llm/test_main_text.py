@@ -10,8 +10,8 @@ from changeloom.llm.main_text import main_text, with_main_text
 from tests.llm.support import by_id, untidy
 from tests.support.results import rows_of, table_rows
 
-LONG = "A paragraph that goes on for long enough to stand out from whatever is around it on the page."
-MENU = "<div><a href='/'>Home</a> | <a href='/all'>All the other things that this site has</a></div>"
+LONG = "A paragraph that goes on for long enough to stand out from what is around it on the page."
+MENU = "<div><a href='/'>Home</a> | <a href='/all'>All the other things on this site</a></div>"
 
 PAGES = {
     "density alone": (
@@ -19,6 +19,13 @@ PAGES = {
         "</div></div><div><div>All rights reserved</div></div>",
         f"Title\n{LONG}\nOk.\n{LONG}",
     ),
+    "unlabelled neighbours": (
+        f"<div>Buy now</div><div><h1>Title</h1><p>{LONG}<div class=ad>Buy</div><p>End.</div>"
+        "<div>Made by us</div>",
+        f"Title\n{LONG}\nEnd.",
+    ),
+    "paragraphs as layout": (f"<div>{LONG}</div><div>Ok.</div>", f"{LONG}\nOk."),
+    "unclosed furniture": (f"<form><main><p class=notice><b>Cookies<p>{LONG}", LONG),
     "text goes on after a dive": (
         f"<div><p>{LONG}</p></div><div><div><div>Buy</div></div></div><div><p>{LONG}</p></div>",
         f"{LONG}\n{LONG}",
@@ -68,5 +75,6 @@ def test_the_job_returns_the_articles_of_the_sample_pages(spark, data_dir):
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", article))
         text = "\n".join(filter(None, blocks))
-        assert found.pop(page["page_id"]) == {"url": page["url"], "text": text, "n_chars": len(text)}
+        row = found.pop(page["page_id"])
+        assert row == {"url": page["url"], "text": text, "n_chars": len(text)}
     assert not found
