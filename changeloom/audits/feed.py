@@ -138,7 +138,8 @@ def touched_keys(events: DataFrame) -> DataFrame:
     keys = {"approx_samples": "sample_id", "approx_transactions": "tx_id"}
     period = utc_date("arrival_ts").cast("string").alias("period")
     dated = stage(events.select(period, *POSITION, *keys.values())).rows
-    counts = record_blocks(dated, "period").groupBy("period").agg(F.sum("n_records").alias("n_events"))
+    blocks = record_blocks(dated, "period")
+    counts = blocks.groupBy("period").agg(F.sum("n_records").alias("n_events"))
     sketches = dated.groupBy("period").agg(
         *(F.hll_sketch_agg(key, _SKETCH_BITS).alias(name) for name, key in keys.items())
     )

@@ -1,4 +1,8 @@
-"""Jobs that examine the sessions, the payloads and the feed. None of them stores anything."""
+"""Jobs that examine the sessions, the payloads and the feed.
+
+They publish no table. Some stage narrow rows in the shared folder, which stay there until the
+enclosing :func:`changeloom.storage.scratch_scope` or else the application ends.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta

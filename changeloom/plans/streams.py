@@ -54,7 +54,8 @@ def stream_actions(spark: SparkSession, data_dir: str, output: str | None = None
     with job_run(spark, "stream_actions", output) as run:
 
         def actions(rows: DataFrame) -> DataFrame:
-            return session_writes(rows.where(is_usable()), report=run.report).select(*ACTION_COLUMNS)
+            events = rows.where(is_usable())
+            return session_writes(events, report=run.report).select(*ACTION_COLUMNS)
 
         return _append_results(run, data_dir, EVENT_COLUMNS, actions, "actions")
 

@@ -40,7 +40,8 @@ class RecordArchive:
 
     def add(self, records: DataFrame) -> None:
         """Store the records that are new, with one shuffle that both finds and lays them out."""
-        laid_out = records.withColumns(dict(zip(_LAYOUT, (utc_date("arrival_ts"), _topic_folder()))))
+        folder = {"arrival_day": utc_date("arrival_ts"), "topic_folder": _topic_folder()}
+        laid_out = records.withColumns(folder)
         stored = self._stored_near(laid_out).withColumn("is_stored", F.lit(True))
         # A run of offsets makes one file, so a quiet day has few and a busy one many writers.
         run = F.shiftright("offset_no", _OFFSET_BITS_PER_FILE)
@@ -67,8 +68,8 @@ class RecordArchive:
         else:
             folders = (f"{self._path}/{name}" for (name,) in names)
             nearby = self._read_folders(list(filter(self._files.exists, folders)))
-        positions = nearby.where(F.col("offset_no").between(least, most)).select(*_LAYOUT, *POSITION)
-        ranged = lookup_small(positions, ranges, [*_LAYOUT, *PARTITION])
+        within = nearby.where(F.col("offset_no").between(least, most)).select(*_LAYOUT, *POSITION)
+        ranged = lookup_small(within, ranges, [*_LAYOUT, *PARTITION])
         return ranged.where("offset_no BETWEEN least AND most").drop("least", "most")
 
     def _read_folders(self, folders: list[str]) -> DataFrame:

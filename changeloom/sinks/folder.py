@@ -97,7 +97,8 @@ class FolderTable:
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
         schema = StructType.fromJson(self._commit_at(parts[-1].version).schema)
-        return self.spark.read.schema(schema).parquet(*(self._folder(part.version) for part in parts))
+        folders = (self._folder(part.version) for part in parts)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def replace(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""

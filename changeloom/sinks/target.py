@@ -70,7 +70,7 @@ class FolderTarget:
             self._table.substitute(folded.withColumn("write_order", order), recent)
 
     def compact(self) -> None:
-        """Merge the changes into the rows once they are half as many. Batches may go on meanwhile."""
+        """Merge the changes into the rows once they are half as many; batches may go on."""
         head = self._table.head()
         if head.is_overgrown():
             self._table.substitute(self._read(head), head.parts)
@@ -87,7 +87,7 @@ class FolderTarget:
 
 
 def _of_like_size(pieces: list[Part]) -> list[Part]:
-    """The last pieces, back to one that is larger than all after it, so that few rows move often."""
+    """The last pieces, back to one larger than all after it, so that few rows move often."""
     recent = pieces[-2:]
     for piece in reversed(pieces[:-2]):
         if piece.n_rows > sum(later.n_rows for later in recent):

@@ -46,7 +46,8 @@ class JoinedView:
     def ensure_loaded(self, samples: DataFrame, infos: DataFrame) -> None:
         """Start from the exports. Their rows have no place in the log, so any change beats them."""
         if not self._versions.exists():
-            exported = self._spark.createDataFrame([], f"change_lsn string, {ORIGIN_SCHEMA}").limit(0)
+            place_in_log = f"change_lsn string, {ORIGIN_SCHEMA}"
+            exported = self._spark.createDataFrame([], place_in_log).limit(0)
             for rows, kind in (samples, PARENT_UPSERT), (infos, CHILD_UPSERT):
                 exported = exported.unionByName(rows.withColumn("kind", F.lit(kind)), True)
             self._versions.replace(_as_versions(exported))
@@ -76,7 +77,8 @@ class JoinedView:
         named = _among(known, changed, _SOURCE_ROW).select("sample_id").dropna()
         samples = stage(named.distinct())
         relevant = stage(_among(known, samples, ["sample_id"]).select(*_SOURCE_ROW).distinct())
-        current = stage(_last(_among(known, relevant, _SOURCE_ROW)).where(is_kind(*UPSERT_KINDS))).rows
+        deciding = _last(_among(known, relevant, _SOURCE_ROW))
+        current = stage(deciding.where(is_kind(*UPSERT_KINDS))).rows
 
         rows = wide_rows(current.where("is_parent"), current.where("NOT is_parent"))
         removals = samples.rows.selectExpr("*", f"'{DELETE}' AS write_type", "0 AS write_order")

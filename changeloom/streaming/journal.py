@@ -22,7 +22,14 @@ from changeloom.functions.clock import micros
 from changeloom.model import POSITION
 from changeloom.operators.offsets import beyond, positions_reached
 from changeloom.reporting import Report
-from changeloom.storage import Files, OwnFolder, Staged, scratch_folder, scratch_scope, write_counted
+from changeloom.storage import (
+    Files,
+    OwnFolder,
+    Staged,
+    scratch_folder,
+    scratch_scope,
+    write_counted,
+)
 from changeloom.streaming.runtime import start, useful_width
 
 ROWS_PER_FILE = 500_000
@@ -38,7 +45,7 @@ type Consumer = Callable[[DataFrame], DataStreamWriter]
 
 @dataclass(frozen=True)
 class _Leg:
-    """What one run took in. Legs go to the same ``stream``, and its state, until one ``ends`` it."""
+    """What one run took in. Legs share a ``stream`` and its state until one ``ends`` it."""
 
     number: int
     stream: int
@@ -98,10 +105,13 @@ class Journal:
 
     def _last_leg(self) -> _Leg | None:
         name = self._files.last_name(f"{self._folder}/legs/[0-9]*")
-        return name and _Leg(**json.loads(self._files.read_text(f"{self._path(int(name))}/leg.json")))
+        if name is None:
+            return None
+        return _Leg(**json.loads(self._files.read_text(f"{self._path(int(name))}/leg.json")))
 
     def _positions(self, leg: _Leg) -> Staged:
-        return Staged(self._spark.read.parquet(f"{self._path(leg.number)}/positions"), leg.n_positions)
+        stored = self._spark.read.parquet(f"{self._path(leg.number)}/positions")
+        return Staged(stored, leg.n_positions)
 
     def _take_in(self, rows: DataFrame) -> Staged:
         intake = scratch_folder(self._spark, "intake")
@@ -150,7 +160,8 @@ class Journal:
         reader = self._spark.readStream.schema(StructType.fromJson(leg.schema))
         reader = reader.options(maxFilesPerTrigger=self._cores, maxFileAge="36500d")
         writer = consume(reader.parquet(f"{self._folder}/legs/*/stream-{leg.stream}"))
-        self._run(writer, f"{self._folder}/checkpoint-{leg.stream}", leg.n_rows if leg.ends else None)
+        checkpoint = f"{self._folder}/checkpoint-{leg.stream}"
+        self._run(writer, checkpoint, leg.n_rows if leg.ends else None)
         self._files.create_text(f"{self._path(leg.number)}/done", "")
 
     def _run(self, writer: DataStreamWriter, checkpoint: str, n_rows: int | None = None) -> None:

@@ -1,8 +1,8 @@
 """The sync in real time, where a session closes after real silence and no record is ever late.
 
 The wall clock alone would split a transaction whenever the job is slow, since its other records may
-be waiting in the source. So a session closes only once the gap has passed *and* the source has shown
-that nothing more of it is waiting: by running empty, or by having moved on in every partition.
+be waiting in the source. So a session closes only once the gap has passed *and* the source has
+shown that nothing more of it is waiting: by running empty, or by moving on in every partition.
 """
 
 from datetime import timedelta

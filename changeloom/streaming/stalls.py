@@ -18,7 +18,9 @@ from changeloom.sinks.folder import FolderTable
 from changeloom.streaming.runtime import each_batch
 
 
-def watching_writer(rows: DataFrame, watch_list: FolderTable, timeout: timedelta) -> DataStreamWriter:
+def watching_writer(
+    rows: DataFrame, watch_list: FolderTable, timeout: timedelta
+) -> DataStreamWriter:
     """Extend the watch list from classified marker records, which may come in any order.
 
     Records that are no markers only tell the time, under a null id.

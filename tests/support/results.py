@@ -10,7 +10,7 @@ import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from changeloom.sources.tables import SCHEMAS, table_path
+from changeloom.sources.tables import table_path
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -23,8 +23,8 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
 
 def sql_rows(data_dir: str, sql: str) -> list[dict]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table().to_pylist()
 
 

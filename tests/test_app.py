@@ -2,12 +2,15 @@
 
 import json
 import logging
+import os
+import shutil
 import subprocess
 import sys
 from datetime import timedelta
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyspark
 import pytest
 
 import changeloom
@@ -104,6 +107,33 @@ def test_a_replay_with_markers_reaches_a_database(spark, folders):
         assert shown(DatabaseTarget(spark, Database(url))) == [(1, "Ada", "n")]
 
 
+# Made up: a driver that answers to "jdbc:derby-relay:" and hands over to the embedded database.
+RELAY_DRIVER = """
+public class Relay extends org.apache.derby.jdbc.EmbeddedDriver {
+    public boolean acceptsURL(String url) { return url.startsWith("jdbc:derby-relay:"); }
+    public java.sql.Connection connect(String url, java.util.Properties given)
+            throws java.sql.SQLException {
+        return acceptsURL(url) ? super.connect(url.replace("-relay", ""), given) : null;
+    }
+}"""
+
+
+@pytest.mark.skipif(not shutil.which("javac"), reason="needs a Java compiler")
+def test_a_driver_is_found_in_a_jar_that_comes_with_the_job(folders, tmp_path):
+    def run(*command: str) -> None:
+        environment = os.environ | {
+            "PYTHONPATH": str(Path(changeloom.__file__).parent.parent),
+            "PYSPARK_SUBMIT_ARGS": "--master local[2] --jars relay.jar pyspark-shell",
+        }
+        subprocess.run(command, cwd=tmp_path, env=environment, check=True, timeout=300)
+
+    (tmp_path / "Relay.java").write_text(RELAY_DRIVER)
+    run("javac", "-proc:none", "-cp", f"{Path(pyspark.__file__).parent}/jars/*", "Relay.java")
+    run("jar", "cf", "relay.jar", "Relay.class")
+    database = "-Ddatabase.url=jdbc:derby-relay:memory:lab;create=true", "-Ddatabase.driver=Relay"
+    run(sys.executable, "-m", "changeloom", *folders, *database)
+
+
 def test_a_live_run_subscribes_at_the_committed_offsets(spark, folders, tmp_path, monkeypatch):
     subscriptions = []
 

@@ -60,6 +60,7 @@ def test_the_forecast_reads_only_its_weeks_and_no_payload(session, odd_dir, expl
 
 
 def test_estimating_touched_samples_shuffles_no_key(session, odd_dir, explain):
-    shuffled = re.findall(r"\) Exchange\nInput.*", explain(approx_touched_samples(session, odd_dir)))
+    plan = explain(approx_touched_samples(session, odd_dir))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
     assert any("partition_no" in columns for columns in shuffled)
     assert not any(re.search("sample_id|tx_id", columns) for columns in shuffled)

@@ -39,7 +39,8 @@ def as_stream(spark, folder, rows):
 
 
 def empty_target(spark, folder, kind=FolderTarget):
-    return ensure_loaded(kind(spark, str(folder / "target")), spark.createDataFrame([], TARGET_SCHEMA))
+    no_rows = spark.createDataFrame([], TARGET_SCHEMA)
+    return ensure_loaded(kind(spark, str(folder / "target")), no_rows)
 
 
 def files_below(folder) -> set:
@@ -64,7 +65,8 @@ def test_a_pause_of_exactly_the_gap_between_batches_splits_nothing(spark, tmp_pa
 
 def test_a_stop_closes_nothing_and_a_start_without_records_changes_nothing(spark, tmp_path):
     def play(*rows, ends=True):
-        sync_new_records(Run(spark, str(tmp_path)), as_stream(spark, tmp_path, rows), target, ends=ends)
+        records = as_stream(spark, tmp_path, rows)
+        sync_new_records(Run(spark, str(tmp_path)), records, target, ends=ends)
 
     def stored():
         rows = rows_of(target.read())
@@ -178,9 +180,8 @@ def test_a_third_start_reads_no_record_and_writes_no_version(spark, odd_dir, tmp
 
 @pytest.mark.parametrize("job", [stream_sync.sync_stream, stream_sync.stream_bounded_lateness])
 def test_no_payload_is_stored_or_shuffled(spark, odd_dir, tmp_path, monkeypatch, job):
-    session, columns, plans = spark.newSession(), set(), []
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set("spark.checkpoint.dir", str(tmp_path))
+    columns, plans = set(), []
+    monkeypatch.setattr("changeloom.storage.shared_folder", lambda _: str(tmp_path))
     follow = journal.Report.follow
 
     def follow_and_look(report, query):
@@ -189,7 +190,7 @@ def test_no_payload_is_stored_or_shuffled(spark, odd_dir, tmp_path, monkeypatch,
         columns.update(*(pq.read_schema(path).names for path, _ in files_below(tmp_path)))
 
     monkeypatch.setattr(journal.Report, "follow", follow_and_look)
-    job(session, odd_dir)
+    job(spark, odd_dir, str(tmp_path))
     assert "tx_id" in columns and not columns & {"msg_value", "msg_key"}
     assert [("msg_value" in plan, "Exchange" in plan) for plan in plans] == [(1, 0), (0, 1)]
 
@@ -235,7 +236,7 @@ def test_a_slow_sink_and_tiny_batches_split_no_waiting_transaction(spark, tmp_pa
     live = LiveSync(run, target, SyncRules(gap=timedelta(milliseconds=50)), in_order)
     query = live.start(reader.parquet(str(tmp_path / "source")), timedelta(milliseconds=200))
     run.report.follow(query, until=lambda: live.is_idle)
-    rows = sorted((row["first_name"], row["child_id"], row["info"]) for row in rows_of(target.read()))
+    rows = sorted(target.read().select("first_name", "child_id", "info").collect())
     assert rows == [("", None, None), ("Ada", 9, "n")]
     assert batches == ([1, 4] if in_order else [4])
 
