@@ -72,14 +72,13 @@ def nearest_codes(
 
     shards, every_shard = dealt(codes, "shard", shard_size)
     blocks, every_block = dealt(queries, "block", block_size)
+    schema = "query_id long, vec_id long, distance int"
     task = "width", "shard", "block"
     matches = (
         shards.withColumn("block", every_block)
         .groupBy(*task)
         .cogroup(blocks.withColumn("shard", every_shard).groupBy(*task))
-        .applyInArrow(
-            lambda shard, block: _search(shard, block, k), "query_id long, vec_id long, distance int"
-        )
+        .applyInArrow(lambda shard, block: _search(shard, block, k), schema)
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "distance")
@@ -106,7 +105,7 @@ class _Segment:
         bits = ((codes[:, bit // 64] >> bit % 64 & 1) << to for to, bit in enumerate(self._bits))
         return sum(bits).astype(np.int64)
 
-    def at_radius(self, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def at_radius(self, queries: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of the queries and codes that differ in exactly ``radius`` of these bits."""
         flips = np.flatnonzero(np.bitwise_count(np.arange(len(self._sizes))) == radius)
         values, step = self._values(queries), 1 + _BATCH // (1 + len(flips))

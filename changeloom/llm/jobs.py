@@ -27,9 +27,9 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the documents, in id order, into eight shards of equal byte size."""
-    return assign_shards(read(spark, data_dir, "documents"), n_shards=8).selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
-    )
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    manifest = assign_shards(read(spark, data_dir, "documents"), n_shards=8)
+    return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_mix(docs: DataFrame) -> DataFrame:
-    """One and a half times the words, with sources weighing 3, 1, 2 in turn, in two epochs at most."""
+    """150% of the words, with sources weighing 3, 1, 2 in turn, in two epochs at most."""
     return plan_mix(docs, weights=(3, 1, 2), budget=1.5, max_epochs=2)
 
 

@@ -11,7 +11,8 @@ SHARD_MANIFEST = f"""
         SELECT doc_id, encode(coalesce(text, '')) AS content, octet_length(content) + 1 AS size
         FROM documents),
     placed AS (
-        SELECT *, (2 * sum(size) OVER (ORDER BY doc_id) - size) * 8 // (2 * sum(size) OVER ()) AS cut
+        SELECT *,
+            (2 * sum(size) OVER (ORDER BY doc_id) - size) * 8 // (2 * sum(size) OVER ()) AS cut
         FROM sized)
     SELECT doc_id, size, {_CRC32_OF_CONTENT} AS text_crc32, 'bytes' AS law, cut::INT AS shard,
         row_number() OVER (PARTITION BY cut ORDER BY doc_id) - 1 AS slot, NULL::INT AS grown_shard
@@ -44,10 +45,12 @@ SIMILARITY_CLASSES = r"""
 
 ARCHIVE_INDEX = r"""
     SELECT page_id,
-        coalesce(regexp_replace(nullif(url, ''), '[\x00-\x20\x7F]', '%20', 'g'), 'about:blank') AS url,
+        coalesce(regexp_replace(nullif(url, ''), '[\x00-\x20\x7F]', '%20', 'g'), 'about:blank')
+            AS url,
         strlen(payload) AS payload_bytes, sha256(payload) AS payload_digest,
         IF(payload_bytes >= 100, nullif(first_id, page_id), NULL) AS refers_to,
         IF(refers_to IS NULL, 'response', 'revisit') AS record_type
     FROM (
-        SELECT *, coalesce(html, '') AS payload, min(page_id) OVER (PARTITION BY payload) AS first_id
+        SELECT *, coalesce(html, '') AS payload,
+            min(page_id) OVER (PARTITION BY payload) AS first_id
         FROM pages)"""

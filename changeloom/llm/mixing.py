@@ -96,7 +96,8 @@ def _source_targets(sized: DataFrame, weights: Weights, budget: float, max_epoch
     )
     all_words = sources.rows.agg(F.sum("source_size")).first()[0] or 0
     # The words per weight if just the earlier sources were full; the largest is the true level.
-    level_if = F.try_divide(budget * all_words - F.col("room_before"), weight + F.col("weight_after"))
+    left_to_share = budget * all_words - F.col("room_before")
+    level_if = F.try_divide(left_to_share, weight + F.col("weight_after"))
     level = sources.rows.agg(F.max(level_if)).first()[0] or 0.0
     target = F.least(room.cast("double"), weight * level).alias("target")
     columns = "origin", "source_no", "source_size", "n_docs", target
@@ -107,9 +108,8 @@ def _rounded_up(due: DataFrame, most_docs: int, seed: int) -> DataFrame:
     """The documents whose fraction of a copy becomes a whole one."""
     leaf = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.ceil(F.col("n_docs") / _FAN_IN))
     mass = F.col("rate") % 1 * F.col("size")
-    undecided = due.where(mass > 0).select(
-        "source_no", leaf.alias("node"), F.struct("doc_id", "size", mass.alias("mass")).alias("rest")
-    )
+    rest = F.struct("doc_id", "size", mass.alias("mass"))
+    undecided = due.where(mass > 0).select("source_no", leaf.alias("node"), rest.alias("rest"))
     winners = []
     while _FAN_IN ** len(winners) < most_docs:
         played = (

@@ -15,7 +15,9 @@ from changeloom.operators.skew import lookup, lookup_small
 from changeloom.storage import scratch_folder, scratch_scope, stage
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The columns that a record's header fields are read into.
 _FIELDS = {
     "record_type": "warc-type",
@@ -107,7 +109,8 @@ def _record(date: str) -> Column:
 def _record_id(page_id: Column, date: str) -> Column:
     """A name-based UUID, so that a task that is run again writes the same ids."""
     name = F.md5(F.concat_ws(" ", F.lit(date), page_id, "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def _open_members(records: pa.Array) -> pa.Array:

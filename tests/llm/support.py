@@ -32,7 +32,8 @@ def words(text: str | None) -> list[str]:
 
 
 def prose(draw: random.Random, n_words: int, vocabulary: int = 5000) -> list[str]:
-    return [f"w{(number := draw.randrange(vocabulary))}{'o' * (number % 13)}" for _ in range(n_words)]
+    numbers = (draw.randrange(vocabulary) for _ in range(n_words))
+    return [f"w{number}{'o' * (number % 13)}" for number in numbers]
 
 
 def with_clashes(rows: DataFrame) -> DataFrame:

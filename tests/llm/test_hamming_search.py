@@ -32,7 +32,7 @@ def test_neighbours_are_exact_with_ties_copies_and_mixed_lengths(spark, k, shard
     codes += [codes[0]] * 500 + [b"\x00\x00", b"\xff\xff", b"", None]
     rows = list(zip(draw.sample(range(-5000, 5000), len(codes)), codes))
     queries = [*rows[::40], *rows[-4:], rows[1131], (9999, b"alone")]
-    found = nearest_codes(untidy(spark, rows, SCHEMA), untidy(spark, queries, SCHEMA), k, shard_size)
+    found = nearest_codes(*(untidy(spark, own, SCHEMA) for own in (rows, queries)), k, shard_size)
     assert sorted(found.collect()) == full_scan(rows, queries, k)
 
 

@@ -53,7 +53,7 @@ def near_copies() -> list[str | None]:
     ("similarity", "boundary"),
     [(Similarity(3, 0.9), None), (Similarity(5, 0.8, 7), 0), (Similarity(2, 0.6, 16), 8)],
 )
-def test_links_are_exact_wherever_boundary_and_blocks_fall(spark, monkeypatch, similarity, boundary):
+def test_links_are_exact_for_any_boundary_and_blocks(spark, monkeypatch, similarity, boundary):
     if boundary is not None:
         monkeypatch.setattr(jaccard_join, "size_boundary", lambda *_: boundary)
     texts = near_copies()

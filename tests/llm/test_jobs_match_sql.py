@@ -1,11 +1,9 @@
 """Corpus jobs against their SQL on the sample tables."""
 
-import duckdb
 import pytest
 
 from changeloom.llm import jobs, jobs_sql
-from changeloom.sources.tables import table_path
-from tests.support.results import assert_same_rows, rows_of
+from tests.support.results import assert_same_rows, rows_of, sql_rows
 
 SQL_OF = {
     jobs.shard_documents: jobs_sql.SHARD_MANIFEST,
@@ -16,8 +14,4 @@ SQL_OF = {
 
 @pytest.mark.parametrize("job", SQL_OF, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, data_dir, job):
-    with duckdb.connect() as connection:
-        for name in "documents", "pages":
-            connection.read_parquet(table_path(data_dir, name)).create_view(name)
-        expected = connection.sql(SQL_OF[job]).to_arrow_table().to_pylist()
-    assert_same_rows(rows_of(job(spark, data_dir)), expected)
+    assert_same_rows(rows_of(job(spark, data_dir)), sql_rows(data_dir, SQL_OF[job]))

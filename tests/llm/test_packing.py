@@ -29,7 +29,8 @@ def whole_ids(file: str, texts: list[str | None]) -> list[list[int]]:
 def made_up_texts() -> list[str | None]:
     draw = random.Random(9)
     texts = [" ".join(prose(draw, draw.choice([2, 9, 30, 200]), 300)) for _ in range(200)]
-    return [*texts, *ODD_TEXTS, "it's <|endoftext|>a ΟΔΟΣ ΟΔΟΣ. İ ́x a\u0085b 12'll"]
+    texts += ODD_TEXTS
+    return [*texts, "it's <|endoftext|>a ΟΔΟΣ ΟΔΟΣ. İ ́x a\u0085b 12'll", "¶ a¶"]
 
 
 def numbered(spark, texts):
@@ -48,7 +49,7 @@ def sequence_lengths(pieces: list[dict]) -> dict[int, int]:
     ("name", "by_word", "cache"),
     [("word_bpe_49k", True, 2**16), ("word_bpe_49k", True, 7), ("byte_bpe_50k", False, 7)],
 )
-def test_each_id_lies_in_one_piece_of_a_nearly_full_sequence(spark, monkeypatch, name, by_word, cache):
+def test_each_id_lies_in_one_piece_with_little_padding(spark, monkeypatch, name, by_word, cache):
     monkeypatch.setattr(tokens, "_CACHE_SLOTS", cache)
     monkeypatch.setattr(tokens, "_CACHE_IDS", cache)
     texts, file = made_up_texts() * 3, tokenizer_file(name)

@@ -11,6 +11,7 @@ from tests.support.results import rows_of
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 TOXIC, COPY, NEAR_COPY, QUOTING, ONLY_QUOTE = range(0, 120, 5), 121, 122, (123, 124), 125
+OTHER_CASE = 126 + ODD_TEXTS.index("One")
 
 
 def planted_documents() -> list[tuple]:
@@ -62,7 +63,8 @@ def test_only_toxic_documents_go(outputs):
 
 def test_one_of_each_group_of_copies_stays(outputs):
     before, after = keyed(outputs["toxicity"]), keyed(outputs["near_duplicates"])
-    assert after == {key: row for key, row in before.items() if key not in (COPY, NEAR_COPY, None)}
+    copies = COPY, NEAR_COPY, OTHER_CASE, None
+    assert after == {key: row for key, row in before.items() if key not in copies}
     assert len(after) == len(outputs["near_duplicates"])
 
 
@@ -77,7 +79,8 @@ def test_only_the_repeated_passage_is_cut(outputs):
 
 def test_the_mix_repeats_documents_and_every_copy_is_packed(outputs):
     before, after = (
-        sum(len(words(row["text"])) for row in outputs[name]) for name in ("substring_dedup", "mixing")
+        sum(len(words(row["text"])) for row in outputs[name])
+        for name in ("substring_dedup", "mixing")
     )
     assert after == pytest.approx(1.5 * before, abs=3 * 150 / 2)
     packed = Counter(piece["doc_id"] for piece in outputs["packing"] if piece["start"] == 0)

@@ -24,7 +24,8 @@ def one_by_one(docs: list[tuple[int, str | None]], n_shards: int) -> dict[int, d
     for doc_id, content in stored:
         size = len(content) + 1
         shard = (2 * before + size) * n_shards // (2 * total)
-        manifest[doc_id] = dict(size=size, text_crc32=crc32(content), shard=shard, slot=filled[shard])
+        place = {"shard": shard, "slot": filled[shard]}
+        manifest[doc_id] = {"size": size, "text_crc32": crc32(content), **place}
         filled[shard] += 1
         before += size
     return manifest
@@ -43,7 +44,8 @@ def test_written_shards_follow_a_chosen_order_with_ties_and_nulls(spark, tmp_pat
     write_shards(docs, assign_shards(docs, 3, [F.length("text")]), str(tmp_path / "shards"))
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
     written = [(row["doc_id"], row["text"]) for f in files for row in pq.read_table(f).to_pylist()]
-    assert written == sorted(enumerate(texts), key=lambda doc: -1 if doc[1] is None else len(doc[1]))
+    by_length = sorted(enumerate(texts), key=lambda doc: -1 if doc[1] is None else len(doc[1]))
+    assert written == by_length
     assert len({file.parent for file in files}) == 3
 
 

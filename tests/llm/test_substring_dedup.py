@@ -55,7 +55,7 @@ def test_exactly_the_words_in_repeated_windows_go(spark, window):
     for doc_id, (text, kept) in enumerate(zip(texts, kept_words(texts, window))):
         row = found[doc_id]
         assert words(row["text"]) == kept
-        assert (row["n_words"], row["n_removed"]) == (len(words(text)), len(words(text)) - len(kept))
+        assert row["n_words"] == len(words(text)) == row["n_removed"] + len(kept)
         assert row["n_removed"] or row["text"] == text
         assert row["with.dot"] == row["cut"] == "other"
 

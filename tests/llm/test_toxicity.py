@@ -34,7 +34,8 @@ def model(examples):
 
 
 def scores(spark, model, texts) -> list[float]:
-    scored = {row["doc_id"]: row["score"] for row in rows_of(with_toxicity(corpus(spark, texts), model))}
+    rows = rows_of(with_toxicity(corpus(spark, texts), model))
+    scored = {row["doc_id"]: row["score"] for row in rows}
     return [scored[doc_id] for doc_id in range(len(texts))]
 
 
