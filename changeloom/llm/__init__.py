@@ -1,8 +1,8 @@
 """Prepare text corpora for training language models: extract, filter, deduplicate, mix and pack.
 
 Operators read their input by column name (``doc_id`` and ``text``, ``vec_id`` and ``embedding``,
-``page_id`` and ``html``). Other columns never affect a result. An operator that adds columns to
-its input replaces any that have the same names.
+``page_id`` and ``html``); ids are integers. Other columns never affect a result. An operator that
+adds columns to its input replaces any that have the same names.
 """
 
 import sys

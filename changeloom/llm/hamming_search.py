@@ -46,7 +46,7 @@ def sign_code(vector: Column) -> Column:
 
 
 def nearest_codes(
-    codes: DataFrame, queries: DataFrame, k: int, shard_size: int = 2**21, block_size: int = 2**14
+    codes: DataFrame, queries: DataFrame, k: int, shard_size: int = 2**21, block_size: int = 2**18
 ) -> DataFrame:
     """The ``k`` nearest codes of each query: ``query_id``, ``rank``, ``vec_id`` and ``distance``.
 
