@@ -80,6 +80,7 @@ class FolderTable:
         self.spark = spark
         self.path = path
         self._files = Files(spark, path)
+        self._seen: tuple[int | None, float] = None, 0
         self._publishing = threading.Lock()
         self._own: dict[int, Published] = {}
         self._superseded_at: dict[int, float] = {}
@@ -119,8 +120,16 @@ class FolderTable:
         self._commit(rows, None, substituted)
 
     def _last_version(self) -> int | None:
-        name = self._files.last_name(f"{self.path}/v[0-9]*")
-        return int(name.removeprefix("v")) if name else None
+        """A stream leaves many versions, so they are listed only if later ones may have expired."""
+        (version, seen_at), now = self._seen, time.monotonic()
+        is_recent = version is not None and now - seen_at < READER_GRACE.total_seconds()
+        if not (is_recent and self._files.exists(self._folder(version))):
+            name = self._files.last_name(f"{self.path}/v[0-9]*")
+            version = int(name.removeprefix("v")) if name else None
+        while version is not None and self._files.exists(self._folder(version + 1)):
+            version += 1
+        self._seen = version, now
+        return version
 
     def _head_if_any(self) -> Commit | None:
         version = self._last_version()
