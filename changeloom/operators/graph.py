@@ -6,7 +6,7 @@ Every pass is written to the shared folder, so lineage stays short and lost exec
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.operators.skew import lookup, lookup_small
+from changeloom.operators.skew import can_broadcast, hot_keys, lookup, lookup_small, salted_join
 from changeloom.reporting import Report
 from changeloom.storage import Staged, stage
 
@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> Staged:
     while graph.size:
         n_files = 2 + graph.size // _ROWS_PER_FILE
         merges.append(stage(_leaders(graph.rows, len(merges)).coalesce(n_files)))
-        graph = stage(_simple(_contract(graph.rows, merges[-1])).coalesce(n_files))
+        graph = stage(_simple(_contract(graph, merges[-1])).coalesce(n_files))
 
     labels = Staged(graph.rows.toDF("node", "component"), 0)
     for leaders in reversed(merges):
@@ -57,9 +57,14 @@ def _leaders(edges: DataFrame, pass_no: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min_by("leader", "rank").alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: Staged) -> DataFrame:
+def _contract(graph: Staged, leaders: Staged) -> DataFrame:
+    edges = graph.rows
     for end in "ab":
-        joined = lookup_small(edges, Staged(leaders.rows.toDF(end, "leader"), leaders.size), [end])
+        table = leaders.rows.toDF(end, "leader")
+        if can_broadcast(leaders):
+            joined = edges.join(F.broadcast(table), end)
+        else:
+            joined = salted_join(edges, table, [end], hot_keys(graph, [end]))
         edges = joined.drop(end).withColumnRenamed("leader", end)
     return edges
 

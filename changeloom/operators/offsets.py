@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from changeloom.model import PARTITION
 from changeloom.operators.records import distinct_records
 from changeloom.operators.running import max_before, min_after, sum_after, with_running
-from changeloom.operators.skew import MAX_BROADCAST_ROWS
+from changeloom.operators.skew import can_broadcast
 from changeloom.storage import Staged, stage
 
 _GROUP_TILES = 16
@@ -72,7 +72,7 @@ def split_at(records: DataFrame, starts: Staged) -> tuple[DataFrame, DataFrame]:
 
 
 def _by_partition(table: Staged) -> DataFrame:
-    return F.broadcast(table.rows) if table.size <= MAX_BROADCAST_ROWS else table.rows
+    return F.broadcast(table.rows) if can_broadcast(table) else table.rows
 
 
 def group_lag(records: DataFrame, commits: DataFrame) -> DataFrame:

@@ -110,8 +110,13 @@ def lookup(staged: Staged, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return salted_join(staged.rows, table, keys, hot_keys(staged, keys))
 
 
+def can_broadcast(table: Staged) -> bool:
+    """Whether a narrow table is small enough to be sent to every task."""
+    return table.size <= MAX_BROADCAST_ROWS
+
+
 def lookup_small(rows: DataFrame, table: Staged, keys: Sequence[str]) -> DataFrame:
     """Left-join stored ``rows`` to a narrow table, which is broadcast if its size allows."""
-    if table.size <= MAX_BROADCAST_ROWS:
+    if can_broadcast(table):
         return rows.join(F.broadcast(table.rows), list(keys), "left")
     return lookup(counted(rows), table.rows, keys)

@@ -3,6 +3,9 @@
 import random
 from collections import defaultdict
 
+import pytest
+
+from changeloom.operators import skew
 from changeloom.operators.graph import connected_components, follow_chains
 
 
@@ -15,7 +18,9 @@ def plain_components(edges) -> set[frozenset]:
     return set(groups.values())
 
 
-def test_components_are_exact_and_named_by_their_smallest_node(spark):
+@pytest.mark.parametrize("most_broadcast", [0, 100, 10_000])
+def test_components_are_exact_and_named_by_their_smallest_node(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
     draw = random.Random(2)
     path = draw.sample(range(2**62, 2**62 + 300), 300)
     edges = [*zip(path, path[1:]), *((-1, leaf) for leaf in range(1000, 1300)), (5000, 5000)]
