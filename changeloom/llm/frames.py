@@ -3,13 +3,23 @@
 from collections.abc import Callable
 from functools import wraps
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeloom.session import temporary_settings
 from changeloom.storage import Staged, scratch_folder, scratch_scope, write_counted
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python 4 MB at a time from now on, unless the session names a size itself.
+
+    A task holds several copies of a batch, all of them outside the heap that Spark manages.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
 
 
 def phase(build: Callable[..., DataFrame]) -> Callable[..., Staged]:

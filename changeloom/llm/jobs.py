@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeloom.llm import warc
+from changeloom.llm.frames import use_small_batches
 from changeloom.llm.hamming_search import nearest_codes, sign_code
 from changeloom.llm.jaccard_join import Similarity, similar_documents
 from changeloom.llm.main_text import with_main_text
@@ -22,6 +23,8 @@ from changeloom.storage import scratch_folder
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of the data folder, in a session that is set up for long texts."""
+    use_small_batches(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -92,18 +95,18 @@ def dedupe_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standard_packing(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The pieces of sequences of 4096 tokens, with a checksum in place of their ids.
+    """The pieces of sequences of 4096 tokens, each with a checksum of its ids.
 
     The tokenizer comes from ``tokenizer_dir``, by default the local folder ``$TOKENIZER_DIR``.
     """
     folder = tokenizer_dir or Path(os.environ["TOKENIZER_DIR"]).absolute().as_uri()
     pieces = pack_documents(docs, f"{folder}/word_bpe_49k.json", end_id=2, by_word=True)
-    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into training sequences."""
-    return standard_packing(read(spark, data_dir, "documents"))
+    """Pack all documents into training sequences, and return where each piece lies."""
+    return standard_packing(read(spark, data_dir, "documents")).drop("ids")
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -7,7 +7,6 @@ sequences of its own with ``k`` pieces (Lee and Lee: "A simple on-line bin-packi
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -17,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeloom.llm.tokens import ID_TYPE, tokenize
+from changeloom.llm.tokens import ID_TYPE, tokenizing
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _SEQUENCES_PER_TASK = 2**36
@@ -32,7 +31,7 @@ def pack_documents(
     max_waste: float = 0.02,
     by_word: bool = False,
 ) -> DataFrame:
-    """Tokenize the documents (see :func:`tokenize`) and place each id in one sequence.
+    """Tokenize the documents (see :func:`tokenizing`) and place each id in one sequence.
 
     Returns a row per piece: ``doc_id``, ``start``, ``length`` and ``doc_tokens`` say which ids of
     which document it holds, ``sequence_id`` and ``offset`` where, and ``ids`` are those ids.
@@ -50,8 +49,8 @@ def pack_documents(
         raise ValueError("capacity must be positive, and max_waste from 0 to 1")
     ordered = docs.select("doc_id", "text").sortWithinPartitions(F.xxhash64("doc_id"), "text")
     schema = ", ".join([*(f"{name} long" for name in _NUMBERS), "ids binary"])
-    tokenized = tokenize(ordered, tokenizer_file, end_id, by_word)
-    return tokenized.mapInArrow(partial(_pack, capacity, max_waste), schema)
+    tokenize = tokenizing(docs.sparkSession, tokenizer_file, end_id, by_word)
+    return ordered.mapInArrow(lambda texts: _pack(capacity, max_waste, tokenize(texts)), schema)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:
@@ -89,7 +88,8 @@ def _pack(
         for sequence_id, pieces in group:
             offset = 0
             for doc_id, doc_tokens, start, ids in pieces:
-                rows.append((doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes()))
+                numbers = doc_id, start, len(ids), doc_tokens, sequence_id, offset
+                rows.append((*numbers, ids.tobytes()))
                 offset += len(ids)
         yield pa.record_batch(list(zip(*rows)), schema=schema)
 

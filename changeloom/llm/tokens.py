@@ -1,14 +1,13 @@
 """Turn texts into token ids inside tasks."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from changeloom.llm.words import ranges, small_batches, split_words, utf8
@@ -20,20 +19,22 @@ ID_TYPE = "<u4"
 _CACHE_SLOTS = 2**22
 _CACHE_IDS = 2**23
 
+type Batches = Iterator[pa.RecordBatch]
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, by_word: bool = False) -> DataFrame:
-    """Per row ``doc_id`` and ``ids``: those of its whole text and then ``end_id``, as bytes.
+
+def tokenizing(
+    spark: SparkSession, tokenizer_file: str, end_id: int, by_word: bool = False
+) -> Callable[[Batches], Batches]:
+    """A step for ``mapInArrow`` that replaces ``text`` by the bytes of its ids and of ``end_id``.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, at any path that Spark can
     read. Set ``by_word`` if the tokenizer drops white space and never looks across it. Each worker
     then encodes a word once and remembers it in a cache of fixed size, which is several times
     faster. A null text is empty.
     """
-    spark = docs.sparkSession
     definition = Files(spark, tokenizer_file).read_text(tokenizer_file)
     shared = spark.sparkContext.broadcast({"definition": definition})
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(partial(_tokenize, shared, by_word, end_id), "doc_id long, ids binary")
+    return partial(_tokenize, shared, by_word, end_id)
 
 
 def _tokenize(
@@ -64,8 +65,8 @@ class _Encoder:
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each text end."""
-        encode = self._tokenizer.encode
-        ids = [encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in texts]
+        encode = partial(self._tokenizer.encode, add_special_tokens=False)
+        ids = [encode(text.decode(errors="replace")).ids for text in texts]
         ends = np.cumsum([len(own) for own in ids], dtype=np.int64)
         return np.fromiter(chain.from_iterable(ids), ID_TYPE), ends
 

@@ -60,7 +60,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into sequences; returns a row per piece."""
+    """Pack every row, repeats included, into sequences; returns the pieces with their ids."""
     return standard_packing(docs)
 
 
