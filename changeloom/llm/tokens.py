@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
-from itertools import chain
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ ID_TYPE = "<u4"
 
 _CACHE_SLOTS = 2**22
 _CACHE_IDS = 2**23
+# New words are encoded so many at a time, with this rare one-byte word after each.
+_WORDS_PER_CALL, _MARK = 128, b" \x01 "
 
 type Batches = Iterator[pa.RecordBatch]
 
@@ -90,7 +92,7 @@ class _WordEncoder(_Encoder):
         return self._pool[ranges(found["start"], found["size"])], ends
 
     def _learn(self, names: np.ndarray, spellings: list[bytes]) -> np.ndarray:
-        ids, ends = super().encode(spellings)
+        ids, ends = self._encode_together(spellings)
         entries = np.empty(len(names), self._slots.dtype)
         entries["name"], entries["size"] = names, np.diff(ends, prepend=0)
         entries["start"] = self._n_pooled + ends - entries["size"]
@@ -101,5 +103,16 @@ class _WordEncoder(_Encoder):
         self._slots[self._slot_of(names)] = entries
         return entries
 
+    def _encode_together(self, spellings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Fewer calls than one per word, unless the mark's id cannot tell the words apart."""
+        mark, _ = super().encode([_MARK])
+        if len(mark) == 1:
+            groups = [_MARK.join(group) + _MARK for group in batched(spellings, _WORDS_PER_CALL)]
+            ids, _ = super().encode(groups)
+            marks = np.flatnonzero(ids == mark)
+            if len(marks) == len(spellings):
+                return np.delete(ids, marks), marks - np.arange(len(marks))
+        return super().encode(spellings)
+
     def _slot_of(self, names: np.ndarray) -> np.ndarray:
         return (names % len(self._slots)).view(np.int64)

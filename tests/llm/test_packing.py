@@ -30,7 +30,7 @@ def made_up_texts() -> list[str | None]:
     draw = random.Random(9)
     texts = [" ".join(prose(draw, draw.choice([2, 9, 30, 200]), 300)) for _ in range(200)]
     texts += ODD_TEXTS
-    return [*texts, "it's <|endoftext|>a ΟΔΟΣ ΟΔΟΣ. İ ́x a\u0085b 12'll", "¶ a¶"]
+    return [*texts, "it's <|endoftext|>a ΟΔΟΣ ΟΔΟΣ. İ ́x a\u0085b 12'll", "\x01 a\x01"]
 
 
 def numbered(spark, texts):
