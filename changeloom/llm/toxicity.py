@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from changeloom.llm.words import Words, ranges, split_words, text_slices, utf8
 
-_WINDOW_WORDS, _PASSAGE_WINDOWS, _MAX_GAIN = 8, 128, 10
+# Windows are so short that zstandard does not try entropy coding, which is slow and blurs the gain.
+_WINDOW_WORDS, _PASSAGE_WINDOWS, _MAX_GAIN = 4, 256, 10
 _DICTIONARY_BYTES = 2**16
 _MIN_MATCH, _SEAL_BYTES = 6, 4
 _STEM_LENGTHS = range(4, 9)
@@ -180,7 +181,7 @@ def _content(words: Iterable[bytes], counts: Counter[bytes]) -> bytes:
 
 def _compressors(dictionaries: Dictionaries) -> list[zstandard.ZstdCompressor]:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY,
+        strategy=zstandard.STRATEGY_GREEDY,
         min_match=_MIN_MATCH,
         search_log=6,
         window_log=18,
@@ -191,7 +192,8 @@ def _compressors(dictionaries: Dictionaries) -> list[zstandard.ZstdCompressor]:
     for content in dictionaries:
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
-        compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
+        compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+        compressors.append(compressor)
     return compressors
 
 
@@ -204,7 +206,9 @@ def _evidence(compressors: list[zstandard.ZstdCompressor], texts: list[bytes]) -
     bounds = zip((words.starts[first] - 1).tolist(), words.ends[last].tolist())
     # The tail always compresses, so that no window is stored as it is, which would hide its gain.
     windows = [words.data[start:end] + b"\1" * 24 for start, end in bounds]
-    toxic, ordinary = (np.fromiter(map(len, map(own.compress, windows)), int) for own in compressors)
+    toxic, ordinary = (
+        np.fromiter(map(len, map(compressor.compress, windows)), int) for compressor in compressors
+    )
 
     counts = []
     for gains in np.split(np.clip(ordinary - toxic, 0, _MAX_GAIN), np.cumsum(n_windows)[:-1]):
