@@ -9,7 +9,8 @@ first pass that brings it together, so the passes unite without listing any pair
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import batched
 from math import acos, ceil, log, log2, pi
 
 import numpy as np
@@ -32,6 +33,8 @@ from changeloom.operators.skew import lookup_small
 from changeloom.storage import stage
 
 _KEY_BITS = 62
+# Each pass shuffles every vector. So many are verified together, which bounds the disk they take.
+_PASSES_AT_ONCE = 2
 
 
 @dataclass(frozen=True)
@@ -88,8 +91,9 @@ def near_duplicate_vectors(vectors: DataFrame, passes: Passes = Passes()) -> Dat
     )
     nodes = _distinct_vectors(named)
     prefix_bits = passes.prefix_bits(nodes.size)
-    places = _places(nodes.rows, passes, prefix_bits).rows
-    reports = _verified(nodes.rows, places, passes).rows
+    placed = _placed(nodes.rows, _places(nodes.rows, passes, prefix_bits).rows).rows
+    groups = batched(range(passes.count(prefix_bits)), _PASSES_AT_ONCE)
+    reports = reduce(DataFrame.union, (_verified(placed, own, passes).rows for own in groups))
     return linked_classes(stage(named.select("id", "digest")), nodes.rows, reports).selectExpr(
         "id AS vec_id", "n_links", "component_id", "id = component_id AS kept"
     )
@@ -165,14 +169,19 @@ def _places(nodes: DataFrame, passes: Passes, prefix_bits: int) -> DataFrame:
 
 
 @phase
-def _verified(nodes: DataFrame, places: DataFrame, passes: Passes) -> DataFrame:
+def _placed(nodes: DataFrame, places: DataFrame) -> DataFrame:
+    return nodes.select("node", "copies", "space", "embedding").join(places, "node")
+
+
+@phase
+def _verified(placed: DataFrame, pass_numbers: tuple[int, ...], passes: Passes) -> DataFrame:
+    own = F.array(*(F.col("places")[pass_no] for pass_no in pass_numbers))
     earlier = F.slice("places", 1, F.col("pass_no"))
     block, first_block, last_block = (
         F.expr(f"`{rank}` DIV {passes.block_size}") for rank in ("rank", "first", "last")
     )
     seats = (
-        nodes.join(places, "node")
-        .select("node", "copies", "space", "embedding", "places", F.inline("places"))
+        placed.select("*", F.inline(own))
         .withColumns(
             {"block": block, "earlier_ranks": earlier["rank"], "earlier_lasts": earlier["last"]}
         )
