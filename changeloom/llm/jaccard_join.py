@@ -10,6 +10,7 @@ Pairs are never shuffled. Lists with the same smallest member merge into one *ce
 meet in a few cells instead of in a list per shingle. Cells are cut into bounded tiles, and a pair
 counts only in the first cell that holds both. Tiles are first screened on small bitmaps, which
 rule out no true pair, so only texts that almost surely have a partner travel to be verified.
+Close copies that crowd a cell are proved to be a clique beforehand, and need no tile among them.
 """
 
 from collections.abc import Iterator
@@ -26,6 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeloom.llm.cliques import clique_reports
 from changeloom.llm.frames import beside, one_row_per_id, phase
 from changeloom.llm.links import (
     TILE,
@@ -43,10 +45,10 @@ from changeloom.llm.shingles import (
     overlaps,
     parity_bitmap,
     ranked_sets,
-    shingle_sets,
+    text_sets,
 )
 from changeloom.llm.words import run_starts, small_batches, split_words, utf8
-from changeloom.operators.skew import lookup, lookup_small
+from changeloom.operators.skew import can_broadcast, lookup, lookup_small
 from changeloom.storage import Staged, stage
 
 # A shingle is common if so many documents hold it within a stretch of so many shingles. The most
@@ -56,7 +58,7 @@ _COMMON_COUNT, _STRETCH, _MAX_COMMON = 4, 2**21, 2**19
 _PAIRS_PER_ENTRY = 32
 _BLOCK_SHINGLES = 2**19
 # What places a set in a tile.
-_SEAT = ["node", "copies", "cell", "earlier_cells", "block", *TILE]
+_SEAT = ["node", "copies", "clique", "cell", "earlier_cells", "block", *TILE]
 
 
 @dataclass(frozen=True)
@@ -90,8 +92,9 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     one shingle; without words, null included, it is linked with nothing. Shingles are compared by
     64-bit names. A repeated id counts once and a null id not at all.
 
-    Equal sets are compared once. Within a group of *different* near copies every pair is counted,
-    which takes quadratic arithmetic, spread over as many tasks as the group has tiles.
+    Equal sets are compared once, and a large group of near copies takes linear work as far as they
+    lie within half the allowed distance of their consensus. Those further out are compared with
+    the whole group, in as many tasks as that makes tiles.
     """
     texts = one_row_per_id(docs, "doc_id").select(F.col("doc_id").cast("long").alias("id"), "text")
     return _classes(texts, similarity).rows
@@ -102,7 +105,10 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     profiles = _profiles(texts, similarity)
     nodes = _distinct_sets(profiles.rows).rows
     cells = _cells(nodes, size_boundary(nodes, similarity)).rows
-    reports = _verified(texts, _screened(nodes, cells, similarity).rows, similarity).rows
+    seats = _seats(nodes, cells, similarity).rows
+    cliques = _cliques(texts, seats, similarity)
+    screened = _screened(nodes, seats, cliques, similarity).rows
+    reports = _verified(texts, screened, similarity).rows.unionByName(cliques.rows)
     items = Staged(profiles.rows.select("id", "n_shingles", "digest"), profiles.size)
     return linked_classes(items, nodes, reports).selectExpr(
         "id AS doc_id", "n_shingles", "n_links", "component_id"
@@ -138,8 +144,7 @@ def _count_common(n_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
     stretch: list[np.ndarray] = []
     for batch in small_batches(batches):
-        words = split_words(utf8(batch["text"]), lower=True)
-        stretch.append(np.concatenate(shingle_sets(words, n_words)))
+        stretch.append(np.concatenate(text_sets(batch["text"], n_words)))
         if sum(map(len, stretch)) >= _STRETCH:
             yield counted(stretch)
             stretch = []
@@ -253,20 +258,71 @@ def _cells(nodes: DataFrame, boundary: int) -> DataFrame:
 
 
 @phase
-def _screened(nodes: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
+def _seats(nodes: DataFrame, cells: DataFrame, similarity: Similarity) -> DataFrame:
+    """A row per set and cell, with the share of a block that the set takes as its ``load``."""
+    load = F.greatest(F.lit(1 / similarity.block_size), F.col("n_shingles") / _BLOCK_SHINGLES)
+    members = cells.join(nodes.select("node", "copies", "n_shingles"), "node")
+    return members.withColumn("load", load).withColumn("cell", F.explode("cells"))
+
+
+@phase
+def _cliques(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links within cliques. A set is tried in its fullest cell, if that outgrows a block."""
+    sizes = seats.groupBy("cell").agg(F.ceil(F.sum("load")).alias("n_blocks"))
+    crowded = stage(sizes.where("n_blocks > 1"))
+    if not crowded.size:
+        return crowded.rows.selectExpr("cell AS node", "0L AS n_links", "cell AS leader")
+    members = stage(
+        lookup_small(seats.select("node", "copies", "cell"), crowded, ["cell"])
+        .where(F.isnotnull("n_blocks"))
+        .groupBy("node", "copies")
+        .agg(F.max(F.struct("n_blocks", F.col("cell").alias("crowd"))).alias("fullest"))
+        .select(F.col("node").alias("id"), "copies", "fullest.*")
+    )
+    loaded = texts.join(members.rows.hint("broadcast" if can_broadcast(members) else "merge"), "id")
+    stored = stage(loaded.withColumnRenamed("id", "node")).rows
+    return clique_reports(stored, similarity.n_words, similarity.ratio)
+
+
+def _in_blocks(seats: DataFrame) -> DataFrame:
+    """Add each seat's ``block`` in its cell, and the ``last_block`` that it has to meet.
+
+    The largest clique of a cell fills the last blocks, which do not meet each other.
+    """
+    loads = seats.groupBy("cell", "clique").agg(F.sum("load").alias("load"))
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("load", "clique")))
+    layouts = (
+        loads.groupBy("cell")
+        .agg(F.sum("load").alias("total"), largest.alias("largest"))
+        .where("total > 1")
+        .selectExpr(
+            "cell",
+            "largest.clique AS largest",
+            "ceil(zeroifnull(largest.load)) AS n_inner",
+            "ceil(total - zeroifnull(largest.load)) AS n_outer",
+        )
+    )
+    is_inner, lot = F.col("clique") == F.col("largest"), F.xxhash64("node")
+    n_inner, n_outer = F.zeroifnull("n_inner"), F.coalesce("n_outer", F.lit(1))
+    block = F.when(is_inner, n_outer + F.pmod(lot, n_inner)).otherwise(F.pmod(lot, n_outer))
+    last_block = F.when(is_inner, n_outer).otherwise(n_outer + n_inner) - 1
+    laid_out = lookup_small(seats, stage(layouts), ["cell"])
+    return laid_out.withColumns({"block": block, "last_block": last_block}).where("last_block >= 0")
+
+
+@phase
+def _screened(
+    nodes: DataFrame, seats: DataFrame, cliques: Staged, similarity: Similarity
+) -> DataFrame:
     """The seats of sets in those tiles where their bitmaps leave them a possible partner."""
-    members = cells.join(nodes.select("node", "n_shingles"), "node")
-    seats = stage(members.withColumn("cell", F.explode("cells"))).rows
-    load = F.greatest(F.count("*") / similarity.block_size, F.sum("n_shingles") / _BLOCK_SHINGLES)
-    crowded = seats.groupBy("cell").agg(F.ceil(load).alias("n_blocks")).where("n_blocks > 1")
-    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    names = Staged(cliques.rows.selectExpr("node", "leader AS clique"), cliques.size)
     seated = (
-        lookup_small(seats, stage(crowded), ["cell"])
-        .join(nodes.select("node", "copies", "bitmap"), "node")
+        _in_blocks(lookup_small(seats, names, ["node"]))
+        .join(nodes.select("node", "bitmap"), "node")
         .withColumn("earlier_cells", F.filter("cells", lambda other: other < F.col("cell")))
-        .withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
+        .withColumn("clique", F.coalesce("clique", "node"))
     )
-    tiled = in_tiles(seated, F.lit(0), n_blocks - 1).select(*_SEAT, "n_shingles", "bitmap")
+    tiled = in_tiles(seated, F.lit(0), F.col("last_block")).select(*_SEAT, "n_shingles", "bitmap")
     return tiled.groupBy("cell", *TILE).applyInArrow(
         lambda tile: _screen_tile(tile, similarity), tiled.select(*_SEAT).schema
     )
@@ -276,7 +332,8 @@ def _due_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of a tile's two sides, and which pairs of them are counted here and nowhere else."""
     low, high = tile_sides(tile)
     earlier = [cells.values.to_numpy() for cells in tile["earlier_cells"]]
-    is_due = overlaps(earlier, low, high) == 0
+    cliques = tile["clique"].to_numpy()
+    is_due = (overlaps(earlier, low, high) == 0) & (cliques[low, None] != cliques[high])
     return low, high, np.triu(is_due, 1) if np.array_equal(low, high) else is_due
 
 
@@ -299,7 +356,7 @@ def _verified(texts: DataFrame, seats: DataFrame, similarity: Similarity) -> Dat
 
 def _join_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     (low, high, is_due), (above, below) = _due_pairs(tile), similarity.ratio
-    sets = shingle_sets(split_words(utf8(tile["text"]), lower=True), similarity.n_words)
+    sets = text_sets(tile["text"], similarity.n_words)
     sizes, shared = np.array([len(own) for own in sets]), overlaps(sets, low, high)
     is_similar = below * shared >= above * (sizes[low, None] + sizes[high] - shared)
     left, right = np.nonzero(is_due & is_similar)

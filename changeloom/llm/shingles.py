@@ -3,8 +3,9 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from changeloom.llm.words import Words, gram_names, ranges, run_starts
+from changeloom.llm.words import Words, gram_names, ranges, run_starts, split_words, utf8
 
 # Shingles are counted in so many slots, by the low bits of their names.
 N_SLOTS = 2**24
@@ -31,9 +32,9 @@ def _sorted_sets(names: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
         yield own[run_starts(own)]
 
 
-def shingle_sets(words: Words, n: int) -> list[np.ndarray]:
-    """The distinct shingles of each text."""
-    return list(_sorted_sets(*_shingles(words, n)))
+def text_sets(texts: pa.Array | pa.ChunkedArray, n: int) -> list[np.ndarray]:
+    """The distinct shingles of each text, with A-Z lower-cased."""
+    return list(_sorted_sets(*_shingles(split_words(utf8(texts), lower=True), n)))
 
 
 def ranked_sets(words: Words, n: int, common_ranks: np.ndarray) -> list[np.ndarray]:

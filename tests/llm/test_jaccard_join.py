@@ -8,6 +8,8 @@ import pytest
 
 from changeloom.llm import jaccard_join
 from changeloom.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
+from changeloom.llm.links import in_tiles
+from changeloom.operators import skew
 from tests.llm.support import ODD_TEXTS, by_id, classes, corpus, prose, words
 
 
@@ -61,6 +63,41 @@ def test_links_are_exact_for_any_boundary_and_blocks(spark, monkeypatch, similar
     assert found == every_pair(texts, similarity)
 
 
+def crowd_of_copies(n_close: int, n_far: int) -> list[str]:
+    """One text with a word of its own at the end of each copy, or with up to a dozen."""
+    draw = random.Random(3)
+    original = prose(draw, 82)
+    endings = [1] * n_close + [draw.randrange(2, 13) for _ in range(n_far)]
+    return [
+        " ".join([*original, *(f"own{number}x{at}" for at in range(n_own))])
+        for number, n_own in enumerate(endings)
+    ]
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 10_000])
+def test_links_are_exact_in_and_around_a_clique(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
+    texts, similarity = crowd_of_copies(n_close=60, n_far=50), Similarity(3, 0.9, 16)
+    texts += texts[::7]
+    found = by_id(similar_documents(corpus(spark, texts), similarity))
+    assert found == every_pair(texts, similarity)
+
+
+def test_a_crowd_of_close_copies_needs_no_tile(spark, monkeypatch):
+    n_seats = []
+
+    def counting(*arguments):
+        tiled = in_tiles(*arguments)
+        n_seats.append(tiled.count())
+        return tiled
+
+    monkeypatch.setattr(jaccard_join, "in_tiles", counting)
+    docs = corpus(spark, crowd_of_copies(n_close=600, n_far=0))
+    found = by_id(similar_documents(docs, Similarity(3, 0.9, 16)))
+    assert n_seats == [0]
+    assert found == dict.fromkeys(range(600), {"n_shingles": 81, "n_links": 599, "component_id": 0})
+
+
 def test_long_lists_move_the_boundary_up(spark):
     def boundary(rank: int) -> int:
         name = int.from_bytes(bytes([rank, *[0] * 7]), signed=True)
