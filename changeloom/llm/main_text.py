@@ -29,6 +29,8 @@ _LINES = {*"p br hr h1 h2 h3 h4 h5 h6 li ul ol dl dt dd pre blockquote address".
 _LINES |= {*"table caption tr th td figure figcaption details summary".split()}
 _LAYOUT = {*"body main article section div center header footer nav aside form menu dialog".split()}
 _BLOCKS = _LINES | _LAYOUT
+# The elements with which a page declares its content.
+_CONTENT = {"article", "main"}
 # Words in a class, id or role that mark page furniture.
 _FURNITURE_WORDS = {
     *"nav navbar navigation menu breadcrumb breadcrumbs pagination masthead banner".split(),
@@ -86,6 +88,14 @@ class _Line(NamedTuple):
     is_declared: bool = False
 
 
+class _Region(NamedTuple):
+    """The lines between a rise of the window sums and the next dive, and the highest sum there."""
+
+    lines: slice
+    length: int
+    peak: int
+
+
 class _Scope(NamedTuple):
     """An open element, and what it or those around it say about the text inside."""
 
@@ -100,28 +110,33 @@ class _Scope(NamedTuple):
 def main_text(source: str, blocks: LineBlocks = LineBlocks()) -> str:
     """The main text of one page.
 
-    Link text has no length, so menus leave no trace in the sums. If a page declares its content
-    with ``article`` or ``main``, each line there is a surge, however short, and no other is.
+    Link text has no length, so menus leave no trace in the sums. The sums are taken over all lines,
+    and their dives cut the page into regions. If some lie in an ``article`` or ``main`` element,
+    only those compete. A region is kept if it surges, or else rises highest, and is large enough.
     """
     lines = list(_Stripper(blocks.window).strip(source))
-    if any(line.is_declared for line in lines):
-        lengths = [line.is_declared * (line.length + blocks.surge) for line in lines]
-    else:
-        lengths = [line.length for line in lines]
-    if not any(lengths):
+    regions = _regions([line.length for line in lines], blocks.window)
+    regions = [region for region in regions if lines[region.lines.start].is_declared] or regions
+    if not regions:
         return ""
 
-    sums = np.convolve(lengths, np.ones(blocks.window, np.int64))
-    surge = min(blocks.surge, sums.max())
+    surge = min(blocks.surge, max(region.peak for region in regions))
+    surging = [region for region in regions if region.peak >= surge]
+    least = blocks.min_share * max(region.length for region in surging)
+    kept = (region.lines for region in surging if region.length >= least)
+    return "\n".join(line.text for own in kept for line in lines[own] if line.text)
+
+
+def _regions(lengths: list[int], window: int) -> list[_Region]:
+    if not any(lengths):
+        return []
+    sums = np.convolve(lengths, np.ones(window, np.int64))
     turns = np.flatnonzero(np.diff(sums > 0, prepend=False, append=False)).reshape(-1, 2)
-    regions = [
-        slice(rise, dive - blocks.window + 1)
-        for rise, dive in turns.tolist()
-        if sums[rise:dive].max() >= surge
-    ]
-    least = blocks.min_share * max(sum(lengths[region]) for region in regions)
-    kept = (region for region in regions if sum(lengths[region]) >= least)
-    return "\n".join(line.text for region in kept for line in lines[region] if line.text)
+    regions = []
+    for rise, dive in turns.tolist():
+        own = slice(rise, dive - window + 1)
+        regions.append(_Region(own, sum(lengths[own]), sums[rise:dive].max()))
+    return regions
 
 
 class _Stripper:
@@ -180,7 +195,7 @@ class _Stripper:
                 n_lines_before=len(self._lines),
                 is_furniture=is_furniture and tag not in ("html", "body", "main"),
                 is_link=tag == "a" or (outer.is_link and tag != "p"),
-                is_declared=outer.is_declared or tag in ("article", "main"),
+                is_declared=outer.is_declared or tag in _CONTENT,
             )
         )
         self._n_open[tag] += 1
@@ -195,17 +210,18 @@ class _Stripper:
             self._end_line()
         self._scopes.pop()
         self._n_open[scope.tag] -= 1
-        if scope.tag == "article" or (scope.tag in _LAYOUT and not self._scopes[-1].is_declared):
-            is_part = scope.tag == "article" or len(self._lines) - scope.n_lines_before > 1
+        if scope.tag in _CONTENT or (scope.tag in _LAYOUT and not self._scopes[-1].is_declared):
+            is_part = scope.tag in _CONTENT or len(self._lines) - scope.n_lines_before > 1
             for edge in scope.n_lines_before, len(self._lines):
                 self._blanks_before[edge] += self._window if is_part else 1
         return scope.tag
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            is_menu = 2 * self._link_length > len(text)
-            length = 0 if is_menu else len(text) - self._link_length
-            self._lines.append(_Line(text, length, self._scopes[-1].is_declared))
+            is_menu, is_declared = 2 * self._link_length > len(text), self._scopes[-1].is_declared
+            # A list of links within the content adds next to nothing, but is no dive.
+            length = int(is_declared) if is_menu else len(text) - self._link_length
+            self._lines.append(_Line(text, length, is_declared))
         self._pieces, self._link_length = [], 0
 
 

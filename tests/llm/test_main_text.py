@@ -46,6 +46,11 @@ PAGES = {
         "Yes",
     ),
     "links in the article": (f"<main><p>{LONG}<p><a href=x>Source</a></main>", f"{LONG}\nSource"),
+    "a teaser in the content does not surge": (
+        f"<main><article><p>{LONG}</article><article><h2>Read next</h2><p>Soon.</article></main>",
+        LONG,
+    ),
+    "text right beside the content": (f"<p>{LONG}</p><main>Short.</main><p>{LONG}</p>", "Short."),
     "a label about the furniture": (f"<div class='post has-comments'>{LONG}</div>", LONG),
     "cut off in a tag": (f"<article><p>{LONG}<a href='x", LONG),
     "an empty article": ("<nav>Home</nav><article><h1></h1></article><footer>Bye</footer>", ""),
@@ -69,12 +74,23 @@ def test_every_row_gets_its_text(spark):
     assert with_main_text(untidy(spark, [], schema)).isEmpty()
 
 
+def article_of(source: str) -> str:
+    article = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", article))
+    return "\n".join(filter(None, blocks))
+
+
+def test_the_distribution_alone_finds_most_articles(data_dir):
+    sources = [page["html"] for page in table_rows(data_dir, "pages")]
+    bare = (re.sub("<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", own) for own in sources)
+    n_exact = sum(main_text(own) == article_of(source) for own, source in zip(bare, sources))
+    assert n_exact >= 0.8 * len(sources)
+
+
 def test_the_job_returns_the_articles_of_the_sample_pages(spark, data_dir):
     found = by_id(extract_main_text(spark, data_dir), "page_id")
     for page in table_rows(data_dir, "pages"):
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(block).split()) for block in re.split("<.*?>", article))
-        text = "\n".join(filter(None, blocks))
+        text = article_of(page["html"])
         row = found.pop(page["page_id"])
         assert row == {"url": page["url"], "text": text, "n_chars": len(text)}
     assert not found
