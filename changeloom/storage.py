Compact session state after each batch in sync_restart

Symptom: sync_restart spent more CPU per session the more sessions had closed before, above all after the restart.
Evidence: RocksDB kept a deletion marker per closed session, and each lookup stepped over them. On 774,490 records the resumed state stage took 7 CPU s for 128,044 rows, the first one 3 s for 193,264.
Fix: The streaming sync ends each batch with a compacted snapshot instead of a change log, so a restart loads only open sessions. Where Hadoop cannot upload snapshots, change logs stay.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2322 -> 1249 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 109 -> 39 s, peak JVM execution memory of a task 147 -> 147 MB; at 6 GB of input CPU 28139 -> 4038 s, shuffle 8.86 -> 8.86 GB, spill 0.00 -> 0.00 GB, read 13.25 -> 13.25 GB, longest task 1024 -> 44 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1818 -> 1110 s, shuffle 1.46 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 67 -> 26 s, peak JVM execution memory of a task 147 -> 147 MB.

@@ -11,6 +11,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +105,16 @@ class Published(Files):
         self._system.delete(self._path(f"{self._root}/{part}"), True)
 
 
+def can_upload(spark: SparkSession) -> bool:
+    """Whether Hadoop can copy from local disk. It cannot if ``fs.file.impl`` is the raw system."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    try:
+        spark._jvm.org.apache.hadoop.fs.FileSystem.getLocal(settings)
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def unique_path(parent: str, purpose: str) -> str:
     return f"{parent.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 

@@ -72,6 +72,7 @@ class Journal:
         ends: bool = True,
         arrange: Step = lambda rows: rows,
         order: str = "arrival_ts",
+        keeps_sessions: bool = False,
     ) -> None:
         """Finish what an earlier run left undone, then process the new records and stop.
 
@@ -84,10 +85,11 @@ class Journal:
                 open. The next run then starts with empty state.
             arrange: A batch step on the narrow rows before they are sorted.
             order: The timestamp column by which they are sorted.
+            keeps_sessions: Whether the query's state is open sessions; see :func:`start`.
         """
         last = self._last_leg()
         if last and not self._files.exists(f"{self._path(last.number)}/done"):
-            self._process(last, consume)
+            self._process(last, consume, keeps_sessions)
         with scratch_scope():
             positions = self._positions(last) if last else None
             new = self._take_in(decode(beyond(records, positions) if last else records))
@@ -97,7 +99,7 @@ class Journal:
             leg = self._draft_leg(draft, Staged(arrange(new.rows), new.size), order, last, ends)
             self._files.make_folder(f"{self._folder}/legs")
             published = draft.publish("leg", self._path(leg.number))
-            self._process(leg, consume)
+            self._process(leg, consume, keeps_sessions)
             published.remove(f"stream-{leg.stream}")
 
     def _path(self, number: int) -> str:
@@ -156,17 +158,23 @@ class Journal:
         draft.create_text(f"{folder}/leg.json", json.dumps(asdict(leg)))
         return leg
 
-    def _process(self, leg: _Leg, consume: Consumer) -> None:
+    def _process(self, leg: _Leg, consume: Consumer, keeps_sessions: bool) -> None:
         reader = self._spark.readStream.schema(StructType.fromJson(leg.schema))
         reader = reader.options(maxFilesPerTrigger=self._cores, maxFileAge="36500d")
         writer = consume(reader.parquet(f"{self._folder}/legs/*/stream-{leg.stream}"))
         checkpoint = f"{self._folder}/checkpoint-{leg.stream}"
-        self._run(writer, checkpoint, leg.n_rows if leg.ends else None)
+        self._run(writer, checkpoint, leg.n_rows if leg.ends else None, keeps_sessions)
         self._files.create_text(f"{self._path(leg.number)}/done", "")
 
-    def _run(self, writer: DataStreamWriter, checkpoint: str, n_rows: int | None = None) -> None:
-        query = start(self._spark, writer.trigger(availableNow=True), checkpoint, n_rows)
-        self._report.follow(query)
+    def _run(
+        self,
+        writer: DataStreamWriter,
+        checkpoint: str,
+        n_rows: int | None = None,
+        keeps_sessions: bool = False,
+    ) -> None:
+        writer = writer.trigger(availableNow=True)
+        self._report.follow(start(self._spark, writer, checkpoint, n_rows, keeps_sessions))
 
     @property
     def _cores(self) -> int:

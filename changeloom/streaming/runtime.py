@@ -16,7 +16,7 @@ from changeloom.functions.clock import MILLISECOND, interval_text
 from changeloom.model import POSITION
 from changeloom.session import temporary_settings
 from changeloom.sinks.folder import Receipt
-from changeloom.storage import Files, scratch_scope
+from changeloom.storage import Files, can_upload, scratch_scope
 
 NO_DELAY = timedelta(0)
 
@@ -33,6 +33,14 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# RocksDB keeps a marker for each removed row until it compacts, and the search for a key's sessions
+# steps over all markers up to the next live key. Spark compacts only for a snapshot, and a restart
+# from change logs would bring the markers back, so each batch ends in a compacted snapshot.
+_SESSION_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "false",
+    "spark.sql.streaming.stateStore.rocksdb.compactOnCommit": "true",
+}
+
 # On a mounted disk Hadoop starts processes for each file that is created, and several more for
 # Spark's default way of renaming one. It also keeps checksums there, so Spark need not.
 _LOCAL_DISK_SETTINGS = {
@@ -81,7 +89,11 @@ def useful_width(n_records: int, most: int) -> int:
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, n_records: int | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    n_records: int | None = None,
+    keeps_sessions: bool = False,
 ) -> StreamingQuery:
     """Start or resume a query.
 
@@ -91,10 +103,13 @@ def start(
         checkpoint: Where its position and state are kept.
         n_records: All that it will ever read, if that is known. A stream cannot coalesce its
             partitions and each writes files in every batch, so a short one gets few of them.
+        keeps_sessions: Whether its state is open sessions. Each batch then rewrites that state
+            without the closed ones, which would not pay for state that grows with the log.
     """
+    of_state = _SESSION_STATE_SETTINGS if keeps_sessions and can_upload(spark) else {}
     on_disk = _LOCAL_DISK_SETTINGS if Files(spark, checkpoint).is_local() else {}
     one_per_core = {_WIDTH: str(spark.sparkContext.defaultParallelism)}
-    wanted = {**_STREAM_SETTINGS, **on_disk, **one_per_core}
+    wanted = {**_STREAM_SETTINGS, **of_state, **on_disk, **one_per_core}
     settings = {name: spark.conf.get(name, None) or value for name, value in wanted.items()}
     if n_records is not None:
         settings[_WIDTH] = str(useful_width(n_records, int(settings[_WIDTH])))

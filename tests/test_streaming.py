@@ -1,7 +1,9 @@
 """Streams give the same result however they are cut, stopped or interrupted."""
 
+import json
 import time
 from datetime import UTC, datetime, timedelta
+from zipfile import ZipFile
 
 import pyarrow.parquet as pq
 import pytest
@@ -34,6 +36,15 @@ CUT_FINELY = {
 }
 
 
+@pytest.fixture
+def uploading(spark):
+    """A session on Hadoop's usual local file system, which can upload snapshots of state."""
+    session = spark.newSession()
+    session.conf.set("fs.file.impl", "org.apache.hadoop.fs.LocalFileSystem")
+    session.conf.set("fs.file.impl.disable.cache", "true")
+    return session
+
+
 def as_stream(spark, folder, rows):
     return stream_table(spark, write_tables(folder / "in", change_log=rows), "change_log")
 
@@ -47,6 +58,16 @@ def files_below(folder) -> set:
     return {(path, path.stat().st_mtime_ns) for path in folder.rglob("*.parquet")}
 
 
+def last_snapshots(output) -> list[dict]:
+    """What each state partition restarts from. It must have no changes to replay."""
+    snapshots = []
+    for partition in output.glob("journal/checkpoint-0/state/*/[0-9]*"):
+        assert not list(partition.glob("*.changelog"))
+        with ZipFile(max(partition.glob("*.zip"), key=lambda path: int(path.stem))) as snapshot:
+            snapshots.append(json.loads(snapshot.read("metadata").splitlines()[-1]))
+    return snapshots
+
+
 @pytest.mark.parametrize("job", CUT_FINELY, ids=lambda job: job.__name__)
 def test_the_cut_into_batches_does_not_matter(spark, odd_dir, job, monkeypatch):
     monkeypatch.setattr(journal, "ROWS_PER_FILE", 130)
@@ -88,6 +109,29 @@ def test_a_stop_closes_nothing_and_a_start_without_records_changes_nothing(spark
     assert sorted((tmp_path / "target").iterdir()) == versions
 
 
+def test_a_stop_leaves_no_trace_of_closed_sessions_in_the_state(uploading, tmp_path):
+    log = [change(PARENTS, 10 * key, f"t{key}", Id=key) for key in range(1, 2001)]
+    run, target = Run(uploading, str(tmp_path)), empty_target(uploading, tmp_path)
+    sync_new_records(run, as_stream(uploading, tmp_path, log), target, ends=False)
+    assert target.read().count() == len(log) - 1
+
+    snapshots = last_snapshots(tmp_path)
+    n_bytes = sum(file["sizeBytes"] for snapshot in snapshots for file in snapshot["sstFiles"])
+    assert sum(snapshot["numKeys"] for snapshot in snapshots) == 1
+    assert n_bytes < 2 * len(log)
+
+
+@pytest.mark.parametrize("session", ["spark", "uploading"])
+def test_a_restart_copes_with_repeated_and_empty_records(request, session, tmp_path):
+    log = [change(PARENTS, t, f"t{99 - t}", Id=t % 7, PatientFirstName=f"{t}") for t in range(60)]
+    log += [change(PARENTS, 28, "across", Id=8), change(CHILDREN, 33, "across", Id=5, SampleId=8)]
+    log += [record(PARENTS, 29, None), change(PARENTS, 31, None, Id=9), change(PARENTS, 32, "bare")]
+    data_dir = write_tables(tmp_path, change_log=log * 2)
+    rows = rows_of(stream_sync.sync_restart(request.getfixturevalue(session), data_dir))
+    assert_same_rows(rows, sql_rows(data_dir, sync_sql.SYNCED_TARGET))
+    assert [row["updated_at"] for row in rows if row["child_id"] == 5] == [at(38)]
+
+
 @pytest.mark.parametrize("is_written", [False, True], ids=["before the write", "after the write"])
 def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, odd_dir, tmp_path, is_written):
     class Crashing(FolderTarget):
