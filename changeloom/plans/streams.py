Keep only open sessions in the state of stream_sessions

Symptom: stream_sessions spent more than half of its CPU on stream state and shuffled the log three times.
Evidence: To drop copies it shuffled 730,637 of 774,490 records and stored a state row for each. The three state stages took 22 of 39 CPU s, and closed sessions stayed as deletion markers that later lookups step over.
Fix: Copies are dropped where the journal's sort has already brought them together, so the stream stores sessions only and compacts them after each batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1559 -> 760 s, shuffle 0.89 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 54 -> 28 s, peak JVM execution memory of a task 277 -> 235 MB; at 6 GB of input CPU 22328 -> 2804 s, shuffle 5.34 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 6.44 -> 6.43 GB, longest task 540 -> 42 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 1547 -> 814 s, shuffle 0.89 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.08 GB, longest task 55 -> 28 s, peak JVM execution memory of a task 277 -> 235 MB.

@@ -5,6 +5,7 @@ A later run on the same ``output`` adds what the new records give, however old t
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -27,26 +28,31 @@ from changeloom.streaming.stalls import statuses, watching_writer
 
 
 def _play_changes(
-    run: Run, data_dir: str, columns: Sequence[str], consume: Consumer, ends: bool = True
+    run: Run, data_dir: str, columns: Sequence[str], consume: Consumer, **options
 ) -> None:
     records = stream_table(run.spark, data_dir, "change_log")
-    run.journal().play(records, narrowing(columns, report=run.report), consume, ends)
+    run.journal().play(records, narrowing(columns, report=run.report), consume, **options)
 
 
 def _append_results(
-    run: Run, data_dir: str, columns: Sequence[str], query: Step, name: str
+    run: Run, data_dir: str, columns: Sequence[str], query: Step, name: str, **options
 ) -> DataFrame:
     table = run.table(name)
-    _play_changes(
-        run, data_dir, columns, lambda rows: each_batch(query(on_record_time(rows)), table.append)
-    )
+
+    def consume(rows: DataFrame) -> DataStreamWriter:
+        return each_batch(query(on_record_time(rows)), table.append)
+
+    _play_changes(run, data_dir, columns, consume, **options)
     return table.read()
 
 
 def stream_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Emit each transaction session once it has been silent for 5 seconds."""
     with job_run(spark, "stream_sessions", output) as run:
-        return _append_results(run, data_dir, ["tx_id"], closed_sessions, "sessions")
+        sessions = partial(closed_sessions, has_copies=False)
+        return _append_results(
+            run, data_dir, ["tx_id"], sessions, "sessions", keeps_sessions=True, distinct=True
+        )
 
 
 def stream_actions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -22,6 +22,7 @@ from changeloom.functions.clock import micros
 from changeloom.model import POSITION
 from changeloom.operators.offsets import beyond, positions_reached
 from changeloom.reporting import Report
+from changeloom.session import temporary_settings
 from changeloom.storage import (
     Files,
     OwnFolder,
@@ -30,7 +31,7 @@ from changeloom.storage import (
     scratch_scope,
     write_counted,
 )
-from changeloom.streaming.runtime import start, useful_width
+from changeloom.streaming.runtime import each_record_once, start, stream_width, useful_width
 
 ROWS_PER_FILE = 500_000
 
@@ -53,6 +54,7 @@ class _Leg:
     n_rows: int
     n_positions: int
     schema: dict
+    distinct: bool = False
 
 
 class Journal:
@@ -73,6 +75,7 @@ class Journal:
         arrange: Step = lambda rows: rows,
         order: str = "arrival_ts",
         keeps_sessions: bool = False,
+        distinct: bool = False,
     ) -> None:
         """Finish what an earlier run left undone, then process the new records and stop.
 
@@ -86,6 +89,8 @@ class Journal:
             arrange: A batch step on the narrow rows before they are sorted.
             order: The timestamp column by which they are sorted.
             keeps_sessions: Whether the query's state is open sessions; see :func:`start`.
+            distinct: Whether the query gets each record only once. Sorting brings the copies
+                together, so dropping them takes neither a shuffle nor state.
         """
         last = self._last_leg()
         if last and not self._files.exists(f"{self._path(last.number)}/done"):
@@ -96,7 +101,8 @@ class Journal:
             if last and not new.size and (last.ends or not ends):
                 return
             draft = scratch_folder(self._spark, "draft", self._folder)
-            leg = self._draft_leg(draft, Staged(arrange(new.rows), new.size), order, last, ends)
+            new = Staged(arrange(new.rows), new.size)
+            leg = self._draft_leg(draft, new, order, last, ends, distinct)
             self._files.make_folder(f"{self._folder}/legs")
             published = draft.publish("leg", self._path(leg.number))
             self._process(leg, consume, keeps_sessions)
@@ -128,7 +134,13 @@ class Journal:
         return Staged(stored, sum(counts))
 
     def _draft_leg(
-        self, draft: OwnFolder, new: Staged, order: str, last: _Leg | None, ends: bool
+        self,
+        draft: OwnFolder,
+        new: Staged,
+        order: str,
+        last: _Leg | None,
+        ends: bool,
+        distinct: bool,
     ) -> _Leg:
         before = self._positions(last).rows if last else None
         clock = F.unix_micros("arrival_ts")
@@ -149,21 +161,34 @@ class Journal:
             n_rows=new.size,
             n_positions=write_counted(positions_reached(new.rows, before), f"{folder}/positions"),
             schema=rows.schema.jsonValue(),
+            distinct=distinct,
         )
-        n_files = max(useful_width(new.size, self._cores), math.ceil(new.size / ROWS_PER_FILE))
+        width = self._files_per_batch(leg)
+        rows_per_file = ROWS_PER_FILE * self._cores / width
+        n_files = max(useful_width(new.size, width), math.ceil(new.size / rows_per_file))
         in_order = rows.repartitionByRange(n_files, order, *POSITION)
+        if distinct:
+            in_order = each_record_once(in_order, *rows.columns)
         in_order.write.parquet(f"{folder}/stream-{leg.stream}")
         # A file stream takes the oldest files first.
         draft.date_by_name(f"leg/stream-{leg.stream}/part-*")
         draft.create_text(f"{folder}/leg.json", json.dumps(asdict(leg)))
         return leg
 
+    def _files_per_batch(self, leg: _Leg) -> int:
+        """Copies are dropped in memory, so that work is spread like a shuffle of the stream."""
+        return max(self._cores, stream_width(self._spark)) if leg.distinct else self._cores
+
     def _process(self, leg: _Leg, consume: Consumer, keeps_sessions: bool) -> None:
+        width = self._files_per_batch(leg)
         reader = self._spark.readStream.schema(StructType.fromJson(leg.schema))
-        reader = reader.options(maxFilesPerTrigger=self._cores, maxFileAge="36500d")
+        reader = reader.options(maxFilesPerTrigger=width, maxFileAge="36500d")
         writer = consume(reader.parquet(f"{self._folder}/legs/*/stream-{leg.stream}"))
         checkpoint = f"{self._folder}/checkpoint-{leg.stream}"
-        self._run(writer, checkpoint, leg.n_rows if leg.ends else None, keeps_sessions)
+        # Spark would pack the files of a batch into one task per core.
+        spread = {"spark.sql.files.minPartitionNum": str(width)} if width > self._cores else {}
+        with temporary_settings(self._spark, spread):
+            self._run(writer, checkpoint, leg.n_rows if leg.ends else None, keeps_sessions)
         self._files.create_text(f"{self._path(leg.number)}/done", "")
 
     def _run(

@@ -22,13 +22,20 @@ from changeloom.rules import DEFAULT_GAP
 from changeloom.streaming.runtime import each_record_once
 
 
-def closed_sessions(records: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
-    """Each session once it has closed, with its size and the kind of its last event."""
+def closed_sessions(
+    records: DataFrame, gap: timedelta = DEFAULT_GAP, has_copies: bool = True
+) -> DataFrame:
+    """Each session once it has closed, with its size and the kind of its last event.
+
+    A stream that ``has_copies`` of records pays a shuffle and a row of state per record for them.
+    """
     measures = {
         "n_events": count_of(*EVENT_KINDS),
         "last": Measure(F.max, F.struct(*ARRIVAL_ORDER, "kind")),
     }
-    events = each_record_once(records.where(is_usable()), "tx_id", "kind")
+    events = records.where(is_usable())
+    if has_copies:
+        events = each_record_once(events, "tx_id", "kind")
     sessions = sessionize(events, measures, gap)
     return sessions.select(*SESSION, "start_ts", "n_events", F.col("last.kind").alias("last_kind"))
 

@@ -65,6 +65,7 @@ def each_record_once(stream: DataFrame, *columns: str) -> DataFrame:
     """The position, time and given columns of each record, once the watermark has passed it.
 
     Unlike ``dropDuplicates``, an aggregation combines the copies of a record before the shuffle.
+    Stored rows need no watermark, and no shuffle if they are partitioned by time and position.
     """
     identity = dict.fromkeys([*POSITION, "arrival_ts", "clock", *columns])
     return stream.groupBy(*identity).count().drop("count")
@@ -88,6 +89,11 @@ def useful_width(n_records: int, most: int) -> int:
     return min(most, max(2, math.ceil(n_records / _LEAST_RECORDS_PER_PARTITION)))
 
 
+def stream_width(spark: SparkSession) -> int:
+    """The tasks that a stream spreads a shuffle over: the session's choice, or one per core."""
+    return int(spark.conf.get(_WIDTH, None) or spark.sparkContext.defaultParallelism)
+
+
 def start(
     spark: SparkSession,
     writer: DataStreamWriter,
@@ -108,8 +114,7 @@ def start(
     """
     of_state = _SESSION_STATE_SETTINGS if keeps_sessions and can_upload(spark) else {}
     on_disk = _LOCAL_DISK_SETTINGS if Files(spark, checkpoint).is_local() else {}
-    one_per_core = {_WIDTH: str(spark.sparkContext.defaultParallelism)}
-    wanted = {**_STREAM_SETTINGS, **of_state, **on_disk, **one_per_core}
+    wanted = {**_STREAM_SETTINGS, **of_state, **on_disk, _WIDTH: str(stream_width(spark))}
     settings = {name: spark.conf.get(name, None) or value for name, value in wanted.items()}
     if n_records is not None:
         settings[_WIDTH] = str(useful_width(n_records, int(settings[_WIDTH])))

@@ -132,6 +132,20 @@ def test_a_restart_copes_with_repeated_and_empty_records(request, session, tmp_p
     assert [row["updated_at"] for row in rows if row["child_id"] == 5] == [at(38)]
 
 
+def test_sessions_are_the_only_state_and_copies_count_once(uploading, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "ROWS_PER_FILE", 8)
+    log = [change(PARENTS, 0, "t", Id=1), change(CHILDREN, 0, "t"), change(PARENTS, 9, "t", "d")]
+    log += [record(PARENTS, 5, None), change(PARENTS, 5, None, Id=1)]
+    data_dir = write_tables(tmp_path / "in", change_log=log * 2 + log[:1] * 20)
+    sessions = rows_of(streams.stream_sessions(uploading, data_dir, str(tmp_path)))
+    assert sorted((row["close_ts"], row["n_events"], row["last_kind"]) for row in sessions) == [
+        (at(5), 2, "child_upsert"),
+        (at(14), 1, "parent_delete"),
+    ]
+    assert len(list(tmp_path.glob("journal/checkpoint-0/state/[0-9]*"))) == 1
+    assert {snapshot["numKeys"] for snapshot in last_snapshots(tmp_path)} == {0}
+
+
 @pytest.mark.parametrize("is_written", [False, True], ids=["before the write", "after the write"])
 def test_a_crash_inside_a_batch_loses_and_repeats_nothing(spark, odd_dir, tmp_path, is_written):
     class Crashing(FolderTarget):
