@@ -97,7 +97,7 @@ def stream_joined_view(spark: SparkSession, data_dir: str, output: str | None =
     with job_run(spark, "stream_joined_view", output) as run:
         view = JoinedView(run)
         view.ensure_loaded(*read_exports(spark, data_dir))
-        _play_changes(run, data_dir, VERSION_COLUMNS, view.writer, ends=False)
+        _play_changes(run, data_dir, VERSION_COLUMNS, view.writer, ends=False, order=None)
         view.compact()
         return view.read()
 

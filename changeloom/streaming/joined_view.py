@@ -22,7 +22,7 @@ from changeloom.model import (
 )
 from changeloom.operators.decoding import is_usable
 from changeloom.operators.exports import wide_rows
-from changeloom.operators.skew import lookup_small
+from changeloom.operators.skew import can_broadcast, lookup_small, salted_join
 from changeloom.runs import Run
 from changeloom.sinks.folder import Receipt
 from changeloom.sinks.target import FolderTarget, ensure_loaded
@@ -68,15 +68,16 @@ class JoinedView:
             self._versions.replace(_last(self._versions.read()))
 
     def _apply(self, versions: DataFrame, receipt: Receipt) -> None:
-        changed = stage(_last(versions), self._spark)
-        if not changed.size:
+        earlier = self._versions.read()
+        self._versions.append(_last(versions), receipt)
+        head = self._versions.head()
+        # A batch without versions leaves no receipt; any other is the last part, also if repeated.
+        if not head.covers(receipt):
             return
-        self._versions.append(changed.rows, receipt)
+        changed = Staged(self._versions.read_parts(head.parts[-1:]), head.parts[-1].n_rows)
         known = self._versions.read()
-        # A note concerns every sample that any of its versions names, so a move updates both.
-        named = _among(known, changed, _SOURCE_ROW).select("sample_id").dropna()
-        samples = stage(named.distinct())
-        relevant = stage(_among(known, samples, ["sample_id"]).select(*_SOURCE_ROW).distinct())
+        samples = stage(_concerned_samples(earlier, changed))
+        relevant = stage(_source_rows(known, samples))
         deciding = _last(_among(known, relevant, _SOURCE_ROW))
         current = stage(deciding.where(is_kind(*UPSERT_KINDS))).rows
 
@@ -98,6 +99,24 @@ def _last(versions: DataFrame) -> DataFrame:
     return last.select(*_SOURCE_ROW, "last.*")
 
 
+def _concerned_samples(earlier: DataFrame, changed: Staged) -> DataFrame:
+    """A note concerns every sample that any of its versions names, so a move updates both."""
+    former = _among(earlier.where("NOT is_parent"), changed, _SOURCE_ROW)
+    return changed.rows.select("sample_id").union(former.select("sample_id")).dropna().distinct()
+
+
+def _source_rows(known: DataFrame, samples: Staged) -> DataFrame:
+    """The keys of the samples themselves, and of the notes that have ever named one of them."""
+    notes = _among(known.where("NOT is_parent"), samples, ["sample_id"])
+    parents = samples.rows.selectExpr("true AS is_parent", "sample_id AS key")
+    return parents.unionByName(notes.select(*_SOURCE_ROW).distinct())
+
+
 def _among(rows: DataFrame, wanted: Staged, keys: list[str]) -> DataFrame:
     marked = Staged(wanted.rows.select(*keys, F.lit(True).alias("is_wanted")), wanted.size)
-    return lookup_small(rows, marked, keys).where("is_wanted").drop("is_wanted")
+    if keys == _SOURCE_ROW and not can_broadcast(marked):
+        # A source row has one version per batch at most, so a search for hot keys would find none.
+        found = salted_join(rows, marked.rows, keys, hot=None)
+    else:
+        found = lookup_small(rows, marked, keys)
+    return found.where("is_wanted").drop("is_wanted")

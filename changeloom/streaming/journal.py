@@ -5,6 +5,7 @@ therefore has two queries. The first reads the records beyond the stored positio
 where they are read. Its narrow rows are sorted by time into a *leg* of the journal, which is
 committed together with the new positions. The second query reads that leg in bounded batches. No
 record is late, no payload is copied or shuffled, and state is bounded by a batch, not by the log.
+For a query that needs no order, the narrow rows become the leg as they are.
 """
 
 import json
@@ -55,6 +56,7 @@ class _Leg:
     n_positions: int
     schema: dict
     distinct: bool = False
+    is_sorted: bool = True
 
 
 class Journal:
@@ -73,7 +75,7 @@ class Journal:
         consume: Consumer,
         ends: bool = True,
         arrange: Step = lambda rows: rows,
-        order: str = "arrival_ts",
+        order: str | None = "arrival_ts",
         keeps_sessions: bool = False,
         distinct: bool = False,
     ) -> None:
@@ -87,7 +89,8 @@ class Journal:
             ends: Whether time runs out after the last record, which closes everything that is
                 open. The next run then starts with empty state.
             arrange: A batch step on the narrow rows before they are sorted.
-            order: The timestamp column by which they are sorted.
+            order: The timestamp column by which they are sorted. Without one they go on as they
+                were decoded: with no ``clock``, not arranged, and with their copies.
             keeps_sessions: Whether the query's state is open sessions; see :func:`start`.
             distinct: Whether the query gets each record only once. Sorting brings the copies
                 together, so dropping them takes neither a shuffle nor state.
@@ -97,12 +100,19 @@ class Journal:
             self._process(last, consume, keeps_sessions)
         with scratch_scope():
             positions = self._positions(last) if last else None
-            new = self._take_in(decode(beyond(records, positions) if last else records))
+            rows = decode(beyond(records, positions) if last else records)
+            # Unsorted files are renamed into the leg, so they need its file system and file size.
+            intake = scratch_folder(self._spark, "intake", None if order else self._folder)
+            file_size = {} if order else {"spark.sql.files.maxRecordsPerFile": str(ROWS_PER_FILE)}
+            with temporary_settings(self._spark, file_size):
+                new = self._take_in(intake, rows)
             if last and not new.size and (last.ends or not ends):
                 return
             draft = scratch_folder(self._spark, "draft", self._folder)
             new = Staged(arrange(new.rows), new.size)
             leg = self._draft_leg(draft, new, order, last, ends, distinct)
+            if not leg.is_sorted:
+                intake.publish("rows", f"{draft.path}/leg/stream-{leg.stream}")
             self._files.make_folder(f"{self._folder}/legs")
             published = draft.publish("leg", self._path(leg.number))
             self._process(leg, consume, keeps_sessions)
@@ -121,8 +131,7 @@ class Journal:
         stored = self._spark.read.parquet(f"{self._path(leg.number)}/positions")
         return Staged(stored, leg.n_positions)
 
-    def _take_in(self, rows: DataFrame) -> Staged:
-        intake = scratch_folder(self._spark, "intake")
+    def _take_in(self, intake: OwnFolder, rows: DataFrame) -> Staged:
         path, counts = f"{intake.path}/rows", []
         intake.make_folder(path)
 
@@ -137,21 +146,15 @@ class Journal:
         self,
         draft: OwnFolder,
         new: Staged,
-        order: str,
+        order: str | None,
         last: _Leg | None,
         ends: bool,
         distinct: bool,
     ) -> _Leg:
         before = self._positions(last).rows if last else None
-        clock = F.unix_micros("arrival_ts")
-        if last and not last.ends:
-            so_far = before.agg(F.unix_micros(F.max("last_ts"))).first()[0]
-            clock = F.greatest(clock, F.lit(so_far))
-        rows = new.rows.withColumn("clock", F.timestamp_micros(clock + micros(_CLOCK_LEAD)))
-        if ends:
-            end = F.timestamp_micros(F.lit(_END_OF_TIME))
-            tick = self._spark.range(0, 1, 1, 1).select(end.alias(order), end.alias("clock"))
-            rows = rows.unionByName(tick, allowMissingColumns=True)
+        rows = new.rows
+        if order:
+            rows = self._with_clock(rows, order, before if last and not last.ends else None, ends)
 
         folder = f"{draft.path}/leg"
         leg = _Leg(
@@ -162,27 +165,56 @@ class Journal:
             n_positions=write_counted(positions_reached(new.rows, before), f"{folder}/positions"),
             schema=rows.schema.jsonValue(),
             distinct=distinct,
+            is_sorted=bool(order),
         )
+        if order:
+            self._write_sorted(draft, rows, order, leg)
+        draft.create_text(f"{folder}/leg.json", json.dumps(asdict(leg)))
+        return leg
+
+    def _with_clock(
+        self, rows: DataFrame, order: str, resumed_at: DataFrame | None, ends: bool
+    ) -> DataFrame:
+        clock = F.unix_micros("arrival_ts")
+        if resumed_at is not None:
+            so_far = resumed_at.agg(F.unix_micros(F.max("last_ts"))).first()[0]
+            clock = F.greatest(clock, F.lit(so_far))
+        rows = rows.withColumn("clock", F.timestamp_micros(clock + micros(_CLOCK_LEAD)))
+        if ends:
+            end = F.timestamp_micros(F.lit(_END_OF_TIME))
+            tick = self._spark.range(0, 1, 1, 1).select(end.alias(order), end.alias("clock"))
+            rows = rows.unionByName(tick, allowMissingColumns=True)
+        return rows
+
+    def _write_sorted(self, draft: OwnFolder, rows: DataFrame, order: str, leg: _Leg) -> None:
         width = self._files_per_batch(leg)
         rows_per_file = ROWS_PER_FILE * self._cores / width
-        n_files = max(useful_width(new.size, width), math.ceil(new.size / rows_per_file))
+        n_files = max(useful_width(leg.n_rows, width), math.ceil(leg.n_rows / rows_per_file))
         in_order = rows.repartitionByRange(n_files, order, *POSITION)
-        if distinct:
+        if leg.distinct:
             in_order = each_record_once(in_order, *rows.columns)
-        in_order.write.parquet(f"{folder}/stream-{leg.stream}")
+        in_order.write.parquet(f"{draft.path}/leg/stream-{leg.stream}")
         # A file stream takes the oldest files first.
         draft.date_by_name(f"leg/stream-{leg.stream}/part-*")
-        draft.create_text(f"{folder}/leg.json", json.dumps(asdict(leg)))
-        return leg
 
     def _files_per_batch(self, leg: _Leg) -> int:
         """Copies are dropped in memory, so that work is spread like a shuffle of the stream."""
         return max(self._cores, stream_width(self._spark)) if leg.distinct else self._cores
 
+    def _bytes_per_batch(self, leg: _Leg) -> int:
+        """Unsorted files differ in size; so many bytes hold about the rows of a sorted batch."""
+        n_bytes = self._files.size(f"{self._path(leg.number)}/stream-{leg.stream}")
+        return max(1, n_bytes * self._cores * ROWS_PER_FILE // max(1, leg.n_rows))
+
     def _process(self, leg: _Leg, consume: Consumer, keeps_sessions: bool) -> None:
         width = self._files_per_batch(leg)
         reader = self._spark.readStream.schema(StructType.fromJson(leg.schema))
-        reader = reader.options(maxFilesPerTrigger=width, maxFileAge="36500d")
+        reader = reader.options(maxFileAge="36500d")
+        if leg.is_sorted:
+            reader = reader.options(maxFilesPerTrigger=width)
+        else:
+            n_bytes = self._bytes_per_batch(leg)
+            reader = reader.options(maxBytesPerTrigger=n_bytes, recursiveFileLookup=True)
         writer = consume(reader.parquet(f"{self._folder}/legs/*/stream-{leg.stream}"))
         checkpoint = f"{self._folder}/checkpoint-{leg.stream}"
         # Spark would pack the files of a batch into one task per core.

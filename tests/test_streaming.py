@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from changeloom.operators import skew
 from changeloom.operators.decoding import narrowing
 from changeloom.plans import stream_sync, streams, streams_sql, sync_sql, target_sql
 from changeloom.plans.inputs import read_target
@@ -219,6 +220,63 @@ def test_a_later_run_adds_old_and_new_records_once(spark, tmp_path, job):
         assert sum(row.get("n_records", 1) for row in rows) == size
 
 
+@pytest.mark.parametrize("most_broadcast", [0, 100], ids=["shuffled", "broadcast"])
+def test_the_view_follows_odd_changes_without_needless_passes(
+    spark, tmp_path, monkeypatch, most_broadcast
+):
+    searched, hot_keys = [], skew.hot_keys
+
+    def search(staged, keys):
+        searched.append(keys)
+        return hot_keys(staged, keys)
+
+    monkeypatch.setattr(skew, "hot_keys", search)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", most_broadcast)
+    monkeypatch.setattr(
+        type(spark.range(0)), "repartitionByRange", lambda *_: pytest.fail("the log was sorted")
+    )
+    exports = {
+        "source_samples": [(key, "Ada", None, None) for key in (0, 1, 2, 3)],
+        "source_infos": [(10, 1, "older"), (11, 1, "moves"), (12, None, "loose"), (13, 4, None)],
+    }
+    log = [
+        change(CHILDREN, 0, "t", lsn="5", Id=11, SampleId=2, AdditionalInformation="moved"),
+        change(CHILDREN, 1, "t", lsn="5", Id=12, SampleId=0),
+        change(PARENTS, 2, "t", "d", lsn="5", Id=3),
+        record(CHILDREN, 3, None),
+        change(CHILDREN, 4, "t", lsn="4", Id=11, SampleId=1, AdditionalInformation="stale"),
+        change(CHILDREN, 5, "t", lsn="6", Id=12, SampleId=None),
+        change(PARENTS, 6, "t", lsn="4", Id=3),
+        change(PARENTS, 7, "t", lsn="6", Id=4),
+        change(PARENTS, 8, "t", lsn="7", Id=None),
+    ]
+    final = {0: None, 1: 10, 2: 11, 4: 13}
+    for size, notes in (4, {0: 12, 1: 10, 2: 11}), (8, final), (9, final):
+        data_dir = write_tables(tmp_path / "in", change_log=log[:size] * 2, **exports)
+        rows = rows_of(streams.stream_joined_view(spark, data_dir, str(tmp_path)))
+        assert {row["sample_id"]: row["child_id"] for row in rows} == notes
+        assert_same_rows(rows, sql_rows(data_dir, target_sql.SAMPLES_WITH_NEWEST_NOTES))
+    assert searched == ([] if most_broadcast else [["sample_id"]] * 2)
+
+
+def test_the_view_catches_up_with_versions_stored_before_a_crash(spark, tmp_path, monkeypatch):
+    apply = FolderTarget.apply
+
+    def crash_in_second_batch(view, writes, receipt):
+        if receipt.batch_no == 1:
+            raise OSError("made-up crash")
+        apply(view, writes, receipt)
+
+    monkeypatch.setattr(journal, "ROWS_PER_FILE", 2)
+    log = [change(PARENTS, key, "t", Id=key) for key in range(1, 7)]
+    data_dir = write_tables(tmp_path / "in", change_log=log)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        patch.setattr(FolderTarget, "apply", crash_in_second_batch)
+        streams.stream_joined_view(spark, data_dir, str(tmp_path))
+    rows = rows_of(streams.stream_joined_view(spark, data_dir, str(tmp_path)))
+    assert sorted(row["sample_id"] for row in rows) == [*range(1, 7)]
+
+
 def test_a_record_behind_the_clock_of_a_resumed_stream_is_applied(spark, tmp_path):
     run, target = Run(spark, str(tmp_path)), empty_target(spark, tmp_path)
     log = [change(PARENTS, t, f"t{key}", Id=key) for key, t in enumerate([0, 600, 300, 700], 1)]
